@@ -2,10 +2,13 @@
 
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tillwise.plans.sql import statement
 from tillwise.schemas import TABLES
@@ -57,3 +60,16 @@ def _agree(name: str, left: object, right: object) -> bool:
             return math.isclose(left, right, rel_tol=1e-6)
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
     return left == right and (type(left) is type(right) or isinstance(left, datetime))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

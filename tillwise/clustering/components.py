@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import weighted_sum
 from tillwise.operators.exploration import pair_moments
@@ -42,6 +43,18 @@ def fit_components(scaled: DataFrame, features: Sequence[str], count: int = 2) -
 def component_scores(components: Sequence[Component]) -> list[Column]:
     """The columns ``pca_1``, ``pca_2`` and so on, for a table of scaled features."""
     return [
-        weighted_sum(list(component.loadings), list(component.loadings.values())).alias(f"pca_{number}")
+        weighted_sum(component.loadings).alias(f"pca_{number}")
         for number, component in enumerate(components, start=1)
     ]
+
+
+def map_cells(scored: DataFrame, cell_size: float = 0.25) -> DataFrame:
+    """Customers per segment in each occupied square of the map, named by its lower corner.
+
+    This stands in for a scatter plot, which no screen could show for millions of customers.
+    """
+    corners = (
+        (F.floor(F.col(axis) / cell_size) * float(cell_size)).alias(f"{axis}_low")
+        for axis in ("pca_1", "pca_2")
+    )
+    return scored.groupBy("segment", *corners).agg(F.count("*").alias("customer_count"))

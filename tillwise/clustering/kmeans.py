@@ -2,12 +2,13 @@
 
 Choosing k takes ten starts for each of several k, on all customers and on ten draws: hundreds of
 runs. Fitted one by one, each would need its own series of Spark jobs. Here one job per Lloyd
-step serves them all, and a run drops out once it has converged.
+step serves them all, and a run leaves once it has converged or can no longer win.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 from pyspark.sql import Column
@@ -19,13 +20,16 @@ from tillwise.clustering.seeding import starting_centres
 from tillwise.defaults import KMEANS_STARTS, SEED
 from tillwise.functions.geometry import cluster_sums, member_means
 from tillwise.functions.numeric import distance_to
-from tillwise.runtime.blocks import sum_over_blocks
+from tillwise.runtime.blocks import Blocks
 
-# A run has converged when its centres' squared moves add up to no more than this.
+# A run has converged when the squared moves from its centres to their means add up to this.
 TOLERANCE = 1e-4
 MAX_STEPS = 300
 
-# Inertia per member below this is float noise: the members are all one point.
+# A start is given up if this many steps like its last would not catch up with the best start.
+_PATIENCE = 100
+
+# Inertia below this share of the members' squared norms is float noise: they are all one point.
 _NOISE = 1e-12
 
 
@@ -47,15 +51,21 @@ class KMeansFit:
     def inertia(self) -> float:
         return float(self.inertias.sum())
 
+    @property
+    def squared_moves(self) -> np.ndarray:
+        return np.square(self.means - self.centres).sum(axis=1)
+
+    @property
+    def has_converged(self) -> bool:
+        return self.squared_moves.sum() <= TOLERANCE
+
     @property
     def partition(self) -> Partition:
         return Partition(self.centres, np.arange(len(self.centres)))
 
-
-@dataclass(frozen=True)
-class _Run:
-    centres: np.ndarray
-    subset: int = 0
+    def could_fill(self, clusters: int) -> bool:
+        """Whether fewer than ``clusters`` are in use although some hold different points."""
+        return np.count_nonzero(self.sizes) < min(clusters, len(self.sizes)) and self.inertia > 0
 
 
 def fit_kmeans(
@@ -77,77 +87,121 @@ def fit_kmeans_on_subsets(
     if starts < 1 or min(ks) < 1:
         raise ValueError("k and the number of starts must be at least 1")
     seeds = starting_centres(matrix, ks, subsets, starts, seed)
-    runs = [_Run(centres, subset) for (_, subset), found in seeds.items() for centres in found]
-    rivals = {problem: [] for problem in seeds}
-    for subset, fit in _converge(matrix, runs, subsets, MAX_STEPS, least_occupied=max(ks)):
-        rivals[len(fit.centres), subset].append(fit)
-    return {
-        k: [min(rivals[k, subset], key=lambda fit: fit.inertia) for subset in range(len(subsets))]
-        for k in ks
-    }
+    runs = [_Run(centres, subset) for k, subset in sorted(seeds) for centres in seeds[k, subset]]
+    best = _race(_Passes(matrix, subsets), runs)
+    return {k: [best[k, subset] for subset in range(len(subsets))] for k in ks}
 
 
 def refine_centres(matrix: Matrix, centres: np.ndarray) -> KMeansFit:
-    """K-means from given centres, which keep their order; one without members stays put."""
-    everyone = [F.lit(True)]
-    [(_, last)] = _converge(matrix, [_Run(centres)], everyone, MAX_STEPS, least_occupied=0)
-    [final] = _assign(matrix, [_Run(last.means)], everyone)
-    return replace(final, steps=last.steps)
+    """Plain Lloyd steps from given centres, which keep their order; an empty one stays put."""
+    passes = _Passes(matrix, [F.lit(True)])
+    for step in count(1):
+        fit = passes.assign_one(centres)
+        centres = fit.means
+        if fit.has_converged or step == MAX_STEPS:
+            return replace(passes.assign_one(centres), steps=step)
 
 
 def fit_micro_clusters(
-    matrix: Matrix, count: int, steps: int, least_occupied: int, seed: int = SEED
+    matrix: Matrix, clusters: int, steps: int, least_occupied: int, seed: int = SEED
 ) -> KMeansFit:
-    """Summarise the customers as many small clusters, which need not have converged."""
-    everyone = [F.lit(True)]
-    [centres] = starting_centres(matrix, [count], everyone, 1, seed)[count, 0]
-    [(_, fit)] = _converge(matrix, [_Run(centres)], everyone, steps, least_occupied)
-    return fit
-
-
-def _converge(
-    matrix: Matrix, runs: Sequence[_Run], subsets: Sequence[Column], max_steps: int, least_occupied: int
-) -> list[tuple[int, KMeansFit]]:
-    """Advance all runs until each has settled; return their subset numbers and last assignments.
-
-    A run with fewer than ``least_occupied`` clusters in use gives an idle one to its farthest
-    customer, for as long as there are different points to split off.
-    """
-    finished = []
-    active = sorted(runs, key=lambda run: len(run.centres))
+    """Sum the customers up as many small clusters, which need not have converged."""
+    passes = _Passes(matrix, [F.lit(True)])
+    [centres] = starting_centres(matrix, [clusters], passes.subsets, 1, seed)[clusters, 0]
+    for step in count(1):
+        fit = passes.assign_one(centres)
+        if fit.could_fill(least_occupied) and step < MAX_STEPS:
+            centres = passes.reseeded(fit)
+        elif step < steps and not fit.has_converged:
+            centres = fit.means
+        else:
+            return replace(fit, steps=step)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Centres to try next, the assignment they came from, and how long it has kept improving."""
+
+    centres: np.ndarray
+    subset: int = 0
+    previous: KMeansFit | None = None
+    streak: int = 0
+
+    @property
+    def problem(self) -> tuple[int, int]:
+        return len(self.centres), self.subset
+
+    def after(self, fit: KMeansFit) -> "_Run":
+        """A Lloyd step with Nesterov momentum, which halves the passes that a slow drift takes."""
+        heading = fit.means - (self.previous or fit).means
+        centres = fit.means + heading * self.streak / (self.streak + 2)
+        return _Run(centres, self.subset, fit, self.streak + 1)
+
+
+class _Passes:
+    """The Spark side of k-means: passes over a matrix, or over given subsets of its rows."""
+
+    def __init__(self, matrix: Matrix, subsets: Sequence[Column]):
+        self.matrix = matrix
+        self.subsets = subsets
+        self.blocks = Blocks(matrix.rows.select(*matrix.features, *subsets))
+
+    def assign(self, runs: Sequence[_Run]) -> list[KMeansFit]:
+        """Assign every customer in every run, in one pass. Runs of equal k are adjacent."""
+        width = len(self.matrix.features)
+        stacks = []
+        for _, group in groupby(runs, key=lambda run: len(run.centres)):
+            alike = list(group)
+            stacks.append((np.array([run.centres for run in alike]), [run.subset for run in alike]))
+
+        def totals(block: np.ndarray) -> np.ndarray:
+            points, in_subset = block[:, :width], block[:, width:].T > 0
+            sums = (cluster_sums(points, centres, in_subset[subset]) for centres, subset in stacks)
+            return np.concatenate([stack.reshape(-1, width + 2) for stack in sums])
+
+        ends = np.cumsum([len(run.centres) for run in runs]).tolist()
+        summed = np.split(self.blocks.sum(totals, (ends[-1], width + 2)), ends[:-1])
+        return [_fit_from(run.centres, sums) for run, sums in zip(runs, summed, strict=True)]
+
+    def assign_one(self, centres: np.ndarray) -> KMeansFit:
+        return self.assign([_Run(centres)])[0]
+
+    def reseeded(self, fit: KMeansFit, subset: int = 0) -> np.ndarray:
+        """The next centres, with the first idle one moved to the customer farthest from the rest."""
+        features = self.matrix.features
+        distances = F.array(*(distance_to(features, mean) for mean in fit.means[fit.sizes > 0]))
+        members = self.matrix.rows.where(self.subsets[subset])
+        farthest = members.orderBy(F.array_min(distances).desc(), "customer_id").select(*features)
+        centres = fit.means.copy()
+        centres[fit.sizes.argmin()] = farthest.first()
+        return centres
+
+
+def _race(passes: _Passes, runs: Sequence[_Run]) -> dict[tuple[int, int], KMeansFit]:
+    """Advance all runs together; return the best converged one for each k and subset."""
+    best: dict[tuple[int, int], KMeansFit] = {}
     step = 0
-    while active:
+    while runs:
         step += 1
-        moving = []
-        for run, fit in zip(active, _assign(matrix, active, subsets), strict=True):
-            is_short = np.count_nonzero(fit.sizes) < min(least_occupied, len(fit.sizes))
-            if is_short and fit.inertia > 0 and step < max_steps + least_occupied:
-                moving.append(_Run(_reseeded(matrix, fit, subsets[run.subset]), run.subset))
-            elif step < max_steps and np.square(fit.means - fit.centres).sum() > TOLERANCE:
-                moving.append(_Run(fit.means, run.subset))
-            else:
-                finished.append((run.subset, replace(fit, steps=step)))
-        active = moving
-    return finished
-
-
-def _assign(matrix: Matrix, runs: Sequence[_Run], subsets: Sequence[Column]) -> list[KMeansFit]:
-    """One pass that assigns every customer in every run."""
-    width = len(matrix.features)
-    stacks = []
-    for _, group in groupby(runs, key=lambda run: len(run.centres)):
-        alike = list(group)
-        stacks.append((np.array([run.centres for run in alike]), [run.subset for run in alike]))
-
-    def totals(block: np.ndarray) -> np.ndarray:
-        points, in_subset = block[:, :width], block[:, width:].T > 0
-        sums = [cluster_sums(points, centres, in_subset[numbers]) for centres, numbers in stacks]
-        return np.concatenate([stack.reshape(-1, width + 2) for stack in sums])
-
-    ends = np.cumsum([len(run.centres) for run in runs])
-    rows = matrix.rows.select(*matrix.features, *subsets)
-    summed = sum_over_blocks(rows, totals, (int(ends[-1]), width + 2))
-    return [_fit_from(run.centres, sums) for run, sums in zip(runs, np.split(summed, ends[:-1]), strict=True)]
+        results = list(zip(runs, passes.assign(runs), strict=True))
+        lowest = {problem: fit.inertia for problem, fit in best.items()}
+        for run, fit in results:
+            lowest[run.problem] = min(fit.inertia, lowest.get(run.problem, math.inf))
+
+        runs = []
+        may_go_on = step < MAX_STEPS
+        for run, fit in results:
+            if may_go_on and run.previous and fit.inertia > run.previous.inertia:
+                # The momentum overshot: take the plain step instead.
+                runs.append(_Run(run.previous.means, run.subset))
+            elif may_go_on and fit.could_fill(len(fit.centres)):
+                runs.append(_Run(passes.reseeded(fit, run.subset), run.subset))
+            elif may_go_on and not fit.has_converged:
+                if fit.inertia - _PATIENCE * (fit.sizes @ fit.squared_moves) <= lowest[run.problem]:
+                    runs.append(run.after(fit))
+            elif run.problem not in best or fit.inertia < best[run.problem].inertia * (1 - _NOISE):
+                best[run.problem] = replace(fit, steps=step)
+    return best
 
 
 def _fit_from(centres: np.ndarray, sums: np.ndarray) -> KMeansFit:
@@ -155,12 +209,3 @@ def _fit_from(centres: np.ndarray, sums: np.ndarray) -> KMeansFit:
     inertias = norms + (centres * (sizes[:, None] * centres - 2 * totals)).sum(axis=1)
     inertias[inertias <= _NOISE * (sizes + norms)] = 0.0
     return KMeansFit(centres, sizes.astype(np.int64), member_means(sums, centres), inertias)
-
-
-def _reseeded(matrix: Matrix, fit: KMeansFit, subset: Column) -> np.ndarray:
-    """The next centres, with the first idle one moved to the customer farthest from the rest."""
-    distances = [distance_to(matrix.features, centre) for centre in fit.means[fit.sizes > 0]]
-    by_distance = matrix.rows.where(subset).orderBy(F.array_min(F.array(*distances)).desc(), "customer_id")
-    centres = fit.means.copy()
-    centres[fit.sizes.argmin()] = by_distance.select(*matrix.features).first()
-    return centres

@@ -7,11 +7,14 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.clustering.components import Component, component_scores
-from tillwise.clustering.kmeans import KMeansFit
+from tillwise.clustering.components import Component, component_scores, fit_components
+from tillwise.clustering.kmeans import KMeansFit, fit_kmeans
 from tillwise.clustering.partitions import MAX_SEGMENTS
 from tillwise.clustering.quality import group_centres
-from tillwise.clustering.scaling import Scaler
+from tillwise.clustering.scaling import Matrix, Scaler, fit_scaler
+from tillwise.defaults import SEED
+from tillwise.runtime.concurrency import run_together
+from tillwise.runtime.staging import release
 from tillwise.functions.numeric import distance_to
 from tillwise.runtime.small_tables import collect_at_most
 from tillwise.sources.outputs import OutputFolder
@@ -81,6 +84,19 @@ def fitted_centroids(fit: KMeansFit) -> list[Centroid]:
     return [Centroid(segment, size, centre) for segment, (size, centre) in enumerate(members)]
 
 
+def train_by_kmeans(customers: DataFrame, k: int, seed: int = SEED) -> Model:
+    """Fit the power transform, the scaler, k-means and two components on unscaled features."""
+    scaler = fit_scaler(customers)
+    matrix = Matrix.of(customers, scaler)
+    fits, components = run_together(
+        customers.sparkSession,
+        lambda: fit_kmeans(matrix, [k], seed=seed),
+        lambda: fit_components(matrix.rows, matrix.features),
+    )
+    release(matrix.rows)
+    return Model(scaler, fitted_centroids(fits[k]), components)
+
+
 def train_from_labels(labelled: DataFrame, scaler: Scaler, label: str = "segment") -> Model:
     """A model whose centres are the means of groups that exist already; null labels are skipped."""
     centres = group_centres(scaler.transform(labelled, keep=[label]), scaler.features, [label])

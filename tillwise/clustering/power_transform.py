@@ -6,17 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import quoted
 from tillwise.operators.exploration import per_feature
-from tillwise.runtime.small_tables import local_table
+from tillwise.runtime.blocks import Blocks
 
 EXPONENT_RANGE = (-5.0, 5.0)
 
-# Three grids leave steps of 0.003; a parabola through the best points is then good to 1e-5.
-_GRID_POINTS = 25
-_ZOOMS = 3
+# Two grids leave steps of 0.003; a parabola through the best points is then good to 1e-5.
+_GRID_POINTS = 81
+_ZOOMS = 2
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,7 @@ def fit_exponents(rows: DataFrame, features: Sequence[str]) -> dict[str, PowerFi
     """Find the exponent that makes each feature most nearly normal.
 
     The log-likelihood is concave, so its peak lies next to the best point of any grid. One
-    aggregation evaluates a whole grid for every feature, and the next one zooms in.
+    pass evaluates a whole grid for every feature, and the next one zooms in.
     """
     if not features:
         return {}
@@ -42,7 +40,6 @@ def fit_exponents(rows: DataFrame, features: Sequence[str]) -> dict[str, PowerFi
         n="count({x})",
         varies="min({x}) < max({x})",
         log_jacobian="sum(signum({x}) * log1p(abs({x})))",
-        nearest_zero="greatest(min({x}), least(max({x}), 0))",
     ).collect()
     fits = {summary.feature: PowerFit(summary.n) for summary in summaries}
     varying = {summary.feature: summary for summary in summaries if summary.varies}
@@ -61,41 +58,47 @@ def fit_exponents(rows: DataFrame, features: Sequence[str]) -> dict[str, PowerFi
 def _log_likelihoods(
     rows: DataFrame, summaries: Mapping[str, Row], grids: Mapping[str, np.ndarray]
 ) -> dict[str, np.ndarray]:
-    """The log-likelihood of each feature at each point of its grid.
+    """The log-likelihood of each feature at each point of its grid."""
+    pivots = {name: summaries[name].log_jacobian / summaries[name].n for name in grids}
+
+    def moments(block: np.ndarray) -> np.ndarray:
+        sums = []
+        for values, (name, grid) in zip(block.T, grids.items(), strict=True):
+            offsets = _offsets_from_pivot(values[~np.isnan(values)], pivots[name], grid)
+            sums.append(np.column_stack([offsets.sum(axis=1), np.vecdot(offsets, offsets)]))
+        return np.concatenate(sums)
+
+    summed = Blocks(rows.select(*grids)).sum(moments, (len(grids) * _GRID_POINTS, 2))
+    heights = {}
+    for (name, grid), sums in zip(grids.items(), np.split(summed, len(grids)), strict=True):
+        n, log_jacobian = summaries[name].n, summaries[name].log_jacobian
+        with np.errstate(all="ignore"):
+            variances = sums[:, 1] / n - (sums[:, 0] / n) ** 2
+            found = (grid - 1) * log_jacobian - n / 2 * np.log(variances)
+        heights[name] = np.where(np.isfinite(found), found, -np.inf)
+    return heights
+
 
-    Far from zero, strong exponents would squeeze all values into a few doubles. Logarithms are
-    therefore measured from the value nearest zero, which only scales the variance by a known
-    factor.
+def _offsets_from_pivot(values: np.ndarray, pivot: float, exponents: np.ndarray) -> np.ndarray:
+    """Per exponent and value, up to sign: the transformed value less that of a central value.
+
+    ``pivot`` is that value's sign(x) ln(1 + |x|). Far from zero, a strong exponent squeezes all
+    transformed values into a few doubles, so the differences are formed directly.
     """
-    names = list(grids)
-    origins = {name: math.log1p(abs(summaries[name].nearest_zero)) for name in names}
-    candidates = local_table(
-        rows.sparkSession,
-        [
-            (slot, point, exponent, origins[name])
-            for slot, name in enumerate(names)
-            for point, exponent in enumerate(grids[name])
-        ],
-        "slot int, point int, exponent double, origin double",
-    )
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    variances = (
-        rows.selectExpr(f"posexplode(array({values})) AS (slot, value)")
-        .selectExpr("slot", "if(value < 0, -1, 1) AS side", "log1p(abs(value)) AS magnitude")
-        .join(F.broadcast(candidates), "slot")
-        .selectExpr("*", "if(side > 0, exponent, 2 - exponent) AS power", "magnitude - origin AS t")
-        .groupBy("slot", "point")
-        .agg(F.expr("var_pop(side * if(abs(power) < 1e-9, t, expm1(power * t) / power))"))
-    )
-    heights = {name: np.full(_GRID_POINTS, -np.inf) for name in names}
-    for slot, point, variance in variances.collect():
-        name = names[slot]
-        summary, exponent = summaries[name], grids[name][point]
-        if 0 < variance < math.inf:
-            power = exponent if summary.nearest_zero >= 0 else 2 - exponent
-            log_variance = math.log(variance) + 2 * power * origins[name]
-            heights[name][point] = (exponent - 1) * summary.log_jacobian - summary.n / 2 * log_variance
-    return heights
+    if pivot < 0:
+        values, pivot, exponents = -values, -pivot, 2 - exponents
+    powers, logarithms = exponents[:, None], np.log1p(np.abs(values))
+    offsets = _box_cox(logarithms - pivot, powers)
+    offsets *= np.exp(powers * pivot)
+    negative = values < 0
+    offsets[:, negative] = -_box_cox(logarithms[negative], 2 - powers) - _box_cox(pivot, powers)
+    return offsets
+
+
+def _box_cox(logarithms: np.ndarray | float, powers: np.ndarray) -> np.ndarray:
+    """(e^(power * logarithm) - 1) / power, which tends to the logarithm as the power nears 0."""
+    powers = np.where(powers == 0, 1e-100, powers)
+    return np.expm1(powers * logarithms) * (1 / powers)
 
 
 def _peak(exponents: np.ndarray, heights: np.ndarray) -> tuple[float, float]:

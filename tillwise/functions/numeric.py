@@ -1,6 +1,6 @@
 """Numeric column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,11 +56,9 @@ def distance_to(names: Sequence[str], point: Sequence[float]) -> Column:
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def weighted_sum(names: Sequence[str], weights: Sequence[float]) -> Column:
-    """Dot product of the named columns with fixed weights."""
-    terms = (
-        f"{quoted(name)} * {_literal(weight)}" for name, weight in zip(names, weights, strict=True)
-    )
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of the named columns, each times its weight."""
+    terms = (f"{quoted(name)} * {_literal(weight)}" for name, weight in weights.items())
     return F.expr(" + ".join(terms))
 
 

@@ -38,7 +38,7 @@ def clean_records(records: DataFrame) -> DataFrame:
     ``records`` has one row per customer. Invalid ages still count towards both medians.
     """
     quantiles = exact_quantiles(records, list(_IMPUTED), {"median": 0.5})
-    medians = {row.measure: row.median for row in quantiles.collect()}
+    medians = {row.measure: row.value for row in quantiles.collect()}
     repairs = {"region": tidy_label(F.col("region"))}
     for name, flag in _IMPUTED.items():
         repairs[flag] = F.col(name).isNull().cast("int")
@@ -79,8 +79,10 @@ class Fences:
 def exact_fences(orders: DataFrame) -> Fences:
     """Fences from the exact quartiles of distinct orders, those of unknown customers included."""
     quartiles = exact_quantiles(valued_orders(orders), ["order_value"], {"q1": 0.25, "q3": 0.75})
-    found = quartiles.first()
-    return Fences() if found is None else Fences.around(found.value_count, found.q1, found.q3)
+    found = {row.statistic: row for row in quartiles.collect()}
+    if not found:
+        return Fences()
+    return Fences.around(found["q1"].value_count, found["q1"].value, found["q3"].value)
 
 
 def repair_orders(orders: DataFrame, fences: Fences) -> DataFrame:
@@ -102,11 +104,25 @@ class OrderBook:
     hot_accounts: HotKeys
 
     @classmethod
-    def from_log(cls, raw_orders: DataFrame) -> "OrderBook":
-        return cls.from_distinct(stage(distinct_orders(raw_orders), "orders"))
+    def from_log(cls, raw_orders: DataFrame, hot_accounts: HotKeys | None = None) -> "OrderBook":
+        """Remove repeats in the only shuffle that the whole log ever takes.
+
+        Ordinary accounts are shuffled by customer and stored in that order, so that every later
+        aggregation per customer collapses on the map side. Hot accounts, and with them any large
+        set of copies, are combined first and spread by the whole row.
+        """
+        hot_accounts = hot_accounts or HotKeys.find(raw_orders, "customer_id")
+
+        def by_customer(orders: DataFrame) -> DataFrame:
+            distinct = distinct_orders(orders.repartition("customer_id"))
+            return distinct.sortWithinPartitions("customer_id")
+
+        distinct = stage(hot_accounts.branch(raw_orders, by_customer, distinct_orders), "orders")
+        return cls(distinct, exact_fences(distinct), hot_accounts)
 
     @classmethod
     def from_distinct(cls, distinct: DataFrame) -> "OrderBook":
+        """The book of stored orders that are known to hold no repeats."""
         fences, hot_accounts = run_together(
             distinct.sparkSession,
             lambda: exact_fences(distinct),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import comparable, for_display, percentage, quoted
 from tillwise.operators.features import RFM
-from tillwise.operators.quantiles import QUARTILES, exact_quantiles
+from tillwise.operators.quantiles import QUARTILES, exact_quartiles
+from tillwise.runtime.blocks import Blocks
 from tillwise.runtime.small_tables import local_table
 
 CORE_FEATURES = (*RFM, "avg_order_value", "tenure_months")
@@ -39,12 +40,13 @@ REDUNDANCY_THRESHOLD = 0.8
 def per_feature(rows: DataFrame, features: Sequence[str], **statistics: str) -> DataFrame:
     """One row per feature from a single pass; each statistic is a SQL aggregate of ``{x}``."""
 
-    def record(feature: str) -> Column:
+    def record(feature: str) -> str:
         value = f"double({quoted(feature)})"
-        figures = (F.expr(f"{form.format(x=value)} AS {name}") for name, form in statistics.items())
-        return F.struct(F.lit(feature).alias("feature"), *figures)
+        figures = (f"'{name}', {form.format(x=value)}" for name, form in statistics.items())
+        return f"named_struct('feature', '{feature}', {', '.join(figures)})"
 
-    return rows.agg(F.array(*map(record, features)).alias("records")).select(F.inline("records"))
+    records = rows.selectExpr(f"array({', '.join(map(record, features))}) AS records")
+    return records.selectExpr("inline(records)")
 
 
 def describe(rows: DataFrame, features: Sequence[str] = CORE_FEATURES) -> DataFrame:
@@ -58,7 +60,7 @@ def describe(rows: DataFrame, features: Sequence[str] = CORE_FEATURES) -> DataFr
         min_value="min({x})",
         max_value="max({x})",
     )
-    quartiles = exact_quantiles(rows, features, QUARTILES).selectExpr("measure AS feature", *QUARTILES)
+    quartiles = exact_quartiles(rows, features).selectExpr("measure AS feature", *QUARTILES)
     return moments.join(quartiles, "feature", "left").select(
         "feature", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
@@ -154,6 +156,42 @@ def histograms(rows: DataFrame, features: Sequence[str] = RFM, bins: int = 50) -
     return layout.join(counts, ["feature", "bin_no"], "left").fillna({"customer_count": 0})
 
 
+def density_curves(rows: DataFrame, features: Sequence[str] = RFM, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of each feature at evenly spaced points of its range.
+
+    The bandwidth follows Scott's rule. A constant feature has no curve.
+    """
+    spans = per_feature(
+        rows,
+        features,
+        n="count({x})",
+        low="min({x})",
+        high="max({x})",
+        bandwidth="stddev_samp({x}) * pow(count({x}), -0.2)",
+    )
+    spans = spans.where("low < high").collect()
+    grids = [np.linspace(span.low, span.high, points) for span in spans]
+
+    def densities(block: np.ndarray) -> np.ndarray:
+        curves = []
+        for values, span, grid in zip(block.T, spans, grids, strict=True):
+            kernels = np.exp(-0.5 * np.square(np.subtract.outer(grid, values) / span.bandwidth))
+            curves.append(np.nansum(kernels, axis=1) / (span.n * span.bandwidth))
+        return np.concatenate(curves) / np.sqrt(2 * np.pi)
+
+    records = []
+    if spans:
+        blocks = Blocks(rows.select(*(span.feature for span in spans)))
+        heights = blocks.sum(densities, (len(spans) * points, 1)).reshape(len(spans), points)
+        records = [
+            (span.feature, number + 1, grid[number], curve[number])
+            for span, grid, curve in zip(spans, grids, heights, strict=True)
+            for number in range(points)
+        ]
+    schema = "feature string, point_no int, value double, density double"
+    return local_table(rows.sparkSession, records, schema)
+
+
 def summarise_exploration(features: DataFrame) -> DataFrame:
     """Skewed features, redundant pairs and non-buyers, as ``finding, subject, figure``."""
     skewed = skewness(features).select(

@@ -1,5 +1,6 @@
-"""Keep keys that own a large part of a table, such as a walk-in account, out of shuffles."""
+"""Keep keys that own a large part of a table, such as a walk-in account, out of single tasks."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwise.runtime.small_tables import lookup
 
-# The most rows of one key that are ever sent to a single task.
-HOT_KEY_ROWS = 100_000
+# Keys with up to the first number of rows are never hot; those above the second always are.
+_ALWAYS_ORDINARY = 10_000
+_ALWAYS_HOT = 500_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -16,24 +20,35 @@ class HotKeys:
     """The values of the column ``key``, null among them, that have too many rows for one task."""
 
     key: str
-    values: DataFrame
+    values: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: str, threshold: int | None = None) -> "HotKeys":
+        """Count the rows of every key; by default one is hot if it would fill a shuffle partition."""
+        if threshold is None:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            threshold = min(max(rows.count() // partitions, _ALWAYS_ORDINARY), _ALWAYS_HOT)
         counts = rows.groupBy(F.col(key).alias("hot_key")).count()
-        return cls(key, lookup(counts.where(F.col("count") > threshold).select("hot_key")))
+        values = lookup(counts.where(f"count > {threshold}").select("hot_key"))
+        return cls(key, None if values.isEmpty() else values)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, and those of hot keys."""
-        is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        return rows.join(self.values, is_hot, "anti"), rows.join(self.values, is_hot, "semi")
+    def branch(self, rows: DataFrame, for_ordinary: Step, for_hot: Step) -> DataFrame:
+        """Apply one step to the rows of ordinary keys and another to the rest; unite the results."""
+        if self.values is None:
+            return for_ordinary(rows)
+        ordinary, hot = self._filter(rows, "anti"), self._filter(rows, "semi")
+        return for_ordinary(ordinary).unionByName(for_hot(hot))
 
     def join(self, rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table with one row per key, leaving hot keys' rows where they lie.
 
         ``how`` is any join that is decided row by row on the left: inner, left, semi or anti.
         """
-        ordinary, hot = self.split(rows)
-        _, hot_details = self.split(details)
-        shuffled = ordinary.join(details, self.key, how)
-        return shuffled.unionByName(hot.join(lookup(hot_details), self.key, how))
+        return self.branch(
+            rows,
+            lambda ordinary: ordinary.join(details, self.key, how),
+            lambda hot: hot.join(lookup(self._filter(details, "semi")), self.key, how),
+        )
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.values, F.col(self.key).eqNullSafe(F.col("hot_key")), how)

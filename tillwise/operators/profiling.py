@@ -10,7 +10,7 @@ from tillwise.functions.numeric import comparable, for_display, percentage
 from tillwise.functions.text import UNKNOWN
 from tillwise.operators.features import RFM
 from tillwise.operators.naming import STANDINGS, name_segments
-from tillwise.operators.quantiles import QUARTILES, exact_quantiles
+from tillwise.operators.quantiles import QUARTILES, exact_quartiles
 from tillwise.runtime.small_tables import lookup, settle
 
 # The metrics that segments are profiled and tested on.
@@ -92,7 +92,7 @@ def scale_profile(profile: DataFrame, metrics: Sequence[str] = BEHAVIOUR_METRICS
 def box_statistics(customers: DataFrame, metrics: Sequence[str] = RFM) -> DataFrame:
     """Exact quartiles, Tukey whiskers and outlier counts per segment and metric."""
     labelled = customers.where("segment IS NOT NULL")
-    boxes = exact_quantiles(labelled, metrics, QUARTILES, by=["segment"]).select(
+    boxes = exact_quartiles(labelled, metrics, by=["segment"]).select(
         "segment",
         F.col("measure").alias("metric"),
         F.col("value_count").alias("customer_count"),

@@ -43,36 +43,32 @@ def summarise_purchases(
 ) -> DataFrame:
     """One row per buyer with the chosen ``PURCHASE_MEASURES`` and ``MAIN_CHANNELS`` counts.
 
-    The median and the category measures need a buyer's orders side by side. Ordinary accounts
-    are known to be small, so one shuffle gathers each of them. Hot accounts are never gathered:
-    they get the same exact figures from partial aggregates.
+    The median and the category measures keep a buyer's distinct values in memory, which is safe
+    for ordinary accounts because their size is known. Hot accounts get the same exact figures from
+    distributed counts.
     """
-    hot_accounts = hot_accounts or HotKeys.find(orders, "customer_id")
-    ordinary, hot = hot_accounts.split(orders)
     mergeable = _mergeable_measures(snapshot_date)
 
-    gathered = (
-        ordinary.repartition("customer_id")
-        .groupBy("customer_id")
-        .agg(
+    def of_ordinary(rows: DataFrame) -> DataFrame:
+        buyers = rows.groupBy("customer_id").agg(
             *mergeable,
             F.median("order_value_capped").alias("median_order_value"),
-            F.size(F.collect_set("product_category")).alias("distinct_categories_purchased"),
+            F.expr("bigint(size(collect_set(product_category))) AS distinct_categories_purchased"),
             F.mode("product_category", deterministic=True).alias("favourite_category"),
         )
-    )
+        return buyers.select("customer_id", *measures)
 
-    spread = hot.groupBy("customer_id").agg(*mergeable).join(_category_measures(hot), "customer_id")
-    if "median_order_value" in measures:
-        medians = exact_quantiles(
-            hot, ["order_value_capped"], {"median_order_value": 0.5}, by=["customer_id"]
-        )
-        spread = spread.join(medians, "customer_id")
+    def of_hot(rows: DataFrame) -> DataFrame:
+        buyers = rows.groupBy("customer_id").agg(*mergeable)
+        buyers = buyers.join(_category_measures(rows), "customer_id", "left")
+        if "median_order_value" in measures:
+            medians = exact_quantiles(rows, ["order_value_capped"], {"median": 0.5}, ["customer_id"])
+            buyers = buyers.join(medians.withColumnRenamed("value", "median_order_value"), "customer_id")
+        return buyers.select("customer_id", *measures)
 
-    buyers = gathered.select("customer_id", *measures).unionByName(
-        spread.select("customer_id", *measures)
-    )
-    return buyers.fillna(NO_CATEGORY)
+    hot_accounts = hot_accounts or HotKeys.find(orders, "customer_id")
+    identified = orders.where("customer_id IS NOT NULL")
+    return hot_accounts.branch(identified, of_ordinary, of_hot).fillna(NO_CATEGORY)
 
 
 def channel_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:

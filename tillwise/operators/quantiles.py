@@ -4,11 +4,13 @@ Spark's own ``percentile`` merges all distinct values of a group in one task. He
 builds a histogram of bounded size by map-side aggregation, finds the cell that holds the wanted
 position, and leaves only that cell to the next pass. The search ends when the cell holds one
 value: after one pass for prices and scores, two or three for continuous measures.
+
+Nulls are skipped, a measure without values has no rows, and ``by`` columns must hold no nulls.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.runtime.small_tables import lookup, settle
@@ -25,72 +27,82 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Linearly interpolated quantiles of each measure, nulls skipped.
-
-    Returns the ``by`` columns, ``measure``, ``value_count`` and one column per named probability.
-    """
-    exact = {name: F.expr(f"{p!r}D * (value_count - 1)") for name, p in probabilities.items()}
-    neighbours = {f"{name}_below": F.floor(position) for name, position in exact.items()}
-    neighbours |= {f"{name}_above": F.ceil(position) for name, position in exact.items()}
+    """Linearly interpolated quantiles: ``*by, measure, value_count, statistic, value``."""
+    positions = {name: f"{p!r}D * (value_count - 1)" for name, p in probabilities.items()}
+    interpolated = "if(position > size - 1, low + (next - low) * (position - (size - 1)), low)"
+    return _locate(rows, measures, positions, by).selectExpr(
+        *by, "measure", "value_count", "statistic", f"{interpolated} AS value"
+    )
 
-    def interpolated(name: str) -> Column:
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        return (below + (above - below) * (exact[name] % 1)).alias(name)
 
-    found = order_statistics(rows, measures, neighbours, by)
-    return found.select(*by, "measure", "value_count", *map(interpolated, probabilities))
+def exact_quartiles(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The quartiles side by side: ``*by, measure, value_count, q1, q2, q3``."""
+    found = exact_quantiles(rows, measures, QUARTILES, by)
+    return found.groupBy(*by, "measure", "value_count").agg(
+        *(F.expr(f"max(value) FILTER (WHERE statistic = '{name}') AS {name}") for name in QUARTILES)
+    )
 
 
 def order_statistics(
-    rows: DataFrame,
-    measures: Sequence[str],
-    positions: Mapping[str, Column],
-    by: Sequence[str] = (),
+    rows: DataFrame, measures: Sequence[str], positions: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The values that stand at given positions, counted from 0, once each measure is sorted.
+    """The values at given places in sort order: ``*by, measure, value_count, statistic, value``.
 
-    A position is an expression of ``value_count``, the number of non-null values. Returns the
-    ``by`` columns, which must hold no nulls, then ``measure``, ``value_count`` and one column per
-    named position. A measure without values has no row.
+    A position counts from 0 and is a SQL expression, which may use ``value_count``.
     """
+    return _locate(rows, measures, positions, by).selectExpr(
+        *by, "measure", "value_count", "statistic", "low AS value"
+    )
+
+
+def _locate(
+    rows: DataFrame, measures: Sequence[str], positions: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    """Narrow every position down to a cell of equal values."""
     group = [*by, "measure"]
+    target = [*group, "value_count", "statistic", "band"]
     values = (
         rows.unpivot(list(by), list(measures), "measure", "value")
         .where("value IS NOT NULL")
-        .withColumn("band", F.expr(f"floor(signum(value) * ln(1 + abs(double(value))) * {_CELLS})"))
+        .selectExpr("*", f"floor(signum(value) * ln(1 + abs(double(value))) * {_CELLS}) AS band")
     )
-    bands = _histogram(values, group, "band").withColumn(
-        "value_count", F.sum("size").over(Window.partitionBy(*group))
+    wanted = ", ".join(f"'{name}', {position}" for name, position in positions.items())
+    bands = (
+        _histogram(values, group, "band")
+        .selectExpr("*", "total AS value_count")
+        .selectExpr("*", f"explode(map({wanted})) AS (statistic, position)")
     )
-    target = [*group, "value_count", "slot", "band"]
-    wanted = bands.select("*", F.posexplode(F.array(*positions.values())).alias("slot", "position"))
-    ranges = settle(_holding_position(wanted, target))
+    ranges = settle(_holding_position(bands, target, "next_low"))
 
     while not (undecided := ranges.where("low < high")).isEmpty():
         candidates = (
             values.join(lookup(undecided), [*group, "band"])
             .where("value BETWEEN low AND high")
-            .withColumn("cell", F.expr(f"floor((value - low) / (high - low) * {_CELLS})"))
+            .selectExpr("*", f"floor((value - low) / (high - low) * {_CELLS}) AS cell")
         )
-        cells = _histogram(candidates, [*target, "position"], "cell")
-        ranges = settle(ranges.where("low = high").unionByName(_holding_position(cells, target)))
-
-    return ranges.groupBy(*group, "value_count").agg(
-        *(F.expr(f"max(low) FILTER (WHERE slot = {slot})").alias(name)
-          for slot, name in enumerate(positions))
-    )
+        cells = _histogram(candidates, [*target, "position", "next"], "cell")
+        narrowed = _holding_position(cells, target, "coalesce(next_low, next)")
+        ranges = settle(ranges.where("low = high").unionByName(narrowed))
+    return ranges
 
 
 def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
-    """Per cell: how many values it holds, their range, and how many lie in lower cells."""
+    """Per cell: the number and range of its values, and its place among the group's cells."""
+    ascending = f"PARTITION BY {', '.join(group)} ORDER BY {cell}"
     cells = values.groupBy(*group, cell).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+    )
+    return cells.selectExpr(
+        "*",
+        f"sum(size) OVER ({ascending} ROWS UNBOUNDED PRECEDING) - size AS before",
+        f"sum(size) OVER ({ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        " AS total",
+        f"lead(low) OVER ({ascending}) AS next_low",
     )
-    ascending = Window.partitionBy(*group).orderBy(cell).rowsBetween(Window.unboundedPreceding, 0)
-    return cells.withColumn("before", F.sum("size").over(ascending) - F.col("size"))
 
 
-def _holding_position(cells: DataFrame, target: Sequence[str]) -> DataFrame:
-    """The cell that holds each target, with the position counted from that cell's start."""
-    holding = cells.where("position >= before AND position < before + size")
-    return holding.select(*target, F.expr("position - before AS position"), "low", "high")
+def _holding_position(cells: DataFrame, target: Sequence[str], next_value: str) -> DataFrame:
+    """Each target's cell, with the position counted from its start and the first value beyond."""
+    return cells.where("position >= before AND position < before + size").selectExpr(
+        *target, "position - before AS position", "size", "low", "high", f"{next_value} AS next"
+    )

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering import selection
-from tillwise.clustering.components import component_scores, fit_components
+from tillwise.clustering.components import component_scores, fit_components, map_cells
 from tillwise.clustering.hierarchy import DENDROGRAM_SAMPLE_SIZE, fit_tree, sample_merge_table
 from tillwise.clustering.kmeans import fit_kmeans
-from tillwise.clustering.model import Model, fitted_centroids
+from tillwise.clustering.model import Model, fitted_centroids, train_by_kmeans
 from tillwise.clustering.partitions import with_labels
 from tillwise.clustering.power_transform import fit_exponents
 from tillwise.clustering.scaling import (
@@ -110,6 +110,14 @@ def kmeans_segments(
     return model.score(customers).select("customer_id", "segment", "distance")
 
 
+def segment_map(
+    spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED
+) -> DataFrame:
+    """Where the k-means segments lie on the map of the first two components, as a density grid."""
+    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
+    return map_cells(train_by_kmeans(customers, k, seed).score(customers))
+
+
 def elbow_curve(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS, seed: int = SEED
 ) -> DataFrame:
@@ -177,6 +185,23 @@ def ward_merge_table(
     return sample_merge_table(load_matrix(spark, data_dir), size, seed)
 
 
+def ward_top_merges(
+    spark: SparkSession, data_dir: str, groups: int = 30, seed: int = SEED
+) -> DataFrame:
+    """The top of the Ward tree of all customers: the merges from ``groups`` groups down to one."""
+    tree = fit_tree(load_matrix(spark, data_dir), seed)
+    numbers = tree.cut(groups).labels
+    last_first = tree.merges[::-1][: groups - 1]
+    return local_table(
+        spark,
+        [
+            (remaining, numbers[merge.left], numbers[merge.right], merge.height, merge.size)
+            for remaining, merge in enumerate(last_first, start=1)
+        ],
+        "groups_left int, left_group int, right_group int, height double, merged_size long",
+    )
+
+
 def compare_algorithms(
     spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED, linkage: str = "ward"
 ) -> DataFrame:

@@ -26,6 +26,11 @@ def rfm_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFr
     return exploration.histograms(load_features(spark, data_dir, RFM), RFM, bins)
 
 
+def rfm_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth density curves of recency, frequency and spend, to draw over their histograms."""
+    return exploration.density_curves(load_features(spark, data_dir, RFM))
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the candidate features, with the redundant pairs marked."""
     return exploration.correlations(load_features(spark, data_dir, CANDIDATE_FEATURES))

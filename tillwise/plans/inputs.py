@@ -9,16 +9,23 @@ from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators.cleaning import Books, clean
 from tillwise.operators.dictionary import FEATURE_COLUMNS
 from tillwise.operators.features import features_of
+from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.staging import stage
 from tillwise.sources.tables import read_table
 
 
+def read_raw(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The raw customer export and the raw order log."""
+    return run_together(
+        spark,
+        lambda: read_table(spark, data_dir, "customer_master"),
+        lambda: read_table(spark, data_dir, "transaction_log"),
+    )
+
+
 def load_books(spark: SparkSession, data_dir: str) -> Books:
     """Read and clean the customer export and the order log."""
-    return clean(
-        read_table(spark, data_dir, "customer_master"),
-        read_table(spark, data_dir, "transaction_log"),
-    )
+    return clean(*read_raw(spark, data_dir))
 
 
 def load_features(

@@ -6,10 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.clustering.components import fit_components
-from tillwise.clustering.kmeans import fit_kmeans
-from tillwise.clustering.model import Model, fitted_centroids
-from tillwise.clustering.scaling import CLUSTERING_FEATURES, Matrix, fit_scaler
+from tillwise.clustering.model import Model, train_by_kmeans
+from tillwise.clustering.scaling import CLUSTERING_FEATURES
 from tillwise.defaults import NEXT_SNAPSHOT_DATE, SEED, SEGMENT_COUNT, SNAPSHOT_DATE
 from tillwise.operators import merging
 from tillwise.operators.cleaning import Books, CustomerBook, OrderBook, first_records
@@ -130,14 +128,7 @@ def kmeans_model_reload(
     """Fit and save a k-means model this month, then score both months with the loaded copy."""
     output = OutputFolder.at(spark, output_dir)
     before, after = load_both_months(spark, data_dir)
-    scaler = fit_scaler(before)
-    matrix = Matrix.of(before, scaler)
-    fits, components = run_together(
-        spark,
-        lambda: fit_kmeans(matrix, [k], seed=seed),
-        lambda: fit_components(matrix.rows, matrix.features),
-    )
-    Model(scaler, fitted_centroids(fits[k]), components).save(output)
+    train_by_kmeans(before, k, seed).save(output)
 
     snapshots = before.withColumn("snapshot_date", F.lit(SNAPSHOT_DATE)).unionByName(
         after.withColumn("snapshot_date", F.lit(NEXT_SNAPSHOT_DATE))

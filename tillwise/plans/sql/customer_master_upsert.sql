@@ -1,7 +1,7 @@
 -- uses: first_records
 SELECT * REPLACE (
-        nullif(age, 'NaN'::DOUBLE) AS age,
-        nullif(avg_satisfaction_score, 'NaN'::DOUBLE) AS avg_satisfaction_score),
+        if(isnan(age), NULL, age) AS age,
+        if(isnan(avg_satisfaction_score), NULL, avg_satisfaction_score) AS avg_satisfaction_score),
     customer_id NOT IN (SELECT customer_id FROM first_records) AS is_new
 FROM (
     FROM first_records

@@ -1,3 +1,3 @@
 -- The six order columns of the feed, with NaN as null.
-SELECT * EXCLUDE (feed_no, received_at) REPLACE (nullif(order_value, 'NaN'::DOUBLE) AS order_value)
+SELECT * EXCLUDE (feed_no, received_at) REPLACE (if(isnan(order_value), NULL, order_value) AS order_value)
 FROM transaction_feed

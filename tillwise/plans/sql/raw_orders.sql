@@ -1,2 +1,2 @@
 -- The order log with NaN as null.
-SELECT * REPLACE (nullif(order_value, 'NaN'::DOUBLE) AS order_value) FROM transaction_log
+SELECT * REPLACE (if(isnan(order_value), NULL, order_value) AS order_value) FROM transaction_log

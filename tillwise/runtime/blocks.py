@@ -12,44 +12,49 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 # Totals travel as rows of a fixed width, so that every sum shares one compiled aggregation.
-_LANES = [f"lane_{lane}" for lane in range(16)]
-_PARTIAL_SCHEMA = "chunk long, " + ", ".join(f"{lane} double" for lane in _LANES)
+_LANES = [f"lane_{lane}" for lane in range(4)]
+_PARTIAL_SCHEMA = StructType(
+    [StructField("chunk", LongType()), *(StructField(lane, DoubleType()) for lane in _LANES)]
+)
 
 # Doubles that a task works on at a time: few enough to stay in the processor's cache.
 _WORKING_CELLS = 1 << 18
-_MIN_BLOCK_ROWS = 64
+_MIN_BLOCK_ROWS = 256
 
 
 def as_array(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Null-free Arrow columns as one rows-by-columns array of doubles."""
+    """Arrow columns as one rows-by-columns array of doubles."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
-def blocks_of(rows: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
-    """Cut rows into blocks whose intermediate results, ``cells_per_row`` wide, stay small."""
-    step = max(_MIN_BLOCK_ROWS, _WORKING_CELLS // cells_per_row)
-    return (rows[start : start + step] for start in range(0, len(rows), step))
-
-
-def sum_over_blocks(
-    rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
-    """Add up ``statistic(block)``, an array of ``shape``, over all rows of a numeric table."""
-    size = math.prod(shape)
-    chunks = math.ceil(size / len(_LANES))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(chunks * len(_LANES))
-        for batch in batches:
-            for block in blocks_of(as_array(batch.columns), shape[0]):
-                total[:size] += statistic(block).ravel()
-        lanes = total.reshape(len(_LANES), chunks)
-        yield pa.record_batch([np.arange(chunks), *lanes], names=["chunk", *_LANES])
-
-    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
-    summed = numbered.mapInArrow(add_up, _PARTIAL_SCHEMA).groupBy("chunk").sum(*_LANES).toArrow()
-    total = np.zeros((len(_LANES), chunks))
-    total[:, summed["chunk"].to_numpy()] = as_array(summed.columns[1:]).T
-    return total.ravel()[:size].reshape(shape)
+class Blocks:
+    """A numeric table that tasks see as blocks of rows, in which null is NaN."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+
+    def sum(
+        self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+    ) -> np.ndarray:
+        """Add up ``statistic(block)``, an array of the given shape, over the whole table."""
+        size = math.prod(shape)
+        chunks = math.ceil(size / len(_LANES))
+        block_rows = max(_MIN_BLOCK_ROWS, _WORKING_CELLS // shape[0])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(chunks * len(_LANES))
+            for batch in batches:
+                rows = as_array(batch.columns)
+                for start in range(0, len(rows), block_rows):
+                    total[:size] += statistic(rows[start : start + block_rows]).ravel()
+            lanes = total.reshape(len(_LANES), chunks)
+            yield pa.record_batch([np.arange(chunks), *lanes], names=_PARTIAL_SCHEMA.names)
+
+        partials = self.rows.mapInArrow(add_up, _PARTIAL_SCHEMA)
+        summed = partials.groupBy("chunk").sum(*_LANES).toArrow()
+        total = np.zeros((len(_LANES), chunks))
+        total[:, summed["chunk"].to_numpy()] = as_array(summed.columns[1:]).T
+        return total.ravel()[:size].reshape(shape)
