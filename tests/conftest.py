@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
-from tests.support import sample_data
+from tests.support import sample_data, session_settings
 from tillwise.runtime.session import local_session
 from tillwise.sources.outputs import OutputFolder
 
@@ -18,6 +18,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark) -> Iterator[None]:
+    """Plan as for large tables: no automatic broadcasts, and no merging of small partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> OutputFolder:
     return OutputFolder.at(spark, str(tmp_path / "output"))
