@@ -62,7 +62,7 @@ def csv_line(values: tuple) -> str:
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    """A shop full of ties, gaps, rivals and odd text, whose walk-in account has a third of orders."""
+    """A shop full of ties, gaps, rivals and odd text; one account has a third of its orders."""
     pick = random.Random(5)
     ids = [-3, 0, *range(1, 70), 2**62, 2**62 + 1]
     new_ids = list(range(100, 112))
@@ -90,7 +90,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
             pick.choice(_CHANNELS),
         )
 
-    customers = [customer(WALK_IN), customer(80, region="long " * 400, signup_date=date(2025, 2, 9))]
+    after_snapshot = customer(80, region="long " * 400, signup_date=date(2025, 2, 9))
+    customers = [customer(WALK_IN), after_snapshot]
     customers += [any_customer(key, date(2023, 6, 1), 620) for key in ids + ids[:15]]
     customers += customers[:6]
     orders = [any_order(ids[15:], date(2024, 1, 1), 400) for _ in range(420)]

@@ -38,7 +38,8 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
     assert actual.column_names == wanted.column_names
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows, not {wanted.num_rows}"
     is_double = [pa.types.is_floating(field.type) for field in actual.schema]
-    for got, want in zip(_sorted_rows(actual, is_double), _sorted_rows(wanted, is_double), strict=True):
+    pairs = zip(_sorted_rows(actual, is_double), _sorted_rows(wanted, is_double), strict=True)
+    for got, want in pairs:
         for name, left, right in zip(actual.column_names, got, want, strict=True):
             assert _agree(name, left, right), f"{name}: {left!r} is not {right!r} in {got}"
 

@@ -146,7 +146,7 @@ def test_rand_index_holds_for_a_hundred_billion_customers(spark):
         [(name, *cell) for name, table in tables.items() for cell in table],
         "pair string, first int, second int, customer_count long",
     )
-    wanted = {"same": 1, "independent": 0, "nearly_one_group": 0.5, "one_group": 1, "one_customer": 1}
+    wanted = dict.fromkeys(tables, 1) | {"independent": 0, "nearly_one_group": 0.5}
     assert dict(adjusted_rand(cells).collect()) == approx(wanted, abs=1e-9)
 
 

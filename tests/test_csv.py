@@ -42,11 +42,13 @@ REJECTED = {
 
 
 def lines_of(spark, texts):
-    return spark.createDataFrame([(text, text) for text in texts], "original string, line_text string")
+    rows = [(text, text) for text in texts]
+    return spark.createDataFrame(rows, "original string, line_text string")
 
 
 def test_every_line_is_skipped_typed_or_rejected_with_its_first_fault(spark):
-    parsed = parse_lines(lines_of(spark, ["", ",".join(ORDER_COLUMNS), *ACCEPTED, *REJECTED]), ORDER)
+    skipped = ["", ",".join(ORDER_COLUMNS)]
+    parsed = parse_lines(lines_of(spark, [*skipped, *ACCEPTED, *REJECTED]), ORDER)
     assert {row[0]: row[1:] for row in parsed.accepted.collect()} == ACCEPTED
     faults = {row.line_text: (row.reason, row.column_name) for row in parsed.rejected.collect()}
     assert faults == REJECTED

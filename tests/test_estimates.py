@@ -26,7 +26,8 @@ def test_fences_come_from_nearly_exact_quartiles(spark, shop):
 
 def test_every_median_splits_its_account_in_half(spark, shop):
     orders = expected("clean_transactions", shop).to_pandas()
-    accounts = {key: group.to_numpy() for key, group in orders.groupby("customer_id").order_value_capped}
+    by_account = orders.groupby("customer_id").order_value_capped
+    accounts = {key: group.to_numpy() for key, group in by_account}
     rows = estimates.approx_customer_medians(spark, shop).collect()
     assert len(rows) == len(accounts)
     for customer_id, frequency, median in rows:
@@ -41,7 +42,8 @@ def test_concentration_curve_rises_to_one_hundred(spark, shop):
     assert [row[:2] for row in rows] == [(p, max(1, len(spend) * p // 100)) for p in range(1, 101)]
     shares = [row.share_pct for row in rows]
     assert shares == sorted(shares) and shares[-1] == 100
-    assert shares == approx([100 * spend[: row.top_count].sum() / spend.sum() for row in rows], abs=0.1)
+    exact = [100 * spend[: row.top_count].sum() / spend.sum() for row in rows]
+    assert shares == approx(exact, abs=0.1)
 
 
 def test_effect_sizes_are_close_to_the_exact_ones(spark, shop):

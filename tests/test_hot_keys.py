@@ -21,13 +21,17 @@ from tillwise.runtime import small_tables
         "segment_migration",
     ],
 )
-def test_results_are_the_same_when_many_keys_are_hot(spark, awkward_shop, monkeypatch, uncoalesced, name):
+def test_results_are_the_same_when_many_keys_are_hot(
+    spark, awkward_shop, monkeypatch, uncoalesced, name
+):
     monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 4)
     assert_same_rows(jobs()[name](spark, awkward_shop).toArrow(), expected(name, awkward_shop))
 
 
 @pytest.mark.parametrize("name", ["customer_features", "segment_box_stats", "segment_rank_sums"])
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_shop, monkeypatch, uncoalesced, name):
+def test_results_are_the_same_when_nothing_may_be_broadcast(
+    spark, awkward_shop, monkeypatch, uncoalesced, name
+):
     monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 4)
     monkeypatch.setattr(small_tables, "SMALL_TABLE_ROWS", 0)
     assert_same_rows(jobs()[name](spark, awkward_shop).toArrow(), expected(name, awkward_shop))
@@ -58,6 +62,7 @@ def test_a_third_of_the_log_is_not_left_to_one_task(spark, uncoalesced, hot_id,
 def test_join_around_hot_keys_equals_a_plain_join(spark, how):
     keys = [1] * 5 + [2] * 5 + [None] * 5 + [3, 4]
     rows = spark.createDataFrame(list(enumerate(keys)), "row int, key int")
-    details = spark.createDataFrame([(1, "hot"), (3, "ordinary"), (9, "unused")], "key int, note string")
+    notes = [(1, "hot"), (3, "ordinary"), (9, "unused")]
+    details = spark.createDataFrame(notes, "key int, note string")
     joined = HotKeys.find(rows, "key", threshold=2).join(rows, details, how)
     assert_same_rows(joined.toArrow(), rows.join(details, "key", how).toArrow())

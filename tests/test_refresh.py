@@ -14,7 +14,8 @@ from tillwise.sources.tables import read_table
 
 def test_changes_can_be_merged_newest_first_and_twice(spark, awkward_shop, output):
     table = VersionedTable(output, "customers")
-    table.commit(unchanged_records(first_records(read_table(spark, awkward_shop, "customer_master"))))
+    exported = first_records(read_table(spark, awkward_shop, "customer_master"))
+    table.commit(unchanged_records(exported))
     feed = read_table(spark, awkward_shop, "customer_feed")
     for day in (3, 1, 2, 1):
         table.commit(merge_customer_changes(table.read(), feed.where(F.day("changed_at") == day)))
@@ -64,6 +65,6 @@ def test_the_stored_feature_table_describes_every_column(spark, awkward_shop):
     table = expected("customer_features", awkward_shop)
     entries = features.data_dictionary(spark, awkward_shop).orderBy("column_position").collect()
     assert [entry.column_name for entry in entries] == table.column_names
-    assert [entry.null_count for entry in entries] == [column.null_count for column in table.columns]
+    assert [entry.null_count for entry in entries] == [cells.null_count for cells in table.columns]
     assert [entry[:3:2] for entry in entries] == spark.createDataFrame(table).dtypes
     assert len({entry.description for entry in entries if entry.description}) == 31

@@ -31,7 +31,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(5, True), (6, False)])
-def test_only_a_side_that_proved_small_is_broadcast(spark, monkeypatch, capsys, uncoalesced, rows, is_broadcast):
+def test_only_a_side_that_proved_small_is_broadcast(
+    spark, monkeypatch, capsys, uncoalesced, rows, is_broadcast
+):
     monkeypatch.setattr(small_tables, "SMALL_TABLE_ROWS", 5)
     joined = spark.range(100).join(small_tables.lookup(spark.range(rows)), "id")
     joined.explain()

@@ -50,7 +50,7 @@ DELIVERIES = [
 def shop(tmp_path_factory) -> str:
     return shops.write_shop(
         tmp_path_factory.mktemp("baseline"),
-        customer_master=shops.numbered([customer(1), customer(2), customer(3), customer(4, age=0.0)]),
+        customer_master=shops.numbered([*map(customer, (1, 2, 3)), customer(4, age=0.0)]),
         transaction_log=LOG,
         segment_labels=[(1, 5, None), (2, 6, None)],
     )

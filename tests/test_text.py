@@ -43,7 +43,13 @@ def test_halves_go_to_the_even_digit_despite_float_noise(spark):
 
 
 def test_figures_are_formatted_for_readers(spark):
-    p_values = {0.0: "0.00e+00", 3.071e-9: "3.07e-09", 1e-200: "1.00e-200", 1e-4: "0.0001", None: None}
+    p_values = {
+        0.0: "0.00e+00",
+        1e-200: "1.00e-200",
+        3.071e-9: "3.07e-09",
+        1e-4: "0.0001",
+        None: None,
+    }
     assert applied(spark, p_value_text, p_values, "double") == p_values
     money = {1234567.5: "£1,234,567.50", 0.0: "£0.00"}
     assert applied(spark, money_text, money, "double") == money

@@ -167,7 +167,7 @@ class _Passes:
         return self.assign([_Run(centres)])[0]
 
     def reseeded(self, fit: KMeansFit, subset: int = 0) -> np.ndarray:
-        """The next centres, with the first idle one moved to the customer farthest from the rest."""
+        """The next centres, with the first idle one moved to the farthest customer."""
         features = self.matrix.features
         distances = F.array(*(distance_to(features, mean) for mean in fit.means[fit.sizes > 0]))
         members = self.matrix.rows.where(self.subsets[subset])

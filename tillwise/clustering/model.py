@@ -13,10 +13,10 @@ from tillwise.clustering.partitions import MAX_SEGMENTS
 from tillwise.clustering.quality import group_centres
 from tillwise.clustering.scaling import Matrix, Scaler, fit_scaler
 from tillwise.defaults import SEED
-from tillwise.runtime.concurrency import run_together
-from tillwise.runtime.staging import release
 from tillwise.functions.numeric import distance_to
+from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import collect_at_most
+from tillwise.runtime.staging import release
 from tillwise.sources.outputs import OutputFolder
 
 MODEL_FILE = "model.json"
@@ -100,5 +100,6 @@ def train_by_kmeans(customers: DataFrame, k: int, seed: int = SEED) -> Model:
 def train_from_labels(labelled: DataFrame, scaler: Scaler, label: str = "segment") -> Model:
     """A model whose centres are the means of groups that exist already; null labels are skipped."""
     centres = group_centres(scaler.transform(labelled, keep=[label]), scaler.features, [label])
-    found = collect_at_most(centres.select("segment", "customer_count", "centre"), MAX_SEGMENTS, "segments")
+    groups = centres.select("segment", "customer_count", "centre")
+    found = collect_at_most(groups, MAX_SEGMENTS, "segments")
     return Model(scaler, [Centroid(*group) for group in sorted(found)])

@@ -37,5 +37,6 @@ def with_labels(matrix: Matrix, partitions: Mapping[str, Partition]) -> DataFram
             ]
             yield pa.record_batch([*batch.columns, *labels], names=[*batch.schema.names, *named])
 
-    schema = StructType([*matrix.rows.schema, *(StructField(name, IntegerType()) for name in named)])
+    added = (StructField(name, IntegerType()) for name in named)
+    schema = StructType([*matrix.rows.schema, *added])
     return matrix.rows.mapInArrow(label, schema)

@@ -23,7 +23,9 @@ def group_centres(rows: DataFrame, features: Sequence[str], labellings: Sequence
     )
 
 
-def calinski_harabasz(rows: DataFrame, features: Sequence[str], labellings: Sequence[str]) -> DataFrame:
+def calinski_harabasz(
+    rows: DataFrame, features: Sequence[str], labellings: Sequence[str]
+) -> DataFrame:
     """Sums of squares within and between the groups of each label column, and their ratio."""
     all_groups = Window.partitionBy("labelling")
     size = F.col("customer_count")
@@ -52,7 +54,9 @@ def calinski_harabasz(rows: DataFrame, features: Sequence[str], labellings: Sequ
     )
 
 
-def davies_bouldin(rows: DataFrame, features: Sequence[str], labellings: Sequence[str]) -> DataFrame:
+def davies_bouldin(
+    rows: DataFrame, features: Sequence[str], labellings: Sequence[str]
+) -> DataFrame:
     """Each group's spread, the group it overlaps most, and the index of its label column."""
     centres = lookup(group_centres(rows, features, labellings).drop("inertia"))
     squares = (f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(features))

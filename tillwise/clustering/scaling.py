@@ -51,7 +51,9 @@ class Scaler:
     def features(self) -> tuple[str, ...]:
         return tuple(self.means)
 
-    def transform(self, rows: DataFrame, keep: Sequence[str | Column] = ("customer_id",)) -> DataFrame:
+    def transform(
+        self, rows: DataFrame, keep: Sequence[str | Column] = ("customer_id",)
+    ) -> DataFrame:
         """The ``keep`` columns followed by the scaled features; a constant feature becomes 0."""
         require_columns(rows, self.features, "the table to be scaled")
         return rows.select(*keep, *(self._scaled(name).alias(name) for name in self.features))
@@ -101,7 +103,9 @@ class Matrix:
 
 def skew_reduction(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Each feature's skewness before and after the power transform."""
-    reshaped = rows.select(*(_reshaped(name, scaler.exponents).alias(name) for name in scaler.features))
+    reshaped = rows.withColumns(
+        {name: yeo_johnson(name, exponent) for name, exponent in scaler.exponents.items()}
+    )
     before = skewness(rows, scaler.features).withColumnRenamed("skewness", "skew_before")
     after = skewness(reshaped, scaler.features).withColumnRenamed("skewness", "skew_after")
     is_transformed = F.col("feature").isin(list(scaler.exponents))
@@ -109,7 +113,7 @@ def skew_reduction(rows: DataFrame, scaler: Scaler) -> DataFrame:
         "feature",
         is_transformed.alias("is_transformed"),
         "skew_before",
-        F.when(is_transformed, F.col("skew_after")).otherwise(F.col("skew_before")).alias("skew_after"),
+        F.coalesce(F.when(is_transformed, F.col("skew_after")), "skew_before").alias("skew_after"),
     )
 
 

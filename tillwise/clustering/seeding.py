@@ -63,7 +63,8 @@ def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.n
         if not gaps.any():
             break
         trials = random.choice(points, size=2 + int(math.log(k)), p=gaps / gaps.sum())
-        centres[number] = trials[np.minimum(squared_distances(trials, points), gaps).sum(1).argmin()]
+        costs = np.minimum(squared_distances(trials, points), gaps).sum(axis=1)
+        centres[number] = trials[costs.argmin()]
         gaps = np.minimum(gaps, np.square(points - centres[number]).sum(axis=1))
     return centres
 

@@ -1,5 +1,7 @@
 """Normalisation of hand-typed labels such as regions and sales channels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,13 +35,14 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | trimmed(text).rlike(r"(?i)\A(?:nan)?\z")
 
 
-def tidy_label(text: Column) -> Column:
+def tidy_label(text: Column, usual: Sequence[str] = ()) -> Column:
     """The trimmed, title-cased label, or 'Unknown' for a blank one.
 
-    Nearly all labels are tidy already, and one cheap match spares them the rewriting.
+    Nearly all labels are tidy already and are spared the rewriting. Naming the ``usual`` tidy
+    labels spares those even the pattern match.
     """
     return (
-        F.when(text.rlike(_ALREADY_TIDY), text)
+        F.when(text.isin(*usual, UNKNOWN) | text.rlike(_ALREADY_TIDY), text)
         .when(is_blank(text), UNKNOWN)
         .otherwise(title_case(trimmed(text)))
     )

@@ -15,7 +15,7 @@ from tillwise.operators.hot_keys import HotKeys
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.staging import release, stage
-from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, require_columns
+from tillwise.schemas import CUSTOMER_COLUMNS, MAIN_CHANNELS, ORDER_COLUMNS, require_columns
 
 # Fences lie three interquartile ranges out, which spares large but plausible baskets.
 FENCE_WIDTH = 3
@@ -89,7 +89,7 @@ def repair_orders(orders: DataFrame, fences: Fences) -> DataFrame:
     """Orders with a value, with tidy channels and ``order_value_capped`` at the upper fence."""
     return valued_orders(orders.select(*ORDER_COLUMNS)).withColumns(
         {
-            "channel": tidy_label(F.col("channel")),
+            "channel": tidy_label(F.col("channel"), usual=list(MAIN_CHANNELS.values())),
             "order_value_capped": F.least("order_value", double(fences.upper)),
         }
     )

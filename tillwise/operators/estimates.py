@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import comparable
 from tillwise.operators.cleaning import Fences, valued_orders
+from tillwise.operators.exploration import per_feature
 from tillwise.operators.profiling import PROFILE_METRICS
 from tillwise.operators.significance import effect_label, kruskal_wallis
 from tillwise.runtime.small_tables import lookup
@@ -26,7 +27,7 @@ _SKETCH_BITS = 14
 
 
 def estimate_fences(distinct: DataFrame) -> Fences:
-    """Order value fences from a quantile sketch, in one pass; quartiles are within 0.01% in rank."""
+    """Order value fences in one pass, from sketched quartiles that are within 0.01% in rank."""
     quartiles = F.percentile_approx("order_value", [0.25, 0.75], _TABLE_ACCURACY)
     count, found = valued_orders(distinct).agg(F.count("*"), quartiles).first()
     return Fences.around(count, *found) if count else Fences()
@@ -37,9 +38,9 @@ def estimate_medians(orders: DataFrame) -> DataFrame:
 
     Sketches are built on the map side and have bounded size, however large the account.
     """
+    median = F.percentile_approx("order_value_capped", 0.5, _ACCOUNT_ACCURACY)
     return orders.groupBy("customer_id").agg(
-        F.count("*").alias("frequency"),
-        F.percentile_approx("order_value_capped", 0.5, _ACCOUNT_ACCURACY).alias("median_order_value"),
+        F.count("*").alias("frequency"), median.alias("median_order_value")
     )
 
 
@@ -68,7 +69,8 @@ def estimate_concentration(features: DataFrame) -> DataFrame:
         cumulative.selectExpr("*", "explode(sequence(1, 100)) AS top_pct")
         .withColumn("top_count", F.expr("greatest(everyone * top_pct DIV 100, 1)"))
         .where("top_count > size_above AND top_count <= size_above + size")
-        .selectExpr("top_pct", "top_count", f"100 * try_divide({top_spend}, all_spend) AS share_pct")
+        .withColumn("share_pct", F.expr(f"100 * try_divide({top_spend}, all_spend)"))
+        .select("top_pct", "top_count", "share_pct")
     )
 
 
@@ -83,11 +85,10 @@ def estimate_effect_sizes(
     values = customers.where(F.col(label).isNotNull()).select(
         label, *(comparable(F.col(name)).alias(name) for name in metrics)
     )
-    levels = F.expr(f"array({', '.join(f'{step / _RANK_BINS}D' for step in range(_RANK_BINS + 1))})")
-    cuts = values.agg(*(F.percentile_approx(name, levels, _TABLE_ACCURACY) for name in metrics))
-    binned = values.select(
-        label, *(_rank_bin(name, found or []) for name, found in zip(metrics, cuts.first(), strict=True))
-    )
+    levels = ", ".join(f"{step / _RANK_BINS}D" for step in range(_RANK_BINS + 1))
+    sketched = f"percentile_approx({{x}}, array({levels}), {_TABLE_ACCURACY})"
+    quantiles = per_feature(values, metrics, quantiles=sketched).collect()
+    binned = values.select(label, *(_rank_bin(name, found or []) for name, found in quantiles))
     return kruskal_wallis(binned, [label], metrics).select(
         "metric",
         "n",

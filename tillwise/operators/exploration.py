@@ -132,7 +132,8 @@ def histograms(rows: DataFrame, features: Sequence[str] = RFM, bins: int = 50) -
     A bin includes its lower edge, and the last one its upper edge too.
     """
     edges = {}
-    for feature, low, high in per_feature(rows, features, low="min({x})", high="max({x})").collect():
+    spans = per_feature(rows, features, low="min({x})", high="max({x})")
+    for feature, low, high in spans.collect():
         if low is not None:
             margin = 0.5 if low == high else 0.0
             edges[feature] = np.linspace(low - margin, high + margin, bins + 1)
@@ -222,7 +223,7 @@ def summarise_exploration(features: DataFrame) -> DataFrame:
 
 def _bin_number(feature: str, edges: np.ndarray) -> Column:
     value = quoted(feature)
-    inner_edges = np.round(edges[1:-1], 8).tolist()
-    below = (f"WHEN {value} < {edge!r}D THEN {number}" for number, edge in enumerate(inner_edges, 1))
+    upper_edges = enumerate(np.round(edges[1:-1], 8).tolist(), start=1)
+    below = (f"WHEN {value} < {edge!r}D THEN {number}" for number, edge in upper_edges)
     last = f"WHEN {value} IS NOT NULL THEN {len(edges) - 1}"
     return F.expr(f"CASE {' '.join(below)} {last} END").alias(feature)

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import Books
 from tillwise.operators.dictionary import FEATURE_COLUMNS
 from tillwise.operators.hot_keys import HotKeys
-from tillwise.operators.purchases import (
-    MAIN_CHANNELS,
-    NO_CATEGORY,
-    PURCHASE_MEASURES,
-    summarise_purchases,
-)
+from tillwise.operators.purchases import NO_CATEGORY, PURCHASE_MEASURES, summarise_purchases
+from tillwise.schemas import MAIN_CHANNELS
 
 DAYS_PER_MONTH = 30.44
 
@@ -69,7 +65,9 @@ def attach_purchases(customers: DataFrame, purchases: DataFrame, snapshot_date:
     )
 
 
-def rfm_history(customers: DataFrame, orders: DataFrame, snapshot_dates: Sequence[date]) -> DataFrame:
+def rfm_history(
+    customers: DataFrame, orders: DataFrame, snapshot_dates: Sequence[date]
+) -> DataFrame:
     """Recency, frequency and spend as they stood on each date, for everyone signed up by then.
 
     The log is read once: an order counts towards the first snapshot that covers it, and the
@@ -94,7 +92,7 @@ def rfm_history(customers: DataFrame, orders: DataFrame, snapshot_dates: Sequenc
         customers.select("customer_id", "signup_date")
         .join(periods, "customer_id", "left")
         .withColumn("snapshot_date", F.explode(F.lit(dates)))
-        .selectExpr("customer_id", "signup_date", "snapshot_date", "periods[snapshot_date] AS added")
+        .withColumn("added", F.expr("periods[snapshot_date]"))
     )
     so_far = Window.partitionBy("customer_id").orderBy("snapshot_date")
     latest = F.max("added.latest").over(so_far)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from tillwise.runtime.small_tables import lookup
 _ALWAYS_ORDINARY = 10_000
 _ALWAYS_HOT = 500_000
 
+# Up to this many hot keys are written into a filter, by which Parquet can skip row groups.
+_MAX_LISTED = 10
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -24,7 +29,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, threshold: int | None = None) -> "HotKeys":
-        """Count the rows of every key; by default one is hot if it would fill a shuffle partition."""
+        """Count every key's rows; by default a key is hot if it would fill a shuffle partition."""
         if threshold is None:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             threshold = min(max(rows.count() // partitions, _ALWAYS_ORDINARY), _ALWAYS_HOT)
@@ -33,10 +38,10 @@ class HotKeys:
         return cls(key, None if values.isEmpty() else values)
 
     def branch(self, rows: DataFrame, for_ordinary: Step, for_hot: Step) -> DataFrame:
-        """Apply one step to the rows of ordinary keys and another to the rest; unite the results."""
+        """Apply one step to the rows of ordinary keys, another to the rest, and unite the two."""
         if self.values is None:
             return for_ordinary(rows)
-        ordinary, hot = self._filter(rows, "anti"), self._filter(rows, "semi")
+        ordinary, hot = self._split(rows)
         return for_ordinary(ordinary).unionByName(for_hot(hot))
 
     def join(self, rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
@@ -47,8 +52,14 @@ class HotKeys:
         return self.branch(
             rows,
             lambda ordinary: ordinary.join(details, self.key, how),
-            lambda hot: hot.join(lookup(self._filter(details, "semi")), self.key, how),
+            lambda hot: hot.join(lookup(self._split(details)[1]), self.key, how),
         )
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.values, F.col(self.key).eqNullSafe(F.col("hot_key")), how)
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        key = F.col(self.key)
+        listed = [row.hot_key for row in self.values.take(_MAX_LISTED + 1)]
+        if len(listed) <= _MAX_LISTED:
+            is_hot = reduce(or_, map(key.eqNullSafe, listed))
+            return rows.where(~is_hot), rows.where(is_hot)
+        is_hot = key.eqNullSafe(F.col("hot_key"))
+        return rows.join(self.values, is_hot, "anti"), rows.join(self.values, is_hot, "semi")

@@ -10,7 +10,10 @@ from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 def unchanged_records(records: DataFrame) -> DataFrame:
     """Exported records in the form of the stored customer table, before any change arrives."""
     return records.selectExpr(
-        *CUSTOMER_COLUMNS, "timestamp(NULL) AS changed_at", "bigint(NULL) AS feed_no", "false AS is_new"
+        *CUSTOMER_COLUMNS,
+        "timestamp(NULL) AS changed_at",
+        "bigint(NULL) AS feed_no",
+        "false AS is_new",
     )
 
 

@@ -55,6 +55,6 @@ def _standing(*orders: Column) -> Column:
     It is one division of whole numbers, so a standing that lies on a threshold compares equal.
     """
     windows = [Window.orderBy(order) for order in orders]
-    doubled_places = sum(F.rank().over(window) + F.count("*").over(window) - 2 for window in windows)
+    doubled_places = sum(F.rank().over(by) + F.count("*").over(by) - 2 for by in windows)
     others = F.greatest(F.count("*").over(Window.partitionBy()) - 1, F.lit(1))
     return doubled_places / (others * 2 * len(orders))

@@ -69,7 +69,8 @@ def profile_segments(
     customers: DataFrame, label: str = "segment", metrics: Sequence[str] = PROFILE_METRICS
 ) -> DataFrame:
     """:func:`segment_means` with each segment's name and a label for charts."""
-    display_label = F.format_string("%s (n=%s)", "segment_name", count_text(F.col("customer_count")))
+    size = count_text(F.col("customer_count"))
+    display_label = F.format_string("%s (n=%s)", "segment_name", size)
     named = name_segments(segment_means(customers, label, metrics))
     return named.drop(*STANDINGS).withColumn("display_label", display_label).orderBy("segment")
 
@@ -124,11 +125,12 @@ def box_statistics(customers: DataFrame, metrics: Sequence[str] = RFM) -> DataFr
 
 def composition(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Each attribute value's share of a segment, and its lift over its share of everyone."""
+    attribute = ("attribute_name", "attribute_value")
     cells = settle(
         customers.where("segment IS NOT NULL")
-        .unpivot(["segment", "monetary_total"], list(attributes), "attribute_name", "attribute_value")
+        .unpivot(["segment", "monetary_total"], list(attributes), *attribute)
         .fillna({"attribute_value": UNKNOWN})
-        .groupBy("segment", "attribute_name", "attribute_value")
+        .groupBy("segment", *attribute)
         .agg(F.count("*").alias("customer_count"), F.sum("monetary_total").alias("monetary_total"))
     )
     sizes = (
@@ -136,7 +138,7 @@ def composition(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) ->
         .agg(F.sum("customer_count").alias("segment_size"))
         .withColumn("everyone", F.sum("segment_size").over(Window.partitionBy("attribute_name")))
     )
-    with_value = F.sum("customer_count").over(Window.partitionBy("attribute_name", "attribute_value"))
+    with_value = F.sum("customer_count").over(Window.partitionBy(*attribute))
     of_segment = percentage(F.col("customer_count"), F.col("segment_size"))
     return cells.join(lookup(sizes), ["segment", "attribute_name"]).select(
         "segment",

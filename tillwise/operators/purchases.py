@@ -11,6 +11,7 @@ from tillwise.operators.hot_keys import HotKeys
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.runtime.small_tables import collect_at_most
 from tillwise.runtime.staging import stage
+from tillwise.schemas import MAIN_CHANNELS
 
 NO_CATEGORY = "None"
 
@@ -27,13 +28,6 @@ PURCHASE_MEASURES = (
     "favourite_category",
 )
 
-# The channels that have a column of their own in the feature table.
-MAIN_CHANNELS = {
-    "orders_via_mobile_app": "Mobile App",
-    "orders_via_store": "Store",
-    "orders_via_web": "Web",
-}
-
 
 def summarise_purchases(
     orders: DataFrame,
@@ -62,8 +56,9 @@ def summarise_purchases(
         buyers = rows.groupBy("customer_id").agg(*mergeable)
         buyers = buyers.join(_category_measures(rows), "customer_id", "left")
         if "median_order_value" in measures:
-            medians = exact_quantiles(rows, ["order_value_capped"], {"median": 0.5}, ["customer_id"])
-            buyers = buyers.join(medians.withColumnRenamed("value", "median_order_value"), "customer_id")
+            found = exact_quantiles(rows, ["order_value_capped"], {"median": 0.5}, ["customer_id"])
+            medians = found.selectExpr("customer_id", "value AS median_order_value")
+            buyers = buyers.join(medians, "customer_id")
         return buyers.select("customer_id", *measures)
 
     hot_accounts = hot_accounts or HotKeys.find(orders, "customer_id")
@@ -102,13 +97,17 @@ def _mergeable_measures(snapshot_date: date) -> list[Column]:
         F.expr("if(count(*) > 1, stddev_samp(order_value_capped), 0) AS order_value_std"),
         F.expr("datediff(max(order_date), min(order_date)) AS active_span_days"),
         F.expr("count_if(is_return) / count(*) AS return_rate"),
-        *(F.expr(f"count_if(channel = '{label}') AS {name}") for name, label in MAIN_CHANNELS.items()),
+        *(
+            F.count_if(F.col("channel") == channel).alias(name)
+            for name, channel in MAIN_CHANNELS.items()
+        ),
     ]
 
 
 def _category_measures(orders: DataFrame) -> DataFrame:
     """Category breadth and favourite from per-category counts, without a set in memory."""
-    favourite = "min_by(product_category, struct(product_category IS NULL, -count, product_category))"
+    preference = "struct(product_category IS NULL, -count, product_category)"
+    favourite = f"min_by(product_category, {preference})"
     return (
         orders.groupBy("customer_id", "product_category")
         .count()

@@ -10,7 +10,7 @@ from tillwise.operators.cleaning import (
     exact_fences,
     first_records,
 )
-from tillwise.plans.inputs import load_books
+from tillwise.plans.inputs import load_books, read_raw
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import settle
 from tillwise.runtime.staging import release, stage
@@ -32,14 +32,17 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return customers
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Orders without repeats, gaps, sign errors or orphans, stored with the counts per step."""
     output = OutputFolder.at(spark, output_dir)
     books = load_books(spark, data_dir)
+    log = audit.order_log(books.orders, books.customers.clean)
     orders, _ = run_together(
         spark,
         lambda: output.write_table("clean_transactions", books.clean_orders()),
-        lambda: output.write_table("order_log", audit.order_log(books.orders, books.customers.clean)),
+        lambda: output.write_table("order_log", log),
     )
     books.release()
     return orders
@@ -48,8 +51,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 def cleaning_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both inputs; store them, their missing values and the log, and return the log."""
     output = OutputFolder.at(spark, output_dir)
-    raw_customers = read_table(spark, data_dir, "customer_master")
-    books = clean(raw_customers, read_table(spark, data_dir, "transaction_log"))
+    raw_customers, raw_orders = read_raw(spark, data_dir)
+    books = clean(raw_customers, raw_orders)
     missing = _missing_values(books.customers.records, books.orders.distinct)
     log, *_ = run_together(
         spark,
@@ -94,7 +97,8 @@ def text_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact outlier fences of order value, and the effect of capping at the upper one."""
-    orders = stage(distinct_orders(read_table(spark, data_dir, "transaction_log")).select("order_value"), "values")
+    distinct = distinct_orders(read_table(spark, data_dir, "transaction_log"))
+    orders = stage(distinct.select("order_value"), "values")
     report = settle(audit.fence_report(orders, exact_fences(orders)))
     release(orders)
     return report

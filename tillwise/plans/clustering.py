@@ -119,7 +119,10 @@ def segment_map(
 
 
 def elbow_curve(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """How the within-segment sum of squares falls as segments are added."""
     fits = fit_kmeans(load_matrix(spark, data_dir), ks, seed=seed)
@@ -131,7 +134,10 @@ def elbow_curve(
 
 
 def silhouette_by_k(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """How well separated the k-means segments are for each k, with the best k marked."""
     matrix = load_matrix(spark, data_dir)
@@ -140,7 +146,10 @@ def silhouette_by_k(
     best = selection.best_k(scores)
     return local_table(
         spark,
-        [(k, fit.customer_count, scores[k], k == best, fit.centres.tolist()) for k, fit in fits.items()],
+        [
+            (k, fit.customer_count, scores[k], k == best, fit.centres.tolist())
+            for k, fit in fits.items()
+        ],
         f"k int, customer_count long, silhouette double, is_best boolean, centres {_CENTRES}",
     )
 
@@ -169,7 +178,10 @@ def kmeans_stability(
 
 
 def ward_segments(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Every customer's group in nested cuts of one Ward tree, a second opinion on k-means."""
     matrix = load_matrix(spark, data_dir)
@@ -203,7 +215,11 @@ def ward_top_merges(
 
 
 def compare_algorithms(
-    spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED, linkage: str = "ward"
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SEGMENT_COUNT,
+    seed: int = SEED,
+    linkage: str = "ward",
 ) -> DataFrame:
     """K-means and hierarchical clustering side by side, and how far they agree."""
     matrix = load_matrix(spark, data_dir)
@@ -211,6 +227,7 @@ def compare_algorithms(
         spark, lambda: fit_kmeans(matrix, [k], seed=seed), lambda: fit_tree(matrix, seed, linkage)
     )
     found = selection.compare_with_tree(matrix, fits, tree, seed)[k]
+    qualities = {"kmeans": found.kmeans, "hierarchical": found.hierarchical}
     return local_table(
         spark,
         [
@@ -223,7 +240,7 @@ def compare_algorithms(
                 quality.davies_bouldin,
                 found.agreement_ari,
             )
-            for algorithm, quality in (("kmeans", found.kmeans), ("hierarchical", found.hierarchical))
+            for algorithm, quality in qualities.items()
         ],
         "algorithm string, customer_count long, inertia double, silhouette double, "
         "calinski_harabasz double, davies_bouldin double, agreement_ari double",
@@ -231,10 +248,14 @@ def compare_algorithms(
 
 
 def model_selection(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit, separation, agreement and stability for each candidate k. The choice is left open."""
-    return selection_table(spark, selection.gather_evidence(load_matrix(spark, data_dir), ks, seed=seed))
+    evidence = selection.gather_evidence(load_matrix(spark, data_dir), ks, seed=seed)
+    return selection_table(spark, evidence)
 
 
 def best_k_search(
@@ -286,12 +307,11 @@ def fitted_segment_evaluation(
     scored = Model(scaler, fitted_centroids(fit)).score(customers, keep=PROFILE_METRICS)
     segmented = stage(scored.select("segment", *PROFILE_METRICS), "segments")
 
+    identity = ["segment", "segment_name", "customer_count"]
     means = (
         profile_segments(segmented)
-        .selectExpr(
-            "segment", "segment_name", "customer_count", *(f"avg_{m} AS {m}" for m in PROFILE_METRICS)
-        )
-        .unpivot(["segment", "segment_name", "customer_count"], None, "metric", "metric_mean")
+        .withColumnsRenamed({f"avg_{metric}": metric for metric in PROFILE_METRICS})
+        .unpivot(identity, list(PROFILE_METRICS), "metric", "metric_mean")
     )
     centres = local_table(spark, enumerate(fit.means.tolist()), "segment int, centre array<double>")
     return (

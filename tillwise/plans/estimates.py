@@ -42,4 +42,5 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     books = load_books(spark, data_dir)
     labels = read_table(spark, data_dir, "segment_labels").select("customer_id", "segment")
     members = labels.join(books.customers.clean, "customer_id", "left_semi")
-    return estimates.estimate_category_reach(books.orders.hot_accounts.join(books.orders.repaired, members))
+    labelled_orders = books.orders.hot_accounts.join(books.orders.repaired, members)
+    return estimates.estimate_category_reach(labelled_orders)

@@ -43,7 +43,8 @@ def top_fifth_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's rank by spend and by frequency, with the top fifth marked."""
-    return concentration.spend_ranks(load_features(spark, data_dir, ["monetary_total", "frequency"]))
+    features = load_features(spark, data_dir, ["monetary_total", "frequency"])
+    return concentration.spend_ranks(features)
 
 
 def customer_sample(

@@ -47,7 +47,9 @@ def purchase_aggregates(
     return accounts.join(books.customers.clean, "customer_id", "left_semi")
 
 
-def channel_order_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def channel_order_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store orders per customer with a column for each channel found; return them in long form."""
     books = load_books(spark, data_dir)
     wide = channel_counts(books.customers.clean, books.orders.repaired)

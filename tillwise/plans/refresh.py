@@ -24,7 +24,9 @@ from tillwise.sources.stores import OrderHistory, VersionedTable
 from tillwise.sources.tables import read_table
 
 
-def customer_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_master_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the customer feed into the stored customer table, which starts as the export."""
     table = VersionedTable(OutputFolder.at(spark, output_dir), "customers")
     if not table.versions():
@@ -34,8 +36,10 @@ def customer_master_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return table.commit(merging.merge_customer_changes(table.read(), feed))
 
 
-def transaction_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the order feed to the stored history without doubling any order; account for each month."""
+def transaction_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the order feed to the stored history, doubling no order, and account for each month."""
     history = OrderHistory(OutputFolder.at(spark, output_dir))
     feed = read_table(spark, data_dir, "transaction_feed")
     history.add(read_table(spark, data_dir, "transaction_log"))
@@ -80,7 +84,8 @@ def feature_refresh(
 
     books = Books(*run_together(spark, all_customers, all_orders))
     output = OutputFolder.at(spark, output_dir)
-    stored = output.write_snapshot("feature_snapshots", snapshot_date, features_of(books, snapshot_date))
+    features = features_of(books, snapshot_date)
+    stored = output.write_snapshot("feature_snapshots", snapshot_date, features)
     books.release()
     return stored
 
@@ -90,7 +95,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_drift(*load_both_months(spark, data_dir), CLUSTERING_FEATURES)
 
 
-def score_new_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score next month's customers with the saved scoring model; store them under that date."""
     output = OutputFolder.at(spark, output_dir)
     model, before, after = _model_and_months(spark, data_dir, output)
@@ -100,14 +107,18 @@ def score_new_snapshot(spark: SparkSession, data_dir: str, output_dir: str | Non
     return output.write_snapshot("scores", NEXT_SNAPSHOT_DATE, flagged)
 
 
-def segment_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The customers and the spend that move between segments from one month end to the next."""
     model, before, after = _model_and_months(spark, data_dir, OutputFolder.at(spark, output_dir))
     keep = ["customer_id", "monetary_total"]
     return merging.migrations(model.score(before, keep), model.score(after, keep))
 
 
-def segment_label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_label_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge next month's scores into the stored label table and report each label's fate."""
     output = OutputFolder.at(spark, output_dir)
     model, _, after = _model_and_months(spark, data_dir, output)
@@ -115,7 +126,8 @@ def segment_label_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     if not table.versions():
         table.commit(read_table(spark, data_dir, "segment_labels"))
     stored = table.read()
-    return merging.label_changes(stored, table.commit(merging.merge_labels(stored, model.score(after))))
+    merged = table.commit(merging.merge_labels(stored, model.score(after)))
+    return merging.label_changes(stored, merged)
 
 
 def kmeans_model_reload(

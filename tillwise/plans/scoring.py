@@ -31,7 +31,9 @@ def scoring_matrix(
     return fit_scaler(customers, exponents=exponents).transform(customers)
 
 
-def segment_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_centroids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the scoring model, and list the saved copy by segment and feature."""
     labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
     model = publish_scoring_model(labelled, OutputFolder.at(spark, output_dir))
@@ -80,19 +82,24 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
             for index, centroid in enumerate(model.centroids)
         ]
     return local_table(
-        spark, refined, "segment int, customer_count long, inertia double, centre_shift double, rounds int"
+        spark,
+        refined,
+        "segment int, customer_count long, inertia double, centre_shift double, rounds int",
     )
 
 
 def calinski_harabasz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both held groupings judged by their sums of squares within and between the groups."""
-    return quality.calinski_harabasz(_labelled_matrix(spark, data_dir), CLUSTERING_FEATURES, HELD_LABELLINGS)
+    customers = _labelled_matrix(spark, data_dir)
+    return quality.calinski_harabasz(customers, CLUSTERING_FEATURES, HELD_LABELLINGS)
 
 
-def davies_bouldin_by_segment(spark: SparkSession, data_dir: str, label: str = "segment") -> DataFrame:
+def davies_bouldin_by_segment(
+    spark: SparkSession, data_dir: str, label: str = "segment"
+) -> DataFrame:
     """Each held segment's spread and closest rival, and the Davies-Bouldin index of them all."""
-    overlaps = quality.davies_bouldin(_labelled_matrix(spark, data_dir), CLUSTERING_FEATURES, [label])
-    return overlaps.drop("labelling")
+    customers = _labelled_matrix(spark, data_dir)
+    return quality.davies_bouldin(customers, CLUSTERING_FEATURES, [label]).drop("labelling")
 
 
 def segment_silhouette(
@@ -106,7 +113,8 @@ def segment_silhouette(
 def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two held groupings cross-tabulated, with their agreement beyond chance."""
     labels = read_table(spark, data_dir, "segment_labels")
-    cells = settle(quality.cross_tabulate(labels, {"held": (F.col("segment"), F.col("alt_segment"))}))
+    pair = {"held": (F.col("segment"), F.col("alt_segment"))}
+    cells = settle(quality.cross_tabulate(labels, pair))
     return cells.select(
         F.col("first").alias("segment"),
         F.col("second").alias("alt_segment"),

@@ -19,7 +19,8 @@ def segment_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = "segment"
 ) -> DataFrame:
     """Write each segment's size, share of spend, metric means and name as CSV."""
-    profile = profiling.profile_segments(load_labelled_features(spark, data_dir, PROFILE_METRICS), label)
+    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS)
+    profile = profiling.profile_segments(customers, label)
     return OutputFolder.at(spark, output_dir).write_csv("segment_profile", profile)
 
 
@@ -30,7 +31,9 @@ def segment_names(spark: SparkSession, data_dir: str, label: str = "segment") ->
     return named.select("segment", *STANDINGS, "segment_name")
 
 
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every customer's features, labels and segment name as the CSV for campaign tools."""
     customers = load_labelled_features(spark, data_dir)
     named = profiling.attach_names(customers, _brief_profile(customers))
@@ -50,7 +53,8 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is in each segment, by region, acquisition channel and favourite category."""
-    return profiling.composition(load_labelled_features(spark, data_dir, [*ATTRIBUTES, "monetary_total"]))
+    customers = load_labelled_features(spark, data_dir, [*ATTRIBUTES, "monetary_total"])
+    return profiling.composition(customers)
 
 
 def statistical_validation(
@@ -61,7 +65,7 @@ def statistical_validation(
     metrics: Sequence[str] = PROFILE_METRICS,
     alpha: float = ALPHA,
 ) -> DataFrame:
-    """Test whether each metric differs across the segments; write it as CSV, largest effect first."""
+    """Test whether each metric differs across the segments; write a CSV, largest effect first."""
     customers = load_labelled_features(spark, data_dir, metrics)
     tests = significance.validate_segments(customers, label, metrics, alpha)
     return OutputFolder.at(spark, output_dir).write_csv("statistical_validation", tests)
@@ -69,7 +73,8 @@ def statistical_validation(
 
 def segment_rank_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments rank high or low on each metric: the direction behind the tests."""
-    sums = significance.rank_sums(load_labelled_features(spark, data_dir, PROFILE_METRICS), ["segment"])
+    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS)
+    sums = significance.rank_sums(customers, ["segment"])
     return sums.drop("group_column").withColumnRenamed("group_value", "segment")
 
 

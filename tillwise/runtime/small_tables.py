@@ -13,7 +13,9 @@ from tillwise.runtime.staging import stage
 SMALL_TABLE_ROWS = 50_000
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn computed figures into a table that Spark can read without a Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

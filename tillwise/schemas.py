@@ -41,6 +41,13 @@ ORDER = StructType(
 CUSTOMER_COLUMNS = tuple(CUSTOMER.names)
 ORDER_COLUMNS = tuple(ORDER.names)
 
+# The channels that carry most orders, under the name of their column in the feature table.
+MAIN_CHANNELS = {
+    "orders_via_mobile_app": "Mobile App",
+    "orders_via_store": "Store",
+    "orders_via_web": "Web",
+}
+
 _FEED_NO = StructField("feed_no", LongType(), False)
 
 _CSV_LINES = StructType(

@@ -9,8 +9,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tillwise.operators.merging import unseen_orders
 from tillwise.runtime import files
-from tillwise.sources.outputs import OutputFolder
 from tillwise.schemas import ORDER, ORDER_COLUMNS
+from tillwise.sources.outputs import OutputFolder
 
 _COMPLETE = "_COMPLETE"
 
@@ -28,7 +28,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         entries = files.list_names(self.folder.spark, self.folder.path(self.name))
-        numbers = (int(entry.partition("=")[2]) for entry in entries if entry.startswith("version="))
+        numbers = (int(name.partition("=")[2]) for name in entries if name.startswith("version="))
         return sorted(n for n in numbers if self.folder.has(f"{self._part(n)}/{_COMPLETE}"))
 
     def read(self) -> DataFrame:

@@ -32,13 +32,17 @@ class SignupConversion(FeedJob):
     worked out again whenever either has news for its customer, so the order of arrival is free.
     """
 
-    def __init__(self, folder: OutputFolder, since: date = SNAPSHOT_DATE, days: int = CONVERSION_DAYS):
+    def __init__(
+        self, folder: OutputFolder, since: date = SNAPSHOT_DATE, days: int = CONVERSION_DAYS
+    ):
         super().__init__(folder)
         self.since = since
         self.days = days
         self.signups = BatchTable(folder, "signups", "customer_id long, signup_date date")
         self.received = BatchTable(folder, "received_orders", ORDER)
-        self.order_days = BatchTable(folder, "order_days", "customer_id long, order_date date, count long")
+        self.order_days = BatchTable(
+            folder, "order_days", "customer_id long, order_date date, count long"
+        )
         self.conversions = BatchTable(
             folder,
             "conversions",
@@ -68,7 +72,8 @@ class SignupConversion(FeedJob):
         return self.signups.write(batch_id, signups.select(*_SIGNUP).distinct())
 
     def _store_orders(self, orders: DataFrame, batch_id: int) -> DataFrame:
-        unseen = self.received.write(batch_id, unseen_orders(orders, self.received.before(batch_id)))
+        earlier = self.received.before(batch_id)
+        unseen = self.received.write(batch_id, unseen_orders(orders, earlier))
         return self.order_days.write(batch_id, unseen.groupBy("customer_id", "order_date").count())
 
     def _conversions_of(self, signups: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ class PurchaseTotals:
     def add(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's subtotals; return the up-to-date figures of the customers in it."""
         added = self.table.write(batch_id, _subtotals(orders, from_feed=True))
-        return _per_customer(self.table.read().join(added.select("customer_id"), "customer_id", "left_semi"))
+        buyers = added.select("customer_id").distinct()
+        return _per_customer(self.table.read().join(buyers, "customer_id", "left_semi"))
 
     def of_history(self) -> DataFrame:
         """The figures of every buyer before the first batch."""
@@ -48,7 +49,9 @@ class PurchaseTotals:
 class RfmState(OrderCleaning):
     """Keeps every buyer's recency, frequency and spend, upserting those who have just ordered."""
 
-    def __init__(self, folder: OutputFolder, baseline: Books, snapshot_date: date = NEXT_SNAPSHOT_DATE):
+    def __init__(
+        self, folder: OutputFolder, baseline: Books, snapshot_date: date = NEXT_SNAPSHOT_DATE
+    ):
         super().__init__(folder, baseline)
         self.snapshot_date = snapshot_date
         self.totals = PurchaseTotals(folder, baseline)

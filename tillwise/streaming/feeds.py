@@ -10,7 +10,9 @@ from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import nan_as_null
 
 
-def stream_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Parquet files that keep landing in a folder, read with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     return nan_as_null(reader.parquet(folder))

@@ -13,7 +13,7 @@ from tillwise.streaming.feeds import FeedJob
 
 
 class OrderFileIngest(FeedJob):
-    """Appends the accepted lines of a ``stream_lines`` stream to a table and quarantines the rest."""
+    """Appends the accepted lines of ``stream_lines`` to a table and quarantines the rest."""
 
     def __init__(self, folder: OutputFolder):
         super().__init__(folder)
@@ -21,7 +21,9 @@ class OrderFileIngest(FeedJob):
             folder, "raw_transactions", StructType([StructField("file_name", StringType()), *ORDER])
         )
         self.quarantine = BatchTable(
-            folder, "quarantine", "file_name string, reason string, column_name string, line_text string"
+            folder,
+            "quarantine",
+            "file_name string, reason string, column_name string, line_text string",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

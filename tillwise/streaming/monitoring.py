@@ -29,7 +29,7 @@ def daily_fault_counts(feed: DataFrame) -> DataFrame:
 
 
 class QualityCounters(FeedJob):
-    """Runs :func:`daily_fault_counts` as a streaming aggregation, whose state is one row per day."""
+    """Runs :func:`daily_fault_counts` as a streaming aggregation; its state is a row per day."""
 
     def __init__(self, folder: OutputFolder):
         super().__init__(folder)
