@@ -10,7 +10,7 @@ from pytest import approx
 from tests import brute_force as brute
 from tillwise.clustering.hierarchy import LINKAGES, agglomerate, fit_tree
 from tillwise.clustering.kmeans import fit_kmeans, refine_centres
-from tillwise.clustering.model import Centroid, Model
+from tillwise.clustering.model import Centroid, Model, train_from_labels
 from tillwise.clustering.power_transform import PowerFit, fit_exponents
 from tillwise.clustering.quality import adjusted_rand, calinski_harabasz, davies_bouldin
 from tillwise.clustering.scaling import Matrix, Scaler, fit_scaler
@@ -115,6 +115,21 @@ def test_silhouette_estimate_is_close_when_few_customers_are_probes(spark):
         assert row.overall_silhouette == approx(scores.mean(), abs=0.015)
 
 
+def test_measures_and_scores_with_hundreds_of_groups(spark):
+    points, _ = blobs(3000, spread=3)
+    labels = brute.nearest(points, points[:400])
+    rows = table_of(spark, x=points[:, 0], y=points[:, 1], label=labels)
+    fit = silhouettes(rows, XY, ["label"]).first().overall_silhouette
+    assert fit == approx(brute.silhouettes(points, labels).mean(), abs=1e-6)
+    overlap = davies_bouldin(rows, XY, ["label"]).first().davies_bouldin_index
+    assert overlap == approx(brute.davies_bouldin(points, labels))
+
+    unscaled = Scaler({}, dict.fromkeys(XY, 0.0), dict.fromkeys(XY, 1.0))
+    scored = sorted(train_from_labels(rows, unscaled, "label").score(rows).collect())
+    by_distance = brute.distances(points, brute.means(points, labels)).argsort(axis=1)
+    assert [[row.segment, row.second_segment] for row in scored] == by_distance[:, :2].tolist()
+
+
 def test_measures_of_degenerate_groupings(spark):
     rows = table_of(
         spark,
@@ -153,8 +168,8 @@ def test_rand_index_holds_for_a_hundred_billion_customers(spark):
 def test_saved_model_scores_ties_to_the_lower_segment(spark, output):
     scaler = Scaler({}, {"x": 0.0, "y": 5.0}, {"x": 2.0, "y": 0.0})
     model = Model(scaler, [Centroid(3, 1, [1.0, 0.0]), Centroid(8, 1, [-1.0, 0.0])])
-    model.save(output)
-    assert Model.load(output) == model
+    model.save(output, "scoring")
+    assert Model.load(output, "scoring") == model
     rows = table_of(spark, x=[0.0, -2.0], y=[9.0, 9.0])
     assert sorted(model.score(rows).collect()) == [(0, 3, 1.0, 8, 1.0), (1, 8, 0.0, 3, 2.0)]
     with pytest.raises(ValueError, match="lacks the columns y"):

@@ -117,7 +117,7 @@ def test_weeks_are_revised_when_more_of_their_orders_arrive(follow, shop, output
 
 def test_customers_who_order_are_scored_with_the_saved_model(follow, shop, output):
     by_spend = Scaler({}, {"monetary_total": 0.0}, {"monetary_total": 10.0})
-    Model(by_spend, [Centroid(0, 1, [0.0]), Centroid(1, 1, [10.0])]).save(output)
+    Model(by_spend, [Centroid(0, 1, [0.0]), Centroid(1, 1, [10.0])]).save(output, "scoring")
     job = follow(lambda: jobs.segment_scoring(output, shop))
     assert sorted(job.result().collect()) == [(1, 2, 0, 1, approx(1)), (3, 1, 0, 0, approx(1))]
 

@@ -1,6 +1,7 @@
 """The command line: ``python -m tillwise <command>``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -35,6 +36,8 @@ _ORDER_FEED_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession()
     if spark is None:
         spark = local_session(options.local) if options.local else build_session()
@@ -74,8 +77,8 @@ def _features(output: OutputFolder, options: Namespace) -> None:
 
 
 def _score(output: OutputFolder, options: Namespace) -> None:
-    """Score a Parquet feature table with the model that a run saved."""
-    model = Model.load(OutputFolder.at(output.spark, options.model))
+    """Score a Parquet feature table with a model from the output folder of an earlier job."""
+    model = Model.load(OutputFolder.at(output.spark, options.model), options.kind)
     scores = model.score(output.spark.read.parquet(options.features))
     output.write_snapshot("scores", options.snapshot_date, scores)
 
@@ -142,6 +145,7 @@ def _parser() -> ArgumentParser:
 
     features = command("features", _features, "customers", "orders")
     score = command("score", _score, "model", "features")
+    score.add_argument("--kind", choices=["kmeans", "scoring"], default="kmeans")
 
     job = command("job", _job, "data")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="one of: %(choices)s")

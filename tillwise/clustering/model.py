@@ -3,7 +3,10 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +16,15 @@ from tillwise.clustering.partitions import MAX_SEGMENTS
 from tillwise.clustering.quality import group_centres
 from tillwise.clustering.scaling import Matrix, Scaler, fit_scaler
 from tillwise.defaults import SEED
-from tillwise.functions.numeric import distance_to
+from tillwise.functions.geometry import two_nearest
+from tillwise.runtime.blocks import as_array
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import collect_at_most
 from tillwise.runtime.staging import release
 from tillwise.sources.outputs import OutputFolder
 
-MODEL_FILE = "model.json"
+# Models of different origin can share an output folder without replacing each other.
+ModelKind = Literal["scaler", "components", "kmeans", "scoring"]
 
 
 @dataclass(frozen=True)
@@ -42,12 +47,12 @@ class Model:
     centroids: list[Centroid] = field(default_factory=list)
     components: list[Component] = field(default_factory=list)
 
-    def save(self, output: OutputFolder) -> None:
-        output.write_text(MODEL_FILE, json.dumps(asdict(self), indent=2, allow_nan=False))
+    def save(self, output: OutputFolder, kind: ModelKind) -> None:
+        output.write_text(model_file(kind), json.dumps(asdict(self), indent=2, allow_nan=False))
 
     @classmethod
-    def load(cls, output: OutputFolder) -> "Model":
-        saved = json.loads(output.read_text(MODEL_FILE))
+    def load(cls, output: OutputFolder, kind: ModelKind) -> "Model":
+        saved = json.loads(output.read_text(model_file(kind)))
         return cls(
             Scaler(**saved["scaler"]),
             [Centroid(**centroid) for centroid in saved["centroids"]],
@@ -62,21 +67,29 @@ class Model:
         and a ``pca_*`` score for each component.
         """
         scaled = self.scaler.transform(features, keep=[F.struct(*keep).alias("kept")])
-        return scaled.withColumn("ranked", self._nearest_first()).select(
-            "kept.*",
-            F.expr("get(ranked, 0).segment AS segment"),
-            F.expr("get(ranked, 0).distance AS distance"),
-            F.expr("get(ranked, 1).segment AS second_segment"),
-            F.expr("get(ranked, 1).distance AS second_distance"),
-            *component_scores(self.components),
-        )
+        placed = scaled.withColumn("nearest", self._two_nearest())
+        return placed.select("kept.*", "nearest.*", *component_scores(self.components))
 
-    def _nearest_first(self) -> Column:
-        options = (
-            F.struct(distance_to(self.scaler.features, centroid.centre), F.lit(centroid.segment))
-            for centroid in self.centroids
-        )
-        return F.sort_array(F.array(*options).cast("array<struct<distance: double, segment: int>>"))
+    def _two_nearest(self) -> Column:
+        """An Arrow UDF: as column expressions, the distances outgrow what the JVM will compile."""
+        segments = pa.array([centroid.segment for centroid in self.centroids], pa.int32())
+        centres = np.array([centroid.centre for centroid in self.centroids])
+
+        @F.arrow_udf("segment int, distance double, second_segment int, second_distance double")
+        def nearest(*features: pa.Array) -> pa.Array:
+            fields = {}
+            ranked = zip(("", "second_"), *two_nearest(as_array(features), centres), strict=True)
+            for prefix, indexes, distances in ranked:
+                is_absent = np.isinf(distances)
+                fields[f"{prefix}segment"] = segments.take(pa.array(indexes, mask=is_absent))
+                fields[f"{prefix}distance"] = pa.array(distances, mask=is_absent)
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+        return nearest(*self.scaler.features)
+
+
+def model_file(kind: ModelKind) -> str:
+    return f"models/{kind}.json"
 
 
 def fitted_centroids(fit: KMeansFit) -> list[Centroid]:

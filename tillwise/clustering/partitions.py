@@ -13,7 +13,7 @@ from tillwise.functions.geometry import nearest_centres
 from tillwise.runtime.blocks import as_array
 
 # The most groups that a model or a quality measure keeps figures for in memory.
-MAX_SEGMENTS = 250
+MAX_SEGMENTS = 2000
 
 
 @dataclass(frozen=True)

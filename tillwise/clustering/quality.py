@@ -148,7 +148,7 @@ def _variance(name: str) -> str:
 
 def _overlap_ratios(centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     """Summed spreads over the distance of every two centres: 0 if they coincide, -1 on itself."""
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
+    apart = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
     ratios = np.divide(np.add.outer(spreads, spreads), apart, np.zeros_like(apart), where=apart > 0)
     np.fill_diagonal(ratios, -1)
     return ratios

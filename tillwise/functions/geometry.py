@@ -2,13 +2,40 @@
 
 import numpy as np
 
+# Distances are summed for this many points at a time, so that they stay in the processor's cache.
+_TILE_POINTS = 256
+
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, one row per point and one column per other."""
-    squares = points @ (-2 * others.T)
-    squares += np.square(points).sum(axis=1)[:, None]
-    squares += np.square(others).sum(axis=1)
-    return np.maximum(squares, 0, out=squares)
+    """Squared Euclidean distances as one matrix product: a row per point, a column per other."""
+    left = np.column_stack([points, _squared_norms(points), np.ones(len(points))])
+    right = np.column_stack([-2 * others, np.ones(len(others)), _squared_norms(others)])
+    squares = left @ right.T
+    return np.abs(squares, out=squares)
+
+
+def distance_sums(points: np.ndarray, others: np.ndarray, is_member: np.ndarray) -> np.ndarray:
+    """Each point's summed distance to the others in each group, a column of ``is_member``."""
+    weights = is_member.astype(float)
+    tiles = np.split(points, range(_TILE_POINTS, len(points), _TILE_POINTS))
+    squares = (squared_distances(tile, others) for tile in tiles)
+    return np.concatenate([np.sqrt(tile, out=tile) @ weights for tile in squares])
+
+
+def two_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and distance of each point's nearest and next nearest centre, ties to the first.
+
+    Both results have two rows. The distance is infinite where there is no such centre.
+    """
+    indexes = np.zeros((2, len(points)), dtype=int)
+    squares = np.full((2, len(points)), np.inf)
+    for index, centre in enumerate(centres):
+        square = _squared_norms(points - centre)
+        is_first, is_second = square < squares
+        for ranked, new in ((indexes, index), (squares, square)):
+            ranked[1] = np.where(is_first, ranked[0], np.where(is_second, new, ranked[1]))
+            ranked[0] = np.where(is_first, new, ranked[0])
+    return indexes, np.sqrt(squares)
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -30,7 +57,7 @@ def cluster_sums(points: np.ndarray, centres: np.ndarray, counted: np.ndarray) -
         claimed = (closeness[:, cluster] == best) & unclaimed
         unclaimed ^= claimed
         closeness[:, cluster] = claimed
-    terms = np.column_stack([points, np.ones(len(points)), np.square(points).sum(axis=1)])
+    terms = np.column_stack([points, np.ones(len(points)), _squared_norms(points)])
     return (closeness.reshape(-1, len(points)) @ terms).reshape(*centres.shape[:2], -1)
 
 
@@ -44,5 +71,9 @@ def _closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre and point, a score that is the greater the nearer the two are."""
     flat = centres.reshape(-1, centres.shape[-1])
     scores = flat @ points.T
-    scores -= np.square(flat).sum(axis=1)[:, None] / 2
+    scores -= _squared_norms(flat)[:, None] / 2
     return scores.reshape(*centres.shape[:-1], len(points))
+
+
+def _squared_norms(points: np.ndarray) -> np.ndarray:
+    return np.square(points).sum(axis=1)

@@ -48,7 +48,7 @@ def yeo_johnson(name: str, exponent: float) -> Column:
 
 
 def distance_to(names: Sequence[str], point: Sequence[float]) -> Column:
-    """Euclidean distance from the named columns to a fixed point, unrolled for code generation."""
+    """Euclidean distance from the named columns to a fixed point."""
     squares = (
         f"pow({quoted(name)} - {_literal(coordinate)}, 2)"
         for name, coordinate in zip(names, point, strict=True)

@@ -46,3 +46,8 @@ def tidy_label(text: Column, usual: Sequence[str] = ()) -> Column:
         .when(is_blank(text), UNKNOWN)
         .otherwise(title_case(trimmed(text)))
     )
+
+
+def is_untidy(text: Column) -> Column:
+    """Whether :func:`tidy_label` would change the label."""
+    return ~text.eqNullSafe(tidy_label(text))

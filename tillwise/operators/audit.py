@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import double, for_display, percentage
-from tillwise.functions.text import is_blank, tidy_label
+from tillwise.functions.text import is_blank, is_untidy, tidy_label
 from tillwise.operators.cleaning import Books, CustomerBook, Fences, OrderBook, valued_orders
 from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
@@ -46,8 +46,26 @@ def order_log(book: OrderBook, customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_repairs(book: CustomerBook) -> DataFrame:
+    """Further log entries for the values that cleaning changes without removing their row."""
+    return _as_entries(
+        book.records.agg(
+            F.count_if(is_untidy(F.col("region"))).alias("regions_normalised"),
+            F.expr("count_if(age IS NULL) AS ages_imputed"),
+            F.expr("count_if(avg_satisfaction_score IS NULL) AS satisfaction_scores_imputed"),
+        )
+    )
+
+
+def channel_repairs(book: OrderBook) -> DataFrame:
+    """A further log entry for the orders whose channel is respelt."""
+    spelt = valued_orders(book.distinct).groupBy("channel").count()
+    untidy = spelt.withColumn("is_untidy", is_untidy(F.col("channel")))
+    return _as_entries(untidy.agg(_total("count", "is_untidy").alias("channels_normalised")))
+
+
 def cleaning_log(raw_customers: DataFrame, books: Books) -> DataFrame:
-    """The whole log, as ``entry_name`` and ``entry_value``."""
+    """The entries that reconcile both inputs, as ``entry_name`` and ``entry_value``."""
     return customer_log(raw_customers, books.customers).unionByName(
         order_log(books.orders, books.customers.clean)
     )

@@ -11,7 +11,8 @@ from tillwise.functions.text import UNKNOWN
 from tillwise.operators.features import RFM
 from tillwise.operators.naming import STANDINGS, name_segments
 from tillwise.operators.quantiles import QUARTILES, exact_quartiles
-from tillwise.runtime.small_tables import lookup, settle
+from tillwise.runtime.small_tables import lookup
+from tillwise.runtime.staging import stage
 
 # The metrics that segments are profiled and tested on.
 PROFILE_METRICS = (
@@ -126,12 +127,13 @@ def box_statistics(customers: DataFrame, metrics: Sequence[str] = RFM) -> DataFr
 def composition(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Each attribute value's share of a segment, and its lift over its share of everyone."""
     attribute = ("attribute_name", "attribute_value")
-    cells = settle(
+    cells = stage(
         customers.where("segment IS NOT NULL")
         .unpivot(["segment", "monetary_total"], list(attributes), *attribute)
         .fillna({"attribute_value": UNKNOWN})
         .groupBy("segment", *attribute)
-        .agg(F.count("*").alias("customer_count"), F.sum("monetary_total").alias("monetary_total"))
+        .agg(F.count("*").alias("customer_count"), F.sum("monetary_total").alias("monetary_total")),
+        "composition",
     )
     sizes = (
         cells.groupBy("segment", "attribute_name")

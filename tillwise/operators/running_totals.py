@@ -42,4 +42,6 @@ def running_totals(
         through = F.col(f"{name}_offset") + F.sum(name).over(up_to_ties)
         below = through - F.sum(name).over(ties)
         totals += [below.alias(f"{name}_below"), through.alias(f"{name}_through"), f"{name}_total"]
-    return ranged.join(lookup(offsets), [*by, "range_no"]).select(*rows.columns, *totals)
+    located = ranged.join(lookup(offsets), [*by, "range_no"])
+    one_range_per_task = located.repartitionById(len(ranged.inputFiles()) or 1, "range_no")
+    return one_range_per_task.select(*rows.columns, *totals)

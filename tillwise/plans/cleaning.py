@@ -23,10 +23,11 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder.at(spark, output_dir)
     raw = read_table(spark, data_dir, "customer_master")
     book = CustomerBook.from_export(raw)
+    log = audit.customer_log(raw, book).union(audit.customer_repairs(book))
     customers, _ = run_together(
         spark,
         lambda: output.write_table("clean_customers", book.clean),
-        lambda: output.write_table("customer_log", audit.customer_log(raw, book)),
+        lambda: output.write_table("customer_log", log),
     )
     release(book.records)
     return customers
@@ -39,6 +40,7 @@ def clean_transactions(
     output = OutputFolder.at(spark, output_dir)
     books = load_books(spark, data_dir)
     log = audit.order_log(books.orders, books.customers.clean)
+    log = log.union(audit.channel_repairs(books.orders))
     orders, _ = run_together(
         spark,
         lambda: output.write_table("clean_transactions", books.clean_orders()),

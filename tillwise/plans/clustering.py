@@ -56,7 +56,7 @@ def clustering_matrix(
     """Every customer's transformed and standardised features; the fitted scaler is saved."""
     customers = load_features(spark, data_dir, features)
     scaler = fit_scaler(customers, features)
-    Model(scaler).save(OutputFolder.at(spark, output_dir))
+    Model(scaler).save(OutputFolder.at(spark, output_dir), "scaler")
     return scaler.transform(customers)
 
 
@@ -73,7 +73,7 @@ def pca_loadings(
     customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
     scaler = fit_scaler(customers)
     components = fit_components(scaler.transform(customers), scaler.features, count)
-    Model(scaler, components=components).save(OutputFolder.at(spark, output_dir))
+    Model(scaler, components=components).save(OutputFolder.at(spark, output_dir), "components")
     return local_table(
         spark,
         [
@@ -106,7 +106,7 @@ def kmeans_segments(
     scaler = fit_scaler(customers)
     fit = fit_kmeans(Matrix.of(customers, scaler), [k], starts, seed)[k]
     model = Model(scaler, fitted_centroids(fit))
-    model.save(OutputFolder.at(spark, output_dir))
+    model.save(OutputFolder.at(spark, output_dir), "kmeans")
     return model.score(customers).select("customer_id", "segment", "distance")
 
 

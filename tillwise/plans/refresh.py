@@ -14,7 +14,7 @@ from tillwise.operators.cleaning import Books, CustomerBook, OrderBook, first_re
 from tillwise.operators.drift import measure_drift
 from tillwise.operators.features import features_of
 from tillwise.plans.inputs import load_books
-from tillwise.plans.scoring import publish_scoring_model
+from tillwise.plans.scoring import saved_scoring_model
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import settle
 from tillwise.runtime.staging import release, stage
@@ -140,12 +140,12 @@ def kmeans_model_reload(
     """Fit and save a k-means model this month, then score both months with the loaded copy."""
     output = OutputFolder.at(spark, output_dir)
     before, after = load_both_months(spark, data_dir)
-    train_by_kmeans(before, k, seed).save(output)
+    train_by_kmeans(before, k, seed).save(output, "kmeans")
 
     snapshots = before.withColumn("snapshot_date", F.lit(SNAPSHOT_DATE)).unionByName(
         after.withColumn("snapshot_date", F.lit(NEXT_SNAPSHOT_DATE))
     )
-    scored = Model.load(output).score(snapshots, keep=["snapshot_date", "customer_id"])
+    scored = Model.load(output, "kmeans").score(snapshots, keep=["snapshot_date", "customer_id"])
     return scored.select("snapshot_date", "customer_id", "segment", "pca_1", "pca_2")
 
 
@@ -187,4 +187,4 @@ def _model_and_months(
 ) -> tuple[Model, DataFrame, DataFrame]:
     before, after = load_both_months(spark, data_dir)
     labelled = before.join(read_table(spark, data_dir, "segment_labels"), "customer_id", "left")
-    return publish_scoring_model(labelled, output), before, after
+    return saved_scoring_model(output, labelled), before, after

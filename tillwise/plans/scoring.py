@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering import quality
 from tillwise.clustering.kmeans import refine_centres
-from tillwise.clustering.model import Model, train_from_labels
+from tillwise.clustering.model import Model, model_file, train_from_labels
 from tillwise.clustering.scaling import CLUSTERING_FEATURES, SCORING_EXPONENTS, Matrix, fit_scaler
 from tillwise.clustering.silhouette import silhouettes
 from tillwise.defaults import SEED
@@ -36,7 +36,9 @@ def segment_centroids(
 ) -> DataFrame:
     """Train and save the scoring model, and list the saved copy by segment and feature."""
     labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
-    model = publish_scoring_model(labelled, OutputFolder.at(spark, output_dir))
+    output = OutputFolder.at(spark, output_dir)
+    train_scoring_model(labelled).save(output, "scoring")
+    model = Model.load(output, "scoring")
     scaler = model.scaler
     return local_table(
         spark,
@@ -128,10 +130,11 @@ def train_scoring_model(labelled: DataFrame) -> Model:
     return train_from_labels(labelled, fit_scaler(labelled, exponents=SCORING_EXPONENTS))
 
 
-def publish_scoring_model(labelled: DataFrame, output: OutputFolder) -> Model:
-    """Train and save the scoring model, and return it as later jobs will load it."""
-    train_scoring_model(labelled).save(output)
-    return Model.load(output)
+def saved_scoring_model(output: OutputFolder, labelled: DataFrame) -> Model:
+    """Load a folder's scoring model. Only if it has none is one trained on ``labelled`` first."""
+    if not output.has(model_file("scoring")):
+        train_scoring_model(labelled).save(output, "scoring")
+    return Model.load(output, "scoring")
 
 
 def _labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ class OrderHistory:
         if stored.isEmpty():
             unseen = orders.select(*ORDER_COLUMNS).distinct()
         else:
+            # The calendar bounds this list, however large the delivery.
             months = [row[0] for row in orders.select(month).distinct().collect()]
             unseen = unseen_orders(orders, stored.where(F.col("order_month").isin(months)))
         writer = unseen.withColumn("order_month", month).write.mode("append")

@@ -1,9 +1,8 @@
 """The jobs on the order feed, set up from the folder of tables that the last batch run used."""
 
-from tillwise.clustering.model import MODEL_FILE, Model
 from tillwise.clustering.scaling import CLUSTERING_FEATURES
 from tillwise.plans.inputs import load_books, stage_labelled_features
-from tillwise.plans.scoring import publish_scoring_model
+from tillwise.plans.scoring import saved_scoring_model
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
 from tillwise.streaming.customers import RfmState, SegmentScoring
@@ -28,7 +27,5 @@ def segment_scoring(folder: OutputFolder, data_dir: str) -> SegmentScoring:
     baseline = load_books(folder.spark, data_dir)
     labels = read_table(folder.spark, data_dir, "segment_labels")
     customers = stage_labelled_features(baseline, labels, CLUSTERING_FEATURES)
-    if not folder.has(MODEL_FILE):
-        publish_scoring_model(customers, folder)
-    model = Model.load(folder)
+    model = saved_scoring_model(folder, customers)
     return SegmentScoring(folder, baseline, model, previous=model.score(customers))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import tidy_label
+from tillwise.functions.text import is_untidy
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
 from tillwise.streaming.feeds import FeedJob
@@ -11,7 +11,6 @@ from tillwise.streaming.feeds import FeedJob
 
 def daily_fault_counts(feed: DataFrame) -> DataFrame:
     """Faults per UTC day of receipt, whatever the session's time zone. Repeats count each time."""
-    channel = F.col("channel")
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))")
     return (
         feed.withColumn("received_date", utc_day)
@@ -21,7 +20,7 @@ def daily_fault_counts(feed: DataFrame) -> DataFrame:
             F.expr("count_if(order_value IS NULL) AS missing_value_rows"),
             F.expr("count_if(order_value < 0) AS negative_rows"),
             F.expr("count_if(customer_id IS NULL) AS missing_customer_rows"),
-            F.count_if(~channel.eqNullSafe(tidy_label(channel))).alias("untidy_channel_rows"),
+            F.count_if(is_untidy(F.col("channel"))).alias("untidy_channel_rows"),
             F.expr("count_if(order_date < received_date) AS late_rows"),
             F.expr("max(datediff(received_date, order_date)) AS max_delay_days"),
         )
