@@ -106,6 +106,14 @@ def test_two_phase_tree_is_plain_ward_when_every_point_has_a_micro_cluster(spark
     assert_allclose(heights, [step[2] for step in brute.merge_history(points)[10:]], atol=1e-9)
 
 
+def test_float_noise_does_not_change_the_tree(spark):
+    points, _ = blobs(350, spread=3)
+    exact, noisy = (matrix_of(spark, points * factor) for factor in (1, 1 + 2e-15))
+    for seed in range(3):
+        trees = (fit_tree(matrix, seed) for matrix in (exact, noisy))
+        assert_allclose(*(tree.merges for tree in trees), atol=1e-9)
+
+
 def test_silhouette_estimate_is_close_when_few_customers_are_probes(spark):
     points, labels = blobs(12_000, spread=3)
     rows = table_of(spark, x=points[:, 0], y=points[:, 1], label=labels)

@@ -108,4 +108,5 @@ def _peak(exponents: np.ndarray, heights: np.ndarray) -> tuple[float, float]:
     if not (math.isfinite(bend) and abs(slope) < -bend):
         return float(exponents[heights.argmax()]), float(heights.max())
     steps = -slope / bend
-    return float(exponents[1] + steps * (exponents[2] - exponents[1])), middle + slope * steps / 2
+    exponent = float(exponents[1] + steps * (exponents[2] - exponents[1]))
+    return round(exponent, 6), middle + slope * steps / 2

@@ -21,6 +21,9 @@ from tillwise.runtime.blocks import as_array
 _SAMPLE_ROWS = 4000
 _MAX_SAMPLE_STEPS = 100
 
+# Seeding meets exact ties. Rounding keeps the order of Spark's float sums from deciding them.
+_SAMPLE_DECIMALS = 4
+
 
 def starting_centres(
     matrix: Matrix, ks: Sequence[int], subsets: Sequence[Column], starts: int, seed: int
@@ -30,7 +33,7 @@ def starting_centres(
     Starts that reach the same centres would stay together ever after, so only one is returned.
     """
     drawn = sample_customers(matrix.rows, _SAMPLE_ROWS, seed).select(*matrix.features, *subsets)
-    sample = as_array(drawn.toArrow().columns)
+    sample = as_array(drawn.toArrow().columns).round(_SAMPLE_DECIMALS)
     if not len(sample):
         raise ValueError("there are no customers to cluster")
     width = len(matrix.features)
