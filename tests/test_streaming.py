@@ -97,6 +97,13 @@ def test_each_new_order_is_cleaned_or_quarantined_once(follow, shop, output):
     assert reasons == ["missing_value", "no_id", "unknown_customer"]
 
 
+def test_a_restart_keeps_the_baseline_and_needs_no_input_tables(shop, output):
+    jobs.order_cleaning(output, shop)
+    restarted = jobs.order_cleaning(output, "no/such/folder")
+    assert restarted.baseline.fences.upper == 50
+    assert restarted.baseline.logged_orders.count() == len(LOG)
+
+
 def test_a_late_order_counts_without_moving_the_last_date_back(follow, shop, output):
     job = follow(lambda: jobs.rfm_state(output, shop))
     assert sorted(job.result().collect()) == [

@@ -7,6 +7,20 @@ from tillwise.functions.numeric import percentage
 from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 
+def touched_by(delivery: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a delivery.
+
+    An outer or anti join from the delivery would have to shuffle the table. After this step it
+    only meets the matching rows, and for a small delivery Spark merely scans the table.
+    """
+    return table.join(delivery.select(*key).distinct(), list(key), "left_semi")
+
+
+def with_order_month(orders: DataFrame) -> DataFrame:
+    """The six order columns and ``order_month``, by which order histories are partitioned."""
+    return orders.select(*ORDER_COLUMNS, F.trunc("order_date", "month").alias("order_month"))
+
+
 def unchanged_records(records: DataFrame) -> DataFrame:
     """Exported records in the form of the stored customer table, before any change arrives."""
     return records.selectExpr(
@@ -23,8 +37,7 @@ def merge_customer_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     Stored rows remember which change they came from and compete with the feed on equal terms, so
     batches can come in any order. Only the customers named in the feed are regrouped.
     """
-    changed_ids = feed.select("customer_id").distinct()
-    rivals = stored.join(changed_ids, "customer_id", "left_semi").unionByName(
+    rivals = touched_by(feed, stored, "customer_id").unionByName(
         feed.select(*CUSTOMER_COLUMNS, "changed_at", "feed_no", F.lit(True).alias("is_new"))
     )
     record = F.struct(*CUSTOMER_COLUMNS[1:], "changed_at", "feed_no")
@@ -32,19 +45,20 @@ def merge_customer_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
         F.max_by(record, F.struct("changed_at", "feed_no")).alias("record"),
         F.every("is_new").alias("is_new"),
     )
-    untouched = stored.join(changed_ids, "customer_id", "left_anti")
+    untouched = stored.join(feed.select("customer_id").distinct(), "customer_id", "left_anti")
     return untouched.unionByName(winners.select("customer_id", "record.*", "is_new"))
 
 
 def unseen_orders(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct ``incoming`` orders that ``history``, itself without repeats, does not hold.
 
-    An anti join would have to shuffle the history. Asking first which of its rows are among the
-    incoming ones lets Spark broadcast a small delivery and merely scan the dates it covers.
+    Only the delivery's months of the history are read, going by its ``order_month`` column, and
+    as in :func:`touched_by` they are narrowed down before the anti join.
     """
-    first_day, last_day = incoming.agg(F.min("order_date"), F.max("order_date")).first()
+    # The calendar bounds this list, however large the delivery.
+    months = with_order_month(incoming).select("order_month").distinct().collect()
+    stored = history.where(F.col("order_month").isin([row[0] for row in months])).alias("stored")
     arrived = incoming.select(*ORDER_COLUMNS).distinct().alias("arrived")
-    stored = history.where(F.col("order_date").between(first_day, last_day)).alias("stored")
     same_order = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in ORDER_COLUMNS))
     return arrived.join(stored.join(arrived, same_order, "left_semi"), same_order, "left_anti")
 

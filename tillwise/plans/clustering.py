@@ -140,9 +140,7 @@ def silhouette_by_k(
     seed: int = SEED,
 ) -> DataFrame:
     """How well separated the k-means segments are for each k, with the best k marked."""
-    matrix = load_matrix(spark, data_dir)
-    fits = fit_kmeans(matrix, ks, seed=seed)
-    scores = selection.kmeans_silhouettes(matrix, fits, seed)
+    fits, scores = selection.fit_and_score(load_matrix(spark, data_dir), ks, seed)
     best = selection.best_k(scores)
     return local_table(
         spark,
@@ -267,8 +265,7 @@ def best_k_search(
 ) -> DataFrame:
     """Pick the k with the best silhouette and vet it; every k tried is listed in ``k_search``."""
     matrix = load_matrix(spark, data_dir)
-    fits = fit_kmeans(matrix, ks, seed=seed)
-    scores = selection.kmeans_silhouettes(matrix, fits, seed)
+    fits, scores = selection.fit_and_score(matrix, ks, seed)
     tried = [(k, fit.inertia, scores[k]) for k, fit in fits.items()]
     curves = local_table(spark, tried, "k int, inertia double, silhouette double")
     OutputFolder.at(spark, output_dir).write_csv("k_search", curves.orderBy("k"))

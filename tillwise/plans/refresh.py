@@ -46,8 +46,8 @@ def transaction_append(
     before = settle(history.read().groupBy("order_month").agg(F.count("*").alias("rows_before")))
     history.add(feed)
 
-    month = F.trunc("order_date", "month").alias("order_month")
-    delivered = feed.groupBy(month).agg(F.count("*").alias("feed_rows"))
+    by_month = merging.with_order_month(feed).groupBy("order_month")
+    delivered = by_month.agg(F.count("*").alias("feed_rows"))
     after = history.read().groupBy("order_month").agg(
         F.count("*").alias("rows_after"), F.sum("order_value").alias("value_after")
     )
@@ -161,7 +161,7 @@ def load_both_months(
         customers, added = run_together(
             spark,
             lambda: _with_customer_feed(spark, data_dir, books.customers.records),
-            lambda: stage(merging.unseen_orders(feed, history), "orders"),
+            lambda: stage(merging.unseen_orders(feed, merging.with_order_month(history)), "orders"),
         )
         updated = Books(customers, OrderBook.from_distinct(history.unionByName(added)))
         features = stage(features_of(updated, NEXT_SNAPSHOT_DATE, columns), "features")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tillwise.operators.merging import unseen_orders
+from tillwise.operators.merging import unseen_orders, with_order_month
 from tillwise.runtime import files
 from tillwise.schemas import ORDER, ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
@@ -60,18 +60,21 @@ class OrderHistory:
         schema = StructType([*ORDER, StructField("order_month", DateType())])
         return self.folder.read_table(self.name, schema)
 
+    def start_with(self, distinct: DataFrame) -> None:
+        """Replace the history by orders that are known to hold no repeats."""
+        self._write(distinct, "overwrite")
+
     def add(self, orders: DataFrame) -> None:
         """Append the orders that are not stored yet, whatever an interrupted load left behind."""
-        month = F.trunc("order_date", "month")
         stored = self.read()
-        if stored.isEmpty():
-            unseen = orders.select(*ORDER_COLUMNS).distinct()
+        if stored.inputFiles():
+            self._write(unseen_orders(orders, stored), "append")
         else:
-            # The calendar bounds this list, however large the delivery.
-            months = [row[0] for row in orders.select(month).distinct().collect()]
-            unseen = unseen_orders(orders, stored.where(F.col("order_month").isin(months)))
-        writer = unseen.withColumn("order_month", month).write.mode("append")
-        writer.partitionBy("order_month").parquet(self.folder.path(self.name))
+            self._write(orders.select(*ORDER_COLUMNS).distinct(), "append")
+
+    def _write(self, orders: DataFrame, mode: str) -> None:
+        writer = with_order_month(orders).write.mode(mode).partitionBy("order_month")
+        writer.parquet(self.folder.path(self.name))
 
 
 class BatchTable:
@@ -100,16 +103,17 @@ class BatchTable:
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches, without any that a failed try at this one left."""
-        return self._batches().where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self._batches(batch_id).drop("batch_id")
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
+    def latest(self, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The table read as upserts: for each key, the row that was written last."""
         record = F.max_by(F.struct(*self.schema.names), "batch_id").alias("record")
-        return self._batches().groupBy(*key).agg(record).select("record.*")
+        return self._batches(before).groupBy(*key).agg(record).select("record.*")
 
-    def _batches(self) -> DataFrame:
+    def _batches(self, before: int | None = None) -> DataFrame:
         partitioned = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self.folder.read_table(self.name, partitioned)
+        rows = self.folder.read_table(self.name, partitioned)
+        return rows if before is None else rows.where(F.col("batch_id") < before)
 
     def _part(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SNAPSHOT_DATE
-from tillwise.operators.merging import unseen_orders
+from tillwise.operators.merging import touched_by, unseen_orders, with_order_month
 from tillwise.runtime.concurrency import run_together
 from tillwise.schemas import ORDER, ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
@@ -62,7 +62,7 @@ class SignupConversion(FeedJob):
             lambda: self._store_orders(batch.where("signup_date IS NULL"), batch_id),
         )
         with_news = signups.select("customer_id").union(order_days.select("customer_id"))
-        affected = self.signups.read().join(with_news, "customer_id", "left_semi").distinct()
+        affected = touched_by(with_news, self.signups.read(), "customer_id").distinct()
         self.conversions.write(batch_id, self._conversions_of(affected))
 
     def result(self) -> DataFrame:
@@ -72,15 +72,16 @@ class SignupConversion(FeedJob):
         return self.signups.write(batch_id, signups.select(*_SIGNUP).distinct())
 
     def _store_orders(self, orders: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.received.before(batch_id)
+        earlier = with_order_month(self.received.before(batch_id))
         unseen = self.received.write(batch_id, unseen_orders(orders, earlier))
         return self.order_days.write(batch_id, unseen.groupBy("customer_id", "order_date").count())
 
     def _conversions_of(self, signups: DataFrame) -> DataFrame:
         first_days = F.sequence("signup_date", F.date_add("signup_date", self.days - 1))
+        order_days = touched_by(signups, self.order_days.read(), "customer_id")
         return (
             signups.withColumn("order_date", F.explode(first_days))
-            .join(self.order_days.read(), ["customer_id", "order_date"], "left")
+            .join(order_days, ["customer_id", "order_date"], "left")
             .groupBy(*_SIGNUP)
             .agg(
                 F.expr("zeroifnull(sum(count)) AS order_count"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering.model import Model
 from tillwise.defaults import NEXT_SNAPSHOT_DATE
-from tillwise.operators.cleaning import Books
+from tillwise.operators.cleaning import repair_orders
 from tillwise.operators.features import attach_purchases
+from tillwise.operators.merging import touched_by
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
+from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.orders import OrderCleaning
 
 # The batch history is stored as if it had been the batch before the first.
@@ -23,7 +25,7 @@ class PurchaseTotals:
     Subtotals only ever add up, so a batch appends its own and rewrites nothing.
     """
 
-    def __init__(self, folder: OutputFolder, baseline: Books):
+    def __init__(self, folder: OutputFolder, baseline: Baseline):
         self.table = BatchTable(
             folder,
             "purchase_totals",
@@ -31,15 +33,15 @@ class PurchaseTotals:
             "first_order_date date, last_order_date date, from_feed boolean",
         )
         if not self.table.has_batch(_HISTORY_BATCH):
-            accounts = _subtotals(baseline.orders.repaired, from_feed=False)
-            history = accounts.join(baseline.customers.clean, "customer_id", "left_semi")
+            orders = repair_orders(baseline.logged_orders, baseline.fences)
+            accounts = _subtotals(orders, from_feed=False)
+            history = accounts.join(baseline.customers, "customer_id", "left_semi")
             self.table.write(_HISTORY_BATCH, history)
 
     def add(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's subtotals; return the up-to-date figures of the customers in it."""
         added = self.table.write(batch_id, _subtotals(orders, from_feed=True))
-        buyers = added.select("customer_id").distinct()
-        return _per_customer(self.table.read().join(buyers, "customer_id", "left_semi"))
+        return _per_customer(touched_by(added, self.table.read(), "customer_id"))
 
     def of_history(self) -> DataFrame:
         """The figures of every buyer before the first batch."""
@@ -50,7 +52,7 @@ class RfmState(OrderCleaning):
     """Keeps every buyer's recency, frequency and spend, upserting those who have just ordered."""
 
     def __init__(
-        self, folder: OutputFolder, baseline: Books, snapshot_date: date = NEXT_SNAPSHOT_DATE
+        self, folder: OutputFolder, baseline: Baseline, snapshot_date: date = NEXT_SNAPSHOT_DATE
     ):
         super().__init__(folder, baseline)
         self.snapshot_date = snapshot_date
@@ -83,7 +85,7 @@ class SegmentScoring(OrderCleaning):
     def __init__(
         self,
         folder: OutputFolder,
-        baseline: Books,
+        baseline: Baseline,
         model: Model,
         previous: DataFrame,
         snapshot_date: date = NEXT_SNAPSHOT_DATE,
@@ -102,11 +104,10 @@ class SegmentScoring(OrderCleaning):
     def take_in(self, orders: DataFrame, batch_id: int) -> None:
         figures = _with_recency(self.totals.add(orders, batch_id), self.snapshot_date)
         purchases = figures.drop("first_order_date", "last_order_date")
-        buyer_ids = orders.select("customer_id").distinct()
-        buyers = self.baseline.customers.clean.join(buyer_ids, "customer_id", "left_semi")
+        buyers = touched_by(orders, self.baseline.customers, "customer_id")
         features = attach_purchases(buyers, purchases, self.snapshot_date)
         scored = self.model.score(features, keep=["customer_id", "new_orders"])
-        previous = self.previous.join(buyer_ids, "customer_id", "left_semi")
+        previous = touched_by(orders, self.previous, "customer_id")
         self.scores.write(batch_id, scored.join(previous, "customer_id", "left"))
 
     def result(self) -> DataFrame:

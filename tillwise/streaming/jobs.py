@@ -1,31 +1,53 @@
-"""The jobs on the order feed, set up from the folder of tables that the last batch run used."""
+"""The jobs on the order feed, set up from the folder of tables that the last batch run used.
 
+The customer export and the order log are only read the first time a job's folder is used.
+"""
+
+from tillwise.clustering.model import Model
 from tillwise.clustering.scaling import CLUSTERING_FEATURES
 from tillwise.plans.inputs import load_books, stage_labelled_features
 from tillwise.plans.scoring import saved_scoring_model
+from tillwise.runtime.staging import release
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
+from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.customers import RfmState, SegmentScoring
 from tillwise.streaming.orders import OrderCleaning, WeeklySegmentSpend
 
+_BATCH_SCORES = "baseline/scores"
+
 
 def order_cleaning(folder: OutputFolder, data_dir: str) -> OrderCleaning:
-    return OrderCleaning(folder, load_books(folder.spark, data_dir))
+    return OrderCleaning(folder, _baseline(folder, data_dir))
 
 
 def rfm_state(folder: OutputFolder, data_dir: str) -> RfmState:
-    return RfmState(folder, load_books(folder.spark, data_dir))
+    return RfmState(folder, _baseline(folder, data_dir))
 
 
 def weekly_segment_spend(folder: OutputFolder, data_dir: str) -> WeeklySegmentSpend:
     labels = read_table(folder.spark, data_dir, "segment_labels")
-    return WeeklySegmentSpend(folder, load_books(folder.spark, data_dir), labels)
+    return WeeklySegmentSpend(folder, _baseline(folder, data_dir), labels)
 
 
 def segment_scoring(folder: OutputFolder, data_dir: str) -> SegmentScoring:
     """Scores with the model saved in ``folder``; without one, the held labels train it first."""
-    baseline = load_books(folder.spark, data_dir)
-    labels = read_table(folder.spark, data_dir, "segment_labels")
-    customers = stage_labelled_features(baseline, labels, CLUSTERING_FEATURES)
-    model = saved_scoring_model(folder, customers)
-    return SegmentScoring(folder, baseline, model, previous=model.score(customers))
+    if not Baseline.is_saved(folder):
+        books = load_books(folder.spark, data_dir)
+        labels = read_table(folder.spark, data_dir, "segment_labels")
+        customers = stage_labelled_features(books, labels, CLUSTERING_FEATURES)
+        scores = saved_scoring_model(folder, customers).score(customers)
+        folder.write_table(_BATCH_SCORES, scores.select("customer_id", "segment"))
+        Baseline.save(folder, books)
+        release(customers)
+        books.release()
+    model = Model.load(folder, "scoring")
+    return SegmentScoring(folder, Baseline.load(folder), model, folder.read_table(_BATCH_SCORES))
+
+
+def _baseline(folder: OutputFolder, data_dir: str) -> Baseline:
+    if not Baseline.is_saved(folder):
+        books = load_books(folder.spark, data_dir)
+        Baseline.save(folder, books)
+        books.release()
+    return Baseline.load(folder)

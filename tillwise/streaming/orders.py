@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tillwise.functions.numeric import percentage
-from tillwise.operators.cleaning import Books, repair_orders
+from tillwise.operators.cleaning import repair_orders
 from tillwise.operators.hot_keys import HotKeys
-from tillwise.operators.merging import unseen_orders
+from tillwise.operators.merging import touched_by, unseen_orders, with_order_month
 from tillwise.runtime.concurrency import run_together
-from tillwise.runtime.small_tables import lookup
 from tillwise.schemas import ORDER, ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
+from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.feeds import FeedJob
 
 _JUDGED_ORDER = StructType([*ORDER, StructField("reject_reason", StringType())])
@@ -27,7 +27,7 @@ class OrderCleaning(FeedJob):
     each batch's clean orders in :meth:`take_in`.
     """
 
-    def __init__(self, folder: OutputFolder, baseline: Books):
+    def __init__(self, folder: OutputFolder, baseline: Baseline):
         super().__init__(folder)
         self.baseline = baseline
         self.received = BatchTable(folder, "received_orders", _JUDGED_ORDER)
@@ -35,11 +35,16 @@ class OrderCleaning(FeedJob):
         self.clean_orders = BatchTable(folder, "clean_orders", _CLEAN_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.received.before(batch_id).select(*ORDER_COLUMNS)
-        history = self.baseline.orders.distinct.select(*ORDER_COLUMNS).unionByName(earlier)
-        judged = self.received.write(batch_id, self._judge(unseen_orders(batch, history), batch))
+        earlier = with_order_month(self.received.before(batch_id))
+        unseen, hot_accounts = run_together(
+            self.folder.spark,
+            lambda: unseen_orders(batch, self.baseline.logged_orders.unionByName(earlier)),
+            lambda: HotKeys.find(batch, "customer_id"),
+        )
+        known = touched_by(batch, self.baseline.customers, "customer_id")
+        judged = self.received.write(batch_id, _with_reject_reason(unseen, known, hot_accounts))
 
-        usable = repair_orders(judged.where("reject_reason IS NULL"), self.baseline.orders.fences)
+        usable = repair_orders(judged.where("reject_reason IS NULL"), self.baseline.fences)
         orders, _ = run_together(
             self.folder.spark,
             lambda: self.clean_orders.write(batch_id, usable),
@@ -53,16 +58,6 @@ class OrderCleaning(FeedJob):
     def result(self) -> DataFrame:
         return self.clean_orders.read()
 
-    def _judge(self, orders: DataFrame, batch: DataFrame) -> DataFrame:
-        known = self.baseline.customers.clean.select("customer_id", F.lit(True).alias("is_known"))
-        reason = (
-            F.when(F.col("order_value").isNull(), "missing_value")
-            .when(F.col("customer_id").isNull(), "no_id")
-            .when(F.col("is_known").isNull(), "unknown_customer")
-        )
-        matched = HotKeys.find(batch, "customer_id").join(orders, known, "left")
-        return matched.select(*ORDER_COLUMNS, reason.alias("reject_reason"))
-
 
 class WeeklySegmentSpend(OrderCleaning):
     """Keeps each segment's orders, buyers and share of spend per week of ``order_date``.
@@ -70,7 +65,9 @@ class WeeklySegmentSpend(OrderCleaning):
     A batch revises exactly the weeks for which it brings orders, however old they are.
     """
 
-    def __init__(self, folder: OutputFolder, baseline: Books, labels: DataFrame):
+    _KEY = ("week_start", "segment")
+
+    def __init__(self, folder: OutputFolder, baseline: Baseline, labels: DataFrame):
         super().__init__(folder, baseline)
         self.labels = labels.select("customer_id", "segment")
         self.weeks = BatchTable(
@@ -81,25 +78,48 @@ class WeeklySegmentSpend(OrderCleaning):
         )
 
     def take_in(self, orders: DataFrame, batch_id: int) -> None:
-        week = F.trunc("order_date", "week").alias("week_start")
-        buyers = (
-            self.clean_orders.read()
-            .select(week, "customer_id", "order_value_capped")
-            .join(lookup(orders.select(week).distinct()), "week_start", "left_semi")
-            .groupBy("week_start", "customer_id")
-            .agg(F.count("*").alias("orders"), F.sum("order_value_capped").alias("spend"))
+        orders = _with_week(orders)
+        so_far = touched_by(orders, self.weeks.latest(self._KEY, before=batch_id), "week_start")
+        revised = (
+            so_far.drop("pct_of_week_spend")
+            .unionByName(self._additions(orders, batch_id))
+            .groupBy(*self._KEY)
+            .agg(*(F.sum(name).alias(name) for name in ("order_count", "buyer_count", "spend")))
         )
-        segments = (
-            buyers.join(self.labels, "customer_id", "left")
-            .groupBy("week_start", "segment")
+        share = percentage(F.col("spend"), F.sum("spend").over(Window.partitionBy("week_start")))
+        self.weeks.write(batch_id, revised.withColumn("pct_of_week_spend", F.zeroifnull(share)))
+
+    def result(self) -> DataFrame:
+        return self.weeks.latest(self._KEY)
+
+    def _additions(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds; a buyer counts only if no earlier batch had them in that week."""
+        buyer = ["week_start", "customer_id"]
+        earlier = touched_by(orders, _with_week(self.clean_orders.before(batch_id)), *buyer)
+        counted = earlier.select(*buyer, F.lit(True).alias("is_counted")).distinct()
+        return (
+            orders.groupBy(*buyer)
+            .agg(F.count("*").alias("orders"), F.sum("order_value_capped").alias("spend"))
+            .join(counted, buyer, "left")
+            .join(touched_by(orders, self.labels, "customer_id"), "customer_id", "left")
+            .groupBy(*self._KEY)
             .agg(
-                F.sum("orders").alias("order_count"),
-                F.count("*").alias("buyer_count"),
-                F.sum("spend").alias("spend"),
+                F.expr("sum(orders) AS order_count"),
+                F.expr("count_if(is_counted IS NULL) AS buyer_count"),
+                F.expr("sum(spend) AS spend"),
             )
         )
-        share = percentage(F.col("spend"), F.sum("spend").over(Window.partitionBy("week_start")))
-        self.weeks.write(batch_id, segments.withColumn("pct_of_week_spend", F.zeroifnull(share)))
 
-    def result(self) -> DataFrame:
-        return self.weeks.latest(["week_start", "segment"])
+
+def _with_reject_reason(orders: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFrame:
+    known = customers.select("customer_id", F.lit(True).alias("is_known"))
+    reason = (
+        F.when(F.col("order_value").isNull(), "missing_value")
+        .when(F.col("customer_id").isNull(), "no_id")
+        .when(F.col("is_known").isNull(), "unknown_customer")
+    )
+    return hot.join(orders, known, "left").select(*ORDER_COLUMNS, reason.alias("reject_reason"))
+
+
+def _with_week(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("week_start", F.trunc("order_date", "week"))
