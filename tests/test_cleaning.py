@@ -7,8 +7,10 @@ import pytest
 from tests import shops
 from tests.shops import NAN, customer, order
 from tests.support import assert_same_rows, expected
+from tillwise.operators.cleaning import clean
 from tillwise.plans import cleaning, clustering
 from tillwise.plans.catalogue import jobs
+from tillwise.sources.tables import table_path
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,13 @@ def test_orders_that_differ_in_sign_or_spelling_stay_and_orphans_set_the_fence(s
     }
 
 
+def test_dataframes_from_elsewhere_may_mark_gaps_with_nan(spark, shop):
+    tables = ("customer_master", "transaction_log")
+    books = clean(*(spark.read.parquet(table_path(shop, name)) for name in tables))
+    assert_same_rows(books.customers.clean.toArrow(), expected("clean_customers", shop))
+    assert_same_rows(books.clean_orders().toArrow(), expected("clean_transactions", shop))
+
+
 @pytest.mark.parametrize(
     "name", ["results_document", "rfm_histograms", "nearest_centroid", "channel_order_counts"]
 )

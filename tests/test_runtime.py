@@ -24,6 +24,15 @@ def test_releasing_leaves_other_tables_alone(spark, output):
     assert published.count() == 10
 
 
+def test_a_result_never_replaces_files_that_the_library_did_not_write(spark, output):
+    export = Path(output.path("raw_customers/export.csv"))
+    export.parent.mkdir(parents=True)
+    export.write_text("kept")
+    with pytest.raises(FileExistsError, match="raw_customers"):
+        output.write_table("raw_customers", spark.range(1))
+    assert export.read_text() == "kept"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Cleaning of the raw customer export and the raw order log.
 
-Inputs mark a missing value with null; the readers in :mod:`tillwise.sources` see to that.
+:func:`clean` does it all. The single steps expect null for a missing value, never NaN, as the
+readers in :mod:`tillwise.sources` deliver it.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,13 @@ from tillwise.operators.hot_keys import HotKeys
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.staging import release, stage
-from tillwise.schemas import CUSTOMER_COLUMNS, MAIN_CHANNELS, ORDER_COLUMNS, require_columns
+from tillwise.schemas import (
+    CUSTOMER_COLUMNS,
+    MAIN_CHANNELS,
+    ORDER_COLUMNS,
+    nan_as_null,
+    require_columns,
+)
 
 # Fences lie three interquartile ranges out, which spares large but plausible baskets.
 FENCE_WIDTH = 3
@@ -104,14 +111,14 @@ class OrderBook:
     hot_accounts: HotKeys
 
     @classmethod
-    def from_log(cls, raw_orders: DataFrame, hot_accounts: HotKeys | None = None) -> "OrderBook":
+    def from_log(cls, raw_orders: DataFrame) -> "OrderBook":
         """Remove repeats in the only shuffle that the whole log ever takes.
 
         Ordinary accounts are shuffled by customer and stored in that order, so that every later
         aggregation per customer collapses on the map side. Hot accounts, and with them any large
         set of copies, are combined first and spread by the whole row.
         """
-        hot_accounts = hot_accounts or HotKeys.find(raw_orders, "customer_id")
+        hot_accounts = HotKeys.find(raw_orders, "customer_id")
 
         def by_customer(orders: DataFrame) -> DataFrame:
             distinct = distinct_orders(orders.repartition("customer_id"))
@@ -180,7 +187,7 @@ def clean(raw_customers: DataFrame, raw_orders: DataFrame) -> Books:
     """Validate and clean a customer export and an order log."""
     customers, orders = run_together(
         raw_customers.sparkSession,
-        lambda: CustomerBook.from_export(raw_customers),
-        lambda: OrderBook.from_log(raw_orders),
+        lambda: CustomerBook.from_export(nan_as_null(raw_customers)),
+        lambda: OrderBook.from_log(nan_as_null(raw_orders)),
     )
     return Books(customers, orders)

@@ -14,6 +14,9 @@ from tillwise.runtime.small_tables import lookup
 _ALWAYS_ORDINARY = 10_000
 _ALWAYS_HOT = 500_000
 
+# However narrow the shuffle, a key with more than an eighth of the rows is hot.
+_MIN_SHARES = 8
+
 # Up to this many hot keys are written into a filter, by which Parquet can skip row groups.
 _MAX_LISTED = 10
 
@@ -32,7 +35,8 @@ class HotKeys:
         """Count every key's rows; by default a key is hot if it would fill a shuffle partition."""
         if threshold is None:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            threshold = min(max(rows.count() // partitions, _ALWAYS_ORDINARY), _ALWAYS_HOT)
+            even_share = rows.count() // max(partitions, _MIN_SHARES)
+            threshold = min(max(even_share, _ALWAYS_ORDINARY), _ALWAYS_HOT)
         counts = rows.groupBy(F.col(key).alias("hot_key")).count()
         values = lookup(counts.where(f"count > {threshold}").select("hot_key"))
         return cls(key, None if values.isEmpty() else values)

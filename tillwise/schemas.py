@@ -1,6 +1,9 @@
 """Declared schemas of the inputs. A field that is not nullable is required in CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -85,8 +88,14 @@ TABLES = {
 }
 
 
-def require_columns(rows: DataFrame, names: list[str] | tuple[str, ...], what: str) -> None:
+def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
     """Fail, naming every absent column, unless ``rows`` has all of ``names``."""
     absent = [name for name in names if name not in rows.columns]
     if absent:
         raise ValueError(f"{what} lacks the columns {', '.join(absent)}")
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null, so that there is one kind of missing value."""
+    doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})

@@ -21,13 +21,17 @@ _CSV_OPTIONS = {
 # Spark reads "" as null unless its null marker is something else, so it gets a noncharacter.
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\uffff"}
 
+# Holds an empty folder for each name in the root that the library has taken.
+_CLAIMS = "_tillwise"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
     """Named results under one root.
 
-    Writing a result again replaces that result and touches nothing else in the root. Every
-    table writer returns what it stored, read back, so later steps do not compute it again.
+    Writing a result again replaces that result. Anything else in the root is never touched: a
+    name that is taken by something which the library did not write is an error. Every table
+    writer returns what it stored, read back, so later steps do not compute it again.
     """
 
     spark: SparkSession
@@ -41,8 +45,16 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write ``name`` to, once it is certain that nothing foreign lies there."""
+        entry = name.partition("/")[0]
+        if self.has(entry) and not self.has(f"{_CLAIMS}/{entry}"):
+            raise FileExistsError(f"{self.path(entry)} exists and is not an earlier result")
+        files.make_folder(self.spark, self.path(f"{_CLAIMS}/{entry}"))
+        return self.path(name)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.claim(name))
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -56,12 +68,12 @@ class OutputFolder:
     def write_snapshots(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the dates found in the ``snapshot_date`` column; return the whole table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("snapshot_date").parquet(self.path(name))
+        writer.partitionBy("snapshot_date").parquet(self.claim(name))
         return self.read_table(name, rows.schema).select(*rows.columns)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the folder ``<name>.csv`` in parallel, each part file with its own header."""
-        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(f"{name}.csv"))
+        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.claim(f"{name}.csv"))
         return self.read_csv(name, rows.schema)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
@@ -69,7 +81,7 @@ class OutputFolder:
         return reader.csv(self.path(f"{name}.csv"))
 
     def write_text(self, name: str, text: str) -> None:
-        files.write_text(self.spark, self.path(name), text)
+        files.write_text(self.spark, self.claim(name), text)
 
     def read_text(self, name: str) -> str:
         return files.read_text(self.spark, self.path(name))

@@ -56,7 +56,7 @@ class OrderHistory:
 
     def read(self) -> DataFrame:
         """The history as it is now; later loads do not change the returned table."""
-        files.make_folder(self.folder.spark, self.folder.path(self.name))
+        files.make_folder(self.folder.spark, self.folder.claim(self.name))
         schema = StructType([*ORDER, StructField("order_month", DateType())])
         return self.folder.read_table(self.name, schema)
 
@@ -74,7 +74,7 @@ class OrderHistory:
 
     def _write(self, orders: DataFrame, mode: str) -> None:
         writer = with_order_month(orders).write.mode(mode).partitionBy("order_month")
-        writer.parquet(self.folder.path(self.name))
+        writer.parquet(self.folder.claim(self.name))
 
 
 class BatchTable:
@@ -87,7 +87,7 @@ class BatchTable:
         self.folder = folder
         self.name = name
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        files.make_folder(folder.spark, folder.path(name))
+        files.make_folder(folder.spark, folder.claim(name))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         stored = self.folder.write_table(self._part(batch_id), rows.select(*self.schema.names))

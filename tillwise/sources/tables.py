@@ -1,11 +1,9 @@
 """Parquet inputs. NaN becomes null here, so that the library knows one kind of missing value."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from tillwise.functions.numeric import double
-from tillwise.schemas import TABLES, require_columns
+from tillwise.schemas import TABLES, nan_as_null, require_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,8 +23,3 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """
     require_columns(spark.read.parquet(path), schema.names, path)
     return nan_as_null(spark.read.schema(schema).parquet(path).select(*schema.names))
-
-
-def nan_as_null(rows: DataFrame) -> DataFrame:
-    doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
-    return rows.withColumns({name: F.nanvl(name, double(None)) for name in doubles})

@@ -5,9 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.schemas import TABLES
+from tillwise.schemas import TABLES, nan_as_null
 from tillwise.sources.outputs import OutputFolder
-from tillwise.sources.tables import nan_as_null
 
 
 def stream_feed(
@@ -46,7 +45,7 @@ class FeedJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.process)
-            .option("checkpointLocation", self.folder.path("checkpoint"))
+            .option("checkpointLocation", self.folder.claim("checkpoint"))
             .trigger(**trigger)
             .start()
         )
