@@ -12,7 +12,7 @@ from tillwise.runtime.small_tables import lookup
 
 # Keys with up to the first number of rows are never hot; those above the second always are.
 _ALWAYS_ORDINARY = 10_000
-_ALWAYS_HOT = 500_000
+_ALWAYS_HOT = 100_000
 
 # However narrow the shuffle, a key with more than an eighth of the rows is hot.
 _MIN_SHARES = 8
