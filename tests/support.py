@@ -21,10 +21,13 @@ def sample_data(scale: str) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over a folder of input tables."""
+    """The result of a DuckDB statement over a folder of input tables.
+
+    The files are loaded first: in a view, DuckDB trusts Parquet statistics that leave out NaN.
+    """
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+            connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
 
 
