@@ -112,7 +112,7 @@ class OrderBook:
 
     @classmethod
     def from_log(cls, raw_orders: DataFrame) -> "OrderBook":
-        """Remove repeats in the only shuffle that the whole log ever takes.
+        """Remove repeats, in a shuffle that also prepares the log for per-customer work.
 
         Ordinary accounts are shuffled by customer and stored in that order, so that every later
         aggregation per customer collapses on the map side. Hot accounts, and with them any large

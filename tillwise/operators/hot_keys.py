@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.runtime.small_tables import lookup
+from tillwise.runtime.small_tables import lookup, settle
 
 # Keys with up to the first number of rows are never hot; those above the second always are.
 _ALWAYS_ORDINARY = 10_000
@@ -38,7 +38,7 @@ class HotKeys:
             even_share = rows.count() // max(partitions, _MIN_SHARES)
             threshold = min(max(even_share, _ALWAYS_ORDINARY), _ALWAYS_HOT)
         counts = rows.groupBy(F.col(key).alias("hot_key")).count()
-        values = lookup(counts.where(f"count > {threshold}").select("hot_key"))
+        values = settle(counts.where(f"count > {threshold}").select("hot_key"))
         return cls(key, None if values.isEmpty() else values)
 
     def branch(self, rows: DataFrame, for_ordinary: Step, for_hot: Step) -> DataFrame:
@@ -65,5 +65,5 @@ class HotKeys:
         if len(listed) <= _MAX_LISTED:
             is_hot = reduce(or_, map(key.eqNullSafe, listed))
             return rows.where(~is_hot), rows.where(is_hot)
-        is_hot = key.eqNullSafe(F.col("hot_key"))
-        return rows.join(self.values, is_hot, "anti"), rows.join(self.values, is_hot, "semi")
+        values, is_hot = lookup(self.values), key.eqNullSafe(F.col("hot_key"))
+        return rows.join(values, is_hot, "anti"), rows.join(values, is_hot, "semi")
