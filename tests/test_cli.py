@@ -31,6 +31,18 @@ def test_a_job_stores_its_result(awkward_shop, output, name):
     assert_same_rows(output.read_table(f"results/{name}").toArrow(), expected(name, awkward_shop))
 
 
+def test_a_job_is_moved_to_another_period(awkward_shop, output):
+    job = ["job", "feature_drift", "--data", awkward_shop, "--output", output.root]
+    cli.main([*job, "--period", "2025-02-02/2025-03-05"])
+    [moved] = output.read_table("results/feature_drift").where("feature = 'recency_days'").collect()
+    drifts = expected("feature_drift", awkward_shop).to_pylist()
+    [usual] = (drift for drift in drifts if drift["feature"] == "recency_days")
+    assert moved.mean_before == pytest.approx(usual["mean_before"] + 2)
+    assert moved.mean_after == pytest.approx(usual["mean_after"] + 5)
+    with pytest.raises(SystemExit, match="does not take --snapshot-date"):
+        cli.main([*job, "--snapshot-date", "2025-03-31"])
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

@@ -86,14 +86,17 @@ def _score(output: OutputFolder, options: Namespace) -> None:
 def _job(output: OutputFolder, options: Namespace) -> None:
     """Run one ready-made job on a folder of tables and store its result under results/."""
     job = jobs()[options.name]
-    publishes = "output_dir" in inspect.signature(job).parameters
-    result = job(output.spark, options.data, **({"output_dir": output.root} if publishes else {}))
+    arguments = _dates_for(job, options)
+    if "output_dir" in inspect.signature(job).parameters:
+        arguments["output_dir"] = output.root
+    result = job(output.spark, options.data, **arguments)
     output.write_table(f"results/{options.name}", result).show()
 
 
 def _stream_orders(output: OutputFolder, options: Namespace) -> None:
     """Follow the order feed, starting from the tables of the last batch run."""
-    job = _ORDER_FEED_JOBS[options.name](output, options.data)
+    set_up = _ORDER_FEED_JOBS[options.name]
+    job = set_up(output, options.data, **_dates_for(set_up, options))
     _follow(job, stream_feed(output.spark, options.orders, "transaction_feed"), options)
 
 
@@ -116,6 +119,20 @@ def _stream_signups(output: OutputFolder, options: Namespace) -> None:
     _follow(job, signups_and_orders(changes, orders), options)
 
 
+def _dates_for(job: Callable, options: Namespace) -> dict[str, object]:
+    """The date options that were given, as arguments; the job must take them."""
+    given = {name: vars(options).get(name) for name in ("snapshot_date", "period")}
+    given = {name: value for name, value in given.items() if value}
+    for name in given:
+        if name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.name} does not take --{name.replace('_', '-')}")
+    return given
+
+
+def _period(text: str) -> defaults.Period:
+    return defaults.Period(*map(date.fromisoformat, text.split("/")))
+
+
 def _follow(job: FeedJob, stream: DataFrame, options: Namespace) -> None:
     job.start(stream, options.interval).awaitTermination()
     job.result().show()
@@ -149,6 +166,7 @@ def _parser() -> ArgumentParser:
 
     job = command("job", _job, "data")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="one of: %(choices)s")
+    job.add_argument("--snapshot-date", type=date.fromisoformat)
 
     orders = command("stream-orders", _stream_orders, "data", "orders")
     orders.add_argument("name", choices=_ORDER_FEED_JOBS)
@@ -160,6 +178,10 @@ def _parser() -> ArgumentParser:
         dated.add_argument(
             "--snapshot-date", type=date.fromisoformat, default=defaults.SNAPSHOT_DATE
         )
+    for spanning in (job, orders):
+        spanning.add_argument(
+            "--period", type=_period, metavar="START/END", help="the last and next snapshot dates"
+        )
     for stream in (orders, quality, csv, signups):
         stream.add_argument("--interval", help="such as '5 minutes'; by default catch up and stop")
     return parser

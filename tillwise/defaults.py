@@ -1,9 +1,19 @@
 """Settings that the jobs use unless they are told otherwise."""
 
 from datetime import date
+from typing import NamedTuple
+
+
+class Period(NamedTuple):
+    """The snapshot of the last batch run, and the one that the feeds lead on to."""
+
+    start: date
+    end: date
+
 
 SNAPSHOT_DATE = date(2025, 1, 31)
 NEXT_SNAPSHOT_DATE = date(2025, 2, 28)
+FEED_PERIOD = Period(SNAPSHOT_DATE, NEXT_SNAPSHOT_DATE)
 
 SEED = 42
 SEGMENT_COUNT = 4

@@ -1,6 +1,5 @@
 """Moving on to the next month end: merging the feeds, scoring again and watching for drift."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering.model import Model, train_by_kmeans
 from tillwise.clustering.scaling import CLUSTERING_FEATURES
-from tillwise.defaults import NEXT_SNAPSHOT_DATE, SEED, SEGMENT_COUNT, SNAPSHOT_DATE
+from tillwise.defaults import FEED_PERIOD, NEXT_SNAPSHOT_DATE, SEED, SEGMENT_COUNT, Period
 from tillwise.operators import merging
 from tillwise.operators.cleaning import Books, CustomerBook, OrderBook, first_records
 from tillwise.operators.drift import measure_drift
@@ -40,9 +39,13 @@ def transaction_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the order feed to the stored history, doubling no order, and account for each month."""
-    history = OrderHistory(OutputFolder.at(spark, output_dir))
+    output = OutputFolder.at(spark, output_dir)
+    history = OrderHistory(output)
+    if not output.has(log_marker := f"{history.name}/_LOG_LOADED"):
+        history.add(read_table(spark, data_dir, "transaction_log"))
+        output.write_text(log_marker, "")
+
     feed = read_table(spark, data_dir, "transaction_feed")
-    history.add(read_table(spark, data_dir, "transaction_log"))
     before = settle(history.read().groupBy("order_month").agg(F.count("*").alias("rows_before")))
     history.add(feed)
 
@@ -90,38 +93,39 @@ def feature_refresh(
     return stored
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, period: Period = FEED_PERIOD) -> DataFrame:
     """How far each clustering feature has shifted in a month, to decide when to refit."""
-    return measure_drift(*load_both_months(spark, data_dir), CLUSTERING_FEATURES)
+    return measure_drift(*load_both_months(spark, data_dir, period), CLUSTERING_FEATURES)
 
 
 def score_new_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """Score next month's customers with the saved scoring model; store them under that date."""
     output = OutputFolder.at(spark, output_dir)
-    model, before, after = _model_and_months(spark, data_dir, output)
+    model, before, after = _model_and_months(spark, data_dir, output, period)
     known = before.select("customer_id", F.lit(False).alias("is_new"))
     scores = model.score(after).select("customer_id", "segment", "distance")
     flagged = scores.join(known, "customer_id", "left").fillna({"is_new": True})
-    return output.write_snapshot("scores", NEXT_SNAPSHOT_DATE, flagged)
+    return output.write_snapshot("scores", period.end, flagged)
 
 
 def segment_migration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """The customers and the spend that move between segments from one month end to the next."""
-    model, before, after = _model_and_months(spark, data_dir, OutputFolder.at(spark, output_dir))
+    output = OutputFolder.at(spark, output_dir)
+    model, before, after = _model_and_months(spark, data_dir, output, period)
     keep = ["customer_id", "monetary_total"]
     return merging.migrations(model.score(before, keep), model.score(after, keep))
 
 
 def segment_label_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """Merge next month's scores into the stored label table and report each label's fate."""
     output = OutputFolder.at(spark, output_dir)
-    model, _, after = _model_and_months(spark, data_dir, output)
+    model, _, after = _model_and_months(spark, data_dir, output, period)
     table = VersionedTable(output, "segment_labels")
     if not table.versions():
         table.commit(read_table(spark, data_dir, "segment_labels"))
@@ -136,25 +140,29 @@ def kmeans_model_reload(
     output_dir: str | None = None,
     k: int = SEGMENT_COUNT,
     seed: int = SEED,
+    period: Period = FEED_PERIOD,
 ) -> DataFrame:
     """Fit and save a k-means model this month, then score both months with the loaded copy."""
     output = OutputFolder.at(spark, output_dir)
-    before, after = load_both_months(spark, data_dir)
+    before, after = load_both_months(spark, data_dir, period)
     train_by_kmeans(before, k, seed).save(output, "kmeans")
 
-    snapshots = before.withColumn("snapshot_date", F.lit(SNAPSHOT_DATE)).unionByName(
-        after.withColumn("snapshot_date", F.lit(NEXT_SNAPSHOT_DATE))
+    snapshots = before.withColumn("snapshot_date", F.lit(period.start)).unionByName(
+        after.withColumn("snapshot_date", F.lit(period.end))
     )
     scored = Model.load(output, "kmeans").score(snapshots, keep=["snapshot_date", "customer_id"])
     return scored.select("snapshot_date", "customer_id", "segment", "pca_1", "pca_2")
 
 
 def load_both_months(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = CLUSTERING_FEATURES
+    spark: SparkSession, data_dir: str, period: Period
 ) -> tuple[DataFrame, DataFrame]:
-    """Staged features before and after the feeds. The log's repeats are removed only once."""
+    """Staged clustering features before and after the feeds; the log is shuffled only once."""
     books = load_books(spark, data_dir)
 
+    def staged_features(of: Books, snapshot_date: date) -> DataFrame:
+        return stage(features_of(of, snapshot_date, CLUSTERING_FEATURES), "features")
+
     def next_month() -> DataFrame:
         history = books.orders.distinct.select(*ORDER_COLUMNS)
         feed = read_table(spark, data_dir, "transaction_feed")
@@ -164,13 +172,11 @@ def load_both_months(
             lambda: stage(merging.unseen_orders(feed, merging.with_order_month(history)), "orders"),
         )
         updated = Books(customers, OrderBook.from_distinct(history.unionByName(added)))
-        features = stage(features_of(updated, NEXT_SNAPSHOT_DATE, columns), "features")
+        features = staged_features(updated, period.end)
         release(customers.records, added)
         return features
 
-    before, after = run_together(
-        spark, lambda: stage(features_of(books, SNAPSHOT_DATE, columns), "features"), next_month
-    )
+    before, after = run_together(spark, lambda: staged_features(books, period.start), next_month)
     books.release()
     return before, after
 
@@ -183,8 +189,8 @@ def _with_customer_feed(spark: SparkSession, data_dir: str, records: DataFrame)
 
 
 def _model_and_months(
-    spark: SparkSession, data_dir: str, output: OutputFolder
+    spark: SparkSession, data_dir: str, output: OutputFolder, period: Period
 ) -> tuple[Model, DataFrame, DataFrame]:
-    before, after = load_both_months(spark, data_dir)
+    before, after = load_both_months(spark, data_dir, period)
     labelled = before.join(read_table(spark, data_dir, "segment_labels"), "customer_id", "left")
     return saved_scoring_model(output, labelled), before, after

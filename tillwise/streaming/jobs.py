@@ -5,6 +5,7 @@ The customer export and the order log are only read the first time a job's folde
 
 from tillwise.clustering.model import Model
 from tillwise.clustering.scaling import CLUSTERING_FEATURES
+from tillwise.defaults import FEED_PERIOD, Period
 from tillwise.plans.inputs import load_books, stage_labelled_features
 from tillwise.plans.scoring import saved_scoring_model
 from tillwise.runtime.staging import release
@@ -21,8 +22,8 @@ def order_cleaning(folder: OutputFolder, data_dir: str) -> OrderCleaning:
     return OrderCleaning(folder, _baseline(folder, data_dir))
 
 
-def rfm_state(folder: OutputFolder, data_dir: str) -> RfmState:
-    return RfmState(folder, _baseline(folder, data_dir))
+def rfm_state(folder: OutputFolder, data_dir: str, period: Period = FEED_PERIOD) -> RfmState:
+    return RfmState(folder, _baseline(folder, data_dir), period.end)
 
 
 def weekly_segment_spend(folder: OutputFolder, data_dir: str) -> WeeklySegmentSpend:
@@ -30,19 +31,21 @@ def weekly_segment_spend(folder: OutputFolder, data_dir: str) -> WeeklySegmentSp
     return WeeklySegmentSpend(folder, _baseline(folder, data_dir), labels)
 
 
-def segment_scoring(folder: OutputFolder, data_dir: str) -> SegmentScoring:
+def segment_scoring(
+    folder: OutputFolder, data_dir: str, period: Period = FEED_PERIOD
+) -> SegmentScoring:
     """Scores with the model saved in ``folder``; without one, the held labels train it first."""
     if not Baseline.is_saved(folder):
         books = load_books(folder.spark, data_dir)
         labels = read_table(folder.spark, data_dir, "segment_labels")
-        customers = stage_labelled_features(books, labels, CLUSTERING_FEATURES)
+        customers = stage_labelled_features(books, labels, CLUSTERING_FEATURES, period.start)
         scores = saved_scoring_model(folder, customers).score(customers)
         folder.write_table(_BATCH_SCORES, scores.select("customer_id", "segment"))
         Baseline.save(folder, books)
         release(customers)
         books.release()
-    model = Model.load(folder, "scoring")
-    return SegmentScoring(folder, Baseline.load(folder), model, folder.read_table(_BATCH_SCORES))
+    model, previous = Model.load(folder, "scoring"), folder.read_table(_BATCH_SCORES)
+    return SegmentScoring(folder, Baseline.load(folder), model, previous, period.end)
 
 
 def _baseline(folder: OutputFolder, data_dir: str) -> Baseline:
