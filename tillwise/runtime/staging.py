@@ -8,12 +8,16 @@ true size when it chooses a join.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.runtime import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -38,11 +42,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    if not already_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch folder and return the stored copy."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    with freeing_shuffles(spark):
+        rows.write.mode("append").parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders[staged] = folder
     return staged
