@@ -70,7 +70,8 @@ def remove_repeats(
     cuts = stage(cuts, "cuts")
     release(passages)
 
-    marked = _keyed(docs).join(cuts, _DOCUMENT, "left")
+    # Cuts grow with the corpus and are never broadcast. Hashing them spares a sort of the texts.
+    marked = _keyed(docs).join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
     added = "n_words long, n_removed long, text string"
     return map_slices(marked, ["doc_id"], ["text", "cuts"], _cut, added)
 
