@@ -1,5 +1,7 @@
 """The clustering operators on made-up points, among them the degenerate cases."""
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force as brute
-from tillwise.clustering.hierarchy import LINKAGES, agglomerate, fit_tree
+from tillwise.clustering.hierarchy import LINKAGES, agglomerate, fit_leaves, fit_tree
 from tillwise.clustering.kmeans import fit_kmeans, refine_centres
+from tillwise.clustering.matching import best_numbering
 from tillwise.clustering.model import Centroid, Model, train_from_labels
 from tillwise.clustering.power_transform import PowerFit, fit_exponents
 from tillwise.clustering.quality import adjusted_rand, calinski_harabasz, davies_bouldin
@@ -32,6 +35,10 @@ def matrix_of(spark, points, partitions=3) -> Matrix:
     return Matrix(stage(rows.repartition(partitions), "points"), XY)
 
 
+def seeding_rows(spark, points, subset="true"):
+    return matrix_of(spark, points).rows.selectExpr(*XY, f"{subset} AS in_subset", "customer_id")
+
+
 def blobs(size: int, spread: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(size)
     labels = random.choice(4, size, p=[0.55, 0.3, 0.1, 0.05])
@@ -77,7 +84,7 @@ def test_kmeans_recovers_planted_groups_however_rows_are_split(spark):
         assert one[k].customer_count == len(points)
 
 
-def test_rare_points_that_the_seeding_sample_misses_still_get_clusters(spark):
+def test_rare_points_among_equal_ones_get_clusters(spark):
     points = np.zeros((60_000, 2))
     points[:4] = [[1, 0], [0, 2], [3, 3], [-4, 1]]
     matrix = matrix_of(spark, points)
@@ -87,6 +94,45 @@ def test_rare_points_that_the_seeding_sample_misses_still_get_clusters(spark):
     assert sorted(fit_tree(matrix).sizes) == [1, 1, 1, 1, 59_996]
 
 
+def test_a_few_far_customers_among_many_get_their_own_segment(spark):
+    points = np.random.default_rng(1).normal(size=(100_000, 2))
+    points[2::7919, 1] += 95
+    is_far = points[:, 1] > 50
+    near_centres, _ = brute.lloyd(points[~is_far], np.array([[1.0, 0], [-1, 1], [-1, -1]]))
+    attainable = brute.inertia(points, np.where(is_far, 3, brute.nearest(points, near_centres)))
+    fit = fit_kmeans(matrix_of(spark, points), [4])[4]
+    assert fit.sizes.min() == is_far.sum()
+    assert fit.inertia <= 1.01 * attainable
+
+
+def test_every_start_is_drawn_afresh_from_its_own_rows(spark):
+    points, _ = blobs(5000)
+    rows = seeding_rows(spark, points, "customer_id % 2 = 0")
+    starts = starting_centres(rows, 2, [3], starts=10, seed=1)[3, 0]
+    assert len(np.unique(starts, axis=0)) == 10
+    assert brute.distances(points[::2], starts.reshape(-1, 2)).min(axis=0).max() < 1e-4
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr("tillwise.clustering.kmeans.MAX_STEPS", 1)
+    fit_kmeans(matrix_of(spark, blobs(500, spread=3)[0]), [3])
+    assert "has not converged" in caplog.text
+
+
+def test_leaves_multiply_until_they_hide_little(spark):
+    points, _ = blobs(2000, spread=3)
+    leaves = fit_leaves(matrix_of(spark, points), micro_clusters=8)
+    assert len(leaves.sizes) > 8
+    assert leaves.inertia <= 0.1 * len(points) * points.var(axis=0).sum()
+
+
+def test_numbering_keeps_as_many_customers_as_any_other():
+    for shared in np.random.default_rng(1).integers(0, 6, (200, 5, 5)):
+        numbers = best_numbering(shared)
+        most = max(shared[range(5), order].sum() for order in permutations(range(5)))
+        assert sorted(numbers) == list(range(5)) and shared[range(5), numbers].sum() == most
+
+
 def test_refining_leaves_an_empty_centre_where_it_is(spark):
     matrix = matrix_of(spark, np.array([[0.0, 0.0], [2.0, 0.0]]))
     fit = refine_centres(matrix, np.array([[1.0, 1.0], [1.0, 1.0], [50.0, 50.0]]))
@@ -110,7 +156,7 @@ def test_two_phase_tree_is_plain_ward_when_every_point_has_a_micro_cluster(spark
 def test_float_noise_does_not_change_where_runs_start(spark):
     points, _ = blobs(120, spread=3)
     exact, noisy = (
-        starting_centres(matrix_of(spark, points * factor), [90], [F.lit(True)], starts=40, seed=1)
+        starting_centres(seeding_rows(spark, points * factor), 2, [90], starts=40, seed=1)
         for factor in (1, 1 + 2e-15)
     )
     assert_allclose(exact[90, 0], noisy[90, 0], atol=1e-9)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import defaults
+from tillwise.clustering.hierarchy import LINKAGES
 from tillwise.clustering.model import Model
 from tillwise.operators.reporting import standard_actions
 from tillwise.plans.catalogue import jobs
@@ -33,6 +34,8 @@ _ORDER_FEED_JOBS = {
     "weekly-spend": feed_jobs.weekly_segment_spend,
 }
 
+_JOB_SETTINGS = "snapshot_date period k starts seed features draws draw_pct linkage".split()
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -86,7 +89,7 @@ def _score(output: OutputFolder, options: Namespace) -> None:
 def _job(output: OutputFolder, options: Namespace) -> None:
     """Run one ready-made job on a folder of tables and store its result under results/."""
     job = jobs()[options.name]
-    arguments = _dates_for(job, options)
+    arguments = _settings_for(job, options)
     if "output_dir" in inspect.signature(job).parameters:
         arguments["output_dir"] = output.root
     result = job(output.spark, options.data, **arguments)
@@ -96,7 +99,7 @@ def _job(output: OutputFolder, options: Namespace) -> None:
 def _stream_orders(output: OutputFolder, options: Namespace) -> None:
     """Follow the order feed, starting from the tables of the last batch run."""
     set_up = _ORDER_FEED_JOBS[options.name]
-    job = set_up(output, options.data, **_dates_for(set_up, options))
+    job = set_up(output, options.data, **_settings_for(set_up, options))
     _follow(job, stream_feed(output.spark, options.orders, "transaction_feed"), options)
 
 
@@ -119,10 +122,10 @@ def _stream_signups(output: OutputFolder, options: Namespace) -> None:
     _follow(job, signups_and_orders(changes, orders), options)
 
 
-def _dates_for(job: Callable, options: Namespace) -> dict[str, object]:
-    """The date options that were given, as arguments; the job must take them."""
-    given = {name: vars(options).get(name) for name in ("snapshot_date", "period")}
-    given = {name: value for name, value in given.items() if value}
+def _settings_for(job: Callable, options: Namespace) -> dict[str, object]:
+    """The settings that were given, as arguments; the job must take them."""
+    given = {name: vars(options).get(name) for name in _JOB_SETTINGS}
+    given = {name: value for name, value in given.items() if value is not None}
     for name in given:
         if name not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.name} does not take --{name.replace('_', '-')}")
@@ -167,6 +170,13 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, "data")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--snapshot-date", type=date.fromisoformat)
+    job.add_argument("--k", type=int, help="number of segments")
+    job.add_argument("--starts", type=int, help="k-means starts per fit")
+    job.add_argument("--seed", type=int)
+    job.add_argument("--features", type=lambda text: text.split(","), metavar="A,B,...")
+    job.add_argument("--draws", type=int, help="number of stability draws")
+    job.add_argument("--draw-pct", type=int, help="percentage of the customers in each draw")
+    job.add_argument("--linkage", choices=LINKAGES)
 
     orders = command("stream-orders", _stream_orders, "data", "orders")
     orders.add_argument("name", choices=_ORDER_FEED_JOBS)

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import weighted_sum
 from tillwise.operators.exploration import pair_moments
+from tillwise.runtime.small_tables import local_table
 
 
 @dataclass(frozen=True)
@@ -58,3 +59,16 @@ def map_cells(scored: DataFrame, cell_size: float = 0.25) -> DataFrame:
         for axis in ("pca_1", "pca_2")
     )
     return scored.groupBy("segment", *corners).agg(F.count("*").alias("customer_count"))
+
+
+def loadings_table(spark: SparkSession, components: Sequence[Component]) -> DataFrame:
+    """One row per component and feature."""
+    return local_table(
+        spark,
+        [
+            (number, feature, loading, component.explained_variance_ratio)
+            for number, component in enumerate(components, start=1)
+            for feature, loading in component.loadings.items()
+        ],
+        "component int, feature string, loading double, explained_variance_ratio double",
+    )

@@ -2,13 +2,14 @@
 
 Choosing k takes ten starts for each of several k, on all customers and on ten draws: hundreds of
 runs. Fitted one by one, each would need its own series of Spark jobs. Here one job per Lloyd
-step serves them all, and a run leaves once it has converged or can no longer win.
+step serves them all, and a run leaves once it has converged.
 """
 
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count, groupby
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column
@@ -22,12 +23,15 @@ from tillwise.functions.geometry import cluster_sums, member_means
 from tillwise.functions.numeric import distance_to
 from tillwise.runtime.blocks import Blocks
 
+_log = logging.getLogger(__name__)
+
 # A run has converged when the squared moves from its centres to their means add up to this.
 TOLERANCE = 1e-4
 MAX_STEPS = 300
 
-# A start is given up if this many steps like its last would not catch up with the best start.
-_PATIENCE = 100
+# Hundreds of micro-clusters keep trading members long after their inertia has settled, so they
+# have converged when a step would lower it by less than this share.
+MICRO_CLUSTER_TOLERANCE = 1e-3
 
 # Inertia below this share of the members' squared norms is float noise: they are all one point.
 _NOISE = 1e-12
@@ -86,36 +90,36 @@ def fit_kmeans_on_subsets(
     """For each k, an independent best fit on the rows of each condition in ``subsets``."""
     if starts < 1 or min(ks) < 1:
         raise ValueError("k and the number of starts must be at least 1")
-    seeds = starting_centres(matrix, ks, subsets, starts, seed)
-    runs = [_Run(centres, subset) for k, subset in sorted(seeds) for centres in seeds[k, subset]]
-    best = _race(_Passes(matrix, subsets), runs)
+    with _Passes(matrix, subsets) as passes:
+        best = _race(passes, passes.starts(ks, starts, seed))
     return {k: [best[k, subset] for subset in range(len(subsets))] for k in ks}
 
 
 def refine_centres(matrix: Matrix, centres: np.ndarray) -> KMeansFit:
     """Plain Lloyd steps from given centres, which keep their order; an empty one stays put."""
-    passes = _Passes(matrix, [F.lit(True)])
-    for step in count(1):
-        fit = passes.assign_one(centres)
-        centres = fit.means
-        if fit.has_converged or step == MAX_STEPS:
-            return replace(passes.assign_one(centres), steps=step)
+    with _Passes(matrix, [F.lit(True)]) as passes:
+        for step in count(1):
+            fit = passes.assign_one(centres)
+            centres = fit.means
+            if fit.has_converged or step == MAX_STEPS:
+                return _checked(replace(passes.assign_one(centres), steps=step))
 
 
 def fit_micro_clusters(
-    matrix: Matrix, clusters: int, steps: int, least_occupied: int, seed: int = SEED
+    matrix: Matrix, clusters: int, least_occupied: int, seed: int = SEED
 ) -> KMeansFit:
-    """Sum the customers up as many small clusters, which need not have converged."""
-    passes = _Passes(matrix, [F.lit(True)])
-    [centres] = starting_centres(matrix, [clusters], passes.subsets, 1, seed)[clusters, 0]
-    for step in count(1):
-        fit = passes.assign_one(centres)
-        if fit.could_fill(least_occupied) and step < MAX_STEPS:
-            centres = passes.reseeded(fit)
-        elif step < steps and not fit.has_converged:
-            centres = fit.means
-        else:
-            return replace(fit, steps=step)
+    """Sum the customers up as many small clusters, by one k-means run."""
+    with _Passes(matrix, [F.lit(True)]) as passes:
+        centres = passes.starts([clusters], 1, seed)[0].centres
+        for step in count(1):
+            fit = passes.assign_one(centres)
+            is_settled = fit.sizes @ fit.squared_moves <= MICRO_CLUSTER_TOLERANCE * fit.inertia
+            if step < MAX_STEPS and fit.could_fill(least_occupied):
+                centres = passes.reseeded(fit)
+            elif step < MAX_STEPS and not (is_settled or fit.has_converged):
+                centres = fit.means
+            else:
+                return _checked(replace(fit, steps=step))
 
 
 @dataclass(frozen=True)
@@ -139,12 +143,30 @@ class _Run:
 
 
 class _Passes:
-    """The Spark side of k-means: passes over a matrix, or over given subsets of its rows."""
+    """The Spark side of k-means: passes over a matrix, or over given subsets of its rows.
+
+    Inside a ``with`` block the rows are cached; a lost executor's share is read again.
+    """
 
     def __init__(self, matrix: Matrix, subsets: Sequence[Column]):
         self.matrix = matrix
         self.subsets = subsets
-        self.blocks = Blocks(matrix.rows.select(*matrix.features, *subsets))
+        flags = (subset.alias(f"in_subset_{number}") for number, subset in enumerate(subsets))
+        self.rows = matrix.rows.select(*matrix.features, *flags, "customer_id")
+        self.blocks = Blocks(self.rows.drop("customer_id"))
+
+    def __enter__(self) -> Self:
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
+
+    def starts(self, ks: Sequence[int], starts: int, seed: int) -> list[_Run]:
+        seeds = starting_centres(self.rows, len(self.matrix.features), ks, starts, seed)
+        return [
+            _Run(centres, subset) for k, subset in sorted(seeds) for centres in seeds[k, subset]
+        ]
 
     def assign(self, runs: Sequence[_Run]) -> list[KMeansFit]:
         """Assign every customer in every run, in one pass. Runs of equal k are adjacent."""
@@ -184,10 +206,6 @@ def _race(passes: _Passes, runs: Sequence[_Run]) -> dict[tuple[int, int], KMeans
     while runs:
         step += 1
         results = list(zip(runs, passes.assign(runs), strict=True))
-        lowest = {problem: fit.inertia for problem, fit in best.items()}
-        for run, fit in results:
-            lowest[run.problem] = min(fit.inertia, lowest.get(run.problem, math.inf))
-
         runs = []
         may_go_on = step < MAX_STEPS
         for run, fit in results:
@@ -197,11 +215,16 @@ def _race(passes: _Passes, runs: Sequence[_Run]) -> dict[tuple[int, int], KMeans
             elif may_go_on and fit.could_fill(len(fit.centres)):
                 runs.append(_Run(passes.reseeded(fit, run.subset), run.subset))
             elif may_go_on and not fit.has_converged:
-                if fit.inertia - _PATIENCE * (fit.sizes @ fit.squared_moves) <= lowest[run.problem]:
-                    runs.append(run.after(fit))
+                runs.append(run.after(fit))
             elif run.problem not in best or fit.inertia < best[run.problem].inertia * (1 - _NOISE):
                 best[run.problem] = replace(fit, steps=step)
-    return best
+    return {problem: _checked(fit) for problem, fit in best.items()}
+
+
+def _checked(fit: KMeansFit) -> KMeansFit:
+    if fit.steps == MAX_STEPS and not fit.has_converged:
+        _log.warning("k-means with k = %d has not converged in %d steps", len(fit.sizes), fit.steps)
+    return fit
 
 
 def _fit_from(centres: np.ndarray, sums: np.ndarray) -> KMeansFit:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
 import numpy as np
@@ -14,8 +14,8 @@ from tillwise.clustering.components import Component, component_scores, fit_comp
 from tillwise.clustering.kmeans import KMeansFit, fit_kmeans
 from tillwise.clustering.partitions import MAX_SEGMENTS
 from tillwise.clustering.quality import group_centres
-from tillwise.clustering.scaling import Matrix, Scaler, fit_scaler
-from tillwise.defaults import SEED
+from tillwise.clustering.scaling import CLUSTERING_FEATURES, Matrix, Scaler, fit_scaler
+from tillwise.defaults import KMEANS_STARTS, SEED
 from tillwise.functions.geometry import two_nearest
 from tillwise.runtime.blocks import as_array
 from tillwise.runtime.concurrency import run_together
@@ -70,6 +70,13 @@ class Model:
         placed = scaled.withColumn("nearest", self._two_nearest())
         return placed.select("kept.*", "nearest.*", *component_scores(self.components))
 
+    def renumbered(self, numbers: Sequence[int]) -> "Model":
+        """The same model with segment ``n`` called ``numbers[n]``."""
+        moved = (
+            replace(centroid, segment=numbers[centroid.segment]) for centroid in self.centroids
+        )
+        return replace(self, centroids=sorted(moved, key=lambda centroid: centroid.segment))
+
     def _two_nearest(self) -> Column:
         """An Arrow UDF: as column expressions, the distances outgrow what the JVM will compile."""
         segments = pa.array([centroid.segment for centroid in self.centroids], pa.int32())
@@ -97,13 +104,19 @@ def fitted_centroids(fit: KMeansFit) -> list[Centroid]:
     return [Centroid(segment, size, centre) for segment, (size, centre) in enumerate(members)]
 
 
-def train_by_kmeans(customers: DataFrame, k: int, seed: int = SEED) -> Model:
+def train_by_kmeans(
+    customers: DataFrame,
+    k: int,
+    seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+) -> Model:
     """Fit the power transform, the scaler, k-means and two components on unscaled features."""
-    scaler = fit_scaler(customers)
+    scaler = fit_scaler(customers, features)
     matrix = Matrix.of(customers, scaler)
     fits, components = run_together(
         customers.sparkSession,
-        lambda: fit_kmeans(matrix, [k], seed=seed),
+        lambda: fit_kmeans(matrix, [k], starts, seed),
         lambda: fit_components(matrix.rows, matrix.features),
     )
     release(matrix.rows)

@@ -1,82 +1,175 @@
-"""Starting centres for k-means.
+"""Starting centres for k-means, drawn from all rows by k-means|| (Bahmani et al., 2012).
 
-A pass over all customers is the expensive step, so each start is first brought near a solution
-on a small sample (Bradley and Fayyad, 1998). The sample only decides where a run begins.
+In each of a few passes, every start draws k more candidates from its own rows, with chances in
+proportion to the squared distance from those it has. A small group far from the rest is therefore
+found however rare it is. The candidates are then weighed by the rows nearest to them and reduced to
+k centres. All starts share each pass, and a draw depends only on the seed and the customer's id.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.clustering.scaling import Matrix
-from tillwise.functions.geometry import cluster_sums, member_means, squared_distances
-from tillwise.operators.sampling import sample_customers
-from tillwise.runtime.blocks import as_array
+from tillwise.functions.geometry import nearest_centres, nearest_squares, squared_distances
+from tillwise.runtime.blocks import Blocks, as_array, row_blocks
 
-_SAMPLE_ROWS = 4000
-_MAX_SAMPLE_STEPS = 100
+_DRAWING_PASSES = 3
 
 # Seeding meets exact ties. Rounding keeps the order of Spark's float sums from deciding them.
-_SAMPLE_DECIMALS = 4
+_DECIMALS = 5
+_SAME_POINT = 1e-8
+
+
+@dataclass(frozen=True)
+class _Starts:
+    """All starts for one k: each one's subset and its candidates so far."""
+
+    k: int
+    subsets: np.ndarray
+    candidates: np.ndarray
+
+    def waits(
+        self, points: np.ndarray, in_subset: np.ndarray, lots: np.ndarray, salts: np.ndarray
+    ) -> np.ndarray:
+        """Per start and point, a random waiting time. The points that wait least are drawn."""
+        mixed = np.multiply.outer(salts, lots)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * salts[:, None]
+        waits = -np.log1p((mixed >> np.uint64(11)) * -(2.0**-53))
+        rates = nearest_squares(points, self.candidates) if self.candidates.size else 1.0
+        eligible = in_subset[self.subsets] & (rates > _SAME_POINT)
+        return np.divide(waits, rates, out=np.full(waits.shape, np.inf), where=eligible)
 
 
 def starting_centres(
-    matrix: Matrix, ks: Sequence[int], subsets: Sequence[Column], starts: int, seed: int
+    rows: DataFrame, width: int, ks: Sequence[int], starts: int, seed: int
 ) -> dict[tuple[int, int], np.ndarray]:
-    """For each k and subset number, the different results of ``starts`` k-means++ starts.
+    """For each k and subset number, ``starts`` sets of k centres.
 
-    Starts that reach the same centres would stay together ever after, so only one is returned.
+    ``rows`` has ``width`` features, then a flag for each subset, and last ``customer_id``.
     """
-    drawn = sample_customers(matrix.rows, _SAMPLE_ROWS, seed).select(*matrix.features, *subsets)
-    sample = as_array(drawn.toArrow().columns).round(_SAMPLE_DECIMALS)
-    if not len(sample):
+    subsets = np.repeat(np.arange(len(rows.columns) - width - 1), starts)
+    randoms = {k: np.random.default_rng([seed % 2**64, k]) for k in ks}
+    stacks = [_Starts(k, subsets, np.zeros((len(subsets), 0, width))) for k in randoms]
+    for _ in range(1 + _DRAWING_PASSES):
+        salts = [
+            random.integers(0, 2**64, len(subsets), np.uint64) | 1 for random in randoms.values()
+        ]
+        stacks = _draw(rows, width, stacks, salts)
+
+    centres = {}
+    for stack, weights in zip(stacks, _weigh(rows, width, stacks), strict=True):
+        chosen = [
+            _spread_out(*start, stack.k, randoms[stack.k])
+            for start in zip(stack.candidates, weights)
+        ]
+        by_subset = np.reshape(chosen, (-1, starts, stack.k, width))
+        centres |= {(stack.k, subset): found for subset, found in enumerate(by_subset)}
+    return centres
+
+
+def _draw(
+    rows: DataFrame, width: int, stacks: list[_Starts], salts: list[np.ndarray]
+) -> list[_Starts]:
+    """One pass that gives every start its first candidate, or k more.
+
+    Each start scrambles the customers' hashes with an odd number of its own, from ``salts``.
+    """
+    wanted = [stack.k if stack.candidates.size else 1 for stack in stacks]
+    cells = max(len(stack.subsets) * (1 + stack.candidates.shape[1]) for stack in stacks)
+
+    def quickest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = [
+            np.full((len(stack.subsets), count, 1 + width), np.inf)
+            for stack, count in zip(stacks, wanted)
+        ]
+        for block in row_blocks(batches, cells):
+            points, in_subset = (
+                as_array(block.columns[:width]), as_array(block.columns[width:-1]).T > 0
+            )
+            lots = block.column(-1).to_numpy().view(np.uint64)
+            for stack, leading, own in zip(stacks, leaders, salts, strict=True):
+                _admit(leading, stack.waits(points, in_subset, lots, own), points)
+        for number, leading in enumerate(leaders):
+            start, place = np.nonzero(leading[..., 0] < np.inf)
+            entries = pa.array(list(leading[start, place]), pa.list_(pa.float64()))
+            yield pa.record_batch(
+                [np.full(len(start), number), start, entries], ["stack", "start", "entry"]
+            )
+
+    hashed = rows.withColumn("customer_id", F.xxhash64("customer_id"))
+    entries = hashed.mapInArrow(quickest, "stack long, start long, entry array<double>")
+    place = F.row_number().over(Window.partitionBy("stack", "start").orderBy("entry"))
+    drawn = entries.withColumn("place", place).where(
+        F.col("place") <= F.lit(wanted)[F.col("stack")]
+    )
+    drawn = sorted(drawn.collect())
+    if not drawn and not stacks[0].candidates.size:
         raise ValueError("there are no customers to cluster")
-    width = len(matrix.features)
-    problems = list(product(ks, range(len(subsets))))
-
-    def solve(k: int, subset: int) -> np.ndarray:
-        members = sample[sample[:, width + subset] > 0]
-        points = (members if len(members) else sample)[:, :width]
-        random = np.random.default_rng([seed % 2**64, k, subset])
-        return _settled(points, np.array([_spread_out(points, k, random) for _ in range(starts)]))
-
-    @F.arrow_udf("array<double>")
-    def solutions(numbers: pa.Array) -> pa.Array:
-        return pa.array([solve(*problems[number]).ravel() for number in numbers.to_pylist()])
-
-    spark = matrix.rows.sparkSession
-    tasks = min(len(problems), spark.sparkContext.defaultParallelism)
-    solved = spark.range(len(problems), numPartitions=tasks).select("id", solutions("id")).collect()
-    return {
-        problems[number]: np.reshape(centres, (-1, problems[number][0], width))
-        for number, centres in solved
-    }
-
-
-def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++. With fewer than k different points, the spare centres repeat the first."""
-    centres = np.tile(random.choice(points), (k, 1))
-    gaps = np.square(points - centres[0]).sum(axis=1)
+
+    # A start that finds too few new points repeats its first; one without rows borrows a point.
+    added = [np.zeros((len(stack.subsets), count, width)) for stack, count in zip(stacks, wanted)]
+    for stack, new in zip(stacks, added, strict=True):
+        new[:] = stack.candidates[:, :1] if stack.candidates.size else drawn[0].entry[1:]
+    for number, start, entry, place in drawn:
+        added[number][start, place - 1] = entry[1:]
+    return [
+        replace(stack, candidates=np.hstack([stack.candidates, new.round(_DECIMALS)]))
+        for stack, new in zip(stacks, added, strict=True)
+    ]
+
+
+def _admit(leaders: np.ndarray, waits: np.ndarray, points: np.ndarray) -> None:
+    """Update each start's leaders, which are rows of a waiting time and a point, with a block."""
+    for start in np.flatnonzero(waits.min(axis=1) < leaders[:, -1, 0]):
+        quicker = waits[start] < leaders[start, -1, 0]
+        field = np.vstack(
+            [leaders[start], np.column_stack([waits[start, quicker], points[quicker]])]
+        )
+        leaders[start] = field[field[:, 0].argsort()[: leaders.shape[1]]]
+
+
+def _weigh(rows: DataFrame, width: int, stacks: list[_Starts]) -> list[np.ndarray]:
+    """For every candidate, how many of its start's rows are nearest to it."""
+    shapes = [stack.candidates.shape[:2] for stack in stacks]
+
+    def members(block: np.ndarray) -> np.ndarray:
+        points, in_subset = block[:, :width], block[:, width:].T > 0
+        counts = []
+        for stack, (starts, candidates) in zip(stacks, shapes, strict=True):
+            slots = (
+                nearest_centres(points, stack.candidates) + candidates * np.arange(starts)[:, None]
+            )
+            counts.append(
+                np.bincount(slots[in_subset[stack.subsets]], minlength=starts * candidates)
+            )
+        return np.concatenate(counts)
+
+    ends = np.cumsum([math.prod(shape) for shape in shapes]).tolist()
+    totals = Blocks(rows.drop("customer_id")).sum(members, (ends[-1], 1))
+    return [
+        part.reshape(shape) for part, shape in zip(np.split(totals, ends[:-1]), shapes, strict=True)
+    ]
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ on weighted candidates. If fewer than k differ, spare centres repeat one."""
+    first = random.choice(points, p=weights / weights.sum()) if weights.any() else points[0]
+    centres = np.tile(first, (k, 1))
+    gaps = np.square(points - first).sum(axis=1)
     for number in range(1, k):
-        if not gaps.any():
+        if not weights @ gaps:
             break
-        trials = random.choice(points, size=2 + int(math.log(k)), p=gaps / gaps.sum())
-        costs = np.minimum(squared_distances(trials, points), gaps).sum(axis=1)
+        trials = random.choice(
+            points, size=2 + int(math.log(k)), p=weights * gaps / (weights @ gaps)
+        )
+        costs = np.minimum(squared_distances(trials, points), gaps) @ weights
         centres[number] = trials[costs.argmin()]
         gaps = np.minimum(gaps, np.square(points - centres[number]).sum(axis=1))
     return centres
-
-
-def _settled(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Run Lloyd's steps on the sample and keep one of each outcome."""
-    everyone = np.ones((len(starts), len(points)), dtype=bool)
-    for _ in range(_MAX_SAMPLE_STEPS):
-        previous, starts = starts, member_means(cluster_sums(points, starts, everyone), starts)
-        if np.array_equal(previous, starts):
-            break
-    return np.unique([sorted(centres.tolist()) for centres in starts.round(12)], axis=0)

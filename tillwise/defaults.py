@@ -15,10 +15,17 @@ SNAPSHOT_DATE = date(2025, 1, 31)
 NEXT_SNAPSHOT_DATE = date(2025, 2, 28)
 FEED_PERIOD = Period(SNAPSHOT_DATE, NEXT_SNAPSHOT_DATE)
 
+# The dates of the recurring refresh that takes the feeds in.
+REFRESH_DATES = (date(2025, 2, 14), NEXT_SNAPSHOT_DATE, date(2025, 3, 31))
+
 SEED = 42
 SEGMENT_COUNT = 4
 KMEANS_STARTS = 10
 
+# Stability is judged by refits on so many random draws, each of this percentage of the customers.
+STABILITY_DRAWS = 10
+STABILITY_DRAW_PCT = 80
+
 # Segment counts on the elbow and silhouette curves, and those that get the full comparison.
 SEARCHED_SEGMENT_COUNTS = (2, 3, 4, 5, 6, 7, 8)
 CANDIDATE_SEGMENT_COUNTS = (2, 3, 4, 5)

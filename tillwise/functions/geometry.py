@@ -39,8 +39,13 @@ def two_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre, ties to the first."""
-    return _closeness(points, centres).argmax(axis=0)
+    """The index of each point's nearest centre, ties to the first, in one run or in many."""
+    return _closeness(points, centres).argmax(axis=-2)
+
+
+def nearest_squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's squared distance from the centre that :func:`nearest_centres` finds."""
+    return _squared_norms(points) - 2 * _closeness(points, centres).max(axis=-2)
 
 
 def cluster_sums(points: np.ndarray, centres: np.ndarray, counted: np.ndarray) -> np.ndarray:

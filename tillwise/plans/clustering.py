@@ -2,11 +2,17 @@
 
 import statistics
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering import selection
-from tillwise.clustering.components import component_scores, fit_components, map_cells
+from tillwise.clustering.components import (
+    component_scores,
+    fit_components,
+    loadings_table,
+    map_cells,
+)
 from tillwise.clustering.hierarchy import DENDROGRAM_SAMPLE_SIZE, fit_tree, sample_merge_table
 from tillwise.clustering.kmeans import fit_kmeans
 from tillwise.clustering.model import Model, fitted_centroids, train_by_kmeans
@@ -25,6 +31,9 @@ from tillwise.defaults import (
     SEARCHED_SEGMENT_COUNTS,
     SEED,
     SEGMENT_COUNT,
+    SNAPSHOT_DATE,
+    STABILITY_DRAW_PCT,
+    STABILITY_DRAWS,
 )
 from tillwise.operators.profiling import PROFILE_METRICS, profile_segments
 from tillwise.operators.significance import validate_segments
@@ -37,9 +46,13 @@ from tillwise.sources.outputs import OutputFolder
 _CENTRES = "array<array<double>>"
 
 
-def power_transform_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_transform_fit(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The Yeo-Johnson exponent that makes each skewed feature most nearly normal."""
-    fits = fit_exponents(load_features(spark, data_dir, SKEWED_FEATURES), SKEWED_FEATURES)
+    fits = fit_exponents(
+        load_features(spark, data_dir, SKEWED_FEATURES, snapshot_date), SKEWED_FEATURES
+    )
     return local_table(
         spark,
         [(name, fit.value_count, fit.exponent, fit.log_likelihood) for name, fit in fits.items()],
@@ -52,44 +65,53 @@ def clustering_matrix(
     data_dir: str,
     output_dir: str | None = None,
     features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Every customer's transformed and standardised features; the fitted scaler is saved."""
-    customers = load_features(spark, data_dir, features)
+    customers = load_features(spark, data_dir, features, snapshot_date)
     scaler = fit_scaler(customers, features)
     Model(scaler).save(OutputFolder.at(spark, output_dir), "scaler")
     return scaler.transform(customers)
 
 
-def skew_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_before_after(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
+) -> DataFrame:
     """How much of each clustering feature's skew the fitted power transform removes."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    return skew_reduction(customers, fit_scaler(customers))
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    return skew_reduction(customers, fit_scaler(customers, features))
 
 
 def pca_loadings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = 2,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """The main directions of variation among customers; they are saved with the scaler."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    scaler = fit_scaler(customers)
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    scaler = fit_scaler(customers, features)
     components = fit_components(scaler.transform(customers), scaler.features, count)
     Model(scaler, components=components).save(OutputFolder.at(spark, output_dir), "components")
-    return local_table(
-        spark,
-        [
-            (number, feature, loading, component.explained_variance_ratio)
-            for number, component in enumerate(components, start=1)
-            for feature, loading in component.loadings.items()
-        ],
-        "component int, feature string, loading double, explained_variance_ratio double",
-    )
+    return loadings_table(spark, components)
 
 
-def pca_scores(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
+def pca_scores(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 2,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
+) -> DataFrame:
     """Every customer's position along the main directions of variation."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    scaled = fit_scaler(customers).transform(customers)
-    components = fit_components(scaled, CLUSTERING_FEATURES, count)
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    scaled = fit_scaler(customers, features).transform(customers)
+    components = fit_components(scaled, features, count)
     return scaled.select("customer_id", *component_scores(components))
 
 
@@ -100,10 +122,12 @@ def kmeans_segments(
     k: int = SEGMENT_COUNT,
     starts: int = KMEANS_STARTS,
     seed: int = SEED,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Every customer's k-means segment and distance from its centre; the model is saved."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    scaler = fit_scaler(customers)
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    scaler = fit_scaler(customers, features)
     fit = fit_kmeans(Matrix.of(customers, scaler), [k], starts, seed)[k]
     model = Model(scaler, fitted_centroids(fit))
     model.save(OutputFolder.at(spark, output_dir), "kmeans")
@@ -111,11 +135,17 @@ def kmeans_segments(
 
 
 def segment_map(
-    spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SEGMENT_COUNT,
+    seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Where the k-means segments lie on the map of the first two components, as a density grid."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    return map_cells(train_by_kmeans(customers, k, seed).score(customers))
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    return map_cells(train_by_kmeans(customers, k, seed, starts, features).score(customers))
 
 
 def elbow_curve(
@@ -123,9 +153,12 @@ def elbow_curve(
     data_dir: str,
     ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS,
     seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """How the within-segment sum of squares falls as segments are added."""
-    fits = fit_kmeans(load_matrix(spark, data_dir), ks, seed=seed)
+    fits = fit_kmeans(load_matrix(spark, data_dir, features, snapshot_date), ks, starts, seed)
     return local_table(
         spark,
         [(k, fit.customer_count, fit.inertia, fit.centres.tolist()) for k, fit in fits.items()],
@@ -138,9 +171,13 @@ def silhouette_by_k(
     data_dir: str,
     ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS,
     seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """How well separated the k-means segments are for each k, with the best k marked."""
-    fits, scores = selection.fit_and_score(load_matrix(spark, data_dir), ks, seed)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
+    fits, scores = selection.fit_and_score(matrix, ks, seed, starts)
     best = selection.best_k(scores)
     return local_table(
         spark,
@@ -153,14 +190,22 @@ def silhouette_by_k(
 
 
 def kmeans_stability(
-    spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SEGMENT_COUNT,
+    seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    draws: int = STABILITY_DRAWS,
+    draw_pct: int = STABILITY_DRAW_PCT,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Whether fresh fits on random draws of the customers find the same segments again."""
-    matrix = load_matrix(spark, data_dir)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
     fits, refits = run_together(
         spark,
-        lambda: fit_kmeans(matrix, [k], seed=seed),
-        lambda: selection.refit_on_draws(matrix, [k], seed=seed),
+        lambda: fit_kmeans(matrix, [k], starts, seed),
+        lambda: selection.refit_on_draws(matrix, [k], starts, seed, draws, draw_pct),
     )
     scores = selection.agreement_with_refits(matrix, fits, refits)[k]
     overall = (statistics.fmean(scores), statistics.pstdev(scores), fits[k].centres.tolist())
@@ -180,26 +225,40 @@ def ward_segments(
     data_dir: str,
     ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS,
     seed: int = SEED,
+    linkage: str = "ward",
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Every customer's group in nested cuts of one Ward tree, a second opinion on k-means."""
-    matrix = load_matrix(spark, data_dir)
-    tree = fit_tree(matrix, seed)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
+    tree = fit_tree(matrix, seed, linkage)
     cuts = {f"segment_k{k}": tree.cut(k) for k in ks}
     return with_labels(matrix, cuts).select("customer_id", *cuts)
 
 
 def ward_merge_table(
-    spark: SparkSession, data_dir: str, size: int = DENDROGRAM_SAMPLE_SIZE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = DENDROGRAM_SAMPLE_SIZE,
+    seed: int = SEED,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """The merges behind a dendrogram of a random sample of customers."""
-    return sample_merge_table(load_matrix(spark, data_dir), size, seed)
+    return sample_merge_table(load_matrix(spark, data_dir, features, snapshot_date), size, seed)
 
 
 def ward_top_merges(
-    spark: SparkSession, data_dir: str, groups: int = 30, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    groups: int = 30,
+    seed: int = SEED,
+    linkage: str = "ward",
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """The top of the Ward tree of all customers: the merges from ``groups`` groups down to one."""
-    tree = fit_tree(load_matrix(spark, data_dir), seed)
+    tree = fit_tree(load_matrix(spark, data_dir, features, snapshot_date), seed, linkage)
     numbers = tree.cut(groups).labels
     last_first = tree.merges[::-1][: groups - 1]
     return local_table(
@@ -218,11 +277,16 @@ def compare_algorithms(
     k: int = SEGMENT_COUNT,
     seed: int = SEED,
     linkage: str = "ward",
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """K-means and hierarchical clustering side by side, and how far they agree."""
-    matrix = load_matrix(spark, data_dir)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
     fits, tree = run_together(
-        spark, lambda: fit_kmeans(matrix, [k], seed=seed), lambda: fit_tree(matrix, seed, linkage)
+        spark, lambda: fit_kmeans(matrix, [k], starts, seed), lambda: fit_tree(
+            matrix, seed, linkage
+        )
     )
     found = selection.compare_with_tree(matrix, fits, tree, seed)[k]
     qualities = {"kmeans": found.kmeans, "hierarchical": found.hierarchical}
@@ -250,9 +314,16 @@ def model_selection(
     data_dir: str,
     ks: Sequence[int] = CANDIDATE_SEGMENT_COUNTS,
     seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    draws: int = STABILITY_DRAWS,
+    draw_pct: int = STABILITY_DRAW_PCT,
+    linkage: str = "ward",
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Fit, separation, agreement and stability for each candidate k. The choice is left open."""
-    evidence = selection.gather_evidence(load_matrix(spark, data_dir), ks, seed=seed)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
+    evidence = selection.gather_evidence(matrix, ks, starts, seed, draws, draw_pct, linkage)
     return selection_table(spark, evidence)
 
 
@@ -262,16 +333,22 @@ def best_k_search(
     output_dir: str | None = None,
     ks: Sequence[int] = SEARCHED_SEGMENT_COUNTS,
     seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    draws: int = STABILITY_DRAWS,
+    draw_pct: int = STABILITY_DRAW_PCT,
+    linkage: str = "ward",
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Pick the k with the best silhouette and vet it; every k tried is listed in ``k_search``."""
-    matrix = load_matrix(spark, data_dir)
-    fits, scores = selection.fit_and_score(matrix, ks, seed)
+    matrix = load_matrix(spark, data_dir, features, snapshot_date)
+    fits, scores = selection.fit_and_score(matrix, ks, seed, starts)
     tried = [(k, fit.inertia, scores[k]) for k, fit in fits.items()]
     curves = local_table(spark, tried, "k int, inertia double, silhouette double")
     OutputFolder.at(spark, output_dir).write_csv("k_search", curves.orderBy("k"))
 
     k = selection.best_k(scores)
-    evidence = selection.gather_evidence(matrix, [k], seed=seed, fits=fits)
+    evidence = selection.gather_evidence(matrix, [k], starts, seed, draws, draw_pct, linkage, fits)
     found = evidence.comparisons[k]
     verdict = (
         k,
@@ -295,12 +372,18 @@ def best_k_search(
 
 
 def fitted_segment_evaluation(
-    spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SEGMENT_COUNT,
+    seed: int = SEED,
+    starts: int = KMEANS_STARTS,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Fit segments, then profile, name and test them: one row per segment and metric."""
-    customers = load_features(spark, data_dir, [*CLUSTERING_FEATURES, *PROFILE_METRICS])
-    scaler = fit_scaler(customers)
-    fit = fit_kmeans(Matrix.of(customers, scaler), [k], seed=seed)[k]
+    customers = load_features(spark, data_dir, [*features, *PROFILE_METRICS], snapshot_date)
+    scaler = fit_scaler(customers, features)
+    fit = fit_kmeans(Matrix.of(customers, scaler), [k], starts, seed)[k]
     scored = Model(scaler, fitted_centroids(fit)).score(customers, keep=PROFILE_METRICS)
     segmented = stage(scored.select("segment", *PROFILE_METRICS), "segments")
 
@@ -329,10 +412,15 @@ def fitted_segment_evaluation(
     )
 
 
-def load_matrix(spark: SparkSession, data_dir: str) -> Matrix:
+def load_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = CLUSTERING_FEATURES,
+    snapshot_date: date = SNAPSHOT_DATE,
+) -> Matrix:
     """The clustering features of all customers, with a freshly fitted transform."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
-    matrix = Matrix.of(customers, fit_scaler(customers))
+    customers = load_features(spark, data_dir, features, snapshot_date)
+    matrix = Matrix.of(customers, fit_scaler(customers, features))
     release(customers)
     return matrix
 

@@ -1,7 +1,10 @@
 """Approximate versions of the costliest figures, for the largest logs and customer bases."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators import audit, estimates
 from tillwise.operators.cleaning import distinct_orders
 from tillwise.operators.profiling import PROFILE_METRICS
@@ -27,14 +30,22 @@ def approx_customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.join(books.customers.clean, "customer_id", "left_semi")
 
 
-def approx_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_concentration(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The whole concentration curve of spend, without ranking any customer."""
-    return estimates.estimate_concentration(load_features(spark, data_dir, ["monetary_total"]))
+    return estimates.estimate_concentration(
+        load_features(spark, data_dir, ["monetary_total"], snapshot_date)
+    )
 
 
-def approx_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_effect_sizes(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """How strongly each metric separates the held segments, from binned ranks."""
-    return estimates.estimate_effect_sizes(load_labelled_features(spark, data_dir, PROFILE_METRICS))
+    return estimates.estimate_effect_sizes(
+        load_labelled_features(spark, data_dir, PROFILE_METRICS, snapshot_date)
+    )
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:

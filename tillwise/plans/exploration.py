@@ -1,8 +1,10 @@
 """A look at all customers' features before any clustering."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.defaults import SEED
+from tillwise.defaults import SEED, SNAPSHOT_DATE
 from tillwise.operators import concentration, exploration
 from tillwise.operators.exploration import CANDIDATE_FEATURES, CORE_FEATURES
 from tillwise.operators.features import RFM
@@ -10,45 +12,69 @@ from tillwise.operators.sampling import SAMPLE_SIZE, sample_customers
 from tillwise.plans.inputs import load_features
 
 
-def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_summary(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Skewness of the core features, redundant feature pairs and customers who never bought."""
-    features = load_features(spark, data_dir, [*CANDIDATE_FEATURES, "never_purchased_flag"])
+    features = load_features(
+        spark, data_dir, [*CANDIDATE_FEATURES, "never_purchased_flag"], snapshot_date
+    )
     return exploration.summarise_exploration(features)
 
 
-def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_features(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of the core features."""
-    return exploration.describe(load_features(spark, data_dir, CORE_FEATURES))
+    return exploration.describe(load_features(spark, data_dir, CORE_FEATURES, snapshot_date))
 
 
-def rfm_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def rfm_histograms(
+    spark: SparkSession, data_dir: str, bins: int = 50, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The distributions of recency, frequency and spend in equal-width bins."""
-    return exploration.histograms(load_features(spark, data_dir, RFM), RFM, bins)
+    return exploration.histograms(load_features(spark, data_dir, RFM, snapshot_date), RFM, bins)
 
 
-def rfm_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_density_curves(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Smooth density curves of recency, frequency and spend, to draw over their histograms."""
-    return exploration.density_curves(load_features(spark, data_dir, RFM))
+    return exploration.density_curves(load_features(spark, data_dir, RFM, snapshot_date))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Pearson correlations among the candidate features, with the redundant pairs marked."""
-    return exploration.correlations(load_features(spark, data_dir, CANDIDATE_FEATURES))
+    return exploration.correlations(
+        load_features(spark, data_dir, CANDIDATE_FEATURES, snapshot_date)
+    )
 
 
-def top_fifth_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fifth_spend_share(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """How much of all spend comes from the highest-spending fifth of the customers."""
-    return concentration.top_spend_share(load_features(spark, data_dir, ["monetary_total"]))
+    return concentration.top_spend_share(
+        load_features(spark, data_dir, ["monetary_total"], snapshot_date)
+    )
 
 
-def customer_spend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_ranks(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Every customer's rank by spend and by frequency, with the top fifth marked."""
-    features = load_features(spark, data_dir, ["monetary_total", "frequency"])
+    features = load_features(spark, data_dir, ["monetary_total", "frequency"], snapshot_date)
     return concentration.spend_ranks(features)
 
 
 def customer_sample(
-    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """A repeatable uniform sample of customers, for plots and pairwise measures."""
-    return sample_customers(load_features(spark, data_dir, RFM), size, seed)
+    return sample_customers(load_features(spark, data_dir, RFM, snapshot_date), size, seed)

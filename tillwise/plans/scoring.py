@@ -4,6 +4,7 @@ These jobs use fixed exponents, so that their feature space is the same from run
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillwise.clustering.kmeans import refine_centres
 from tillwise.clustering.model import Model, model_file, train_from_labels
 from tillwise.clustering.scaling import CLUSTERING_FEATURES, SCORING_EXPONENTS, Matrix, fit_scaler
 from tillwise.clustering.silhouette import silhouettes
-from tillwise.defaults import SEED
+from tillwise.defaults import SEED, SNAPSHOT_DATE
 from tillwise.plans.inputs import load_features, load_labelled_features
 from tillwise.runtime.small_tables import local_table, settle
 from tillwise.sources.outputs import OutputFolder
@@ -24,18 +25,24 @@ HELD_LABELLINGS = ("segment", "alt_segment")
 
 
 def scoring_matrix(
-    spark: SparkSession, data_dir: str, exponents: Mapping[str, float] = SCORING_EXPONENTS
+    spark: SparkSession,
+    data_dir: str,
+    exponents: Mapping[str, float] = SCORING_EXPONENTS,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Every customer's features after a power transform with given exponents, standardised."""
-    customers = load_features(spark, data_dir, CLUSTERING_FEATURES)
+    customers = load_features(spark, data_dir, CLUSTERING_FEATURES, snapshot_date)
     return fit_scaler(customers, exponents=exponents).transform(customers)
 
 
 def segment_centroids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Train and save the scoring model, and list the saved copy by segment and feature."""
-    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
+    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES, snapshot_date)
     output = OutputFolder.at(spark, output_dir)
     train_scoring_model(labelled).save(output, "scoring")
     model = Model.load(output, "scoring")
@@ -60,9 +67,11 @@ def segment_centroids(
     )
 
 
-def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_centroid(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Every customer's nearest and next nearest segment, beside the one they are held in."""
-    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
+    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES, snapshot_date)
     held = labelled.withColumnRenamed("segment", "held_segment")
     scored = train_scoring_model(labelled).score(held, keep=["customer_id", "held_segment"])
     return scored.select(
@@ -70,9 +79,11 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_warm_start(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Refine the held segments by k-means from their own centres, so their numbers carry over."""
-    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
+    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES, snapshot_date)
     model = train_scoring_model(labelled)
     refined = []
     if model.centroids:
@@ -90,25 +101,33 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calinski_harabasz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calinski_harabasz_scores(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Both held groupings judged by their sums of squares within and between the groups."""
-    customers = _labelled_matrix(spark, data_dir)
+    customers = _labelled_matrix(spark, data_dir, snapshot_date)
     return quality.calinski_harabasz(customers, CLUSTERING_FEATURES, HELD_LABELLINGS)
 
 
 def davies_bouldin_by_segment(
-    spark: SparkSession, data_dir: str, label: str = "segment"
+    spark: SparkSession, data_dir: str, label: str = "segment", snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Each held segment's spread and closest rival, and the Davies-Bouldin index of them all."""
-    customers = _labelled_matrix(spark, data_dir)
+    customers = _labelled_matrix(spark, data_dir, snapshot_date)
     return quality.davies_bouldin(customers, CLUSTERING_FEATURES, [label]).drop("labelling")
 
 
 def segment_silhouette(
-    spark: SparkSession, data_dir: str, label: str = "segment", seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    label: str = "segment",
+    seed: int = SEED,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """How well customers fit the segment they are held in, per segment and overall."""
-    scores = silhouettes(_labelled_matrix(spark, data_dir), CLUSTERING_FEATURES, [label], seed=seed)
+    scores = silhouettes(
+        _labelled_matrix(spark, data_dir, snapshot_date), CLUSTERING_FEATURES, [label], seed=seed
+    )
     return scores.drop("labelling")
 
 
@@ -137,7 +156,7 @@ def saved_scoring_model(output: OutputFolder, labelled: DataFrame) -> Model:
     return Model.load(output, "scoring")
 
 
-def _labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES)
+def _labelled_matrix(spark: SparkSession, data_dir: str, snapshot_date: date) -> DataFrame:
+    labelled = load_labelled_features(spark, data_dir, CLUSTERING_FEATURES, snapshot_date)
     scaler = fit_scaler(labelled, exponents=SCORING_EXPONENTS)
     return scaler.transform(labelled, keep=["customer_id", *HELD_LABELLINGS])

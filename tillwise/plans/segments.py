@@ -1,10 +1,11 @@
 """Profiles, names and tests of the segments held in ``segment_labels``."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.defaults import ALPHA
+from tillwise.defaults import ALPHA, SNAPSHOT_DATE
 from tillwise.operators import profiling, reporting, significance
 from tillwise.operators.features import RFM
 from tillwise.operators.naming import NAMING_METRICS, STANDINGS, name_segments
@@ -16,44 +17,61 @@ from tillwise.sources.tables import read_table
 
 
 def segment_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = "segment"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    label: str = "segment",
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Write each segment's size, share of spend, metric means and name as CSV."""
-    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS)
+    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS, snapshot_date)
     profile = profiling.profile_segments(customers, label)
     return OutputFolder.at(spark, output_dir).write_csv("segment_profile", profile)
 
 
-def segment_names(spark: SparkSession, data_dir: str, label: str = "segment") -> DataFrame:
+def segment_names(
+    spark: SparkSession, data_dir: str, label: str = "segment", snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Each segment's business name, with the standings that decided it."""
-    customers = load_labelled_features(spark, data_dir, NAMING_METRICS)
+    customers = load_labelled_features(spark, data_dir, NAMING_METRICS, snapshot_date)
     named = name_segments(profiling.segment_means(customers, label, NAMING_METRICS))
     return named.select("segment", *STANDINGS, "segment_name")
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Write every customer's features, labels and segment name as the CSV for campaign tools."""
-    customers = load_labelled_features(spark, data_dir)
+    customers = load_labelled_features(spark, data_dir, snapshot_date)
     named = profiling.attach_names(customers, _brief_profile(customers))
     return OutputFolder.at(spark, output_dir).write_csv("customer_segments", named)
 
 
-def segment_minmax_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_minmax_profile(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Six behaviour means per segment on a common scale from 0 to 1."""
-    customers = load_labelled_features(spark, data_dir, BEHAVIOUR_METRICS)
+    customers = load_labelled_features(spark, data_dir, BEHAVIOUR_METRICS, snapshot_date)
     return profiling.scale_profile(profiling.segment_means(customers, metrics=BEHAVIOUR_METRICS))
 
 
-def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_box_stats(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Box plot figures of recency, frequency and spend in each segment."""
-    return profiling.box_statistics(load_labelled_features(spark, data_dir, RFM))
+    return profiling.box_statistics(load_labelled_features(spark, data_dir, RFM, snapshot_date))
 
 
-def segment_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_composition(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Who is in each segment, by region, acquisition channel and favourite category."""
-    customers = load_labelled_features(spark, data_dir, [*ATTRIBUTES, "monetary_total"])
+    customers = load_labelled_features(
+        spark, data_dir, [*ATTRIBUTES, "monetary_total"], snapshot_date
+    )
     return profiling.composition(customers)
 
 
@@ -64,42 +82,53 @@ def statistical_validation(
     label: str = "segment",
     metrics: Sequence[str] = PROFILE_METRICS,
     alpha: float = ALPHA,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Test whether each metric differs across the segments; write a CSV, largest effect first."""
-    customers = load_labelled_features(spark, data_dir, metrics)
+    customers = load_labelled_features(spark, data_dir, metrics, snapshot_date)
     tests = significance.validate_segments(customers, label, metrics, alpha)
     return OutputFolder.at(spark, output_dir).write_csv("statistical_validation", tests)
 
 
-def segment_rank_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_rank_sums(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Which segments rank high or low on each metric: the direction behind the tests."""
-    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS)
+    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS, snapshot_date)
     sums = significance.rank_sums(customers, ["segment"])
     return sums.drop("group_column").withColumnRenamed("group_value", "segment")
 
 
-def effect_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_label_lists(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The metrics in each class of effect size, and how many of them are significant."""
-    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS)
+    customers = load_labelled_features(spark, data_dir, PROFILE_METRICS, snapshot_date)
     return reporting.metrics_by_effect(significance.validate_segments(customers))
 
 
-def attribute_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_group_tests(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The same tests across plain customer attributes, as a baseline for the segments."""
-    customers = load_features(spark, data_dir, [*ATTRIBUTES, *PROFILE_METRICS])
+    customers = load_features(spark, data_dir, [*ATTRIBUTES, *PROFILE_METRICS], snapshot_date)
     return significance.validate_groupings(customers, ATTRIBUTES)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The largest, most valuable and at-risk segments, and the top fifth's share of spend."""
-    customers = load_labelled_features(spark, data_dir, NAMING_METRICS)
+    customers = load_labelled_features(spark, data_dir, NAMING_METRICS, snapshot_date)
     return reporting.dashboard(_brief_profile(customers), customers)
 
 
-def win_back_list(spark: SparkSession, data_dir: str, per_segment: int = 100) -> DataFrame:
+def win_back_list(
+    spark: SparkSession, data_dir: str, per_segment: int = 100, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The highest-spending customers of each at-risk segment, for personal outreach."""
     columns = [*NAMING_METRICS, "avg_order_value", "favourite_category"]
-    customers = load_labelled_features(spark, data_dir, columns)
+    customers = load_labelled_features(spark, data_dir, columns, snapshot_date)
     actions = read_table(spark, data_dir, "segment_actions")
     return reporting.win_back_candidates(customers, _brief_profile(customers), actions, per_segment)
 

@@ -30,6 +30,18 @@ def as_array(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
+def row_blocks(batches: Iterator[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces whose working arrays, at so many cells per row, stay small."""
+    rows = _block_rows(cells_per_row)
+    return (
+        batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows)
+    )
+
+
+def _block_rows(cells_per_row: int) -> int:
+    return max(_MIN_BLOCK_ROWS, _WORKING_CELLS // cells_per_row)
+
+
 class Blocks:
     """A numeric table that tasks see as blocks of rows, in which null is NaN."""
 
@@ -42,7 +54,7 @@ class Blocks:
         """Add up ``statistic(block)``, an array of the given shape, over the whole table."""
         size = math.prod(shape)
         chunks = math.ceil(size / len(_LANES))
-        block_rows = max(_MIN_BLOCK_ROWS, _WORKING_CELLS // shape[0])
+        block_rows = _block_rows(shape[0])
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(chunks * len(_LANES))
