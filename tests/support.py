@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,9 +18,16 @@ from tillwise.sources.tables import table_path
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def files_in(folder: str, pattern: str = "*") -> dict[Path, int]:
+    """The files below a folder with their change times, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of input tables.
 

@@ -1,10 +1,14 @@
 """Approximate and sampled results, held to the exact ones within their stated error."""
 
+from statistics import NormalDist
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests.support import expected, sample_data
+from tillwise.operators.exploration import density_curves
 from tillwise.plans import estimates, exploration
 
 
@@ -77,13 +81,16 @@ def test_sampled_customers_keep_their_features(spark, shop):
     np.testing.assert_allclose(sample, everyone.loc[sample.index, sample.columns])
 
 
-def test_density_curves_are_sums_of_gaussians(spark, shop):
-    features = expected("customer_features", shop).to_pandas()
+def test_density_curves_hold_all_customers_once(spark, shop):
     curves = exploration.rfm_density_curves(spark, shop).toArrow().to_pandas()
     assert len(curves) == 3 * 200
-    for name, curve in curves.groupby("feature"):
-        values = features[name].to_numpy(float)
-        bandwidth = values.std(ddof=1) * len(values) ** -0.2
-        steps = np.subtract.outer(np.linspace(values.min(), values.max(), 200), values) / bandwidth
-        wanted = np.exp(-(steps**2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
-        np.testing.assert_allclose(curve.sort_values("point_no").density, wanted, atol=1e-12)
+    for _, curve in curves.sort_values("point_no").groupby("feature"):
+        assert 0.998 < curve.density @ curve.cell_width <= 1
+        assert np.trapezoid(curve.density, curve.value) == approx(1, abs=0.005)
+        assert (curve.density > curve.density.max() / 100).sum() > 30
+
+
+def test_one_huge_account_does_not_change_the_curve_of_the_rest(spark):
+    values = np.append(np.random.default_rng(1).normal(50, 10, 20_000), 1e7)
+    curve = density_curves(spark.createDataFrame(pa.table({"x": values})), ["x"]).toPandas()
+    np.testing.assert_allclose(curve.density, curve.value.map(NormalDist(50, 10).pdf), atol=1.5e-3)

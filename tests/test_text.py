@@ -11,6 +11,7 @@ SPELLINGS = {
     "\u00a0\tclick-and-collect\u3000\n": "Click-And-Collect",
     "o'dale's 3rd": "O'Dale'S 3Rd",
     "ÉVORA ødegård": "Évora Ødegård",
+    "İZMİR": "İzmir",
     "ΟΔΟΣ": "Οδος",
     "ßtraße": "Sstraße",
     "$1 \\x": "$1 \\X",

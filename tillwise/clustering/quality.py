@@ -26,7 +26,10 @@ def group_centres(rows: DataFrame, features: Sequence[str], labellings: Sequence
 def calinski_harabasz(
     rows: DataFrame, features: Sequence[str], labellings: Sequence[str]
 ) -> DataFrame:
-    """Sums of squares within and between the groups of each label column, and their ratio."""
+    """Sums of squares within and between the groups of each label column, and their ratio.
+
+    A column without any label keeps its row, with zeros and no score.
+    """
     all_groups = Window.partitionBy("labelling")
     size = F.col("customer_count")
 
@@ -40,7 +43,7 @@ def calinski_harabasz(
              WHEN inertia = 0 THEN 1
              ELSE (between_ss / (group_count - 1)) / (inertia / (customer_count - group_count)) END
     """
-    return (
+    sums = (
         group_centres(rows, features, labellings)
         .withColumn("between_ss", size * sum(map(squared_offset, range(len(features)))))
         .groupBy("labelling")
@@ -50,8 +53,9 @@ def calinski_harabasz(
             F.sum("inertia").alias("inertia"),
             F.sum("between_ss").alias("between_ss"),
         )
-        .withColumn("score", F.expr(score))
     )
+    names = local_table(rows.sparkSession, zip(labellings), "labelling string")
+    return names.join(sums, "labelling", "left").fillna(0).withColumn("score", F.expr(score))
 
 
 def davies_bouldin(

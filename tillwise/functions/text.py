@@ -24,9 +24,10 @@ def trimmed(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters, also after a hyphen, an apostrophe or a digit.
 
-    ``initcap`` only starts a word after a space, so each run borrows one for the call.
+    ``initcap`` only starts a word after a space, so each run borrows one for the call. It
+    would lower a dotted capital I to two characters, of which the second is no letter.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    spaced = F.regexp_replace(F.regexp_replace(text, r"(?<=\p{L})İ", "i"), r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import comparable, for_display, percentage, quoted
@@ -36,6 +37,9 @@ CANDIDATE_FEATURES = (
 # Two features are redundant if their correlation is stronger than this.
 REDUNDANCY_THRESHOLD = 0.8
 
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
+
 
 def per_feature(rows: DataFrame, features: Sequence[str], **statistics: str) -> DataFrame:
     """One row per feature from a single pass; each statistic is a SQL aggregate of ``{x}``."""
@@ -158,38 +162,35 @@ def histograms(rows: DataFrame, features: Sequence[str] = RFM, bins: int = 50) -
 
 
 def density_curves(rows: DataFrame, features: Sequence[str] = RFM, points: int = 200) -> DataFrame:
-    """Gaussian kernel density of each feature at evenly spaced points of its range.
+    """Gaussian kernel density of each feature, as its mean over each of ``points`` adjacent cells.
 
-    The bandwidth follows Scott's rule. A constant feature has no curve.
+    One huge account must neither blur the curve nor stretch the grid. The bandwidth therefore
+    follows Scott's rule on the smaller of the deviation and its estimate from the quartiles, and
+    cells widen with their distance from the median. Density times width adds up to just under 1.
+    A constant feature has no curve.
     """
-    spans = per_feature(
-        rows,
-        features,
-        n="count({x})",
-        low="min({x})",
-        high="max({x})",
-        bandwidth="stddev_samp({x}) * pow(count({x}), -0.2)",
-    )
-    spans = spans.where("low < high").collect()
-    grids = [np.linspace(span.low, span.high, points) for span in spans]
-
-    def densities(block: np.ndarray) -> np.ndarray:
-        curves = []
-        for values, span, grid in zip(block.T, spans, grids, strict=True):
-            kernels = np.exp(-0.5 * np.square(np.subtract.outer(grid, values) / span.bandwidth))
-            curves.append(np.nansum(kernels, axis=1) / (span.n * span.bandwidth))
-        return np.concatenate(curves) / np.sqrt(2 * np.pi)
+    spans = describe(rows, features).where("min_value < max_value").collect()
+    layouts = [_density_cells(span, points) for span in spans]
+    steps = np.linspace(-8, 8, 16_001)
+    normal_shares = np.array([NormalDist().cdf(step) for step in steps])
+
+    def shares_below(block: np.ndarray) -> np.ndarray:
+        sums = []
+        for values, (edges, bandwidth) in zip(block.T, layouts, strict=True):
+            offsets = np.subtract.outer(edges, values[~np.isnan(values)]) / bandwidth
+            sums.append(np.interp(offsets, steps, normal_shares).sum(axis=1))
+        return np.concatenate(sums)
 
     records = []
     if spans:
         blocks = Blocks(rows.select(*(span.feature for span in spans)))
-        heights = blocks.sum(densities, (len(spans) * points, 1)).reshape(len(spans), points)
-        records = [
-            (span.feature, number + 1, grid[number], curve[number])
-            for span, grid, curve in zip(spans, grids, heights, strict=True)
-            for number in range(points)
-        ]
-    schema = "feature string, point_no int, value double, density double"
+        below = blocks.sum(shares_below, (len(spans) * (points + 1), 1)).reshape(len(spans), -1)
+        for span, (edges, _), counts in zip(spans, layouts, below, strict=True):
+            widths = np.diff(edges)
+            heights = np.diff(counts).clip(0) / (span.value_count * widths)
+            cells = zip(edges[:-1] + widths / 2, widths, heights, strict=True)
+            records += [(span.feature, number, *cell) for number, cell in enumerate(cells, start=1)]
+    schema = "feature string, point_no int, value double, cell_width double, density double"
     return local_table(rows.sparkSession, records, schema)
 
 
@@ -221,6 +222,15 @@ def summarise_exploration(features: DataFrame) -> DataFrame:
     return skewed.unionByName(redundant).unionByName(never_purchased)
 
 
+def _density_cells(span: Row, points: int) -> tuple[np.ndarray, float]:
+    """Cell edges that reach three bandwidths beyond a described feature, and the bandwidth."""
+    spread = min(span.std_value, (span.q3 - span.q1) / _NORMAL_IQR or span.std_value)
+    bandwidth = spread * span.value_count**-0.2
+    ends = np.array([span.min_value - 3 * bandwidth, span.max_value + 3 * bandwidth])
+    stretched = np.linspace(*np.arcsinh((ends - span.q2) / spread), points + 1)
+    return span.q2 + spread * np.sinh(stretched), bandwidth
+
+
 def _bin_number(feature: str, edges: np.ndarray) -> Column:
     value = quoted(feature)
     upper_edges = enumerate(np.round(edges[1:-1], 8).tolist(), start=1)
