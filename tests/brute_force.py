@@ -146,6 +146,20 @@ def lowest_inertia(space: Space, k: int) -> float:
     return min(inertia(points, nearest(points, centres)) for centres in fits)
 
 
+def stability(points: np.ndarray, labels: np.ndarray) -> float:
+    """Mean agreement with the best of ten fresh starts on each of ten draws of 80%."""
+    random, k, scores = np.random.default_rng(0), len(set(labels)), []
+    for _ in range(10):
+        drawn = random.permutation(len(points))[: len(points) * 4 // 5]
+        some = points[drawn]
+        refits = (
+            nearest(some, lloyd(some, random.choice(some, k, replace=False))[0]) for _ in range(10)
+        )
+        best = min(refits, key=lambda refit: inertia(some, refit))
+        scores.append(adjusted_rand(labels[drawn], best))
+    return np.mean(scores)
+
+
 def principal_axes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first two axes, each with its largest loading positive, and their shares of variance."""
     _, singular, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)

@@ -2,8 +2,10 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
+from tests import brute_force as brute
 from tests import shops
 from tests.shops import customer, february, order
 from tests.support import assert_same_rows, expected
@@ -65,3 +67,47 @@ def test_an_unknown_job_is_refused_with_the_list_of_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["job", "nonsense", "--data", "tables", "--output", "out"])
     assert "customer_features" in capsys.readouterr().err
+
+
+@pytest.fixture
+def job(awkward_shop, output):
+    def run(command: str):
+        name, *options = command.split()
+        cli.main(["job", name, "--data", awkward_shop, "--output", output.root, *options])
+        return sorted(output.read_table(f"results/{name}").collect())
+
+    return run
+
+
+def test_fit_settings_reach_the_job(job, awkward_shop):
+    command = "kmeans_stability --k 6 --features frequency,recency_days --draws 3 --draw-pct 50"
+    draws = job(f"{command} --starts 1 --seed 0")
+    half = expected("clean_customers", awkward_shop).num_rows // 2
+    assert [draw.sample_size for draw in draws] == [half] * 3
+    assert [len(centre) for centre in draws[0].full_centres] == [2] * 6
+    for other in ("--starts 1 --seed 1", "--starts 20 --seed 0"):
+        assert job(f"{command} {other}")[0].full_centres != draws[0].full_centres
+
+
+def test_linkage_reaches_the_job(job, awkward_shop):
+    points = brute.fitted_space(awkward_shop).points
+    groups = np.arange(len(points))
+    for left, right, *_ in brute.merge_history(points, "single")[:-1]:
+        groups[groups == right] = left
+    labels = [row.segment_k2 for row in job("ward_segments --linkage single")]
+    assert brute.adjusted_rand(groups, labels) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("name", ["describe_features", "segment_box_stats"])
+def test_snapshot_date_reaches_the_job(job, awkward_shop, name):
+    usual = [
+        row["q2"]
+        for row in expected(name, awkward_shop).to_pylist()
+        if "recency_days" in row.values()
+    ]
+    moved = [
+        row.q2 - 10
+        for row in job(f"{name} --snapshot-date 2025-02-10")
+        if "recency_days" in tuple(row)
+    ]
+    assert sorted(moved) == sorted(usual) != []

@@ -52,7 +52,7 @@ def test_a_third_of_the_log_is_not_left_to_one_task(spark, uncoalesced, hot_id,
         "'Web' AS channel",
     )
     book = OrderBook.from_log(log)
-    per_task = book.distinct.groupBy(F.col("_metadata.file_path")).count()
+    per_task = book.parts.map(lambda part: part.groupBy(F.input_file_name()).count()).whole
     assert book.hot_accounts.values.count() == 1
     assert book.distinct.agg(F.sum("copies")).first()[0] == 90_000
     assert per_task.agg(F.max("count")).first()[0] < 90_000 / 6

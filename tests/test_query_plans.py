@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillwise.defaults import SNAPSHOT_DATE
-from tillwise.operators import hot_keys
+from tillwise.operators import cleaning, hot_keys
 from tillwise.operators.features import RFM, features_of
 from tillwise.plans import scoring, segments
-from tillwise.plans.inputs import load_books
+from tillwise.plans.inputs import load_books, read_raw
 
 
 @pytest.fixture
@@ -33,12 +33,37 @@ def test_the_split_into_hot_and_ordinary_accounts_reaches_the_scan(
     spark, awkward_shop, monkeypatch, plan_of
 ):
     monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 100)
-    plan = plan_of(load_books(spark, awkward_shop).clean_orders())
+    customers, orders = read_raw(spark, awkward_shop)
+    plan = plan_of(
+        hot_keys.HotKeys.find(orders, "customer_id").join(orders, customers, "left_semi")
+    )
     pushed = [line for line in plan.splitlines() if "EqualNullSafe(customer_id,7)" in line]
     assert {"Not(EqualNullSafe" in line for line in pushed} == {True, False}
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
+def test_ordinary_accounts_orders_are_not_shuffled_again_after_cleaning(
+    spark, awkward_shop, monkeypatch, uncoalesced
+):
+    monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 100)
+    monkeypatch.setattr(cleaning, "_SMALLEST_BUCKET_ROWS", 100)
+    books = load_books(spark, awkward_shop)
+
+    def above_buckets(node) -> list[list[str]]:
+        """The operators on each path from the root down to a scan of the ordinary accounts."""
+        if "tillwise_" in node.nodeName():
+            return [[]]
+        children = map(node.children().apply, range(node.children().size()))
+        return [[node.nodeName(), *path] for child in children for path in above_buckets(child)]
+
+    [cleaned], [featured] = (
+        above_buckets(rows._jdf.queryExecution().executedPlan().initialPlan())
+        for rows in (books.clean_orders(), features_of(books, SNAPSHOT_DATE))
+    )
+    assert "SortMergeJoin" in cleaned and "Exchange" not in cleaned
+    assert "Exchange" not in featured[featured.index("ObjectHashAggregate") :]
+
+
 def test_scoring_needs_no_shuffle(spark, awkward_shop, plan_of):
     plan = plan_of(scoring.nearest_centroid(spark, awkward_shop))
     assert "Exchange" not in plan

@@ -2,9 +2,10 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, files_in
 from tillwise.operators.cleaning import first_records
 from tillwise.operators.merging import merge_customer_changes, unchanged_records
 from tillwise.plans import features, refresh
@@ -25,7 +26,7 @@ def test_changes_can_be_merged_newest_first_and_twice(spark, awkward_shop, outpu
 def test_an_unfinished_version_is_neither_read_nor_kept(spark, output):
     table = VersionedTable(output, "numbers")
     table.commit(spark.range(3))
-    output.write_table("numbers/version=2", spark.range(100))
+    spark.range(100).write.parquet(output.path("numbers/version=2"))
     assert table.read().count() == 3
     assert table.commit(spark.range(5)).count() == 5
     assert table.versions() == [1, 2]
@@ -41,13 +42,29 @@ def test_an_interrupted_and_repeated_load_doubles_no_order(spark, awkward_shop,
     assert_same_rows(again.select(totals), first.select(totals))
 
 
-def test_merging_the_same_scores_again_changes_no_label(spark, awkward_shop, output):
-    first = refresh.segment_label_upsert(spark, awkward_shop, output.root)
-    again = refresh.segment_label_upsert(spark, awkward_shop, output.root)
-    assert {row.change_kind for row in again.collect()} == {"unchanged"}
-    labels = ["customer_id", "segment", "alt_segment"]
-    kept = first.where("change_kind <> 'deleted'")
-    assert_same_rows(again.select(labels).toArrow(), kept.select(labels).toArrow())
+@pytest.mark.parametrize("name", ["customer_master_upsert", "segment_label_upsert"])
+def test_a_repeated_merge_writes_nothing_and_reports_the_same(spark, awkward_shop, output, name):
+    merge = getattr(refresh, name)
+    merge(spark, awkward_shop, output.root)
+    stored = files_in(output.root)
+    assert_same_rows(
+        merge(spark, awkward_shop, output.root).toArrow(), expected(name, awkward_shop)
+    )
+    assert files_in(output.root) == stored
+
+
+def test_changes_are_stored_alone_and_folded_in_from_time_to_time(spark, output):
+    table = VersionedTable(output, "customers")
+    table.commit(spark.range(20).selectExpr("id AS customer_id", "-1 AS change"))
+    for change in range(9):
+        table.commit_changes(
+            spark.range(change, change + 2).selectExpr("id AS customer_id", f"{change} AS change")
+        )
+    sizes = [
+        output.read_table(f"customers/version={version}").count() for version in table.versions()
+    ]
+    assert sizes == [20, *[2] * 8, 20, 2]
+    assert [row.change for row in sorted(table.read().collect())] == [*range(9), 8, *[-1] * 10]
 
 
 def test_a_backfill_replaces_only_its_own_snapshots(spark, awkward_shop, output):

@@ -4,8 +4,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tillwise.plans.catalogue import jobs
 from tillwise.runtime import small_tables
-from tillwise.runtime.staging import release, shared_root, stage
+from tillwise.runtime.concurrency import run_together
+from tillwise.runtime.staging import release, shared_root, stage, tidy
 from tillwise.schemas import ORDER
 from tillwise.sources.tables import read_parquet
 
@@ -18,6 +20,24 @@ def test_staged_tables_lie_in_the_checkpoint_folder_until_released(spark):
     assert not folder.exists()
 
 
+def test_a_job_keeps_only_the_staged_tables_that_its_result_reads(spark):
+    @tidy
+    def job():
+        _, read, looked_up = run_together(spark, *[lambda: stage(spark.range(3), "tidied")] * 3)
+        return read.select("id", looked_up.groupBy().count().scalar())
+
+    assert sorted(job().collect()) == [(0, 3), (1, 3), (2, 3)]
+    assert len(list(Path(shared_root(spark)).glob("*-tidied-*"))) == 2
+
+
+@pytest.mark.parametrize("name", ["statistical_validation", "ward_merge_table"])
+def test_a_stored_or_local_result_leaves_nothing_staged(spark, awkward_shop, name):
+    before = set(Path(shared_root(spark)).iterdir())
+    jobs()[name](spark, awkward_shop)
+    assert all("-output-" in path.name for path in set(Path(shared_root(spark)).iterdir()) - before)
+    assert spark.catalog.listTables() == []
+
+
 def test_releasing_leaves_other_tables_alone(spark, output):
     published = output.write_table("numbers", spark.range(10))
     release(published)

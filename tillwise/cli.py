@@ -13,6 +13,7 @@ from tillwise.clustering.hierarchy import LINKAGES
 from tillwise.clustering.model import Model
 from tillwise.operators.reporting import standard_actions
 from tillwise.plans.catalogue import jobs
+from tillwise.plans.charts import write_charts
 from tillwise.plans.ingest import features_from_lines
 from tillwise.plans.reports import write_reports
 from tillwise.plans.segmentation import RunSettings, SegmentationRun
@@ -34,7 +35,9 @@ _ORDER_FEED_JOBS = {
     "weekly-spend": feed_jobs.weekly_segment_spend,
 }
 
-_JOB_SETTINGS = "snapshot_date period k starts seed features draws draw_pct linkage".split()
+_JOB_SETTINGS = (
+    "snapshot_date snapshot_dates period k starts seed features draws draw_pct linkage".split()
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,6 +63,7 @@ def _run(output: OutputFolder, options: Namespace) -> None:
     )
     run = SegmentationRun(settings, output, options.resume)
     run.execute()
+    write_charts(output)
     run.control_totals().show(truncate=False)
 
 
@@ -170,6 +174,7 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, "data")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--snapshot-date", type=date.fromisoformat)
+    job.add_argument("--snapshot-dates", type=date.fromisoformat, nargs="+", metavar="DATE")
     job.add_argument("--k", type=int, help="number of segments")
     job.add_argument("--starts", type=int, help="k-means starts per fit")
     job.add_argument("--seed", type=int)

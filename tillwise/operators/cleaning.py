@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import double
 from tillwise.functions.text import tidy_label
-from tillwise.operators.hot_keys import HotKeys
+from tillwise.operators.hot_keys import HotKeys, Split
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.runtime.concurrency import run_together
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.staging import release, stage, stage_bucketed
 from tillwise.schemas import (
     CUSTOMER_COLUMNS,
     MAIN_CHANNELS,
@@ -27,6 +27,11 @@ from tillwise.schemas import (
 # Fences lie three interquartile ranges out, which spares large but plausible baskets.
 FENCE_WIDTH = 3
 
+# Orders per bucket: the first number for a large log, and no fewer than the second for a small one.
+_BUCKET_ROWS = 5_000_000
+_SMALLEST_BUCKET_ROWS = 5_000
+_MAX_BUCKETS = 100_000
+
 # Columns whose gaps take the median, and the flag that records each gap.
 _IMPUTED = {"age": "age_missing_flag", "avg_satisfaction_score": "satisfaction_missing_flag"}
 
@@ -104,51 +109,81 @@ def repair_orders(orders: DataFrame, fences: Fences) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderBook:
-    """Distinct orders together with the two facts that only the whole log can give."""
+    """Distinct orders, with those of hot accounts kept apart."""
 
-    distinct: DataFrame
-    fences: Fences
-    hot_accounts: HotKeys
+    parts: Split
 
     @classmethod
     def from_log(cls, raw_orders: DataFrame) -> "OrderBook":
         """Remove repeats, in a shuffle that also prepares the log for per-customer work.
 
-        Ordinary accounts are shuffled by customer and stored in that order, so that every later
-        aggregation per customer collapses on the map side. Hot accounts, and with them any large
-        set of copies, are combined first and spread by the whole row.
+        Ordinary accounts are stored in buckets by customer, so no later join or aggregation per
+        customer shuffles them again. Hot accounts, and with them any large set of copies, are
+        combined first and spread by the whole row.
         """
-        hot_accounts = HotKeys.find(raw_orders, "customer_id")
+        spark = raw_orders.sparkSession
+        hot_accounts, size = run_together(
+            spark, lambda: HotKeys.find(raw_orders, "customer_id"), raw_orders.count
+        )
+        raw = hot_accounts.split(raw_orders)
+        busy = min(spark.sparkContext.defaultParallelism, 1 + size // _SMALLEST_BUCKET_ROWS)
+        buckets = min(max(busy, size // _BUCKET_ROWS), _MAX_BUCKETS)
+
+        def ordinary() -> DataFrame:
+            distinct = distinct_orders(raw.ordinary.repartition(buckets, "customer_id"))
+            return stage_bucketed(distinct, "orders", "customer_id", buckets)
 
-        def by_customer(orders: DataFrame) -> DataFrame:
-            distinct = distinct_orders(orders.repartition("customer_id"))
-            return distinct.sortWithinPartitions("customer_id")
+        def hot() -> DataFrame | None:
+            return None if raw.hot is None else stage(distinct_orders(raw.hot), "hot-orders")
 
-        distinct = stage(hot_accounts.branch(raw_orders, by_customer, distinct_orders), "orders")
-        return cls(distinct, exact_fences(distinct), hot_accounts)
+        return cls(Split(hot_accounts, *run_together(spark, ordinary, hot)))
 
     @classmethod
     def from_distinct(cls, distinct: DataFrame) -> "OrderBook":
         """The book of stored orders that are known to hold no repeats."""
-        fences, hot_accounts = run_together(
-            distinct.sparkSession,
-            lambda: exact_fences(distinct),
-            lambda: HotKeys.find(distinct, "customer_id"),
-        )
-        return cls(distinct, fences, hot_accounts)
+        return cls(HotKeys.find(distinct, "customer_id").split(distinct))
+
+    @property
+    def hot_accounts(self) -> HotKeys:
+        return self.parts.keys
 
     @cached_property
-    def repaired(self) -> DataFrame:
+    def distinct(self) -> DataFrame:
+        return self.parts.whole
+
+    @cached_property
+    def fences(self) -> Fences:
+        return exact_fences(self.distinct)
+
+    @cached_property
+    def repaired_parts(self) -> Split:
         """Repaired orders that name a customer, known or not.
 
         Per-customer jobs start here and drop orphans after aggregating, which saves a join of
         the whole log.
         """
-        return repair_orders(self.distinct, self.fences).where("customer_id IS NOT NULL")
+        return self._repaired(self.fences)
+
+    @property
+    def repaired(self) -> DataFrame:
+        return self.repaired_parts.whole
+
+    @property
+    def uncapped_parts(self) -> Split:
+        """The same for jobs that only count orders, and so need no passes to find the fences."""
+        return self._repaired(Fences())
 
     def placed_by(self, customers: DataFrame) -> DataFrame:
         """Repaired orders without the orphans."""
-        return self.hot_accounts.join(self.repaired, customers.select("customer_id"), "left_semi")
+        return self.repaired_parts.join(customers.select("customer_id"), "left_semi")
+
+    def release(self) -> None:
+        release(*self.parts.tables)
+
+    def _repaired(self, fences: Fences) -> Split:
+        return self.parts.map(
+            lambda part: repair_orders(part, fences).where("customer_id IS NOT NULL")
+        )
 
 
 @dataclass(frozen=True)
@@ -180,7 +215,8 @@ class Books:
 
     def release(self) -> None:
         """Free the staged copies, once everything derived from them has been stored."""
-        release(self.customers.records, self.orders.distinct)
+        release(self.customers.records)
+        self.orders.release()
 
 
 def clean(raw_customers: DataFrame, raw_orders: DataFrame) -> Books:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import Books
 from tillwise.operators.dictionary import FEATURE_COLUMNS
-from tillwise.operators.hot_keys import HotKeys
+from tillwise.operators.hot_keys import Split
 from tillwise.operators.purchases import NO_CATEGORY, PURCHASE_MEASURES, summarise_purchases
 from tillwise.schemas import MAIN_CHANNELS
 
@@ -19,17 +19,16 @@ RFM = ("recency_days", "frequency", "monetary_total")
 
 def build_features(
     customers: DataFrame,
-    orders: DataFrame,
+    orders: DataFrame | Split,
     snapshot_date: date,
     columns: Sequence[str] = FEATURE_COLUMNS,
-    hot_accounts: HotKeys | None = None,
 ) -> DataFrame:
     """Features of clean customers as of ``snapshot_date``; orders of anyone else are ignored.
 
     Only ``customer_id`` and the chosen ``columns`` are computed.
     """
     measures = [name for name in (*PURCHASE_MEASURES, *MAIN_CHANNELS) if name in {*RFM, *columns}]
-    purchases = summarise_purchases(orders, snapshot_date, measures, hot_accounts)
+    purchases = summarise_purchases(orders, snapshot_date, measures)
     features = attach_purchases(customers, purchases, snapshot_date)
     return features.select(*dict.fromkeys(["customer_id", *columns]))
 
@@ -38,9 +37,8 @@ def features_of(
     books: Books, snapshot_date: date, columns: Sequence[str] = FEATURE_COLUMNS
 ) -> DataFrame:
     """:func:`build_features` straight from cleaning, which already knows the hot accounts."""
-    orders = books.orders
     return build_features(
-        books.customers.clean, orders.repaired, snapshot_date, columns, orders.hot_accounts
+        books.customers.clean, books.orders.repaired_parts, snapshot_date, columns
     )
 
 

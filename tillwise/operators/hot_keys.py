@@ -41,23 +41,11 @@ class HotKeys:
         values = settle(counts.where(f"count > {threshold}").select("hot_key"))
         return cls(key, None if values.isEmpty() else values)
 
-    def branch(self, rows: DataFrame, for_ordinary: Step, for_hot: Step) -> DataFrame:
-        """Apply one step to the rows of ordinary keys, another to the rest, and unite the two."""
-        if self.values is None:
-            return for_ordinary(rows)
-        ordinary, hot = self._split(rows)
-        return for_ordinary(ordinary).unionByName(for_hot(hot))
+    def split(self, rows: DataFrame) -> "Split":
+        return Split(self, rows) if self.values is None else Split(self, *self._split(rows))
 
     def join(self, rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a table with one row per key, leaving hot keys' rows where they lie.
-
-        ``how`` is any join that is decided row by row on the left: inner, left, semi or anti.
-        """
-        return self.branch(
-            rows,
-            lambda ordinary: ordinary.join(details, self.key, how),
-            lambda hot: hot.join(lookup(self._split(details)[1]), self.key, how),
-        )
+        return self.split(rows).join(details, how)
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         key = F.col(self.key)
@@ -67,3 +55,36 @@ class HotKeys:
             return rows.where(~is_hot), rows.where(is_hot)
         values, is_hot = lookup(self.values), key.eqNullSafe(F.col("hot_key"))
         return rows.join(values, is_hot, "anti"), rows.join(values, is_hot, "semi")
+
+
+@dataclass(frozen=True)
+class Split:
+    """A table in two parts: the rows of ordinary keys and, if there are any, those of hot ones."""
+
+    keys: HotKeys
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @property
+    def tables(self) -> list[DataFrame]:
+        return [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
+
+    @property
+    def whole(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.tables)
+
+    def map(self, for_ordinary: Step, for_hot: Step | None = None) -> "Split":
+        """Apply a step to each part; without ``for_hot``, the same step to both."""
+        steps = for_ordinary, for_hot or for_ordinary
+        return Split(self.keys, *(step(part) for step, part in zip(steps, self.tables)))
+
+    def join(self, details: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a table with one row per key, leaving the rows of hot keys where they lie.
+
+        ``how`` is any join that is decided row by row on the left: inner, left, semi or anti.
+        """
+        key = self.keys.key
+        return self.map(
+            lambda ordinary: ordinary.join(details, key, how),
+            lambda hot: hot.join(lookup(self.keys.split(details).hot), key, how),
+        ).whole

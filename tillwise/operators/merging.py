@@ -31,22 +31,30 @@ def unchanged_records(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_customer_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The stored customer table with the latest whole record of each customer in the feed.
+def winning_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The latest whole record of each customer in the feed, unless the stored one is as recent.
 
     Stored rows remember which change they came from and compete with the feed on equal terms, so
     batches can come in any order. Only the customers named in the feed are regrouped.
     """
-    rivals = touched_by(feed, stored, "customer_id").unionByName(
-        feed.select(*CUSTOMER_COLUMNS, "changed_at", "feed_no", F.lit(True).alias("is_new"))
+    recency = F.struct("changed_at", "feed_no")
+    record = F.struct(*CUSTOMER_COLUMNS, "changed_at", "feed_no")
+    latest = feed.groupBy("customer_id").agg(
+        F.max_by(record, recency).alias("record")
+    ).select("record.*")
+    held = touched_by(feed, stored, "customer_id").select(
+        "customer_id", recency.alias("held"), "is_new"
     )
-    record = F.struct(*CUSTOMER_COLUMNS[1:], "changed_at", "feed_no")
-    winners = rivals.groupBy("customer_id").agg(
-        F.max_by(record, F.struct("changed_at", "feed_no")).alias("record"),
-        F.every("is_new").alias("is_new"),
+    winners = latest.join(held, "customer_id", "left").where(
+        F.col("held").isNull() | (recency > F.col("held"))
     )
-    untouched = stored.join(feed.select("customer_id").distinct(), "customer_id", "left_anti")
-    return untouched.unionByName(winners.select("customer_id", "record.*", "is_new"))
+    return winners.drop("held").fillna({"is_new": True})
+
+
+def merge_customer_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored customer table with the :func:`winning_changes` of a feed."""
+    winners = winning_changes(stored, feed)
+    return stored.join(winners, "customer_id", "left_anti").unionByName(winners)
 
 
 def unseen_orders(incoming: DataFrame, history: DataFrame) -> DataFrame:
@@ -57,7 +65,14 @@ def unseen_orders(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """
     # The calendar bounds this list, however large the delivery.
     months = with_order_month(incoming).select("order_month").distinct().collect()
-    stored = history.where(F.col("order_month").isin([row[0] for row in months])).alias("stored")
+    return orders_not_in(
+        incoming, history.where(F.col("order_month").isin([row[0] for row in months]))
+    )
+
+
+def orders_not_in(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """:func:`unseen_orders` for a history that has been narrowed down already."""
+    stored = history.alias("stored")
     arrived = incoming.select(*ORDER_COLUMNS).distinct().alias("arrived")
     same_order = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in ORDER_COLUMNS))
     return arrived.join(stored.join(arrived, same_order, "left_semi"), same_order, "left_anti")
@@ -69,6 +84,11 @@ def merge_labels(stored: DataFrame, scores: DataFrame) -> DataFrame:
     return scores.select("customer_id", "segment").join(kept, "customer_id", "left")
 
 
+def same_labels(stored: DataFrame, scores: DataFrame) -> bool:
+    changes = label_changes(stored, scores.select("customer_id", "segment"))
+    return changes.where("change_kind <> 'unchanged'").isEmpty()
+
+
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What happened to each customer's label between two versions of the label table."""
     old, new = F.col("old_segment"), F.col("segment")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import quoted
-from tillwise.operators.hot_keys import HotKeys
+from tillwise.operators.hot_keys import HotKeys, Split
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.runtime.small_tables import collect_at_most
 from tillwise.runtime.staging import stage
@@ -30,10 +30,9 @@ PURCHASE_MEASURES = (
 
 
 def summarise_purchases(
-    orders: DataFrame,
+    orders: DataFrame | Split,
     snapshot_date: date,
     measures: Sequence[str] = PURCHASE_MEASURES,
-    hot_accounts: HotKeys | None = None,
 ) -> DataFrame:
     """One row per buyer with the chosen ``PURCHASE_MEASURES`` and ``MAIN_CHANNELS`` counts.
 
@@ -61,9 +60,10 @@ def summarise_purchases(
             buyers = buyers.join(medians, "customer_id")
         return buyers.select("customer_id", *measures)
 
-    hot_accounts = hot_accounts or HotKeys.find(orders, "customer_id")
-    identified = orders.where("customer_id IS NOT NULL")
-    return hot_accounts.branch(identified, of_ordinary, of_hot).fillna(NO_CATEGORY)
+    if isinstance(orders, DataFrame):
+        orders = HotKeys.find(orders, "customer_id").split(orders)
+    identified = orders.map(lambda part: part.where("customer_id IS NOT NULL"))
+    return identified.map(of_ordinary, of_hot).whole.fillna(NO_CATEGORY)
 
 
 def channel_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:

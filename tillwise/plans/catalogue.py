@@ -6,8 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillwise.plans import (
+    charts,
     cleaning,
     clustering,
+    comparisons,
+    cycle,
     estimates,
     exploration,
     features,
@@ -25,11 +28,14 @@ _MODULES = (
     features,
     exploration,
     clustering,
+    comparisons,
     scoring,
     segments,
     segmentation,
+    charts,
     reports,
     refresh,
+    cycle,
     estimates,
 )
 

@@ -13,11 +13,12 @@ from tillwise.operators.cleaning import (
 from tillwise.plans.inputs import load_books, read_raw
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import settle
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.staging import release, stage, tidy
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
 
 
+@tidy
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One valid, normalised and imputed record per customer, stored with the counts per step."""
     output = OutputFolder.at(spark, output_dir)
@@ -33,6 +34,7 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return customers
 
 
+@tidy
 def clean_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def clean_transactions(
     return orders
 
 
+@tidy
 def cleaning_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both inputs; store them, their missing values and the log, and return the log."""
     output = OutputFolder.at(spark, output_dir)
@@ -67,21 +70,25 @@ def cleaning_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return log
 
 
+@tidy
 def preview_customers(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first records of the raw export, in file order."""
     return read_table(spark, data_dir, "customer_master").orderBy("row_no").limit(rows)
 
 
+@tidy
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were logged more than once, and what their extra copies would add."""
     return audit.repeated_orders(distinct_orders(read_table(spark, data_dir, "transaction_log")))
 
 
+@tidy
 def conflicting_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids with rival records, and the fields on which those differ."""
     return audit.conflicting_records(read_table(spark, data_dir, "customer_master"))
 
 
+@tidy
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each input column is missing once repeats are gone, before any imputation."""
     return _missing_values(
@@ -90,6 +97,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def text_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw spelling of region and channel, its clean form and its frequency."""
     regions = audit.spellings(read_table(spark, data_dir, "customer_master"), "region")
@@ -97,6 +105,7 @@ def text_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.unionByName(channels)
 
 
+@tidy
 def order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact outlier fences of order value, and the effect of capping at the upper one."""
     distinct = distinct_orders(read_table(spark, data_dir, "transaction_log"))
@@ -106,6 +115,7 @@ def order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+@tidy
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose orders have no valid customer, with the cause and the value lost."""
     return audit.orphan_accounts(
@@ -114,6 +124,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the steps that lead from the log's rows and money to the clean ones."""
     return audit.reconcile_spend(load_books(spark, data_dir))

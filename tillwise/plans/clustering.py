@@ -40,12 +40,13 @@ from tillwise.operators.significance import validate_segments
 from tillwise.plans.inputs import load_features
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import local_table
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.staging import release, stage, tidy
 from tillwise.sources.outputs import OutputFolder
 
 _CENTRES = "array<array<double>>"
 
 
+@tidy
 def power_transform_fit(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -60,6 +61,7 @@ def power_transform_fit(
     )
 
 
+@tidy
 def clustering_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +76,7 @@ def clustering_matrix(
     return scaler.transform(customers)
 
 
+@tidy
 def skew_before_after(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +88,7 @@ def skew_before_after(
     return skew_reduction(customers, fit_scaler(customers, features))
 
 
+@tidy
 def pca_loadings(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +105,7 @@ def pca_loadings(
     return loadings_table(spark, components)
 
 
+@tidy
 def pca_scores(
     spark: SparkSession,
     data_dir: str,
@@ -115,6 +120,7 @@ def pca_scores(
     return scaled.select("customer_id", *component_scores(components))
 
 
+@tidy
 def kmeans_segments(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +140,7 @@ def kmeans_segments(
     return model.score(customers).select("customer_id", "segment", "distance")
 
 
+@tidy
 def segment_map(
     spark: SparkSession,
     data_dir: str,
@@ -148,6 +155,7 @@ def segment_map(
     return map_cells(train_by_kmeans(customers, k, seed, starts, features).score(customers))
 
 
+@tidy
 def elbow_curve(
     spark: SparkSession,
     data_dir: str,
@@ -166,6 +174,7 @@ def elbow_curve(
     )
 
 
+@tidy
 def silhouette_by_k(
     spark: SparkSession,
     data_dir: str,
@@ -189,6 +198,7 @@ def silhouette_by_k(
     )
 
 
+@tidy
 def kmeans_stability(
     spark: SparkSession,
     data_dir: str,
@@ -220,6 +230,7 @@ def kmeans_stability(
     )
 
 
+@tidy
 def ward_segments(
     spark: SparkSession,
     data_dir: str,
@@ -236,6 +247,7 @@ def ward_segments(
     return with_labels(matrix, cuts).select("customer_id", *cuts)
 
 
+@tidy
 def ward_merge_table(
     spark: SparkSession,
     data_dir: str,
@@ -248,6 +260,7 @@ def ward_merge_table(
     return sample_merge_table(load_matrix(spark, data_dir, features, snapshot_date), size, seed)
 
 
+@tidy
 def ward_top_merges(
     spark: SparkSession,
     data_dir: str,
@@ -271,6 +284,7 @@ def ward_top_merges(
     )
 
 
+@tidy
 def compare_algorithms(
     spark: SparkSession,
     data_dir: str,
@@ -309,6 +323,7 @@ def compare_algorithms(
     )
 
 
+@tidy
 def model_selection(
     spark: SparkSession,
     data_dir: str,
@@ -327,6 +342,7 @@ def model_selection(
     return selection_table(spark, evidence)
 
 
+@tidy
 def best_k_search(
     spark: SparkSession,
     data_dir: str,
@@ -371,6 +387,7 @@ def best_k_search(
     )
 
 
+@tidy
 def fitted_segment_evaluation(
     spark: SparkSession,
     data_dir: str,

@@ -10,10 +10,11 @@ from tillwise.operators.cleaning import distinct_orders
 from tillwise.operators.profiling import PROFILE_METRICS
 from tillwise.plans.inputs import load_books, load_features, load_labelled_features
 from tillwise.runtime.small_tables import settle
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.staging import release, stage, tidy
 from tillwise.sources.tables import read_table
 
 
+@tidy
 def approx_order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier fences from sketched quartiles, with the exact number of orders above them."""
     distinct = distinct_orders(read_table(spark, data_dir, "transaction_log"))
@@ -23,6 +24,7 @@ def approx_order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("capped_amount")
 
 
+@tidy
 def approx_customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's median order value from a sketch of bounded size."""
     books = load_books(spark, data_dir)
@@ -30,6 +32,7 @@ def approx_customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.join(books.customers.clean, "customer_id", "left_semi")
 
 
+@tidy
 def approx_spend_concentration(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -39,6 +42,7 @@ def approx_spend_concentration(
     )
 
 
+@tidy
 def approx_effect_sizes(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -48,10 +52,11 @@ def approx_effect_sizes(
     )
 
 
+@tidy
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each segment's buyers each category reaches, to find room for cross-selling."""
     books = load_books(spark, data_dir)
     labels = read_table(spark, data_dir, "segment_labels").select("customer_id", "segment")
     members = labels.join(books.customers.clean, "customer_id", "left_semi")
-    labelled_orders = books.orders.hot_accounts.join(books.orders.repaired, members)
+    labelled_orders = books.orders.uncapped_parts.join(members)
     return estimates.estimate_category_reach(labelled_orders)

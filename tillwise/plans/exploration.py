@@ -10,8 +10,10 @@ from tillwise.operators.exploration import CANDIDATE_FEATURES, CORE_FEATURES
 from tillwise.operators.features import RFM
 from tillwise.operators.sampling import SAMPLE_SIZE, sample_customers
 from tillwise.plans.inputs import load_features
+from tillwise.runtime.staging import tidy
 
 
+@tidy
 def eda_summary(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def eda_summary(
     return exploration.summarise_exploration(features)
 
 
+@tidy
 def describe_features(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -29,6 +32,7 @@ def describe_features(
     return exploration.describe(load_features(spark, data_dir, CORE_FEATURES, snapshot_date))
 
 
+@tidy
 def rfm_histograms(
     spark: SparkSession, data_dir: str, bins: int = 50, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -36,6 +40,7 @@ def rfm_histograms(
     return exploration.histograms(load_features(spark, data_dir, RFM, snapshot_date), RFM, bins)
 
 
+@tidy
 def rfm_density_curves(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -43,6 +48,7 @@ def rfm_density_curves(
     return exploration.density_curves(load_features(spark, data_dir, RFM, snapshot_date))
 
 
+@tidy
 def feature_correlations(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -52,6 +58,7 @@ def feature_correlations(
     )
 
 
+@tidy
 def top_fifth_spend_share(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -61,6 +68,7 @@ def top_fifth_spend_share(
     )
 
 
+@tidy
 def customer_spend_ranks(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -69,6 +77,7 @@ def customer_spend_ranks(
     return concentration.spend_ranks(features)
 
 
+@tidy
 def customer_sample(
     spark: SparkSession,
     data_dir: str,

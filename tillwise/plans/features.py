@@ -12,9 +12,11 @@ from tillwise.operators.dictionary import describe_columns, with_descriptions
 from tillwise.operators.features import features_of, rfm_history
 from tillwise.operators.purchases import channel_counts, summarise_purchases
 from tillwise.plans.inputs import load_books
+from tillwise.runtime.staging import tidy
 from tillwise.sources.outputs import OutputFolder
 
 
+@tidy
 def customer_features(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +31,7 @@ def customer_features(
     return stored
 
 
+@tidy
 def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the feature table and list its columns as the stored files describe them."""
     output = OutputFolder.at(spark, output_dir)
@@ -36,23 +39,23 @@ def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return describe_columns(output.read_table("customer_features"))
 
 
+@tidy
 def purchase_aggregates(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Recency, frequency, spend and buying habits of each customer with a clean order."""
     books = load_books(spark, data_dir)
-    accounts = summarise_purchases(
-        books.orders.repaired, snapshot_date, hot_accounts=books.orders.hot_accounts
-    )
+    accounts = summarise_purchases(books.orders.repaired_parts, snapshot_date)
     return accounts.join(books.customers.clean, "customer_id", "left_semi")
 
 
+@tidy
 def channel_order_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store orders per customer with a column for each channel found; return them in long form."""
     books = load_books(spark, data_dir)
-    wide = channel_counts(books.customers.clean, books.orders.repaired)
+    wide = channel_counts(books.customers.clean, books.orders.uncapped_parts.whole)
     stored = OutputFolder.at(spark, output_dir).write_table("channel_order_counts", wide)
     books.release()
     names = stored.columns[1:]
@@ -60,6 +63,7 @@ def channel_order_counts(
     return stored.select("customer_id", F.explode(counts).alias("column_name", "order_count"))
 
 
+@tidy
 def monthly_rfm_snapshots(
     spark: SparkSession,
     data_dir: str,

@@ -1,49 +1,53 @@
-"""Moving on to the next month end: merging the feeds, scoring again and watching for drift."""
+"""Moving on to the next month end: merging the feeds, scoring again and watching for drift.
+
+Where the output folder holds the customers, orders or features of an earlier month, these jobs
+start from those, and only otherwise from the export and the log.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.clustering.model import Model, train_by_kmeans
+from tillwise.clustering.model import Model, model_file, train_by_kmeans
 from tillwise.clustering.scaling import CLUSTERING_FEATURES
 from tillwise.defaults import FEED_PERIOD, NEXT_SNAPSHOT_DATE, SEED, SEGMENT_COUNT, Period
 from tillwise.operators import merging
-from tillwise.operators.cleaning import Books, CustomerBook, OrderBook, first_records
+from tillwise.operators.cleaning import Books, CustomerBook, OrderBook
 from tillwise.operators.drift import measure_drift
 from tillwise.operators.features import features_of
-from tillwise.plans.inputs import load_books
+from tillwise.plans.inputs import load_features
 from tillwise.plans.scoring import saved_scoring_model
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import settle
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.staging import stage, tidy
 from tillwise.schemas import ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
-from tillwise.sources.stores import OrderHistory, VersionedTable
+from tillwise.sources.stores import Stores
 from tillwise.sources.tables import read_table
 
+FEATURE_SNAPSHOTS = "feature_snapshots"
+
 
+@tidy
 def customer_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the customer feed into the stored customer table, which starts as the export."""
-    table = VersionedTable(OutputFolder.at(spark, output_dir), "customers")
-    if not table.versions():
-        exported = first_records(read_table(spark, data_dir, "customer_master"))
-        table.commit(merging.unchanged_records(exported))
-    feed = read_table(spark, data_dir, "customer_feed")
-    return table.commit(merging.merge_customer_changes(table.read(), feed))
+    stores = Stores(OutputFolder.at(spark, output_dir))
+    stores.start_customers(data_dir)
+    stores.merge_customers(read_table(spark, data_dir, "customer_feed"))
+    return stores.customers.read()
 
 
+@tidy
 def transaction_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the order feed to the stored history, doubling no order, and account for each month."""
-    output = OutputFolder.at(spark, output_dir)
-    history = OrderHistory(output)
-    if not output.has(log_marker := f"{history.name}/_LOG_LOADED"):
-        history.add(read_table(spark, data_dir, "transaction_log"))
-        output.write_text(log_marker, "")
+    stores = Stores(OutputFolder.at(spark, output_dir))
+    stores.start_orders(data_dir)
+    history = stores.orders
 
     feed = read_table(spark, data_dir, "transaction_feed")
     before = settle(history.read().groupBy("order_month").agg(F.count("*").alias("rows_before")))
@@ -69,6 +73,7 @@ def transaction_append(
     )
 
 
+@tidy
 def feature_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -76,64 +81,60 @@ def feature_refresh(
     snapshot_date: date = NEXT_SNAPSHOT_DATE,
 ) -> DataFrame:
     """Clean the inputs anew together with both feeds; store the features under the new date."""
-
-    def all_orders() -> OrderBook:
-        feed = read_table(spark, data_dir, "transaction_feed").select(*ORDER_COLUMNS)
-        return OrderBook.from_log(read_table(spark, data_dir, "transaction_log").unionByName(feed))
-
-    def all_customers() -> CustomerBook:
-        exported = first_records(read_table(spark, data_dir, "customer_master"))
-        return _with_customer_feed(spark, data_dir, exported)
-
-    books = Books(*run_together(spark, all_customers, all_orders))
     output = OutputFolder.at(spark, output_dir)
+    books = _books_with_feeds(output, data_dir)
     features = features_of(books, snapshot_date)
     stored = output.write_snapshot("feature_snapshots", snapshot_date, features)
     books.release()
     return stored
 
 
-def feature_drift(spark: SparkSession, data_dir: str, period: Period = FEED_PERIOD) -> DataFrame:
+@tidy
+def feature_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
+) -> DataFrame:
     """How far each clustering feature has shifted in a month, to decide when to refit."""
-    return measure_drift(*load_both_months(spark, data_dir, period), CLUSTERING_FEATURES)
+    months = load_both_months(OutputFolder.at(spark, output_dir), data_dir, period)
+    return measure_drift(*months, CLUSTERING_FEATURES)
 
 
+@tidy
 def score_new_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """Score next month's customers with the saved scoring model; store them under that date."""
     output = OutputFolder.at(spark, output_dir)
-    model, before, after = _model_and_months(spark, data_dir, output, period)
+    model, before, after = _model_and_months(output, data_dir, period, ids_suffice=True)
     known = before.select("customer_id", F.lit(False).alias("is_new"))
     scores = model.score(after).select("customer_id", "segment", "distance")
     flagged = scores.join(known, "customer_id", "left").fillna({"is_new": True})
     return output.write_snapshot("scores", period.end, flagged)
 
 
+@tidy
 def segment_migration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """The customers and the spend that move between segments from one month end to the next."""
     output = OutputFolder.at(spark, output_dir)
-    model, before, after = _model_and_months(spark, data_dir, output, period)
+    model, before, after = _model_and_months(output, data_dir, period)
     keep = ["customer_id", "monetary_total"]
     return merging.migrations(model.score(before, keep), model.score(after, keep))
 
 
+@tidy
 def segment_label_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """Merge next month's scores into the stored label table and report each label's fate."""
     output = OutputFolder.at(spark, output_dir)
-    model, _, after = _model_and_months(spark, data_dir, output, period)
-    table = VersionedTable(output, "segment_labels")
-    if not table.versions():
-        table.commit(read_table(spark, data_dir, "segment_labels"))
-    stored = table.read()
-    merged = table.commit(merging.merge_labels(stored, model.score(after)))
-    return merging.label_changes(stored, merged)
+    model, _, after = _model_and_months(output, data_dir, period, ids_suffice=True)
+    stores = Stores(output)
+    stores.start_labels(data_dir)
+    return stores.merge_scores(model.score(after), period.end)
 
 
+@tidy
 def kmeans_model_reload(
     spark: SparkSession,
     data_dir: str,
@@ -144,7 +145,7 @@ def kmeans_model_reload(
 ) -> DataFrame:
     """Fit and save a k-means model this month, then score both months with the loaded copy."""
     output = OutputFolder.at(spark, output_dir)
-    before, after = load_both_months(spark, data_dir, period)
+    before, after = load_both_months(output, data_dir, period)
     train_by_kmeans(before, k, seed).save(output, "kmeans")
 
     snapshots = before.withColumn("snapshot_date", F.lit(period.start)).unionByName(
@@ -155,42 +156,53 @@ def kmeans_model_reload(
 
 
 def load_both_months(
-    spark: SparkSession, data_dir: str, period: Period
-) -> tuple[DataFrame, DataFrame]:
-    """Staged clustering features before and after the feeds; the log is shuffled only once."""
-    books = load_books(spark, data_dir)
-
-    def staged_features(of: Books, snapshot_date: date) -> DataFrame:
-        return stage(features_of(of, snapshot_date, CLUSTERING_FEATURES), "features")
-
-    def next_month() -> DataFrame:
-        history = books.orders.distinct.select(*ORDER_COLUMNS)
-        feed = read_table(spark, data_dir, "transaction_feed")
-        customers, added = run_together(
-            spark,
-            lambda: _with_customer_feed(spark, data_dir, books.customers.records),
-            lambda: stage(merging.unseen_orders(feed, merging.with_order_month(history)), "orders"),
-        )
-        updated = Books(customers, OrderBook.from_distinct(history.unionByName(added)))
-        features = staged_features(updated, period.end)
-        release(customers.records, added)
+    output: OutputFolder, data_dir: str, period: Period, ids_suffice: bool = False
+) -> list[DataFrame]:
+    """Stored clustering features before and after the feeds; before, only ids if those suffice."""
+    spark = output.spark
+
+    def before() -> DataFrame:
+        if output.has_snapshot(FEATURE_SNAPSHOTS, period.start):
+            stored = output.read_snapshot(FEATURE_SNAPSHOTS, period.start)
+            return stored.select("customer_id", *CLUSTERING_FEATURES)
+        if ids_suffice:
+            return CustomerBook.from_export(read_table(spark, data_dir, "customer_master")).clean
+        return load_features(spark, data_dir, CLUSTERING_FEATURES, period.start)
+
+    def after() -> DataFrame:
+        books = _books_with_feeds(output, data_dir)
+        features = stage(features_of(books, period.end, CLUSTERING_FEATURES), "features")
+        books.release()
         return features
 
-    before, after = run_together(spark, lambda: staged_features(books, period.start), next_month)
-    books.release()
-    return before, after
+    return run_together(spark, before, after)
 
 
-def _with_customer_feed(spark: SparkSession, data_dir: str, records: DataFrame) -> CustomerBook:
-    feed = read_table(spark, data_dir, "customer_feed")
-    return CustomerBook.from_records(
-        merging.merge_customer_changes(merging.unchanged_records(records), feed)
-    )
+def _books_with_feeds(output: OutputFolder, data_dir: str) -> Books:
+    spark, stores = output.spark, Stores(output)
+
+    def customers() -> CustomerBook:
+        feed = read_table(spark, data_dir, "customer_feed")
+        return CustomerBook.from_records(
+            merging.merge_customer_changes(stores.known_customers(data_dir), feed)
+        )
+
+    def orders() -> OrderBook:
+        feed = read_table(spark, data_dir, "transaction_feed").select(*ORDER_COLUMNS)
+        return OrderBook.from_log(stores.known_orders(data_dir).unionByName(feed))
+
+    return Books(*run_together(spark, customers, orders))
 
 
 def _model_and_months(
-    spark: SparkSession, data_dir: str, output: OutputFolder, period: Period
+    output: OutputFolder, data_dir: str, period: Period, ids_suffice: bool = False
 ) -> tuple[Model, DataFrame, DataFrame]:
-    before, after = load_both_months(spark, data_dir, period)
-    labelled = before.join(read_table(spark, data_dir, "segment_labels"), "customer_id", "left")
+    is_trained = output.has(model_file("scoring"))
+    before, after = load_both_months(output, data_dir, period, ids_suffice and is_trained)
+
+    def labelled() -> DataFrame:
+        return before.join(
+            read_table(output.spark, data_dir, "segment_labels"), "customer_id", "left"
+        )
+
     return saved_scoring_model(output, labelled), before, after

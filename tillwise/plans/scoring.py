@@ -3,7 +3,7 @@
 These jobs use fixed exponents, so that their feature space is the same from run to run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 import numpy as np
@@ -18,12 +18,14 @@ from tillwise.clustering.silhouette import silhouettes
 from tillwise.defaults import SEED, SNAPSHOT_DATE
 from tillwise.plans.inputs import load_features, load_labelled_features
 from tillwise.runtime.small_tables import local_table, settle
+from tillwise.runtime.staging import tidy
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
 
 HELD_LABELLINGS = ("segment", "alt_segment")
 
 
+@tidy
 def scoring_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -35,6 +37,7 @@ def scoring_matrix(
     return fit_scaler(customers, exponents=exponents).transform(customers)
 
 
+@tidy
 def segment_centroids(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +70,7 @@ def segment_centroids(
     )
 
 
+@tidy
 def nearest_centroid(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -79,6 +83,7 @@ def nearest_centroid(
     )
 
 
+@tidy
 def kmeans_warm_start(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -101,6 +106,7 @@ def kmeans_warm_start(
     )
 
 
+@tidy
 def calinski_harabasz_scores(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -109,6 +115,7 @@ def calinski_harabasz_scores(
     return quality.calinski_harabasz(customers, CLUSTERING_FEATURES, HELD_LABELLINGS)
 
 
+@tidy
 def davies_bouldin_by_segment(
     spark: SparkSession, data_dir: str, label: str = "segment", snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -117,6 +124,7 @@ def davies_bouldin_by_segment(
     return quality.davies_bouldin(customers, CLUSTERING_FEATURES, [label]).drop("labelling")
 
 
+@tidy
 def segment_silhouette(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +139,7 @@ def segment_silhouette(
     return scores.drop("labelling")
 
 
+@tidy
 def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two held groupings cross-tabulated, with their agreement beyond chance."""
     labels = read_table(spark, data_dir, "segment_labels")
@@ -149,10 +158,10 @@ def train_scoring_model(labelled: DataFrame) -> Model:
     return train_from_labels(labelled, fit_scaler(labelled, exponents=SCORING_EXPONENTS))
 
 
-def saved_scoring_model(output: OutputFolder, labelled: DataFrame) -> Model:
-    """Load a folder's scoring model. Only if it has none is one trained on ``labelled`` first."""
+def saved_scoring_model(output: OutputFolder, labelled: Callable[[], DataFrame]) -> Model:
+    """Load a folder's scoring model. Only if it has none is one trained on ``labelled()`` first."""
     if not output.has(model_file("scoring")):
-        train_scoring_model(labelled).save(output, "scoring")
+        train_scoring_model(labelled()).save(output, "scoring")
     return Model.load(output, "scoring")
 
 

@@ -12,10 +12,12 @@ from tillwise.operators.naming import NAMING_METRICS, STANDINGS, name_segments
 from tillwise.operators.profiling import ATTRIBUTES, BEHAVIOUR_METRICS, PROFILE_METRICS
 from tillwise.plans.inputs import load_features, load_labelled_features
 from tillwise.runtime.small_tables import settle
+from tillwise.runtime.staging import tidy
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
 
 
+@tidy
 def segment_profile(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +31,7 @@ def segment_profile(
     return OutputFolder.at(spark, output_dir).write_csv("segment_profile", profile)
 
 
+@tidy
 def segment_names(
     spark: SparkSession, data_dir: str, label: str = "segment", snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -38,6 +41,7 @@ def segment_names(
     return named.select("segment", *STANDINGS, "segment_name")
 
 
+@tidy
 def customer_segments(
     spark: SparkSession,
     data_dir: str,
@@ -45,11 +49,12 @@ def customer_segments(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Write every customer's features, labels and segment name as the CSV for campaign tools."""
-    customers = load_labelled_features(spark, data_dir, snapshot_date)
+    customers = load_labelled_features(spark, data_dir, snapshot_date=snapshot_date)
     named = profiling.attach_names(customers, _brief_profile(customers))
     return OutputFolder.at(spark, output_dir).write_csv("customer_segments", named)
 
 
+@tidy
 def segment_minmax_profile(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -58,6 +63,7 @@ def segment_minmax_profile(
     return profiling.scale_profile(profiling.segment_means(customers, metrics=BEHAVIOUR_METRICS))
 
 
+@tidy
 def segment_box_stats(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -65,6 +71,7 @@ def segment_box_stats(
     return profiling.box_statistics(load_labelled_features(spark, data_dir, RFM, snapshot_date))
 
 
+@tidy
 def segment_composition(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -75,6 +82,7 @@ def segment_composition(
     return profiling.composition(customers)
 
 
+@tidy
 def statistical_validation(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +98,7 @@ def statistical_validation(
     return OutputFolder.at(spark, output_dir).write_csv("statistical_validation", tests)
 
 
+@tidy
 def segment_rank_sums(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -99,6 +108,7 @@ def segment_rank_sums(
     return sums.drop("group_column").withColumnRenamed("group_value", "segment")
 
 
+@tidy
 def effect_label_lists(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -107,6 +117,7 @@ def effect_label_lists(
     return reporting.metrics_by_effect(significance.validate_segments(customers))
 
 
+@tidy
 def attribute_group_tests(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -115,6 +126,7 @@ def attribute_group_tests(
     return significance.validate_groupings(customers, ATTRIBUTES)
 
 
+@tidy
 def dashboard_kpis(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -123,6 +135,7 @@ def dashboard_kpis(
     return reporting.dashboard(_brief_profile(customers), customers)
 
 
+@tidy
 def win_back_list(
     spark: SparkSession, data_dir: str, per_segment: int = 100, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:

@@ -8,8 +8,10 @@ true size when it chooses a join.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from tillwise.runtime import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_job_folders: ContextVar[list[str]] = ContextVar("job_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,7 +32,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    file_system, location = files.locate(spark, folder := tempfile.mkdtemp(prefix="tillwise-"))
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -61,16 +66,76 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     with freeing_shuffles(spark):
         rows.write.mode("append").parquet(folder)
-    staged = spark.read.schema(rows.schema).parquet(folder)
-    _staged_folders[staged] = folder
-    return staged
+    return _registered(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def stage_bucketed(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`stage`, but later joins and aggregations on ``key`` need no shuffle of the copy.
+
+    ``rows`` should come from ``repartition(buckets, key)``, so that each task writes one file.
+    Only a catalogue table can be bucketed. Its entry is dropped at once, as the files outlive it.
+    """
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark, purpose), f"tillwise_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", folder)
+    with freeing_shuffles(spark):
+        writer.saveAsTable(name)
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _registered(staged, folder)
 
 
 def release(*tables: DataFrame) -> None:
-    """Free the space of tables that :func:`stage` returned; any other table is left alone."""
+    """Free the space of tables that were staged; any other table is left alone."""
     for table in tables:
-        folder = _staged_folders.pop(table, None)
-        if folder is not None:
-            file_system, location = files.locate(table.sparkSession, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+        if (folder := _staged_folders.pop(table, None)) is not None:
+            _remove(table.sparkSession, folder)
+
+
+def tidy[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """When a job returns, release everything that it staged and that its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        token = _job_folders.set(staged := [])
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _job_folders.reset(token)
+        sources = _source_names(result)
+        for folder in staged:
+            if folder.rpartition("/")[2] in sources:
+                _job_folders.get([]).append(folder)
+            else:
+                _remove(result.sparkSession, folder)
+        return result
+
+    return run
+
+
+def _registered(staged: DataFrame, folder: str) -> DataFrame:
+    _staged_folders[staged] = folder
+    _job_folders.get([]).append(folder)
+    return staged
+
+
+def _remove(spark: SparkSession, staged_folder: str) -> None:
+    file_system, location = files.locate(spark, staged_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def _source_names(rows: DataFrame) -> set[str]:
+    """The names of the folders that a table reads. ``inputFiles`` would miss its subqueries."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    return {
+        path.getName()
+        for query in (plan, *items(plan.subqueriesAll()))
+        for leaf in items(query.collectLeaves())
+        if leaf.nodeName() == "LogicalRelation"
+        for path in items(leaf.relation().location().rootPaths())
+    }

@@ -1,5 +1,6 @@
 """The folder that a job publishes its results in."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,6 +25,9 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "n
 # Holds an empty folder for each name in the root that the library has taken.
 _CLAIMS = "_tillwise"
 
+# Written into a table's folder last.
+_COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -53,8 +57,11 @@ class OutputFolder:
         files.make_folder(self.spark, self.path(f"{_CLAIMS}/{entry}"))
         return self.path(name)
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.claim(name))
+    def write_table(
+        self, name: str, rows: DataFrame, options: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        rows.write.mode("overwrite").options(**options or {}).parquet(self.claim(name))
+        files.write_text(self.spark, self.path(f"{name}/{_COMPLETE}"), "")
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -63,7 +70,10 @@ class OutputFolder:
 
     def write_snapshot(self, name: str, snapshot_date: date, rows: DataFrame) -> DataFrame:
         """Replace one date of a table that is partitioned by ``snapshot_date``."""
-        return self.write_table(f"{name}/snapshot_date={snapshot_date.isoformat()}", rows)
+        return self.write_table(_snapshot(name, snapshot_date), rows)
+
+    def read_snapshot(self, name: str, snapshot_date: date) -> DataFrame:
+        return self.read_table(_snapshot(name, snapshot_date))
 
     def write_snapshots(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the dates found in the ``snapshot_date`` column; return the whole table."""
@@ -88,3 +98,14 @@ class OutputFolder:
 
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
+
+    def has_table(self, name: str) -> bool:
+        """Whether :meth:`write_table` has written ``name`` to the end."""
+        return self.has(f"{name}/{_COMPLETE}")
+
+    def has_snapshot(self, name: str, snapshot_date: date) -> bool:
+        return self.has_table(_snapshot(name, snapshot_date))
+
+
+def _snapshot(name: str, snapshot_date: date) -> str:
+    return f"{name}/snapshot_date={snapshot_date.isoformat()}"

@@ -2,22 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tillwise.operators.merging import unseen_orders, with_order_month
+from tillwise.operators import merging
+from tillwise.operators.cleaning import first_records
 from tillwise.runtime import files
+from tillwise.runtime.staging import release, stage
 from tillwise.schemas import ORDER, ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
+from tillwise.sources.tables import read_table
 
-_COMPLETE = "_COMPLETE"
+_CHANGES_ONLY = "changes"
+_MAX_CHANGE_VERSIONS = 8
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that is replaced by writing its next version beside the current one.
+    """A table of customers that is updated by writing its next version beside the current one.
 
     Readers only see versions that were completed, so a merge can read the table while it writes
     it and can be run again after a crash. Old versions stay until their owner retires them.
@@ -29,23 +35,54 @@ class VersionedTable:
     def versions(self) -> list[int]:
         entries = files.list_names(self.folder.spark, self.folder.path(self.name))
         numbers = (int(name.partition("=")[2]) for name in entries if name.startswith("version="))
-        return sorted(n for n in numbers if self.folder.has(f"{self._part(n)}/{_COMPLETE}"))
-
-    def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.folder.path(self.name)} has no complete version")
-        return self.folder.read_table(self._part(versions[-1]))
-
-    def commit(self, rows: DataFrame) -> DataFrame:
-        part = self._part(max(self.versions(), default=0) + 1)
-        stored = self.folder.write_table(part, rows)
-        self.folder.write_text(f"{part}/{_COMPLETE}", "")
-        return stored
+        return sorted(n for n in numbers if self.folder.has_table(self._part(n)))
+
+    def note(self, version: int) -> str:
+        """What :meth:`commit` was told about a version."""
+        return self.folder.read_text(name) if self.folder.has(name := self._note(version)) else ""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the newest."""
+        whole, *changed = self._chain(version)
+        rows = self.folder.read_table(self._part(whole))
+        if not changed:
+            return rows
+        parts = (
+            self.folder.read_table(self._part(n)).withColumn("version", F.lit(n)) for n in changed
+        )
+        record = F.max_by(F.struct(*rows.columns), "version").alias("record")
+        newest = reduce(DataFrame.unionByName, parts).groupBy(
+            "customer_id"
+        ).agg(record).select("record.*")
+        return rows.join(newest, "customer_id", "left_anti").unionByName(newest)
+
+    def commit(self, rows: DataFrame, note: str = "") -> DataFrame:
+        version = max(self.versions(), default=0) + 1
+        self.folder.write_text(self._note(version), note)
+        return self.folder.write_table(self._part(version), rows)
+
+    def commit_changes(self, changes: DataFrame) -> None:
+        """Store only changed and new rows. Every few versions, fold them into a whole one."""
+        self.commit(changes, _CHANGES_ONLY)
+        if len(self._chain()) > _MAX_CHANGE_VERSIONS:
+            self.commit(self.read())
+
+    def _chain(self, version: int | None = None) -> list[int]:
+        """The last whole version up to ``version``, and the changes since."""
+        chain = []
+        for number in reversed(self.versions()):
+            if version is None or number <= version:
+                chain.insert(0, number)
+                if self.note(number) != _CHANGES_ONLY:
+                    return chain
+        raise FileNotFoundError(f"{self.folder.path(self.name)} has no complete version")
 
     def _part(self, version: int) -> str:
         return f"{self.name}/version={version}"
 
+    def _note(self, version: int) -> str:
+        return f"{self.name}/_note_{version}"
+
 
 @dataclass(frozen=True)
 class OrderHistory:
@@ -60,25 +97,82 @@ class OrderHistory:
         schema = StructType([*ORDER, StructField("order_month", DateType())])
         return self.folder.read_table(self.name, schema)
 
-    def start_with(self, distinct: DataFrame) -> None:
-        """Replace the history by orders that are known to hold no repeats."""
-        self._write(distinct, "overwrite")
-
     def add(self, orders: DataFrame) -> None:
         """Append the orders that are not stored yet, whatever an interrupted load left behind."""
         stored = self.read()
-        if stored.inputFiles():
-            self._write(unseen_orders(orders, stored), "append")
-        else:
-            self._write(orders.select(*ORDER_COLUMNS).distinct(), "append")
-
-    def _write(self, orders: DataFrame, mode: str) -> None:
-        writer = with_order_month(orders).write.mode(mode).partitionBy("order_month")
+        distinct = orders.select(*ORDER_COLUMNS).distinct()
+        unseen = merging.unseen_orders(orders, stored) if stored.inputFiles() else distinct
+        writer = merging.with_order_month(unseen).write.mode("append").partitionBy("order_month")
         writer.parquet(self.folder.claim(self.name))
 
 
+class Stores:
+    """The customers, orders and labels that each refresh takes over from the one before.
+
+    The ``start_*`` methods fill a store from a folder of input tables, unless it is filled already.
+    """
+
+    def __init__(self, folder: OutputFolder):
+        self.folder = folder
+        self.customers = VersionedTable(folder, "customers")
+        self.orders = OrderHistory(folder)
+        self.labels = VersionedTable(folder, "segment_labels")
+        self._log_marker = f"{self.orders.name}/_LOG_LOADED"
+
+    def known_customers(self, data_dir: str) -> DataFrame:
+        """The stored customers, or else those of the export."""
+        if self.customers.versions():
+            return self.customers.read()
+        exported = first_records(read_table(self.folder.spark, data_dir, "customer_master"))
+        return merging.unchanged_records(exported)
+
+    def known_orders(self, data_dir: str) -> DataFrame:
+        """The stored orders, or else those of the log."""
+        if self.folder.has(self._log_marker):
+            return self.orders.read().select(*ORDER_COLUMNS)
+        return read_table(self.folder.spark, data_dir, "transaction_log")
+
+    def start_customers(self, data_dir: str) -> None:
+        if not self.customers.versions():
+            self.customers.commit(self.known_customers(data_dir))
+
+    def start_orders(self, data_dir: str) -> None:
+        if not self.folder.has(self._log_marker):
+            self.orders.add(self.known_orders(data_dir))
+            self.folder.write_text(self._log_marker, "")
+
+    def start_labels(self, data_dir: str) -> None:
+        if not self.labels.versions():
+            self.labels.commit(read_table(self.folder.spark, data_dir, "segment_labels"))
+
+    def merge_customers(self, feed: DataFrame) -> None:
+        """Store the feed rows that are newer than what is stored; if there are none, nothing."""
+        changes = stage(merging.winning_changes(self.customers.read(), feed), "changes")
+        if not changes.isEmpty():
+            self.customers.commit_changes(changes)
+        release(changes)
+
+    def merge_scores(self, scores: DataFrame, snapshot_date: date) -> DataFrame:
+        """Make the scores of a date the stored labels, and report what became of each label.
+
+        Versions are noted with their date, and the report compares with the version that the date
+        started from, so it is the same when the merge is repeated. Once a later date has been
+        merged, the labels of an earlier one no longer change.
+        """
+        notes = {version: self.labels.note(version) for version in self.labels.versions()}
+        day, newest = snapshot_date.isoformat(), notes[max(notes)]
+        before = self.labels.read(max(version for version, note in notes.items() if note < day))
+        own = [version for version, note in notes.items() if note == day]
+        if newest > day and not own:
+            raise ValueError(f"the labels are those of {newest} and cannot go back to {day}")
+        after = self.labels.read(own[-1]) if own else None
+        if after is None or newest == day and not merging.same_labels(after, scores):
+            after = self.labels.commit(merging.merge_labels(before, scores), day)
+        return merging.label_changes(before, after)
+
+
 class BatchTable:
-    """What a streaming job wrote, with one partition per micro-batch.
+    """What a streaming job publishes, with one partition per micro-batch; no batch reads it back.
 
     A batch that is replayed after a crash overwrites its own partition, so rows land exactly once.
     """
@@ -90,30 +184,23 @@ class BatchTable:
         files.make_folder(folder.spark, folder.claim(name))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        stored = self.folder.write_table(self._part(batch_id), rows.select(*self.schema.names))
-        self.folder.write_text(f"{self._part(batch_id)}/{_COMPLETE}", "")
-        return stored
+        return self.folder.write_table(self._part(batch_id), rows.select(*self.schema.names))
 
     def has_batch(self, batch_id: int) -> bool:
-        return self.folder.has(f"{self._part(batch_id)}/{_COMPLETE}")
+        return self.folder.has_table(self._part(batch_id))
 
     def read(self) -> DataFrame:
         """The table read as appends: the rows of all batches."""
         return self._batches().drop("batch_id")
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, without any that a failed try at this one left."""
-        return self._batches(batch_id).drop("batch_id")
-
-    def latest(self, key: Sequence[str], before: int | None = None) -> DataFrame:
+    def latest(self, key: Sequence[str]) -> DataFrame:
         """The table read as upserts: for each key, the row that was written last."""
         record = F.max_by(F.struct(*self.schema.names), "batch_id").alias("record")
-        return self._batches(before).groupBy(*key).agg(record).select("record.*")
+        return self._batches().groupBy(*key).agg(record).select("record.*")
 
-    def _batches(self, before: int | None = None) -> DataFrame:
+    def _batches(self) -> DataFrame:
         partitioned = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.folder.read_table(self.name, partitioned)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+        return self.folder.read_table(self.name, partitioned)
 
     def _part(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"

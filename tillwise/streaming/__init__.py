@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep figures current between two batch runs.
 
 No order may be dropped for being late and a copy may follow at any distance, so no watermark can
-expire anything. What grows with orders or customers is therefore kept in Parquet tables, one
-partition per micro-batch, and not in executor state. After each batch run, start the jobs in a
+expire anything. What grows with orders or customers is therefore kept in sorted Parquet tables,
+of which a batch reads only the pages that hold its keys. After each batch run, start the jobs in a
 new folder from the new baseline.
 """

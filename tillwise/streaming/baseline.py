@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillwise.operators.cleaning import Books, Fences
 from tillwise.runtime.concurrency import run_together
 from tillwise.sources.outputs import OutputFolder
-from tillwise.sources.stores import OrderHistory
+from tillwise.streaming.state import with_order_key, write_sorted
 
 _CUSTOMERS = "baseline/customers"
 _ORDERS = "baseline/orders"
@@ -19,7 +19,7 @@ _FENCES = "baseline/fences.json"
 
 @dataclass(frozen=True)
 class Baseline:
-    """Clean customers, the log's distinct raw orders by month, and the log's fences.
+    """Clean customers by id, the log's distinct raw orders by key, and the log's fences.
 
     It is stored in the job's folder. A restart therefore does not clean the log again, and goes
     by the same customers and fences even if the input tables have moved on.
@@ -35,14 +35,16 @@ class Baseline:
 
     @staticmethod
     def save(folder: OutputFolder, books: Books) -> None:
-        run_together(
+        orders = with_order_key(books.orders.distinct)
+        *_, fences = run_together(
             folder.spark,
-            lambda: folder.write_table(_CUSTOMERS, books.customers.clean),
-            lambda: OrderHistory(folder, _ORDERS).start_with(books.orders.distinct),
+            lambda: write_sorted(folder, _CUSTOMERS, books.customers.clean, "customer_id"),
+            lambda: write_sorted(folder, _ORDERS, orders, "order_key"),
+            lambda: books.orders.fences,
         )
-        folder.write_text(_FENCES, json.dumps(asdict(books.orders.fences)))
+        folder.write_text(_FENCES, json.dumps(asdict(fences)))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "Baseline":
         fences = Fences(**json.loads(folder.read_text(_FENCES)))
-        return cls(folder.read_table(_CUSTOMERS), OrderHistory(folder, _ORDERS).read(), fences)
+        return cls(folder.read_table(_CUSTOMERS), folder.read_table(_ORDERS), fences)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SNAPSHOT_DATE
-from tillwise.operators.merging import touched_by, unseen_orders, with_order_month
+from tillwise.operators.merging import orders_not_in, touched_by
 from tillwise.runtime.concurrency import run_together
-from tillwise.schemas import ORDER, ORDER_COLUMNS
+from tillwise.schemas import ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
 from tillwise.streaming.feeds import FeedJob
+from tillwise.streaming.state import KEYED_ORDER, StateTable, near, with_order_key
 
 CONVERSION_DAYS = 14
 
@@ -38,10 +39,16 @@ class SignupConversion(FeedJob):
         super().__init__(folder)
         self.since = since
         self.days = days
-        self.signups = BatchTable(folder, "signups", "customer_id long, signup_date date")
-        self.received = BatchTable(folder, "received_orders", ORDER)
-        self.order_days = BatchTable(
-            folder, "order_days", "customer_id long, order_date date, count long"
+        self.signups = StateTable(
+            folder,
+            "signups",
+            "customer_id long, signup_date date",
+            "customer_id",
+            DataFrame.distinct,
+        )
+        self.received = StateTable(folder, "received_orders", KEYED_ORDER, "order_key")
+        self.order_days = StateTable(
+            folder, "order_days", "customer_id long, order_date date, count long", "customer_id"
         )
         self.conversions = BatchTable(
             folder,
@@ -62,8 +69,14 @@ class SignupConversion(FeedJob):
             lambda: self._store_orders(batch.where("signup_date IS NULL"), batch_id),
         )
         with_news = signups.select("customer_id").union(order_days.select("customer_id"))
-        affected = touched_by(with_news, self.signups.read(), "customer_id").distinct()
-        self.conversions.write(batch_id, self._conversions_of(affected))
+        near_news = near(with_news, "customer_id")
+        earlier = touched_by(
+            with_news, self.signups.before(batch_id).where(near_news), "customer_id"
+        )
+        all_days = self.order_days.before(batch_id).where(near_news).unionByName(order_days)
+        self.conversions.write(
+            batch_id, self._conversions_of(earlier.union(signups).distinct(), all_days)
+        )
 
     def result(self) -> DataFrame:
         return self.conversions.latest(_SIGNUP)
@@ -72,13 +85,12 @@ class SignupConversion(FeedJob):
         return self.signups.write(batch_id, signups.select(*_SIGNUP).distinct())
 
     def _store_orders(self, orders: DataFrame, batch_id: int) -> DataFrame:
-        earlier = with_order_month(self.received.before(batch_id))
-        unseen = self.received.write(batch_id, unseen_orders(orders, earlier))
+        earlier = self.received.before(batch_id).where(near(with_order_key(orders), "order_key"))
+        unseen = self.received.write(batch_id, with_order_key(orders_not_in(orders, earlier)))
         return self.order_days.write(batch_id, unseen.groupBy("customer_id", "order_date").count())
 
-    def _conversions_of(self, signups: DataFrame) -> DataFrame:
+    def _conversions_of(self, signups: DataFrame, order_days: DataFrame) -> DataFrame:
         first_days = F.sequence("signup_date", F.date_add("signup_date", self.days - 1))
-        order_days = touched_by(signups, self.order_days.read(), "customer_id")
         return (
             signups.withColumn("order_date", F.explode(first_days))
             .join(order_days, ["customer_id", "order_date"], "left")

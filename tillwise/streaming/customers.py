@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering.model import Model
@@ -14,9 +14,7 @@ from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
 from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.orders import OrderCleaning
-
-# The batch history is stored as if it had been the batch before the first.
-_HISTORY_BATCH = -1
+from tillwise.streaming.state import HISTORY_BATCH, StateTable
 
 
 class PurchaseTotals:
@@ -26,26 +24,29 @@ class PurchaseTotals:
     """
 
     def __init__(self, folder: OutputFolder, baseline: Baseline):
-        self.table = BatchTable(
+        self.table = StateTable(
             folder,
             "purchase_totals",
             "customer_id long, product_category string, orders long, spend double, returns long, "
             "first_order_date date, last_order_date date, from_feed boolean",
+            "customer_id",
+            fold=_combined,
         )
-        if not self.table.has_batch(_HISTORY_BATCH):
+        if not self.table.has_batch(HISTORY_BATCH):
             orders = repair_orders(baseline.logged_orders, baseline.fences)
             accounts = _subtotals(orders, from_feed=False)
             history = accounts.join(baseline.customers, "customer_id", "left_semi")
-            self.table.write(_HISTORY_BATCH, history)
+            self.table.write(HISTORY_BATCH, history)
 
-    def add(self, orders: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> DataFrame:
         """Store a batch's subtotals; return the up-to-date figures of the customers in it."""
         added = self.table.write(batch_id, _subtotals(orders, from_feed=True))
-        return _per_customer(touched_by(added, self.table.read(), "customer_id"))
+        earlier = touched_by(added, self.table.before(batch_id).where(near_buyers), "customer_id")
+        return _per_customer(earlier.unionByName(added))
 
     def of_history(self) -> DataFrame:
         """The figures of every buyer before the first batch."""
-        return _per_customer(self.table.before(_HISTORY_BATCH + 1))
+        return _per_customer(self.table.before(HISTORY_BATCH + 1))
 
 
 class RfmState(OrderCleaning):
@@ -63,11 +64,11 @@ class RfmState(OrderCleaning):
             "customer_id long, frequency long, monetary_total double, first_order_date date, "
             "last_order_date date, distinct_categories_purchased long, return_rate double",
         )
-        if not self.buyers.has_batch(_HISTORY_BATCH):
-            self.buyers.write(_HISTORY_BATCH, self.totals.of_history())
+        if not self.buyers.has_batch(HISTORY_BATCH):
+            self.buyers.write(HISTORY_BATCH, self.totals.of_history())
 
-    def take_in(self, orders: DataFrame, batch_id: int) -> None:
-        self.buyers.write(batch_id, self.totals.add(orders, batch_id))
+    def take_in(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> None:
+        self.buyers.write(batch_id, self.totals.add(orders, batch_id, near_buyers))
 
     def result(self) -> DataFrame:
         buyers = self.buyers.latest(["customer_id"])
@@ -101,13 +102,13 @@ class SegmentScoring(OrderCleaning):
             "customer_id long, new_orders long, previous_segment int, segment int, distance double",
         )
 
-    def take_in(self, orders: DataFrame, batch_id: int) -> None:
-        figures = _with_recency(self.totals.add(orders, batch_id), self.snapshot_date)
+    def take_in(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> None:
+        figures = _with_recency(self.totals.add(orders, batch_id, near_buyers), self.snapshot_date)
         purchases = figures.drop("first_order_date", "last_order_date")
-        buyers = touched_by(orders, self.baseline.customers, "customer_id")
+        buyers = touched_by(orders, self.baseline.customers.where(near_buyers), "customer_id")
         features = attach_purchases(buyers, purchases, self.snapshot_date)
         scored = self.model.score(features, keep=["customer_id", "new_orders"])
-        previous = touched_by(orders, self.previous, "customer_id")
+        previous = touched_by(orders, self.previous.where(near_buyers), "customer_id")
         self.scores.write(batch_id, scored.join(previous, "customer_id", "left"))
 
     def result(self) -> DataFrame:
@@ -125,6 +126,14 @@ def _subtotals(orders: DataFrame, from_feed: bool) -> DataFrame:
     )
 
 
+def _combined(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy("customer_id", "product_category", "from_feed").agg(
+        *(F.sum(name).alias(name) for name in ("orders", "spend", "returns")),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
 def _per_customer(subtotals: DataFrame) -> DataFrame:
     return subtotals.groupBy("customer_id").agg(
         F.expr("sum(orders) AS frequency"),

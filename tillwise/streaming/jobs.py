@@ -14,8 +14,10 @@ from tillwise.sources.tables import read_table
 from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.customers import RfmState, SegmentScoring
 from tillwise.streaming.orders import OrderCleaning, WeeklySegmentSpend
+from tillwise.streaming.state import write_sorted
 
 _BATCH_SCORES = "baseline/scores"
+_LABELS = "baseline/labels"
 
 
 def order_cleaning(folder: OutputFolder, data_dir: str) -> OrderCleaning:
@@ -27,8 +29,11 @@ def rfm_state(folder: OutputFolder, data_dir: str, period: Period = FEED_PERIOD)
 
 
 def weekly_segment_spend(folder: OutputFolder, data_dir: str) -> WeeklySegmentSpend:
-    labels = read_table(folder.spark, data_dir, "segment_labels")
-    return WeeklySegmentSpend(folder, _baseline(folder, data_dir), labels)
+    if not folder.has_table(_LABELS):
+        write_sorted(
+            folder, _LABELS, read_table(folder.spark, data_dir, "segment_labels"), "customer_id"
+        )
+    return WeeklySegmentSpend(folder, _baseline(folder, data_dir), folder.read_table(_LABELS))
 
 
 def segment_scoring(
@@ -39,8 +44,8 @@ def segment_scoring(
         books = load_books(folder.spark, data_dir)
         labels = read_table(folder.spark, data_dir, "segment_labels")
         customers = stage_labelled_features(books, labels, CLUSTERING_FEATURES, period.start)
-        scores = saved_scoring_model(folder, customers).score(customers)
-        folder.write_table(_BATCH_SCORES, scores.select("customer_id", "segment"))
+        scores = saved_scoring_model(folder, lambda: customers).score(customers)
+        write_sorted(folder, _BATCH_SCORES, scores.select("customer_id", "segment"), "customer_id")
         Baseline.save(folder, books)
         release(customers)
         books.release()

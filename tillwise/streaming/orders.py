@@ -1,23 +1,27 @@
 """Cleaning orders as they arrive, and the figures per week that follow from them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tillwise.functions.numeric import percentage
 from tillwise.operators.cleaning import repair_orders
 from tillwise.operators.hot_keys import HotKeys
-from tillwise.operators.merging import touched_by, unseen_orders, with_order_month
+from tillwise.operators.merging import orders_not_in, touched_by
 from tillwise.runtime.concurrency import run_together
-from tillwise.schemas import ORDER, ORDER_COLUMNS
+from tillwise.schemas import ORDER
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
 from tillwise.streaming.baseline import Baseline
 from tillwise.streaming.feeds import FeedJob
+from tillwise.streaming.state import KEYED_ORDER, StateTable, near, with_order_key
 
 _JUDGED_ORDER = StructType([*ORDER, StructField("reject_reason", StringType())])
+_RECEIVED_ORDER = StructType([*_JUDGED_ORDER, KEYED_ORDER["order_key"]])
 _CLEAN_ORDER = StructType([*ORDER, StructField("order_value_capped", DoubleType())])
 
+_WEEK_AND_SEGMENT = ("week_start", "segment")
+
 
 class OrderCleaning(FeedJob):
     """Cleans the order feed with the customers and the fence of the last batch run.
@@ -30,19 +34,25 @@ class OrderCleaning(FeedJob):
     def __init__(self, folder: OutputFolder, baseline: Baseline):
         super().__init__(folder)
         self.baseline = baseline
-        self.received = BatchTable(folder, "received_orders", _JUDGED_ORDER)
+        self.received = StateTable(folder, "received_orders", _RECEIVED_ORDER, "order_key")
         self.quarantine = BatchTable(folder, "quarantine", _JUDGED_ORDER)
         self.clean_orders = BatchTable(folder, "clean_orders", _CLEAN_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = with_order_month(self.received.before(batch_id))
-        unseen, hot_accounts = run_together(
+        near_orders, near_buyers, hot_accounts, earlier = run_together(
             self.folder.spark,
-            lambda: unseen_orders(batch, self.baseline.logged_orders.unionByName(earlier)),
+            lambda: near(with_order_key(batch), "order_key"),
+            lambda: near(batch, "customer_id"),
             lambda: HotKeys.find(batch, "customer_id"),
+            lambda: self.received.before(batch_id).drop("reject_reason"),
+        )
+        unseen = orders_not_in(
+            batch, self.baseline.logged_orders.unionByName(earlier).where(near_orders)
+        )
+        known = touched_by(batch, self.baseline.customers.where(near_buyers), "customer_id")
+        judged = self.received.write(
+            batch_id, _with_reject_reason(with_order_key(unseen), known, hot_accounts)
         )
-        known = touched_by(batch, self.baseline.customers, "customer_id")
-        judged = self.received.write(batch_id, _with_reject_reason(unseen, known, hot_accounts))
 
         usable = repair_orders(judged.where("reject_reason IS NULL"), self.baseline.fences)
         orders, _ = run_together(
@@ -50,10 +60,13 @@ class OrderCleaning(FeedJob):
             lambda: self.clean_orders.write(batch_id, usable),
             lambda: self.quarantine.write(batch_id, judged.where("reject_reason IS NOT NULL")),
         )
-        self.take_in(orders, batch_id)
+        self.take_in(orders, batch_id, near_buyers)
 
-    def take_in(self, orders: DataFrame, batch_id: int) -> None:
-        """Called with each batch's clean orders once they are stored."""
+    def take_in(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> None:
+        """Called with each batch's clean orders once they are stored.
+
+        ``near_buyers`` narrows a table that is sorted by customer down to the batch's pages.
+        """
 
     def result(self) -> DataFrame:
         return self.clean_orders.read()
@@ -65,11 +78,19 @@ class WeeklySegmentSpend(OrderCleaning):
     A batch revises exactly the weeks for which it brings orders, however old they are.
     """
 
-    _KEY = ("week_start", "segment")
-
     def __init__(self, folder: OutputFolder, baseline: Baseline, labels: DataFrame):
         super().__init__(folder, baseline)
         self.labels = labels.select("customer_id", "segment")
+        self.buyers = StateTable(
+            folder, "weekly_buyers", "customer_id long, week_start date", "customer_id"
+        )
+        self.totals = StateTable(
+            folder,
+            "weekly_totals",
+            "week_start date, segment int, order_count long, buyer_count long, spend double",
+            "week_start",
+            fold=_weekly_totals,
+        )
         self.weeks = BatchTable(
             folder,
             "weekly_spend",
@@ -77,38 +98,39 @@ class WeeklySegmentSpend(OrderCleaning):
             "pct_of_week_spend double",
         )
 
-    def take_in(self, orders: DataFrame, batch_id: int) -> None:
-        orders = _with_week(orders)
-        so_far = touched_by(orders, self.weeks.latest(self._KEY, before=batch_id), "week_start")
-        revised = (
-            so_far.drop("pct_of_week_spend")
-            .unionByName(self._additions(orders, batch_id))
-            .groupBy(*self._KEY)
-            .agg(*(F.sum(name).alias(name) for name in ("order_count", "buyer_count", "spend")))
-        )
-        share = percentage(F.col("spend"), F.sum("spend").over(Window.partitionBy("week_start")))
-        self.weeks.write(batch_id, revised.withColumn("pct_of_week_spend", F.zeroifnull(share)))
-
-    def result(self) -> DataFrame:
-        return self.weeks.latest(self._KEY)
-
-    def _additions(self, orders: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch adds; a buyer counts only if no earlier batch had them in that week."""
+    def take_in(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> None:
         buyer = ["week_start", "customer_id"]
-        earlier = touched_by(orders, _with_week(self.clean_orders.before(batch_id)), *buyer)
-        counted = earlier.select(*buyer, F.lit(True).alias("is_counted")).distinct()
-        return (
-            orders.groupBy(*buyer)
-            .agg(F.count("*").alias("orders"), F.sum("order_value_capped").alias("spend"))
-            .join(counted, buyer, "left")
-            .join(touched_by(orders, self.labels, "customer_id"), "customer_id", "left")
-            .groupBy(*self._KEY)
+        purchases = _with_week(orders).groupBy(*buyer).agg(
+            F.count("*").alias("orders"), F.sum("order_value_capped").alias("spend")
+        )
+        counted = self.buyers.before(batch_id).where(near_buyers)
+        newcomers = self.buyers.write(batch_id, purchases.join(counted, buyer, "left_anti"))
+        additions = (
+            purchases.join(newcomers.withColumn("is_new", F.lit(True)), buyer, "left")
+            .join(self.labels.where(near_buyers), "customer_id", "left")
+            .groupBy(*_WEEK_AND_SEGMENT)
             .agg(
                 F.expr("sum(orders) AS order_count"),
-                F.expr("count_if(is_counted IS NULL) AS buyer_count"),
+                F.expr("count(is_new) AS buyer_count"),
                 F.expr("sum(spend) AS spend"),
             )
         )
+        added = self.totals.write(batch_id, additions)
+
+        # The calendar bounds this list, however large the batch.
+        weeks = [row.week_start for row in added.select("week_start").distinct().collect()]
+        so_far = self.totals.before(batch_id).where(F.col("week_start").isin(weeks))
+        revised = _weekly_totals(so_far.unionByName(added))
+        share = percentage(F.col("spend"), F.sum("spend").over(Window.partitionBy("week_start")))
+        self.weeks.write(batch_id, revised.withColumn("pct_of_week_spend", F.zeroifnull(share)))
+
+    def result(self) -> DataFrame:
+        return self.weeks.latest(_WEEK_AND_SEGMENT)
+
+
+def _weekly_totals(additions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("order_count", "buyer_count", "spend"))
+    return additions.groupBy(*_WEEK_AND_SEGMENT).agg(*sums)
 
 
 def _with_reject_reason(orders: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFrame:
@@ -118,7 +140,7 @@ def _with_reject_reason(orders: DataFrame, customers: DataFrame, hot: HotKeys) -
         .when(F.col("customer_id").isNull(), "no_id")
         .when(F.col("is_known").isNull(), "unknown_customer")
     )
-    return hot.join(orders, known, "left").select(*ORDER_COLUMNS, reason.alias("reject_reason"))
+    return hot.join(orders, known, "left").select(*orders.columns, reason.alias("reject_reason"))
 
 
 def _with_week(orders: DataFrame) -> DataFrame:
