@@ -70,12 +70,12 @@ class ParetoMix:
 
     def _copies(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
         units = stage(_measured(docs), "sizes")
-        chances = lookup(self._chances(units, lookup(self._targets(units, weights))))
+        designs = lookup(self._designs(units, lookup(self._targets(units, weights))))
 
         draw = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(self.seed)), 12) + 0.5) / 2**52
         inclusion = F.col("inclusion")
         odds_ratio = F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
-        ranked = units.join(chances, ["source_key", "size"])
+        ranked = units.join(designs, "source_key").withColumn("inclusion", self._inclusion())
         ranked = ranked.withColumn("odds_ratio", F.coalesce(odds_ratio, F.lit(float("inf"))))
         ordered = running_totals(ranked, [self.unit], ["odds_ratio", "row_key"], by=["source_key"])
         release(units)
@@ -100,32 +100,33 @@ class ParetoMix:
             "source_key", "source_size", F.col("share").alias("target"), whole.alias("whole_copies")
         )
 
-    def _chances(self, units: DataFrame, targets: DataFrame) -> DataFrame:
-        """Per source and size, the inclusion probability that meets the target on average."""
+    def _designs(self, units: DataFrame, targets: DataFrame) -> DataFrame:
+        """Per source, the ``rate`` that meets the target on average, and the sample size."""
         classes = units.groupBy("source_key", "size").agg(
             F.sum("words").alias("words"), F.sum("documents").alias("documents")
         )
         classes = classes.join(targets, "source_key").withColumns(
             {
-                "weight": F.col("words") * F.pow(F.greatest("size", F.lit(1)), self.size_bias),
+                "weight": F.col("words") * self._preference(),
                 "capacity": F.col("words"),
                 "budget": F.col("target") - F.col("whole_copies") * F.col("source_size"),
             }
         )
-        inclusion = F.zeroifnull(F.try_divide("share", "words"))
-        expected = F.sum(inclusion * F.col(self.unit)).over(Window.partitionBy("source_key"))
-        return _shared_out(classes, "source_key").select(
-            *targets.columns, "size", inclusion.alias("inclusion"), F.round(expected, 3).alias(
-                "sample_size"
-            )
-        )
+        expected = F.round(F.sum(self._inclusion() * F.col(self.unit)), 3).alias("sample_size")
+        return _shared_out(classes, "source_key").groupBy(*targets.columns, "rate").agg(expected)
+
+    def _preference(self) -> Column:
+        return F.when(F.col("size") > 0, F.pow("size", self.size_bias)).otherwise(0.0)
+
+    def _inclusion(self) -> Column:
+        return F.least(F.col("rate") * self._preference(), F.lit(1.0))
 
 
 def _shared_out(rows: DataFrame, *by: str) -> DataFrame:
     """Add ``share``: the group's ``budget`` split by ``weight``, none above its ``capacity``.
 
-    Rows fill up in order of capacity per weight. Taking any front of that order as full gives an
-    amount per weight for the rest, and the right front gives the highest.
+    Rows fill up in order of capacity per weight. Taking any front of that order as full gives a
+    ``rate`` per weight for the rest, and the right front gives the highest.
     """
     group = Window.partitionBy(*by)
     filling = F.try_divide("capacity", "weight").asc_nulls_last(), F.asc("weight")
@@ -136,8 +137,8 @@ def _shared_out(rows: DataFrame, *by: str) -> DataFrame:
     left = F.col("budget") - F.zeroifnull(F.sum("capacity").over(earlier))
     sharing = F.sum("weight").over(whole) - F.zeroifnull(F.sum("weight").over(earlier))
     rated = rows.withColumn("rate", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
-    rate = F.zeroifnull(F.max("rate").over(group))
-    return rated.withColumn("share", F.least("capacity", F.col("weight") * rate))
+    rated = rated.withColumn("rate", F.zeroifnull(F.max("rate").over(group)))
+    return rated.withColumn("share", F.least("capacity", F.col("weight") * F.col("rate")))
 
 
 def _source_key() -> Column:
