@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.tables import bounded_sample
 from tillwise.llm.vectors import (
     best_matches,
     dense,
@@ -139,8 +140,8 @@ class HilbertSearch:
             stage(finite_vectors(table).where(squared_length() > 0), "vectors")
             for table in (embeddings, queries)
         )
-        sample = _sample(rows, self.grid_sample, self.seed)
-        probes = _sample(queries, self.probe_queries, self.seed)
+        sample = bounded_sample(rows, self.grid_sample, self.seed)
+        probes = bounded_sample(queries, self.probe_queries, self.seed)
         if not len(sample) or not len(probes):
             nothing = rows.sparkSession.createDataFrame([], _MATCHES)
             release(rows, queries)
@@ -238,10 +239,6 @@ def _lifted(points: np.ndarray) -> np.ndarray:
     return np.column_stack([points, height])
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size).toArrow()
-
-
 def _places(keys: DataFrame) -> DataFrame:
     """For every row and query, the number of rows before it on each curve."""
     counted = running_totals(keys, ["is_row"], order_by=["key", "is_row", "vec_id"], by=["curve"])

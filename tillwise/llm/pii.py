@@ -11,14 +11,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import map_slices
 from tillwise.llm.boosting import BoostedTrees
 from tillwise.llm.pii_candidates import CERTAIN, DOUBTFUL, KINDS, Generator, Span, features
 from tillwise.llm.spans import holders, redacted
-from tillwise.llm.tables import whole_text
+from tillwise.llm.tables import bounded_sample, whole_text
 
 _SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, probability: double>>"
 _SPAN = pa.struct(
@@ -54,7 +54,7 @@ class Detector:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The same rows and columns, with the personal data in ``text`` masked. Null stays null."""
-        spans: Column = F.arrow_udf(lambda texts: self.spans(texts), _SPANS)(whole_text())
+        spans = F.arrow_udf(lambda texts: self.spans(texts), _SPANS)(whole_text())
         return docs.withColumn(
             "text", redacted(F.make_valid_utf8(F.col("text").cast("string")), spans)
         )
@@ -72,15 +72,14 @@ class Detector:
 
 
 def train_detector(
-    annotated: DataFrame, max_texts: int = 20_000, precision: float = 0.99
+    annotated: DataFrame, max_texts: int = 20_000, precision: float = 0.99, seed: int = 42
 ) -> Detector:
     """Fit on at most ``max_texts`` short passages, given as ``text`` with all their true ``spans``.
 
     A quarter of them is held out, to calibrate the probabilities and to set each kind's threshold
     as low as ``precision`` allows, but not below one half.
     """
-    rows = annotated.select(whole_text(), "spans")
-    sample = rows.orderBy(F.xxhash64("text")).limit(max_texts).toArrow()
+    sample = bounded_sample(annotated.select(whole_text(), "spans"), max_texts, seed)
     truths = [
         {Span(*map(span.get, Span._fields)) for span in spans or ()}
         for spans in sample["spans"].to_pylist()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.pii_candidates import COUNTER_CUES, CUES, UNITS, iban_remainder, passes_luhn
-from tillwise.llm.tables import whole_text
+from tillwise.llm.tables import bounded_sample, whole_text
 from tillwise.runtime.small_tables import local_table
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -81,10 +81,10 @@ def planted_examples(
     Passages with a digit or an at sign may hold real personal data, and are not used.
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _PASSAGE).alias("passage")
-    harmless = docs.select(whole_text()).select(middle).where(~F.col("passage").rlike("[0-9@]"))
-    sample = harmless.orderBy(F.xxhash64("passage", F.lit(seed))).limit(passages).collect()
+    sample = bounded_sample(docs.select(whole_text()).select(middle), passages, seed)
+    harmless = [text for text in sample["passage"].to_pylist() if not re.search("[0-9@]", text)]
     random = Random(seed)
-    carriers = islice(cycle([row.passage for row in sample] or [""]), count)
+    carriers = islice(cycle(harmless or [""]), count)
     return local_table(docs.sparkSession, (_example(random, text) for text in carriers), ANNOTATED)
 
 

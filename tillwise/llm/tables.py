@@ -1,5 +1,8 @@
-"""The corpus tables, and the columns that operators take from them."""
+"""The corpus tables, and the columns and samples that operators take from them."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +26,14 @@ def whole_text() -> Column:
 def whole_row() -> Column:
     """Every column in one struct, ``row``, where no name can clash with a working column."""
     return F.struct("*").alias("row")
+
+
+def bounded_sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    """At most ``size`` rows, those with the lowest hash, whatever the partitioning.
+
+    Hashes that are too high by ten standard deviations are left out beforehand, so that tasks do
+    not each send in ``size`` rows.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2**53
+    reach = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    return rows.where(lot < reach).orderBy(lot).limit(size).toArrow()
