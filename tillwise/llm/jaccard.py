@@ -34,6 +34,7 @@ from tillwise.runtime.staging import release, stage
 
 # A set fills one place in its cell per so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
+_SMALLEST_CELL = 128
 _ENTRIES_PER_SALT = 256
 _SLAB_SHINGLES = 2048
 
@@ -77,7 +78,7 @@ class JaccardJoin:
         boundary = cheapest_boundary(
             entries, self.largest_small
         ) if self.boundary is None else self.boundary
-        visits = self._visits(entries, boundary).join(sets, "set_id")
+        visits = _visits(entries, boundary, self._cell_size(sets)).join(sets, "set_id")
         tiles = visits.groupBy("low_cell", "high_cell")
         linked = stage(_linked_sets(tiles, self.threshold), "linked")
         release(entries, sets)
@@ -169,43 +170,10 @@ class JaccardJoin:
             entries.drop("places"), lists.where(F.col("length") > 1), "list", "set_id"
         )
 
-    def _visits(self, entries: DataFrame, boundary: int) -> DataFrame:
-        """The tiles that each set must be in, given the boundary between small and large."""
-        size, by_subset = F.col("size"), F.col("by_subset")
-        # A small set stays on the shingle lists where a large one may have to find it.
-        on_shingle_list = (size > boundary) | (F.col("reach") > boundary)
-        entries = entries.where(F.when(by_subset, size <= boundary).otherwise(on_shingle_list))
-
-        homes = entries.groupBy("set_id").agg(
-            F.max(F.struct("length", "list", "list_places")).alias("home")
-        )
-        part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.list_places") / self.cell_places))
-        cells = homes.select("set_id", F.xxhash64("home.list", part).alias("cell"))
-        salts = F.ceil(F.col("length") / _ENTRIES_PER_SALT)
-        housed = entries.join(cells, "set_id").withColumn("salts", salts)
-
-        met = housed.groupBy("list", "salts", F.col("cell").alias("other")).agg(
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.max("reach").alias("furthest"),
-        )
-        met = met.withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        ).drop("salts")
-        salted = housed.withColumn("salt", F.pmod(F.xxhash64("set_id"), "salts"))
-        in_reach = (F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))
-        scanned = by_subset | (F.greatest("size", "largest") > boundary)
-        return (
-            salted.join(met, ["list", "salt"])
-            .where(in_reach & scanned)
-            .select(
-                "set_id",
-                "cell",
-                F.least("cell", "other").alias("low_cell"),
-                F.greatest("cell", "other").alias("high_cell"),
-            )
-            .distinct()
-        )
+    def _cell_size(self, sets: DataFrame) -> int:
+        """Places per cell: fewer than allowed if one would outweigh a task's share of the sets."""
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(self.cell_places, max(_SMALLEST_CELL, sets.count() // tasks))
 
 
 def cheapest_boundary(entries: DataFrame, largest_small: int) -> int:
@@ -245,6 +213,45 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     return counts
 
 
+def _visits(entries: DataFrame, boundary: int, cell_places: int) -> DataFrame:
+    """The tiles that each set must be in, given the boundary between small and large."""
+    size, by_subset = F.col("size"), F.col("by_subset")
+    # A small set stays on the shingle lists where a large one may have to find it.
+    on_shingle_list = (size > boundary) | (F.col("reach") > boundary)
+    entries = entries.where(F.when(by_subset, size <= boundary).otherwise(on_shingle_list))
+
+    homes = entries.groupBy("set_id").agg(
+        F.max(F.struct("length", "list", "list_places")).alias("home")
+    )
+    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.list_places") / cell_places))
+    cells = homes.select("set_id", F.xxhash64("home.list", part).alias("cell"))
+    salts = F.ceil(F.col("length") / _ENTRIES_PER_SALT)
+    housed = entries.join(cells, "set_id").withColumn("salts", salts)
+
+    met = housed.groupBy("list", "salts", F.col("cell").alias("other")).agg(
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.max("reach").alias("furthest"),
+    )
+    met = met.withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    ).drop("salts")
+    salted = housed.withColumn("salt", F.pmod(F.xxhash64("set_id"), "salts"))
+    in_reach = (F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))
+    scanned = by_subset | (F.greatest("size", "largest") > boundary)
+    return (
+        salted.join(met, ["list", "salt"])
+        .where(in_reach & scanned)
+        .select(
+            "set_id",
+            "cell",
+            F.least("cell", "other").alias("low_cell"),
+            F.greatest("cell", "other").alias("high_cell"),
+        )
+        .distinct()
+    )
+
+
 def _linked_sets(tiles: GroupedData, threshold: Fraction) -> DataFrame:
     return tiles.applyInArrow(
         lambda tile: _link(tile, threshold), "set_id long, root long, links long"
