@@ -21,7 +21,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import Ragged
@@ -35,7 +35,7 @@ from tillwise.runtime.staging import release, stage
 # A set fills one place in its cell per so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
 _SMALLEST_CELL = 128
-_ENTRIES_PER_SALT = 256
+_ENTRIES_PER_SALT = 1024
 _SLAB_SHINGLES = 2048
 
 
@@ -225,30 +225,31 @@ def _visits(entries: DataFrame, boundary: int, cell_places: int) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.list_places") / cell_places))
     cells = homes.select("set_id", F.xxhash64("home.list", part).alias("cell"))
-    salts = F.ceil(F.col("length") / _ENTRIES_PER_SALT)
-    housed = entries.join(cells, "set_id").withColumn("salts", salts)
+    by_cell = entries.join(cells, "set_id").groupBy("list", "length", "by_subset", "cell")
 
-    met = housed.groupBy("list", "salts", F.col("cell").alias("other")).agg(
+    # Cells meet, not sets: a list yields a row per pair of its cells.
+    salts = F.ceil(F.col("length") / _ENTRIES_PER_SALT)
+    callers = by_cell.agg(F.collect_list(F.struct("set_id", "size", "reach")).alias("sets"))
+    callers = callers.withColumn("salt", F.pmod(F.xxhash64("cell"), salts))
+    hosts = by_cell.agg(
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.max("reach").alias("furthest"),
     )
-    met = met.withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    ).drop("salts")
-    salted = housed.withColumn("salt", F.pmod(F.xxhash64("set_id"), "salts"))
-    in_reach = (F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))
-    scanned = by_subset | (F.greatest("size", "largest") > boundary)
-    return (
-        salted.join(met, ["list", "salt"])
-        .where(in_reach & scanned)
-        .select(
-            "set_id",
-            "cell",
-            F.least("cell", "other").alias("low_cell"),
-            F.greatest("cell", "other").alias("high_cell"),
-        )
-        .distinct()
+    hosts = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hosts = hosts.drop("length", "by_subset").withColumnRenamed("cell", "other")
+
+    def could_link(caller: Column) -> Column:
+        in_reach = (F.col("smallest") <= caller["reach"]) & (caller["size"] <= F.col("furthest"))
+        return in_reach & (by_subset | (F.greatest(caller["size"], "largest") > boundary))
+
+    visitors = F.collect_set(F.filter("sets", could_link)["set_id"])
+    meetings = callers.join(hosts, ["list", "salt"]).groupBy("cell", "other")
+    return meetings.agg(F.array_distinct(F.flatten(visitors)).alias("visitors")).select(
+        F.explode("visitors").alias("set_id"),
+        "cell",
+        F.least("cell", "other").alias("low_cell"),
+        F.greatest("cell", "other").alias("high_cell"),
     )
 
 
