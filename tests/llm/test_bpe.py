@@ -77,6 +77,7 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary, tokenizer):
         tuples(bpe.decode(bpe.encode(docs, vocabulary), vocabulary)) == [row[::2] for row in wanted]
     )
     assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
+    assert bpe.encode(docs.where("doc_id = 1"), vocabulary, keep=["text"]).collect() == [(None, [])]
 
 
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, vocabulary, tokenizer):

@@ -88,6 +88,7 @@ def test_well_formed_values_are_found_exactly_as_their_patterns_say(detector):
         ("Ring us on (202) 555-0143 after six", "phone", "(202) 555-0143"),
         ("her mobile is 2025550143 now", "phone", "2025550143"),
         ("paid with 3782 822463 10005 last week", "card", "3782 822463 10005"),
+        ("mistyped as 4111111111111112 again", "card", "4111111111111112"),
         ("SSN: 900-12-3456.", "national_id", "900-12-3456"),
         ("to DE89 3704 0044 0532 0130 00 please", "iban", "DE89 3704 0044 0532 0130 00"),
         ("seen on 2001:db8::8a2e:370:7334 twice", "ip", "2001:db8::8a2e:370:7334"),
@@ -102,6 +103,7 @@ def test_trees_add_what_the_patterns_miss(detector, text, kind, value):
 def test_look_alikes_are_left_alone(detector):
     texts = [
         "order 2025550143 was shipped on 2024-03-15 12:30:45",
+        "tracking no. 4111111111111112",
         "ISBN 978-0-306-40615-7, version 10.0.19045.123",
         "a population of 12 500 000 in 1990-2020",
         "we met at noon.Then pi was 3.1415926",

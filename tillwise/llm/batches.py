@@ -133,7 +133,8 @@ def map_slices(
                 results = compute(*columns[kept:])
                 yield pa.record_batch([*columns[:kept], *results], names=schema.names)
 
-    return selected.mapInArrow(run, schema)
+    numbered = selected.toDF(*(f"column_{place}" for place in range(len(selected.columns))))
+    return numbered.mapInArrow(run, schema)
 
 
 def slices(bulk: pa.Array) -> Iterator[slice]:

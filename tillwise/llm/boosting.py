@@ -81,14 +81,14 @@ def _best_splits(
     bins: np.ndarray, nodes: np.ndarray, count: int, pulls: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of a level's nodes, the feature and the last bin on the left that gain most."""
-    width = bins.shape[1]
-    cells = ((nodes[:, None] * width + np.arange(width)) * _BINS + bins).ravel()
-    pull, weight = (
-        np.bincount(cells, values.repeat(width), count * width * _BINS).reshape(
-            count, width, _BINS
-        ).cumsum(axis=2)
-        for values in (pulls, weights)
-    )
+    shape = count, bins.shape[1], _BINS
+    cells = np.ravel_multi_index((nodes[:, None], np.arange(shape[1]), bins), shape).ravel()
+
+    def up_to_bin(values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(cells, values.repeat(shape[1]), np.prod(shape))
+        return sums.reshape(shape).cumsum(axis=2)
+
+    pull, weight = up_to_bin(pulls), up_to_bin(weights)
     left = pull**2 / (weight + _LEAF_PENALTY)
     right = (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _LEAF_PENALTY)
     return np.divmod((left + right).reshape(count, -1).argmax(axis=1), _BINS)

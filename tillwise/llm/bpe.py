@@ -89,9 +89,10 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = (
-        "doc_id",
-    ), match_special: bool = True
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    match_special: bool = True,
 ) -> DataFrame:
     """The ``keep`` columns and ``token_ids``, which is empty for an empty or null text.
 

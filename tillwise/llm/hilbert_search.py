@@ -10,6 +10,7 @@ brute force, and the window is the smallest that holds the wanted share of the t
 On clustered data it stays short. On data without structure it grows with the table.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from tillwise.operators.running_totals import running_totals
 from tillwise.runtime.small_tables import lookup
 from tillwise.runtime.staging import release, stage
 
+_log = logging.getLogger(__name__)
+
 _MATCHES = "query_id long, vec_id long, score double"
 
 _AXES, _BITS = 10, 6
@@ -160,6 +163,8 @@ class HilbertSearch:
         gaps = _gaps(brute_force(rows, probes, width, self.k), row_places, query_places)
         needed = np.quantile(gaps, self.recall, method="higher") if len(gaps) else 0
         window = max(int(needed), self.k + 1)
+        if 2 * window * self.curves > rows.count():
+            _log.warning("windows of %d rows add up to more than a full scan per query", 2 * window)
         found = self._scan(
             rows.join(row_places, "vec_id"), queries.join(query_places, "vec_id"), window, width
         )

@@ -11,8 +11,11 @@ Candidates are never written out as pairs. Every set lives in one *cell* of boun
 with others from its longest list, and is sent to a *tile* for each cell that it meets on a list.
 A pair of sets belongs to exactly one tile. The tile counts overlaps exactly and returns one row
 per linked set, so a group of near copies is spread over tasks and yields no quadratic output.
+Counting its links exactly does take time quadratic in the group's number of different sets.
 """
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
@@ -32,6 +35,8 @@ from tillwise.llm.words import Words, shingle_sets
 from tillwise.runtime.skew import spread_join
 from tillwise.runtime.staging import release, stage
 
+_log = logging.getLogger(__name__)
+
 # A set fills one place in its cell per so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
 _SMALLEST_CELL = 128
@@ -75,19 +80,18 @@ class JaccardJoin:
         release(profiles)
 
         entries = stage(self._list_entries(sets), "entries")
-        boundary = cheapest_boundary(
-            entries, self.largest_small
-        ) if self.boundary is None else self.boundary
+        boundary = self.boundary
+        if boundary is None:
+            boundary = cheapest_boundary(entries, self.largest_small)
+            _log.info("sets of up to %d shingles are joined by their subsets", boundary)
         visits = _visits(entries, boundary, self._cell_size(sets)).join(sets, "set_id")
         tiles = visits.groupBy("low_cell", "high_cell")
         linked = stage(_linked_sets(tiles, self.threshold), "linked")
         release(entries, sets)
 
-        components = connected_components(linked.select("set_id", "root")).toDF(
-            "set_id", "component"
-        )
+        components = connected_components(linked.select("set_id", "root"))
         degrees = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-        per_set = degrees.join(components, "set_id", "left")
+        per_set = degrees.join(components.toDF("set_id", "component"), "set_id", "left")
         has_words = F.col("size") > 0
         component = F.when(has_words, F.coalesce("component", "set_id")).otherwise(F.col("doc_id"))
         links = F.when(has_words, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
@@ -194,21 +198,19 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     left_codes, right_codes = np.split(codes.to_numpy(), [len(left.values)])
     slabs = np.arange(0, left_codes.max(initial=0) + _SLAB_SHINGLES + 1, _SLAB_SHINGLES)
 
-    def incidence(side: Ragged, side_codes: np.ndarray):
+    def incidence(side: Ragged, side_codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         order = np.argsort(side_codes)
         bounds = np.searchsorted(side_codes[order], slabs)
-        for rows, columns in zip(
-            Ragged(side.rows[order], bounds), Ragged(side_codes[order], bounds)
-        ):
-            holders, rows = np.unique(rows, return_inverse=True)
+        owners = side.rows
+        for slab in Ragged(order, bounds):
+            holders, rows = np.unique(owners[slab], return_inverse=True)
             matrix = np.zeros((len(holders), _SLAB_SHINGLES), np.float32)
-            matrix[rows, columns % _SLAB_SHINGLES] = 1
+            matrix[rows, side_codes[slab] % _SLAB_SHINGLES] = 1
             yield holders, matrix
 
     counts = np.zeros((len(left), len(right)), np.int64)
-    for (rows, ours), (columns, theirs) in zip(
-        incidence(left, left_codes), incidence(right, right_codes)
-    ):
+    sides = incidence(left, left_codes), incidence(right, right_codes)
+    for (rows, ours), (columns, theirs) in zip(*sides, strict=True):
         counts[np.ix_(rows, columns)] += (ours @ theirs.T).astype(np.int64)
     return counts
 

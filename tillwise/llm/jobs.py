@@ -16,16 +16,18 @@ from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.secret_ledger import GENERIC_RULES, SecretLedger
 from tillwise.llm.tables import read_corpus_table
 from tillwise.llm.threshold_search import ThresholdSearch
-from tillwise.runtime.staging import stage
+from tillwise.runtime.staging import stage, tidy
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+@tidy
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and number of links, at five words and 0.75."""
     return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+@tidy
 def hilbert_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20) -> DataFrame:
     """About the 20 nearest vectors of each query, with the window used and the recall measured."""
     found = HilbertSearch(k=20).search(*_vectors_and_queries(spark, data_dir, query_every))
@@ -34,28 +36,28 @@ def hilbert_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20
     )
 
 
+@tidy
 def threshold_top_k(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
     """The exact five highest integer inner products of each query."""
     return ThresholdSearch(k=5).search(*_vectors_and_queries(spark, data_dir, query_every))
 
 
+@tidy
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    coded = bpe.round_trip(
-        read_corpus_table(spark, data_dir, "documents"), bpe.Vocabulary.load(tokenizer_file)
-    )
-    return coded.select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.round_trip(docs, bpe.Vocabulary.load(tokenizer_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(
-            F.array_join(F.col("token_ids").cast("array<string>"), ","), 256
-        ).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+@tidy
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -65,6 +67,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def secret_findings(
     spark: SparkSession, data_dir: str, ledger_folder: str | None = None
 ) -> DataFrame:
@@ -74,6 +77,7 @@ def secret_findings(
     return _span_report(found, F.filter("spans", lambda span: span.kind.isin(kinds)), kinds)
 
 
+@tidy
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier 50-word passages, and a digest of the rest."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
@@ -83,6 +87,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learnt without the labels of the held-out quarter."""
     measured = stage(quality.measure(read_corpus_table(spark, data_dir, "documents")), "measures")
@@ -92,6 +97,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPT_FROM).cast("int"))
 
 
+@tidy
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, at most two copies."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -129,7 +135,8 @@ def _span_report(found: DataFrame, base: Column, kinds: list[str]) -> DataFrame:
         )
 
     return found.withColumn("base", base).select(
-        "doc_id", *map(counted, kinds), F.sha2(listed("base"), 256).alias(
-            "base_sha256"
-        ), listed("spans").alias("spans")
+        "doc_id",
+        *map(counted, kinds),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )

@@ -143,16 +143,14 @@ def _shared_out(rows: DataFrame, *by: str) -> DataFrame:
 
 def _source_key() -> Column:
     """The source as a key that is never null."""
-    return F.coalesce(
-        F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")
-    ).alias("source_key")
+    named = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("source_key")
 
 
 def _row_key() -> Column:
     """Equal only for rows with the same id, source and text."""
-    return F.struct(
-        doc_id(), F.xxhash64(_source_key(), whole_text()).alias("content")
-    ).alias("row_key")
+    content = F.xxhash64(_source_key(), whole_text()).alias("content")
+    return F.struct(doc_id(), content).alias("row_key")
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ _PERSONAL = {
     ],
     "card": [
         "37## ###### #####", "34##-######-#####", "37#############", "36## ###### ####",
-        "4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "5###############",
+        "4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "################",
     ],
     "phone": [
         "(!##) !##-####", "(!##)!##-####", "!##-!##-####", "!##.!##.####", "1-!##-!##-####",
@@ -65,7 +65,7 @@ _LOOK_ALIKES = [
     "!# !# !# !# !# !#", "#.#.!###.###", "9##.~.4##.~",
     # Book, order and serial numbers
     "978-#-###-#####-#", "978##########", "0-###-#####-#", "#######", "########", "##############",
-    "################", "#####-####", "###-#######-#######", "^^##^^^#####^", "^^## #### ####",
+    "#####-####", "###-#######-#######", "^^##^^^#####^", "^^## #### ####",
     # Prose and web addresses
     "* at *.*", "* at *.&", "* at www.*.&",
 ]
@@ -107,9 +107,14 @@ def _planting(random: Random) -> tuple[str | None, str, str, str]:
     choice = random.random()
     if choice < 0.45:
         kind = random.choice([*_PERSONAL, "phone"])
-        value = _with_check_digits(kind, _filled(random, random.choice(_PERSONAL[kind])))
+        value = _filled(random, random.choice(_PERSONAL[kind]))
+        # Sixteen digits are taken for a card even if mistyped; other lengths must check out.
+        if kind != "card" or len(re.findall("[0-9]", value)) != 16:
+            value = _with_check_digits(kind, value)
         return kind, maybe(CUES[kind], 0.5), value, ""
-    if choice < 0.6:
+    if choice < 0.5:
+        return None, maybe(COUNTER_CUES, 1), _filled(random, "#" * random.choice([10, 16])), ""
+    if choice < 0.63:
         kind = random.choice(list(_AMBIGUOUS))
         value = _filled(random, random.choice(_AMBIGUOUS[kind]))
         if cue := maybe(CUES[kind], 0.5):

@@ -21,7 +21,6 @@ from tillwise.llm.spans import holders, redacted
 from tillwise.llm.tables import whole_row, whole_text
 from tillwise.runtime import files
 from tillwise.runtime.skew import spread_join
-from tillwise.runtime.small_tables import lookup
 from tillwise.runtime.staging import freeing_shuffles, release, scratch_folder, stage
 
 _SCAN = "findings array<struct<rule: long, start: int, end: int>>"
@@ -29,6 +28,9 @@ _LEDGER = f"blob binary, rules array<long>, {_SCAN}"
 _FINDINGS = pa.list_(pa.struct({"rule": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+# With more findings than this, the texts are shuffled to meet them.
+_BROADCAST_SPANS = 200_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -115,8 +117,10 @@ class SecretLedger:
         """The same rows and columns, with every secret in ``text`` masked. Null texts stay null."""
         paths = stage(versions.select(*_address(keys)).distinct(), "paths")
         self._record_unseen(versions, keys, paths)
-        marked = lookup(spread_join(paths, self._findings(), "blob", "place"))
+        marked = stage(spread_join(paths, self._findings(), "blob", "place"), "findings")
         release(paths)
+        if marked.select(F.explode("spans")).count() <= _BROADCAST_SPANS:
+            marked = F.broadcast(marked)
 
         rows = versions.select(whole_row(), *_address(keys)).join(marked, ["blob", "place"], "left")
         text = redacted(F.make_valid_utf8(F.col("row.text").cast("string")), F.col("spans"))
@@ -132,7 +136,7 @@ class SecretLedger:
         unseen = stage(unseen, "unseen")
         if not unseen.isEmpty():
             texts = versions.select(*_address(keys), whole_text()).join(unseen, ["blob", "place"])
-            wanted = ["text", F.col("rules").alias("wanted")]
+            wanted = ["text", "rules"]
             scans = map_slices(
                 texts, ["blob", "rules"], wanted, lambda *row: _scan(rules, *row), _SCAN
             )

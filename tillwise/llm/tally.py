@@ -8,7 +8,8 @@ many times its size. Here the texts are dealt into blocks, and three grouped ste
 3. Each block is cogrouped with its answers, and so knows the total behind each of its windows.
 
 A key costs one entry per block however often it occurs, so a passage that half the corpus shares
-loads no task more than any other.
+loads no task more than any other. Packing pays while a block has several keys for each bucket, so
+the blocks of a corpus of terabytes should be as large as the executors' memory allows.
 """
 
 import math
