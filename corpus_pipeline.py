@@ -6,6 +6,8 @@ the columns it was given; the last returns token ids. ``sf_dir`` is the folder o
 ``source`` and ``n_chars`` are harmless, texts are taken whole, and no rows in means no rows out.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tillwise.llm.jobs import SOURCE_WEIGHTS, trusted_documents
 from tillwise.llm.mixing import ParetoMix, cycling_weights
 from tillwise.llm.secret_ledger import SecretLedger
 from tillwise.llm.tables import doc_id, read_corpus_table, whole_row
-from tillwise.runtime.staging import release, stage
+from tillwise.runtime.session import build_session
+from tillwise.runtime.staging import release, stage, tidy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +46,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         F.octet_length("row.text").desc(), "row.text"
     )
     kept = docs.select(doc_id(), whole_row()).join(leaders, "doc_id")
-    return kept.withColumn("version", F.row_number().over(longest_first)).where(
-        "version = 1"
-    ).select("row.*")
+    numbered = kept.withColumn("version", F.row_number().over(longest_first))
+    return numbered.where("version = 1").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. All rows stay, and a null text stays null."""
-    masked = SecretLedger(spark).redact(docs)
+    """Mask every secret and count ``n_chars`` anew. All rows stay, and a null text stays null.
+
+    With a folder in the setting ``spark.tillwise.ledger``, later runs scan only new texts.
+    """
+    masked = SecretLedger(spark, spark.conf.get("spark.tillwise.ledger", None)).redact(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,6 +85,7 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -87,3 +93,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, stage(apply(spark, docs, sf_dir), name)
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
