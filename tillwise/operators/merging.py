@@ -39,9 +39,8 @@ def winning_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     recency = F.struct("changed_at", "feed_no")
     record = F.struct(*CUSTOMER_COLUMNS, "changed_at", "feed_no")
-    latest = feed.groupBy("customer_id").agg(
-        F.max_by(record, recency).alias("record")
-    ).select("record.*")
+    newest = feed.groupBy("customer_id").agg(F.max_by(record, recency).alias("record"))
+    latest = newest.select("record.*")
     held = touched_by(feed, stored, "customer_id").select(
         "customer_id", recency.alias("held"), "is_new"
     )

@@ -34,6 +34,7 @@ def local_session(
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             **(settings or {}),
         }
     )

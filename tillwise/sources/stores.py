@@ -51,9 +51,8 @@ class VersionedTable:
             self.folder.read_table(self._part(n)).withColumn("version", F.lit(n)) for n in changed
         )
         record = F.max_by(F.struct(*rows.columns), "version").alias("record")
-        newest = reduce(DataFrame.unionByName, parts).groupBy(
-            "customer_id"
-        ).agg(record).select("record.*")
+        changes = reduce(DataFrame.unionByName, parts)
+        newest = changes.groupBy("customer_id").agg(record).select("record.*")
         return rows.join(newest, "customer_id", "left_anti").unionByName(newest)
 
     def commit(self, rows: DataFrame, note: str = "") -> DataFrame:
