@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from hashlib import sha256
 from random import Random
 
@@ -98,6 +100,19 @@ def test_special_tokens_can_be_read_as_plain_text(vocabulary):
     assert vocabulary.decode(ids).to_pylist() == ["<|endoftext|>"]
 
 
+def test_executors_do_not_need_the_library_installed(tmp_path, pytestconfig):
+    script = f"""
+import sys
+sys.path.insert(0, {str(pytestconfig.rootpath)!r})
+from tillwise.llm import bpe
+from tillwise.runtime.session import local_session
+docs = local_session(1, "1g").sql("SELECT 1 AS doc_id, 'so it goes' AS text")
+assert bpe.round_trip(docs, bpe.Vocabulary.load()).first().decoded == "so it goes"
+"""
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True, timeout=300)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -98,10 +98,9 @@ def encode(
 
     A special token spelt out in a text gets its own id, unless ``match_special`` is off.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        return [shipped.value.encode(texts, match_special).to_lists()]
+        return [vocabulary.encode(texts, match_special).to_lists()]
 
     return map_slices(docs, keep, [whole_text()], run, "token_ids array<int>")
 
@@ -114,10 +113,9 @@ def decode(
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that do not form
     UTF-8 become replacement characters.
     """
-    shipped = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(ids: pa.Array) -> list[pa.Array]:
-        return [shipped.value.decode(Ragged.of_lists(ids))]
+        return [vocabulary.decode(Ragged.of_lists(ids))]
 
     return map_slices(tokens, keep, [F.array_compact("token_ids").alias("ids")], run, "text string")
 
@@ -126,11 +124,10 @@ def round_trip(
     docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Like :func:`encode`, and also ``decoded``, the ids decoded again in the same task."""
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        ids = shipped.value.encode(texts)
-        return [ids.to_lists(), shipped.value.decode(ids)]
+        ids = vocabulary.encode(texts)
+        return [ids.to_lists(), vocabulary.decode(ids)]
 
     return map_slices(docs, keep, [whole_text()], run, "token_ids array<int>, decoded string")
 
