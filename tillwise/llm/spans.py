@@ -21,12 +21,11 @@ def redacted(text: Column, spans: Column, mask: str = MASK) -> Column:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        marked = pc.greater(pc.list_value_length(marks), 0).fill_null(False)
-        rows = zip(texts.filter(marked).to_pylist(), marks.filter(marked).to_pylist(), strict=True)
-        masked = pa.array((_masked(text, found, mask) for text, found in rows), texts.type)
-        return pc.replace_with_mask(texts, marked, masked)
+        rows = zip(texts.to_pylist(), marks.to_pylist(), strict=True)
+        return pa.array((text and _masked(text, found, mask) for text, found in rows), texts.type)
 
-    return redact(text, spans)
+    # Texts without a span, which are most, never leave the JVM.
+    return F.coalesce(redact(F.when(F.size(spans) > 0, text), spans), text)
 
 
 def _masked(text: str, spans: Iterable[dict], mask: str) -> str:
