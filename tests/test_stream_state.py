@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,10 +18,13 @@ from tillwise.streaming.state import StateTable, near
 
 CUSTOMERS = 40_000
 
+# A batch writes from several threads, which must not change and restore a setting at once.
+_SETTING = Lock()
+
 
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query and add up what its file scans decoded."""
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with _SETTING, session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         (query := rows.select("*")).collect()
     leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (
@@ -42,6 +46,7 @@ def test_rows_read_and_files_stay_bounded_over_many_batches(spark, tmp_path, out
         return write_table(folder, name, rows, *options)
 
     job = jobs.rfm_state(output, shop)
+    history_files = len(job.totals.table.before(0).inputFiles())
     for batch_id in range(21):
         if batch_id == 6:
             job = jobs.rfm_state(output, shop)
@@ -54,7 +59,7 @@ def test_rows_read_and_files_stay_bounded_over_many_batches(spark, tmp_path, out
 
     assert 0 < sum(scanned) < CUSTOMERS / 20
     assert len(job.received.before(21).inputFiles()) <= 3
-    assert len(job.totals.table.before(21).inputFiles()) <= 4
+    assert len(job.totals.table.before(21).inputFiles()) <= history_files + 3
     assert len(list(Path(output.path("state/received_orders")).iterdir())) <= 6
     frequencies = dict(job.result().groupBy("frequency").count().collect())
     assert frequencies == {2: CUSTOMERS - 22, 3: 21, 23: 1}
