@@ -7,15 +7,16 @@ many times its size. Here the texts are dealt into blocks, and three grouped ste
 2. Each bucket combines what it got and answers only where the total differs from a block's own.
 3. Each block is cogrouped with its answers, and so knows the total behind each of its windows.
 
-A key costs one entry per block however often it occurs, so a passage that half the corpus shares
-loads no task more than any other. Packing pays while a block has several keys for each bucket, so
-the blocks of a corpus of terabytes should be as large as the executors' memory allows.
+Packing pays only while a block has many keys for each receiver. Beyond :data:`FAN_OUT` blocks the
+keys therefore travel in hops, as in a butterfly network: a relay treats the parcels that it got as
+a block of its own and takes the same three steps. Two hops serve 400 TB. A key costs one entry per
+sender however often it occurs, so a passage that half the corpus shares loads no single task.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,13 @@ from tillwise.llm.batches import Ragged, run_starts
 # Text per block. A task needs about twenty times as much memory; larger blocks pack better.
 BLOCK_BYTES = 6 << 20
 
+# The most receivers that one block sends to, which leaves about a hundred keys in each parcel.
+FAN_OUT = 8192
+
 _ROW_BYTES = 32
 _MAX_BLOCKS_PER_TASK = 32
+_PARCELS = "block int, sender int, first long, keys binary, values binary"
+_ANSWERS = "block int, entries binary, values binary"
 
 
 class Claims(NamedTuple):
@@ -39,6 +45,10 @@ class Claims(NamedTuple):
     routes: np.ndarray
 
 
+Claim = Callable[[pa.Table], tuple[Claims, Any]]
+Finish = Callable[[pa.Table, Any, np.ndarray], pa.Table]
+
+
 @dataclass(frozen=True)
 class Total:
     """How the values of a key are combined, and in what width keys and values travel."""
@@ -74,8 +84,8 @@ def once_each(keys: np.ndarray) -> Claims:
 def tally(
     texts: DataFrame,
     total: Total,
-    claim: Callable[[pa.Table], tuple[Claims, Any]],
-    finish: Callable[[pa.Table, Any, np.ndarray], pa.Table],
+    claim: Claim,
+    finish: Finish,
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -85,70 +95,128 @@ def tally(
     ``totals`` holds the corpus-wide total for each claim. The columns beside ``text`` identify a
     row and decide its block.
     """
-    blocks, tasks = _layout(texts, block_bytes)
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    network = Network.joining(
+        max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    identity = F.xxhash64(*(name for name in texts.columns if name != "text"))
+    dealt = texts.withColumn("block", F.pmod(identity, F.lit(network.blocks)).cast("int"))
+    return _Hop(network, total).resolve(dealt, claim, finish, schema)
+
+
+@dataclass(frozen=True)
+class Network:
+    """Blocks numbered by ``hops`` digits in base ``radix``. Each hop puts one digit right."""
+
+    radix: int
+    hops: int
+    tasks: int
+
+    @classmethod
+    def joining(cls, blocks: int, partitions: int) -> Self:
+        """A network of at least ``blocks`` blocks, with as few hops as the fan-out allows."""
+        tasks = max(min(blocks, partitions), math.ceil(blocks / _MAX_BLOCKS_PER_TASK))
+        blocks = tasks * math.ceil(blocks / tasks)
+        hops = max(1, math.ceil(math.log(blocks, FAN_OUT)))
+        return cls(math.ceil(blocks ** (1 / hops)), hops, tasks)
+
+    @property
+    def blocks(self) -> int:
+        return self.radix**self.hops
 
-    def grouped(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(tasks, number).groupBy(number)
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.tasks, "block").groupBy("block")
 
-    def ask(block: pa.Table) -> pa.Table:
-        claims, _ = claim(block)
-        members, totals, _ = total.of_groups(claims.keys, claims.values)
-        buckets, order = _routing(claims.routes[members], blocks)
-        starts = run_starts(buckets)
+    def receivers(self, sender: int, routes: np.ndarray, hop: int) -> np.ndarray:
+        """Where ``sender`` passes each route on to; after the last hop, the route's own bucket."""
+        buckets = ((routes >> 32) * self.blocks >> 32).astype(np.int32)
+        step = self.radix**hop
+        return sender + (buckets // step % self.radix - sender // step % self.radix) * step
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange of parcels and answers. Its receivers are the senders of the next."""
+
+    network: Network
+    total: Total
+    number: int = 0
+
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.network.hops - 1
+
+    def resolve(self, rows: DataFrame, claim: Claim, finish: Finish, schema: str) -> DataFrame:
+        """Finish every ``block`` of ``rows`` with the totals from this hop and those after it."""
+
+        def ask(block: pa.Table) -> pa.Table:
+            return self._parcels(block, claim(block)[0])
+
+        def answer(bucket: pa.Table) -> pa.Table:
+            claims, own = self._received(bucket)
+            _, totals, groups = self.total.of_groups(claims.keys, claims.values)
+            return _answers(bucket, own, totals[groups])
+
+        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+            claims, notes = claim(block)
+            members, totals, groups = self.total.of_groups(claims.keys, claims.values)
+            _, order = self._routing(block, claims.routes[members])
+            answered = order[Ragged.of_bytes(answers["entries"], np.uint32).values]
+            totals[answered] = Ragged.of_bytes(answers["values"], self.total.value_type).values
+            return finish(block, notes, totals[groups])
+
+        senders = self.network.grouped(rows)
+        if self.is_last:
+            buckets = self.network.grouped(senders.applyInArrow(ask, _PARCELS))
+            answers = buckets.applyInArrow(answer, _ANSWERS)
+        else:
+            parcels = senders.applyInArrow(ask, f"{_PARCELS}, routes binary")
+            onward = _Hop(self.network, self.total, self.number + 1)
+            answers = onward.resolve(parcels, self._received, _answers, _ANSWERS)
+        return senders.cogroup(self.network.grouped(answers)).applyInArrow(conclude, schema)
+
+    def _parcels(self, block: pa.Table, claims: Claims) -> pa.Table:
+        """A block's distinct keys with their totals so far, in one row per receiver."""
+        members, totals, _ = self.total.of_groups(claims.keys, claims.values)
+        receivers, order = self._routing(block, claims.routes[members])
+        sent, starts = members[order], run_starts(receivers)
+        contents = {"keys": claims.keys[sent].astype(self.total.key_type), "values": totals[order]}
+        if not self.is_last:
+            contents["routes"] = (claims.routes[sent] >> 32).astype(np.uint32)
         bounds = np.append(starts, len(order))
-        keys = claims.keys[members[order]].astype(total.key_type)
         return pa.table(
             {
-                "bucket": buckets[starts],
-                "block": pa.repeat(block["block"][0], len(starts)),
+                "block": receivers[starts],
+                "sender": pa.repeat(block["block"][0], len(starts)),
                 "first": starts,
-                "keys": Ragged(keys, bounds).to_bytes(),
-                "values": Ragged(totals[order], bounds).to_bytes(),
+                **{name: Ragged(items, bounds).to_bytes() for name, items in contents.items()},
             }
         )
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        keys = Ragged.of_bytes(bucket["keys"], total.key_type)
-        own = Ragged.of_bytes(bucket["values"], total.value_type).values
-        _, totals, groups = total.of_groups(keys.values, own)
-        differs = totals[groups] != own
-        entries = (bucket["first"].to_numpy()[keys.rows] + keys.places).astype(np.uint32)
-        news = Ragged(entries, keys.bounds).where(differs)
-        values = Ragged(totals[groups[differs]], news.bounds)
-        answers = {
-            "block": bucket["block"], "entries": news.to_bytes(), "values": values.to_bytes()
-        }
-        return pa.table(answers).filter(news.sizes > 0)
-
-    def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        claims, notes = claim(block)
-        members, totals, groups = total.of_groups(claims.keys, claims.values)
-        _, order = _routing(claims.routes[members], blocks)
-        entries = Ragged.of_bytes(answers["entries"], np.uint32).values
-        totals[order[entries]] = Ragged.of_bytes(answers["values"], total.value_type).values
-        return finish(block, notes, totals[groups])
-
-    identity = F.xxhash64(*(name for name in texts.columns if name != "text"))
-    dealt = grouped(texts.withColumn("block", F.pmod(identity, F.lit(blocks)).cast("int")), "block")
-    asked = dealt.applyInArrow(ask, "bucket int, block int, first long, keys binary, values binary")
-    answers = grouped(asked, "bucket").applyInArrow(
-        answer, "block int, entries binary, values binary"
-    )
-    return dealt.cogroup(grouped(answers, "block")).applyInArrow(conclude, schema)
-
-
-def _layout(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
-    """The number of blocks, which is also that of buckets, and of the tasks that share them."""
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
-    tasks = min(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(tasks, math.ceil(blocks / _MAX_BLOCKS_PER_TASK))
-    return tasks * math.ceil(blocks / tasks), tasks
-
-
-def _routing(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the entries in ascending order, and the order that sorts the entries so."""
-    chosen = ((routes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(chosen, kind="stable")
-    return chosen[order], order
+    def _received(self, parcels: pa.Table) -> tuple[Claims, Ragged]:
+        """The claims in a receiver's parcels, and their values by parcel."""
+        keys = Ragged.of_bytes(parcels["keys"], self.total.key_type).values
+        own = Ragged.of_bytes(parcels["values"], self.total.value_type)
+        if self.is_last:
+            return Claims(keys, own.values, keys), own
+        # A relay serves many buckets, whose keys only their routes tell apart.
+        routes = Ragged.of_bytes(parcels["routes"], np.uint32).values.astype(np.uint64) << 32
+        return Claims(keys ^ routes, own.values, routes), own
+
+    def _routing(self, block: pa.Table, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The receivers of the entries in ascending order, and the order that sorts them so."""
+        receivers = self.network.receivers(block["block"][0].as_py(), routes, self.number)
+        order = np.argsort(receivers, kind="stable")
+        return receivers[order], order
+
+
+def _answers(parcels: pa.Table, own: Ragged, totals: np.ndarray) -> pa.Table:
+    """For each sender, the entries whose total differs from the value that it sent."""
+    differs = totals != own.values
+    entries = (parcels["first"].to_numpy()[own.rows] + own.places).astype(np.uint32)
+    news = Ragged(entries, own.bounds).where(differs)
+    values = Ragged(totals[differs], news.bounds)
+    answers = {"block": parcels["sender"], "entries": news.to_bytes(), "values": values.to_bytes()}
+    return pa.table(answers).filter(news.sizes > 0)
