@@ -10,6 +10,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.jaccard import JaccardJoin, cheapest_boundary
 from tillwise.llm.jobs import jaccard_groups
 from tillwise.llm.statements import JACCARD_GROUPS
+from tillwise.llm.tiles import Tiling
 from tillwise.runtime.small_tables import local_table
 
 
@@ -23,7 +24,8 @@ def brute_force(rows, width=5, threshold=Fraction(3, 4)):
     for a, b in combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             links[a], links[b] = links[a] + 1, links[b] + 1
-            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+            if b not in groups[a]:
+                groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     return sorted(((a, len(sets[a]), min(groups[a]), links[a]) for a in sets), key=repr)
 
 
@@ -62,6 +64,47 @@ def test_every_plan_finds_the_links_of_brute_force(spark, join):
     )
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """How many sets each comparison sent to tiles."""
+    counts, compare = [], Tiling._linked
+
+    def counting(tiling, sent):
+        counts.append(sent.count())
+        return compare(tiling, sent)
+
+    monkeypatch.setattr(Tiling, "_linked", counting)
+    return counts
+
+
+def test_copies_that_differ_in_words_of_their_own_are_compared_once(spark, visits):
+    page, note = (" ".join(random_words(Random(size), size)) for size in (60, 9))
+    rows = [(number, f"{page} stamp{number}") for number in range(200)]
+    # Each stamped note is linked to the plain note, but shares too little with another.
+    rows += [(number, f"{note} stamp{number}") for number in range(200, 205)]
+    rows += [(205, page), (206, note)]
+    assert tuples(JaccardJoin(cell_places=8).groups(documents(spark, rows))) == brute_force(rows)
+    assert sum(visits) < 20
+
+
+def test_components_need_not_compare_all_pairs_of_a_crowd(spark, visits):
+    random = Random(4)
+    page = random_words(random, 150)
+    edited = [[*page[:place], word, *page[place + 1 :]] for place in range(150) for word in "ab"]
+    drifting = [page[cut:] + random_words(Random(5), cut) for cut in range(15, 150, 15)]
+    rows = list(enumerate(map(" ".join, edited * 2 + drifting), start=1000))
+    found = tuples(JaccardJoin(cell_places=10).components(documents(spark, rows)))
+    assert found == [row[:3] for row in brute_force(rows)]
+    # With all pairs, each of the 300 sets would visit 30 cells.
+    assert sum(visits) < 6 * len(edited)
+
+
+def test_components_are_those_of_brute_force_among_loose_families(spark):
+    rows = [*drifting_texts(seed=2), (900, None), (901, "")]
+    found = tuples(JaccardJoin(cell_places=2).components(documents(spark, rows + rows[:3])))
+    assert found == [row[:3] for row in brute_force(rows)]
+
+
 def test_odd_rows_have_defined_groups(spark):
     long = random_words(Random(2), 120_000)
     rows = [
@@ -87,6 +130,7 @@ def test_odd_rows_have_defined_groups(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
+    assert JaccardJoin().components(documents(spark, [])).collect() == []
 
 
 def test_boundary_is_where_subsets_stop_paying(spark):

@@ -7,15 +7,11 @@ share a shingle near the front of both, and a pair of shingles only one place fu
 * **large** sets, which have too many subsets, scan the inverted lists of their front shingles;
 * the **boundary** between the two is the size at which the fewest list entries are scanned.
 
-Candidates are never written out as pairs. Every set lives in one *cell* of bounded size, together
-with others from its longest list, and is sent to a *tile* for each cell that it meets on a list.
-A pair of sets belongs to exactly one tile. The tile counts overlaps exactly and returns one row
-per linked set, so a group of near copies is spread over tasks and yields no quadratic output.
-Counting its links exactly does take time quadratic in the group's number of different sets.
+Sets that differ only in shingles of their own, such as one page with many time stamps, collapse
+like equal ones. The rest is compared in the bounded tiles of :mod:`tillwise.llm.tiles`.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
@@ -24,13 +20,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import Ragged
-from tillwise.llm.components import connected_components, lowest_reachable
+from tillwise.llm.components import connected_components
 from tillwise.llm.tables import doc_id, whole_text
 from tillwise.llm.tally import BLOCK_BYTES, COUNT, Claims, once_each, tally
+from tillwise.llm.tiles import Tiling
 from tillwise.llm.words import Words, shingle_sets
 from tillwise.runtime.skew import spread_join
 from tillwise.runtime.staging import release, stage
@@ -40,8 +37,6 @@ _log = logging.getLogger(__name__)
 # A set fills one place in its cell per so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
 _SMALLEST_CELL = 128
-_ENTRIES_PER_SALT = 1024
-_SLAB_SHINGLES = 2048
 
 
 @dataclass(frozen=True)
@@ -73,40 +68,54 @@ class JaccardJoin:
         documents, copies included. A pair exactly at the threshold is linked. Texts of any length
         are taken whole, with A-Z in lower case; one without words links to nothing. Rows without
         an id are left out. Rows that share an id count as one, the one with the largest set.
+
+        Counting takes time quadratic in the near copies of a group that do not collapse.
         """
+        members, sets, entries = self._indexed(docs)
+        linked = self._tiling(sets, entries).all_links()
+        release(entries, sets)
+
+        components = connected_components(linked.select("set_id", "root"))
+        degrees = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
+        per_set = degrees.join(components.toDF("set_id", "component"), "set_id", "left")
+        links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
+        return _per_document(members, per_set, links.alias("n_links"))
+
+    def components(self, docs: DataFrame) -> DataFrame:
+        """The same as :meth:`groups` without ``n_links``, and so without comparing all pairs in a
+        large group of near copies."""
+        members, sets, entries = self._indexed(docs)
+        linked = self._tiling(sets, entries).spanning_links()
+        components = connected_components(linked)
+        release(entries, sets, linked)
+        return _per_document(members, components.toDF("set_id", "component"))
+
+    def _indexed(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Stored tables of the documents, their collapsed sets and those sets' list entries."""
         profiles = stage(self._profiles(docs), "profiles")
         members = stage(_equal_sets(profiles), "members")
         sets = stage(_representatives(profiles, members), "sets")
         release(profiles)
+        return members, sets, stage(self._list_entries(sets), "entries")
 
-        entries = stage(self._list_entries(sets), "entries")
+    def _tiling(self, sets: DataFrame, entries: DataFrame) -> Tiling:
+        """Divide the sets into small and large, and keep the entries that each side needs."""
         boundary = self.boundary
         if boundary is None:
             boundary = cheapest_boundary(entries, self.largest_small)
             _log.info("sets of up to %d shingles are joined by their subsets", boundary)
-        visits = _visits(entries, boundary, self._cell_size(sets)).join(sets, "set_id")
-        tiles = visits.groupBy("low_cell", "high_cell")
-        linked = stage(_linked_sets(tiles, self.threshold), "linked")
-        release(entries, sets)
-
-        components = connected_components(linked.select("set_id", "root"))
-        degrees = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-        per_set = degrees.join(components.toDF("set_id", "component"), "set_id", "left")
-        has_words = F.col("size") > 0
-        component = F.when(has_words, F.coalesce("component", "set_id")).otherwise(F.col("doc_id"))
-        links = F.when(has_words, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
-        return spread_join(members, per_set, "set_id", "doc_id", "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            component.alias("component_id"),
-            links.alias("n_links"),
-        )
+        is_small = F.col("size") <= boundary
+        # A small set stays on the shingle lists where a large one may have to find it.
+        on_shingle_list = ~is_small | (F.col("reach") > boundary)
+        needed = entries.where(F.when(F.col("by_subset"), is_small).otherwise(on_shingle_list))
+        return Tiling(sets, needed, self.threshold, boundary, self._cell_size(sets))
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
         """Each document's set: its digest, its size, and the shingles that others hold as well.
 
         The shared shingles come rarest first. They are left out where they are too few for any
-        link, which spares most documents every later step.
+        link, which spares most documents every later step. Sets of one ``likeness`` have the same
+        size and shared shingles, so the same links, and share enough to be linked to each other.
         """
         width, (above, below) = self.width, self.threshold.as_integer_ratio()
 
@@ -119,17 +128,24 @@ class JaccardJoin:
             wanted = (holders > 1) & np.repeat(can_link, sets.sizes)
             shared = sets.where(wanted)
             rarest_first = shared.values[np.lexsort((holders[wanted], shared.rows))]
+            links_twins = (above + below) * shared.sizes >= 2 * above * sets.sizes
+            digests = [blake2b(row, digest_size=16).digest() for row in sets]
+            likenesses = [
+                blake2b(np.append(row, np.uint64(size)), digest_size=16).digest() if twins else None
+                for row, size, twins in zip(shared, sets.sizes, links_twins, strict=True)
+            ]
             return pa.table(
                 {
                     "doc_id": block["doc_id"],
-                    "digest": [blake2b(row, digest_size=16).digest() for row in sets],
+                    "digest": digests,
+                    "likeness": pa.array(likenesses, pa.binary()),
                     "size": sets.sizes,
                     "shared": Ragged(rarest_first.view(np.int64), shared.bounds).to_lists(),
                 }
             )
 
         texts = docs.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
-        schema = "doc_id long, digest binary, size long, shared array<long>"
+        schema = "doc_id long, digest binary, likeness binary, size long, shared array<long>"
         return tally(texts, COUNT, claim, finish, schema, self.block_bytes)
 
     def _list_entries(self, sets: DataFrame) -> DataFrame:
@@ -167,12 +183,8 @@ class JaccardJoin:
         )
         entries = entries.withColumn("by_subset", F.col("number") > 0).drop("number")
 
-        lists = entries.groupBy("list").agg(
-            F.count("*").alias("length"), F.sum("places").alias("list_places")
-        )
-        return spread_join(
-            entries.drop("places"), lists.where(F.col("length") > 1), "list", "set_id"
-        )
+        lists = entries.groupBy("list").agg(F.count("*").alias("length"))
+        return spread_join(entries, lists.where(F.col("length") > 1), "list", "set_id")
 
     def _cell_size(self, sets: DataFrame) -> int:
         """Places per cell: fewer than allowed if one would outweigh a task's share of the sets."""
@@ -188,109 +200,14 @@ def cheapest_boundary(entries: DataFrame, largest_small: int) -> int:
     return max(zip(accumulate(savings.values()), savings, strict=True))[1]
 
 
-def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many values each row of ``left`` shares with each row of ``right``.
-
-    The inverted lists become columns of zeros and ones, a slab at a time. Values are numbered as
-    they first appear, so a slab of rare values involves only a few rows.
-    """
-    codes = pa.array(np.concatenate([left.values, right.values])).dictionary_encode().indices
-    left_codes, right_codes = np.split(codes.to_numpy(), [len(left.values)])
-    slabs = np.arange(0, left_codes.max(initial=0) + _SLAB_SHINGLES + 1, _SLAB_SHINGLES)
-
-    def incidence(side: Ragged, side_codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        order = np.argsort(side_codes)
-        bounds = np.searchsorted(side_codes[order], slabs)
-        owners = side.rows
-        for slab in Ragged(order, bounds):
-            holders, rows = np.unique(owners[slab], return_inverse=True)
-            matrix = np.zeros((len(holders), _SLAB_SHINGLES), np.float32)
-            matrix[rows, side_codes[slab] % _SLAB_SHINGLES] = 1
-            yield holders, matrix
-
-    counts = np.zeros((len(left), len(right)), np.int64)
-    sides = incidence(left, left_codes), incidence(right, right_codes)
-    for (rows, ours), (columns, theirs) in zip(*sides, strict=True):
-        counts[np.ix_(rows, columns)] += (ours @ theirs.T).astype(np.int64)
-    return counts
-
-
-def _visits(entries: DataFrame, boundary: int, cell_places: int) -> DataFrame:
-    """The tiles that each set must be in, given the boundary between small and large."""
-    size, by_subset = F.col("size"), F.col("by_subset")
-    # A small set stays on the shingle lists where a large one may have to find it.
-    on_shingle_list = (size > boundary) | (F.col("reach") > boundary)
-    entries = entries.where(F.when(by_subset, size <= boundary).otherwise(on_shingle_list))
-
-    homes = entries.groupBy("set_id").agg(
-        F.max(F.struct("length", "list", "list_places")).alias("home")
-    )
-    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.list_places") / cell_places))
-    cells = homes.select("set_id", F.xxhash64("home.list", part).alias("cell"))
-    by_cell = entries.join(cells, "set_id").groupBy("list", "length", "by_subset", "cell")
-
-    # Cells meet, not sets: a list yields a row per pair of its cells.
-    salts = F.ceil(F.col("length") / _ENTRIES_PER_SALT)
-    callers = by_cell.agg(F.collect_list(F.struct("set_id", "size", "reach")).alias("sets"))
-    callers = callers.withColumn("salt", F.pmod(F.xxhash64("cell"), salts))
-    hosts = by_cell.agg(
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.max("reach").alias("furthest"),
-    )
-    hosts = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    hosts = hosts.drop("length", "by_subset").withColumnRenamed("cell", "other")
-
-    def could_link(caller: Column) -> Column:
-        in_reach = (F.col("smallest") <= caller["reach"]) & (caller["size"] <= F.col("furthest"))
-        return in_reach & (by_subset | (F.greatest(caller["size"], "largest") > boundary))
-
-    visitors = F.collect_set(F.filter("sets", could_link)["set_id"])
-    meetings = callers.join(hosts, ["list", "salt"]).groupBy("cell", "other")
-    return meetings.agg(F.array_distinct(F.flatten(visitors)).alias("visitors")).select(
-        F.explode("visitors").alias("set_id"),
-        "cell",
-        F.least("cell", "other").alias("low_cell"),
-        F.greatest("cell", "other").alias("high_cell"),
-    )
-
-
-def _linked_sets(tiles: GroupedData, threshold: Fraction) -> DataFrame:
-    return tiles.applyInArrow(
-        lambda tile: _link(tile, threshold), "set_id long, root long, links long"
-    )
-
-
-def _link(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked set of a tile: the lowest set it reaches, and the documents it links to."""
-    above, below = threshold.as_integer_ratio()
-    tile = tile.sort_by("set_id")
-    ids, sizes, copies = (tile[name].to_numpy() for name in ("set_id", "size", "copies"))
-    low, high = (
-        np.flatnonzero(pc.equal(tile["cell"], tile[side])) for side in ("low_cell", "high_cell")
-    )
-    shared = Ragged.of_lists(tile["shared"])
-
-    overlap = overlaps(shared.take(low), shared.take(high))
-    similar = (above + below) * overlap >= above * (sizes[low, None] + sizes[high])
-    if tile["low_cell"][0] == tile["high_cell"][0]:
-        similar = np.triu(similar, 1)
-    links = np.zeros(len(ids), np.int64)
-    links[low] += similar @ copies[high]
-    links[high] += copies[low] @ similar
-    left, right = np.nonzero(similar)
-    roots = ids[lowest_reachable(len(ids), low[left], high[right])]
-    return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-
 def _equal_sets(profiles: DataFrame) -> DataFrame:
-    """Each document with ``set_id``, the lowest id that has the same set, and how many have it."""
-    largest = profiles.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))
-    members = largest.select("doc_id", "set.*")
-    classes = members.groupBy("digest").agg(
+    """Each document with ``set_id``, the lowest id whose set is equal or alike, and their number."""
+    own_set = F.struct("size", "digest", F.coalesce("likeness", "digest").alias("likeness"))
+    members = profiles.groupBy("doc_id").agg(F.max(own_set).alias("set")).select("doc_id", "set.*")
+    classes = members.groupBy("likeness").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
     )
-    return spread_join(members, classes, "digest", "doc_id")
+    return spread_join(members, classes, "likeness", "doc_id").drop("likeness")
 
 
 def _representatives(profiles: DataFrame, members: DataFrame) -> DataFrame:
@@ -299,3 +216,13 @@ def _representatives(profiles: DataFrame, members: DataFrame) -> DataFrame:
     leaders = members.where(F.col("doc_id") == F.col("set_id"))
     chosen = profiles.where(F.size("shared") > 0).join(leaders, identity).dropDuplicates(identity)
     return chosen.select("set_id", "size", "copies", "shared")
+
+
+def _per_document(members: DataFrame, per_set: DataFrame, *more: Column) -> DataFrame:
+    component = F.when(F.col("size") > 0, F.coalesce("component", "set_id"))
+    return spread_join(members, per_set, "set_id", "doc_id", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        component.otherwise(F.col("doc_id")).alias("component_id"),
+        *more,
+    )
