@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words resemble nothing and stay. Rows without an id go. Of rows that share an id
     one stays, the one with the longest text.
     """
-    groups = JaccardJoin().groups(docs)
+    groups = JaccardJoin().components(docs)
     leaders = stage(
         groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "leaders"
     )
