@@ -99,6 +99,36 @@ def test_components_need_not_compare_all_pairs_of_a_crowd(spark, visits):
     assert sum(visits) < 6 * len(edited)
 
 
+def edited_copies(random, page, count, edits):
+    """Copies with words replaced by few others, so that their new shingles are shared as well."""
+    for _ in range(count):
+        words = list(page)
+        for place in random.sample(range(len(page)), edits):
+            words[place] = random.choice("ab")
+        yield " ".join(words)
+
+
+def test_links_of_close_copies_are_counted_without_comparing_all_pairs(spark, visits):
+    random = Random(6)
+    rows = list(enumerate(edited_copies(random, random_words(random, 200), 600, edits=2)))
+    assert tuples(JaccardJoin(cell_places=10).groups(documents(spark, rows))) == brute_force(rows)
+    # With all pairs, each set would visit 60 cells.
+    assert sum(visits) < 3 * len(rows)
+
+
+def test_links_are_exact_where_close_loose_and_equal_copies_of_related_pages_mix(spark):
+    random = Random(7)
+    page = random_words(random, 120)
+    texts = [
+        text
+        for original in (page, page[:105] + random_words(random, 15), page[:60])
+        for edits in (1, 2, 4)
+        for text in edited_copies(random, original, 50, edits)
+    ]
+    rows = list(enumerate(texts + random.choices(texts, k=100)))
+    assert tuples(JaccardJoin(cell_places=12).groups(documents(spark, rows))) == brute_force(rows)
+
+
 def test_components_are_those_of_brute_force_among_loose_families(spark):
     rows = [*drifting_texts(seed=2), (900, None), (901, "")]
     found = tuples(JaccardJoin(cell_places=2).components(documents(spark, rows + rows[:3])))

@@ -69,7 +69,8 @@ class JaccardJoin:
         are taken whole, with A-Z in lower case; one without words links to nothing. Rows without
         an id are left out. Rows that share an id count as one, the one with the largest set.
 
-        Counting takes time quadratic in the near copies of a group that do not collapse.
+        Links among the close copies of one text are counted in linear time. Only its looser copies
+        are compared with all the others.
         """
         members, sets, entries = self._indexed(docs)
         linked = self._tiling(sets, entries).all_links()

@@ -4,8 +4,9 @@ Every set lives in one *cell* of bounded size, with others from its longest list
 *tile* for each cell that it meets on a list. A pair of sets belongs to exactly one tile. The tile
 counts overlaps exactly and returns one row per linked set.
 
-Where only connectivity matters, a *crowd* of near copies is first tied together in linear time, and
-its members are then compared with outsiders alone.
+A large *crowd* of near copies is first tied together in linear time. Where only connectivity
+matters, its members are then compared with outsiders alone. Where links are counted, that holds for
+its *clique*: the members so close to the crowd's majority that any two of them must be linked.
 """
 
 from collections.abc import Iterator
@@ -45,70 +46,112 @@ class Tiling:
     cell_places: int
 
     def all_links(self) -> DataFrame:
-        """Per tile and linked set: ``set_id``, the lowest ``root`` it reaches and its ``links``."""
-        homes = self._homes()
-        placed = self.entries.join(self._sized(homes).select("set_id", _cell()), "set_id")
-        linked = stage(self._linked(self._visits(placed, inside=F.lit(False))), "linked")
-        release(homes)
-        return linked
+        """Rows of ``set_id``, a ``root`` that it reaches, and a part of the set's ``links``."""
+        if (crowds := self._crowds()) is None:
+            return self._links_beyond(None)
+        cliques = stage(self._cliques(crowds), "cliques")
+        release(crowds)
+        return self._links_beyond(cliques)
 
     def spanning_links(self) -> DataFrame:
         """Rows of ``set_id`` and ``root`` that connect the same sets as all links do."""
-        homes = self._homes()
-        crowded = self._sized(homes).where(F.col("cells") >= _CROWDED_CELLS)
-        crowds = self._crowds(crowded)
+        return self._links_beyond(self._crowds(), counting=False)
 
-        family = F.when(F.col("crowd").isNull(), F.col("family")).otherwise(F.xxhash64("crowd"))
-        moved = homes.join(crowds, "set_id", "left").withColumn("family", family)
-        cells = stage(self._sized(moved).select("set_id", "crowd", _cell()), "cells")
-        placed = self.entries.join(cells, "set_id")
-        rulers = placed.dropna(subset="crowd").groupBy("list").agg(F.mode("crowd", True))
-        placed = spread_join(placed, rulers.toDF("list", "ruler"), "list", "set_id", "left")
-        inside = (F.col("crowd") == F.col("ruler")).eqNullSafe(True)
+    def _crowds(self) -> DataFrame | None:
+        """``set_id`` and ``crowd`` of the sets that are linked within cells dealt in two ways.
+
+        One dealing follows each set's longest list and the other a random one of its long lists,
+        so copies are tied together whichever shingles their edits took from them.
+        """
+        long = F.col("length") * F.col("places") >= _CROWDED_CELLS * self.cell_places
+        drawn = F.xxhash64(F.min_by("list", F.xxhash64("set_id", "list")))
+        choices = self.entries.where(long).groupBy("set_id", "places")
+        seats = choices.agg(F.array(_longest_list(), drawn).alias("family"))
+        seats = stage(seats.withColumn("family", F.explode("family")), "seats")
+        if seats.count() == 0:
+            release(seats)
+            return None
+
+        dealt = self._sized(seats).select("set_id", _cell())
+        within = dealt.withColumns(dict.fromkeys(["low_cell", "high_cell"], F.col("cell")))
+        ties = stage(self._linked(within).select("set_id", "root"), "ties")
+        followers = connected_components(ties).toDF("set_id", "crowd")
+        leaders = followers.select(F.col("crowd").alias("set_id"), "crowd").distinct()
+        crowds = stage(followers.union(leaders), "crowds")
+        release(seats, ties)
+        return crowds
 
-        linked = self._linked(self._visits(placed, inside)).select("set_id", "root")
-        spanning = stage(linked.union(crowds), "linked")
-        release(homes, crowds, cells)
-        return spanning
+    def _cliques(self, crowds: DataFrame) -> DataFrame:
+        """``set_id``, ``crowd`` and the ``links`` within it, of sets that are surely all linked.
 
-    def _homes(self) -> DataFrame:
-        """Each set's ``places`` and ``family``, which is its longest list."""
-        longest = F.max(F.struct("length", "list"))["list"].alias("family")
-        return stage(self.entries.groupBy("set_id", "places").agg(longest), "homes")
+        A crowd's core is the shingles that most of its sets hold, so it is under twice their mean
+        size. Two sets that hold ``x`` and ``y`` of its ``n`` shingles share at least ``x + y - n``.
+        If that bound links each of them to a set like itself, it also links them to each other.
+        """
+        above, below = self.threshold.as_integer_ratio()
+        members = stage(self.sets.join(crowds, "set_id"), "crowd-sets")
+        voters = members.groupBy("crowd").agg(F.count("*").alias("voters"))
+        shingles = members.select("crowd", F.explode("shared").alias("shingle"))
+        votes = shingles.groupBy("crowd", "shingle").agg(F.count("*").alias("votes"))
+        elected = spread_join(votes, voters, "crowd", "shingle").where("2 * votes > voters")
+        cores = elected.groupBy("crowd").agg(F.collect_list("shingle").alias("core"))
+
+        held = F.size(F.array_intersect("shared", "core")).cast("long")
+        is_sure = (above + below) * (2 * held - F.size("core")) >= 2 * above * F.col("size")
+        sure = spread_join(members, cores, "crowd", "set_id").where(is_sure)
+        sure = stage(sure.select("set_id", "crowd", "copies"), "sure")
+        release(members)
+        totals = sure.groupBy("crowd").agg(F.sum("copies").alias("total"))
+        links = (F.col("total") - F.col("copies")).alias("links")
+        return spread_join(sure, totals, "crowd", "set_id").select("set_id", "crowd", links)
+
+    def _links_beyond(self, crowds: DataFrame | None, counting: bool = True) -> DataFrame:
+        """Store the rows of ``crowds``, and the links of all pairs that are not within one."""
+        columns = ["set_id", "root", "links"] if counting else ["set_id", "root"]
+        homes = self.entries.groupBy("set_id", "places").agg(_longest_list().alias("family"))
+        if crowds is None:
+            homes = homes.withColumn("crowd", F.lit(None).cast("long"))
+        else:
+            homes = homes.join(crowds.select("set_id", "crowd"), "set_id", "left")
+        family = F.when(F.col("crowd").isNull(), F.col("family")).otherwise(F.xxhash64("crowd"))
+        homes = stage(homes.withColumn("family", family), "homes")
+        cells = stage(self._sized(homes).select("set_id", "crowd", _cell()), "cells")
+
+        placed = self.entries.join(cells, "set_id")
+        if crowds is None:
+            linked = self._linked(self._visits(placed, inside=F.lit(False))).select(columns)
+        else:
+            rulers = placed.dropna(subset="crowd").groupBy("list").agg(F.mode("crowd", True))
+            placed = spread_join(placed, rulers.toDF("list", "ruler"), "list", "set_id", "left")
+            linked = self._linked(self._visits(placed, _same("crowd", "ruler"))).select(columns)
+            linked = linked.unionByName(crowds.withColumnRenamed("crowd", "root"))
+        linked = stage(linked, "linked")
+        release(homes, cells)
+        if crowds is not None:
+            release(crowds)
+        return linked
 
     def _sized(self, homes: DataFrame) -> DataFrame:
         """Add the number of ``cells`` that each set's family needs."""
         cells = F.ceil(F.sum("places") / self.cell_places).alias("cells")
         return spread_join(homes, homes.groupBy("family").agg(cells), "family", "set_id")
 
-    def _crowds(self, homes: DataFrame) -> DataFrame:
-        """``set_id`` and ``crowd`` of the sets that are linked within cells dealt in two ways.
+    def _visits(self, placed: DataFrame, inside: Column) -> DataFrame:
+        """The tiles that each set must be in. Two cells of one crowd make no tile.
 
-        Each cell of one dealing holds sets from many cells of the other, which ties them together.
+        Entries are ``inside`` if their crowd is the largest on the list; those are never paired.
         """
-        dealt = homes.select("set_id", F.explode(F.array(_cell(1), _cell(2))).alias("cell"))
-        within = dealt.withColumns(dict.fromkeys(["low_cell", "high_cell"], F.col("cell")))
-        linked = stage(self._linked(within).select("set_id", F.col("root").alias("crowd")), "ties")
-        if linked.isEmpty():
-            return linked
-        followers = connected_components(linked).toDF("set_id", "crowd")
-        leaders = followers.select(F.col("crowd").alias("set_id"), "crowd").distinct()
-        crowds = stage(followers.union(leaders), "crowds")
-        release(linked)
-        return crowds
-
-    def _visits(self, placed: DataFrame, inside: Column) -> DataFrame:
-        """The tiles that each set must be in. Two entries that are ``inside`` need not meet."""
-        by_cell = placed.withColumn("inside", inside).groupBy(*_LIST, "cell", "inside")
+        by_cell = placed.withColumn("inside", inside).groupBy(*_LIST, "cell", "crowd", "inside")
         callers = by_cell.agg(F.collect_list(F.struct("set_id", "size", "reach")).alias("sets"))
         hosts = by_cell.agg(
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
             F.max("reach").alias("furthest"),
-        ).withColumnRenamed("cell", "other")
+        ).withColumnsRenamed({"cell": "other", "crowd": "other_crowd"})
         meetings = _met(callers, "cell", hosts.where("NOT inside")).unionByName(
             _met(hosts.where("inside"), "other", callers.where("NOT inside"))
         )
+        meetings = meetings.where(~_same("crowd", "other_crowd"))
 
         def could_link(caller: Column) -> Column:
             size, reach = caller["size"], caller["reach"]
@@ -159,9 +202,18 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     return counts
 
 
-def _cell(dealing: int = 0) -> Column:
-    part = F.pmod(F.xxhash64("set_id", F.lit(dealing)), "cells")
-    return F.xxhash64("family", part, F.lit(dealing)).alias("cell")
+def _longest_list() -> Column:
+    return F.max(F.struct("length", "list"))["list"]
+
+
+def _cell() -> Column:
+    part = F.pmod(F.xxhash64("family", "set_id"), "cells")
+    return F.xxhash64(part, "family").alias("cell")
+
+
+def _same(crowd: str, other: str) -> Column:
+    """Whether both are given and equal."""
+    return (F.col(crowd) == F.col(other)).eqNullSafe(True)
 
 
 def _met(spread: DataFrame, cell: str, copied: DataFrame) -> DataFrame:
