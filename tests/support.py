@@ -9,7 +9,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.sql import statement
 from tillwise.schemas import TABLES
@@ -85,3 +86,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever one of them is read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), rows_read

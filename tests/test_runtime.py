@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import metered
 from tillwise.plans.catalogue import jobs
 from tillwise.runtime import small_tables
 from tillwise.runtime.concurrency import run_together
@@ -70,6 +71,17 @@ def test_only_a_side_that_proved_small_is_broadcast(
     assert joined.count() == rows
 
 
+@pytest.mark.parametrize(("rows", "stays_staged"), [(5, False), (20, True)])
+def test_a_summary_of_a_large_input_reads_it_once(spark, output, monkeypatch, rows, stays_staged):
+    monkeypatch.setattr(small_tables, "SMALL_TABLE_ROWS", 5)
+    monkeypatch.setattr(small_tables, "_CHEAP_INPUT_BYTES", 0)
+    numbers, rows_read = metered(output.write_table("numbers", spark.range(rows)))
+    before = set(Path(shared_root(spark)).iterdir())
+    assert sorted(small_tables.settle(numbers).collect()) == [(number,) for number in range(rows)]
+    assert rows_read.value == rows
+    assert bool(set(Path(shared_root(spark)).iterdir()) - before) == stays_staged
+
+
 def test_collecting_more_than_expected_fails(spark):
     with pytest.raises(ValueError, match="at most 3 numbers"):
         small_tables.collect_at_most(spark.range(4), 3, "numbers")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.runtime.staging import stage
+from tillwise.runtime.staging import input_bytes, release, stage
 
 SMALL_TABLE_ROWS = 50_000
 
+# Up to this much input, writing every summary out costs more than computing a large one again.
+_CHEAP_INPUT_BYTES = 256 << 20
+
 
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -32,19 +35,23 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute a summary once: into memory if it is small, into the shared folder if not."""
-    local = _localise(rows)
-    return stage(rows, "summary") if local is None else local
+    """Compute a summary now: into memory if it is small, into the shared folder if not."""
+    return _settled(rows, "summary")[0]
 
 
 def lookup(rows: DataFrame) -> DataFrame:
     """Like :func:`settle`, for the side of a join: it is broadcast only if it proved small."""
-    local = _localise(rows)
-    return stage(rows, "lookup") if local is None else F.broadcast(local)
+    settled, is_small = _settled(rows, "lookup")
+    return F.broadcast(settled) if is_small else settled
 
 
-def _localise(rows: DataFrame) -> DataFrame | None:
-    head = rows.take(SMALL_TABLE_ROWS + 1)
+def _settled(rows: DataFrame, purpose: str) -> tuple[DataFrame, bool]:
+    """The computed rows, and whether they proved small. A large input is read only once."""
+    is_cheap = input_bytes(rows) <= _CHEAP_INPUT_BYTES
+    computed = rows if is_cheap else stage(rows, purpose)
+    head = computed.take(SMALL_TABLE_ROWS + 1)
     if len(head) > SMALL_TABLE_ROWS:
-        return None
-    return local_table(rows.sparkSession, head, rows.schema)
+        return stage(rows, purpose) if is_cheap else computed, False
+    if not is_cheap:
+        release(computed)
+    return local_table(rows.sparkSession, head, rows.schema), True

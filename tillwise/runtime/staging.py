@@ -113,6 +113,11 @@ def tidy[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments
     return run
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a table is computed from; no job is run to find it."""
+    return sum(source.sizeInBytes() for source in _file_sources(rows))
+
+
 def _registered(staged: DataFrame, folder: str) -> DataFrame:
     _staged_folders[staged] = folder
     _job_folders.get([]).append(folder)
@@ -126,16 +131,21 @@ def _remove(spark: SparkSession, staged_folder: str) -> None:
 
 
 def _source_names(rows: DataFrame) -> set[str]:
-    """The names of the folders that a table reads. ``inputFiles`` would miss its subqueries."""
+    """The names of the folders that a table reads."""
+    return {path.getName() for source in _file_sources(rows) for path in _items(source.rootPaths())}
 
-    def items(sequence) -> list:
-        return [sequence.apply(index) for index in range(sequence.size())]
 
+def _file_sources(rows: DataFrame) -> list:
+    """The file listings behind a table. ``inputFiles`` would miss those of its subqueries."""
     plan = rows._jdf.queryExecution().analyzed()
-    return {
-        path.getName()
-        for query in (plan, *items(plan.subqueriesAll()))
-        for leaf in items(query.collectLeaves())
+    return [
+        leaf.relation().location()
+        for query in (plan, *_items(plan.subqueriesAll()))
+        for leaf in _items(query.collectLeaves())
         if leaf.nodeName() == "LogicalRelation"
-        for path in items(leaf.relation().location().rootPaths())
-    }
+        and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    ]
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
