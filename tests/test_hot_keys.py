@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, metered
 from tillwise.operators import hot_keys
 from tillwise.operators.cleaning import OrderBook
 from tillwise.operators.hot_keys import HotKeys
@@ -58,6 +58,14 @@ def test_a_third_of_the_log_is_not_left_to_one_task(spark, uncoalesced, hot_id,
     assert per_task.agg(F.max("count")).first()[0] < 90_000 / 6
 
 
+@pytest.mark.parametrize(("size", "hot"), [(0, None), (9_000, None), (40_000, [(None,)])])
+def test_one_scan_finds_the_hot_keys_and_the_size_of_the_table(spark, size, hot):
+    log, rows_read = metered(spark.range(size).selectExpr("if(id % 3 = 0, NULL, id) AS key"))
+    found = HotKeys.find(log, "key")
+    assert (found.values and found.values.collect()) == hot
+    assert found.table_rows == rows_read.value == size
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_around_hot_keys_equals_a_plain_join(spark, how):
     keys = [1] * 5 + [2] * 5 + [None] * 5 + [3, 4]

@@ -122,10 +122,8 @@ class OrderBook:
         combined first and spread by the whole row.
         """
         spark = raw_orders.sparkSession
-        hot_accounts, size = run_together(
-            spark, lambda: HotKeys.find(raw_orders, "customer_id"), raw_orders.count
-        )
-        raw = hot_accounts.split(raw_orders)
+        hot_accounts = HotKeys.find(raw_orders, "customer_id")
+        raw, size = hot_accounts.split(raw_orders), hot_accounts.table_rows
         busy = min(spark.sparkContext.defaultParallelism, 1 + size // _SMALLEST_BUCKET_ROWS)
         buckets = min(max(busy, size // _BUCKET_ROWS), _MAX_BUCKETS)
 

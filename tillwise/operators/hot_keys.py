@@ -25,21 +25,32 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of the column ``key``, null among them, that have too many rows for one task."""
+    """The values of the column ``key``, null among them, that have too many rows for one task.
+
+    ``table_rows`` is the size of the whole table in which they were found.
+    """
 
     key: str
     values: DataFrame | None = None
+    table_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, threshold: int | None = None) -> "HotKeys":
-        """Count every key's rows; by default a key is hot if it would fill a shuffle partition."""
+        """Count every key's rows; by default a key is hot if it would fill a shuffle partition.
+
+        One scan gives the table's size as well: keys too rare to be hot are summed in one row.
+        """
+        least = min(_ALWAYS_ORDINARY, _ALWAYS_HOT) if threshold is None else threshold
+        counts = rows.groupBy(F.col(key).alias("hot_key")).count()
+        frequent = F.col("count") > least
+        classes = frequent.alias("frequent"), F.when(frequent, F.col("hot_key")).alias("hot_key")
+        census = settle(counts.groupBy(*classes).agg(F.sum("count").alias("rows")))
+        table_rows = census.agg(F.sum("rows")).first()[0] or 0
         if threshold is None:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            even_share = rows.count() // max(partitions, _MIN_SHARES)
-            threshold = min(max(even_share, _ALWAYS_ORDINARY), _ALWAYS_HOT)
-        counts = rows.groupBy(F.col(key).alias("hot_key")).count()
-        values = settle(counts.where(f"count > {threshold}").select("hot_key"))
-        return cls(key, None if values.isEmpty() else values)
+            threshold = min(max(table_rows // max(partitions, _MIN_SHARES), least), _ALWAYS_HOT)
+        values = census.where(f"frequent AND rows > {threshold}").select("hot_key")
+        return cls(key, None if values.isEmpty() else values, table_rows)
 
     def split(self, rows: DataFrame) -> "Split":
         return Split(self, rows) if self.values is None else Split(self, *self._split(rows))
