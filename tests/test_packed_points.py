@@ -5,9 +5,11 @@ import tracemalloc
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.test_clustering import blobs, seeding_rows
+from tests.test_clustering import blobs, matrix_of, seeding_rows
+from tillwise.clustering.kmeans import _Passes
 from tillwise.clustering.points import PackedPoints
 from tillwise.functions import geometry
 
@@ -40,3 +42,12 @@ def test_labelling_never_holds_a_score_for_every_point_and_centre():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 4 * points.nbytes
+
+
+def test_a_fit_that_ends_first_leaves_the_cached_points_to_the_others(spark):
+    matrix = matrix_of(spark, blobs(100)[0])
+    with _Passes(matrix, [F.lit(True)]) as longer:
+        with _Passes(matrix, [F.lit(True)]):
+            pass
+        assert longer.points.rows.storageLevel.useMemory
+    assert not longer.points.rows.storageLevel.useMemory
