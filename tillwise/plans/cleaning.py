@@ -6,7 +6,7 @@ from tillwise.operators import audit
 from tillwise.operators.cleaning import (
     CustomerBook,
     clean,
-    distinct_orders,
+    distinct_log,
     exact_fences,
     first_records,
 )
@@ -79,7 +79,7 @@ def preview_customers(spark: SparkSession, data_dir: str, rows: int = 5) -> Data
 @tidy
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were logged more than once, and what their extra copies would add."""
-    return audit.repeated_orders(distinct_orders(read_table(spark, data_dir, "transaction_log")))
+    return audit.repeated_orders(distinct_log(read_table(spark, data_dir, "transaction_log")))
 
 
 @tidy
@@ -93,7 +93,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each input column is missing once repeats are gone, before any imputation."""
     return _missing_values(
         first_records(read_table(spark, data_dir, "customer_master")),
-        distinct_orders(read_table(spark, data_dir, "transaction_log")),
+        distinct_log(read_table(spark, data_dir, "transaction_log")),
     )
 
 
@@ -108,7 +108,7 @@ def text_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact outlier fences of order value, and the effect of capping at the upper one."""
-    distinct = distinct_orders(read_table(spark, data_dir, "transaction_log"))
+    distinct = distinct_log(read_table(spark, data_dir, "transaction_log"))
     orders = stage(distinct.select("order_value"), "values")
     report = settle(audit.fence_report(orders, exact_fences(orders)))
     release(orders)
@@ -119,7 +119,7 @@ def order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose orders have no valid customer, with the cause and the value lost."""
     return audit.orphan_accounts(
-        distinct_orders(read_table(spark, data_dir, "transaction_log")),
+        distinct_log(read_table(spark, data_dir, "transaction_log")),
         CustomerBook.from_export(read_table(spark, data_dir, "customer_master")),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators import audit, estimates
-from tillwise.operators.cleaning import distinct_orders
+from tillwise.operators.cleaning import distinct_log
 from tillwise.operators.profiling import PROFILE_METRICS
 from tillwise.plans.inputs import load_books, load_features, load_labelled_features
 from tillwise.runtime.small_tables import settle
@@ -17,7 +17,7 @@ from tillwise.sources.tables import read_table
 @tidy
 def approx_order_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier fences from sketched quartiles, with the exact number of orders above them."""
-    distinct = distinct_orders(read_table(spark, data_dir, "transaction_log"))
+    distinct = distinct_log(read_table(spark, data_dir, "transaction_log"))
     values = stage(distinct.select("order_value"), "values")
     report = settle(audit.fence_report(values, estimates.estimate_fences(values)))
     release(values)
