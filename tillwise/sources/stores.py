@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tillwise.operators import merging
-from tillwise.operators.cleaning import first_records
+from tillwise.operators.cleaning import distinct_log, first_records
 from tillwise.runtime import files
 from tillwise.runtime.staging import release, stage
 from tillwise.schemas import ORDER, ORDER_COLUMNS
@@ -99,8 +99,8 @@ class OrderHistory:
     def add(self, orders: DataFrame) -> None:
         """Append the orders that are not stored yet, whatever an interrupted load left behind."""
         stored = self.read()
-        distinct = orders.select(*ORDER_COLUMNS).distinct()
-        unseen = merging.unseen_orders(orders, stored) if stored.inputFiles() else distinct
+        is_first = not stored.inputFiles()
+        unseen = distinct_log(orders) if is_first else merging.unseen_orders(orders, stored)
         writer = merging.with_order_month(unseen).write.mode("append").partitionBy("order_month")
         writer.parquet(self.folder.claim(self.name))
 
