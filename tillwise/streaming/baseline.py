@@ -35,7 +35,7 @@ class Baseline:
 
     @staticmethod
     def save(folder: OutputFolder, books: Books) -> None:
-        orders = with_order_key(books.orders.distinct)
+        orders = books.orders.parts.map(with_order_key)
         *_, fences = run_together(
             folder.spark,
             lambda: write_sorted(folder, _CUSTOMERS, books.customers.clean, "customer_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering.model import Model
 from tillwise.defaults import NEXT_SNAPSHOT_DATE
-from tillwise.operators.cleaning import repair_orders
+from tillwise.operators.cleaning import Books, repair_orders
 from tillwise.operators.features import attach_purchases
 from tillwise.operators.merging import touched_by
 from tillwise.sources.outputs import OutputFolder
@@ -24,20 +24,20 @@ class PurchaseTotals:
     """
 
     def __init__(self, folder: OutputFolder, baseline: Baseline):
-        self.table = StateTable(
-            folder,
-            "purchase_totals",
-            "customer_id long, product_category string, orders long, spend double, returns long, "
-            "first_order_date date, last_order_date date, from_feed boolean",
-            "customer_id",
-            fold=_combined,
-        )
+        self.table = _totals_table(folder)
         if not self.table.has_batch(HISTORY_BATCH):
             orders = repair_orders(baseline.logged_orders, baseline.fences)
             accounts = _subtotals(orders, from_feed=False)
             history = accounts.join(baseline.customers, "customer_id", "left_semi")
             self.table.write(HISTORY_BATCH, history)
 
+    @staticmethod
+    def save_history(folder: OutputFolder, books: Books) -> None:
+        """Start the subtotals from orders that are still bucketed, which spares their shuffles."""
+        accounts = books.orders.repaired_parts.map(lambda part: _subtotals(part, from_feed=False))
+        history = accounts.joined(books.customers.clean.select("customer_id"), "left_semi")
+        _totals_table(folder).write(HISTORY_BATCH, history)
+
     def add(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> DataFrame:
         """Store a batch's subtotals; return the up-to-date figures of the customers in it."""
         added = self.table.write(batch_id, _subtotals(orders, from_feed=True))
@@ -46,7 +46,7 @@ class PurchaseTotals:
 
     def of_history(self) -> DataFrame:
         """The figures of every buyer before the first batch."""
-        return _per_customer(self.table.before(HISTORY_BATCH + 1))
+        return _per_customer(self.table.before(HISTORY_BATCH + 1), categories_repeat=False)
 
 
 class RfmState(OrderCleaning):
@@ -115,6 +115,17 @@ class SegmentScoring(OrderCleaning):
         return self.scores.latest(["customer_id"])
 
 
+def _totals_table(folder: OutputFolder) -> StateTable:
+    return StateTable(
+        folder,
+        "purchase_totals",
+        "customer_id long, product_category string, orders long, spend double, returns long, "
+        "first_order_date date, last_order_date date, from_feed boolean",
+        "customer_id",
+        fold=_combined,
+    )
+
+
 def _subtotals(orders: DataFrame, from_feed: bool) -> DataFrame:
     return orders.groupBy("customer_id", "product_category").agg(
         F.count("*").alias("orders"),
@@ -134,7 +145,8 @@ def _combined(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer(subtotals: DataFrame) -> DataFrame:
+def _per_customer(subtotals: DataFrame, categories_repeat: bool = True) -> DataFrame:
+    count = F.count_distinct if categories_repeat else F.count
     return subtotals.groupBy("customer_id").agg(
         F.expr("sum(orders) AS frequency"),
         F.expr("sum(if(from_feed, orders, 0)) AS new_orders"),
@@ -142,7 +154,7 @@ def _per_customer(subtotals: DataFrame) -> DataFrame:
         F.expr("sum(spend) / sum(orders) AS avg_order_value"),
         F.expr("min(first_order_date) AS first_order_date"),
         F.expr("max(last_order_date) AS last_order_date"),
-        F.expr("count(DISTINCT product_category) AS distinct_categories_purchased"),
+        count("product_category").alias("distinct_categories_purchased"),
         F.expr("sum(returns) / sum(orders) AS return_rate"),
     )
 

@@ -12,7 +12,7 @@ from tillwise.runtime.staging import release
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.tables import read_table
 from tillwise.streaming.baseline import Baseline
-from tillwise.streaming.customers import RfmState, SegmentScoring
+from tillwise.streaming.customers import PurchaseTotals, RfmState, SegmentScoring
 from tillwise.streaming.orders import OrderCleaning, WeeklySegmentSpend
 from tillwise.streaming.state import write_sorted
 
@@ -25,7 +25,7 @@ def order_cleaning(folder: OutputFolder, data_dir: str) -> OrderCleaning:
 
 
 def rfm_state(folder: OutputFolder, data_dir: str, period: Period = FEED_PERIOD) -> RfmState:
-    return RfmState(folder, _baseline(folder, data_dir), period.end)
+    return RfmState(folder, _baseline(folder, data_dir, with_totals=True), period.end)
 
 
 def weekly_segment_spend(folder: OutputFolder, data_dir: str) -> WeeklySegmentSpend:
@@ -46,6 +46,7 @@ def segment_scoring(
         customers = stage_labelled_features(books, labels, CLUSTERING_FEATURES, period.start)
         scores = saved_scoring_model(folder, lambda: customers).score(customers)
         write_sorted(folder, _BATCH_SCORES, scores.select("customer_id", "segment"), "customer_id")
+        PurchaseTotals.save_history(folder, books)
         Baseline.save(folder, books)
         release(customers)
         books.release()
@@ -53,9 +54,11 @@ def segment_scoring(
     return SegmentScoring(folder, Baseline.load(folder), model, previous, period.end)
 
 
-def _baseline(folder: OutputFolder, data_dir: str) -> Baseline:
+def _baseline(folder: OutputFolder, data_dir: str, with_totals: bool = False) -> Baseline:
     if not Baseline.is_saved(folder):
         books = load_books(folder.spark, data_dir)
+        if with_totals:
+            PurchaseTotals.save_history(folder, books)
         Baseline.save(folder, books)
         books.release()
     return Baseline.load(folder)

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillwise.operators.hot_keys import Split
 from tillwise.runtime import files
 from tillwise.runtime.small_tables import SMALL_TABLE_ROWS, local_table
+from tillwise.runtime.staging import bucket_by_bucket
 from tillwise.schemas import ORDER, ORDER_COLUMNS
 from tillwise.sources.outputs import OutputFolder
 
@@ -24,6 +26,7 @@ HISTORY_BATCH = -1
 KEYED_ORDER = StructType([*ORDER, StructField("order_key", LongType())])
 
 _PAGE_ROWS = 200
+_RUN_ROWS = 500_000
 _MAX_RANGES = 128
 _MERGED_AT_ONCE = 4
 _ORDER_HASH_BITS = 40
@@ -36,10 +39,22 @@ def with_order_key(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_COLUMNS, (day + digest).alias("order_key"))
 
 
-def write_sorted(folder: OutputFolder, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Store a table so that :func:`near` can skip most of it."""
+def write_sorted(folder: OutputFolder, name: str, rows: DataFrame | Split, key: str) -> DataFrame:
+    """Store a table so that :func:`near` can skip most of it.
+
+    The ordinary part of a split table lies in buckets already. These are sorted where they lie,
+    which spares a shuffle of the history and costs a lookup one page in each sorted run.
+    """
     pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
-    return folder.write_table(name, rows.orderBy(key), pages)
+    if isinstance(rows, DataFrame):
+        return folder.write_table(name, rows.orderBy(key), pages)
+    runs = 1 + rows.keys.table_rows // _RUN_ROWS
+    in_runs = rows.map(
+        lambda ordinary: ordinary.coalesce(runs).sortWithinPartitions(key),
+        lambda hot: hot.orderBy(key),
+    )
+    with bucket_by_bucket(folder.spark):
+        return folder.write_table(name, in_runs.whole, pages)
 
 
 def near(delivery: DataFrame, key: str) -> Column:
@@ -101,7 +116,7 @@ class StateTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._written: set[_Segment] = set()
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def write(self, batch_id: int, rows: DataFrame | Split) -> DataFrame:
         return self._store(_Segment(batch_id, batch_id), rows)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -122,10 +137,12 @@ class StateTable:
                 self._written.remove(own)
         return self._read(segments)
 
-    def _store(self, segment: _Segment, rows: DataFrame) -> DataFrame:
-        stored = write_sorted(
-            self.folder, self._part(segment), rows.select(*self.schema.names), self.key
-        )
+    def _store(self, segment: _Segment, rows: DataFrame | Split) -> DataFrame:
+        def declared(part: DataFrame) -> DataFrame:
+            return part.select(*self.schema.names)
+
+        rows = declared(rows) if isinstance(rows, DataFrame) else rows.map(declared)
+        stored = write_sorted(self.folder, self._part(segment), rows, self.key)
         self._written.add(segment)
         return stored
 
