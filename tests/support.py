@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -29,13 +29,13 @@ def files_in(folder: str, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of a DuckDB statement over a folder of input tables.
 
     The files are loaded first: in a view, DuckDB trusts Parquet statistics that leave out NaN.
     """
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
 
