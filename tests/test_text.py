@@ -56,3 +56,9 @@ def test_figures_are_formatted_for_readers(spark):
     assert applied(spark, money_text, money, "double") == money
     actions = {"**Call them.** Soon.": "Call them", "No **stop**": "No stop"}
     assert applied(spark, first_sentence, actions, "string") == actions
+
+
+def test_naming_the_usual_labels_changes_no_result(spark):
+    wanted = SPELLINGS | {" WEB ": "Web", "web\t": "Web", "mobile app": "Mobile App", "wEb": "Web"}
+    usual = ["Web", "Mobile App"]
+    assert applied(spark, lambda text: tidy_label(text, usual), wanted, "string") == wanted
