@@ -19,8 +19,8 @@ from tillwise.operators.exploration import summarise_exploration
 from tillwise.operators.features import RFM, features_of
 from tillwise.operators.profiling import attach_names, profile_segments
 from tillwise.operators.significance import validate_segments
-from tillwise.plans.inputs import load_features, load_labelled_features
-from tillwise.plans.refresh import FEATURE_SNAPSHOTS, feature_refresh
+from tillwise.plans.inputs import load_labelled_features
+from tillwise.plans.refresh import FEATURE_SNAPSHOTS, feature_refresh, features_at_both_ends
 from tillwise.plans.scoring import saved_scoring_model
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import collect_at_most, settle
@@ -111,14 +111,16 @@ def refit(
     k: int = defaults.SEGMENT_COUNT,
     starts: int = defaults.KMEANS_STARTS,
     seed: int = defaults.SEED,
+    model: Model | None = None,
 ) -> DataFrame:
     """Segment a stored feature table afresh; return the labels.
 
     Segments are numbered so that as many customers as possible keep the number they got at
     ``earlier_date``. Labels, exploration summary, profile, tests and model are stored under
-    ``snapshot_date``, and no other date is touched.
+    ``snapshot_date``, and no other date is touched. ``model`` supplies a fit on these features
+    that has been made already.
     """
-    model = train_by_kmeans(features, k, seed, starts)
+    model = model or train_by_kmeans(features, k, seed, starts)
     if earlier_date is not None:
         earlier = _refit_folder(output, earlier_date).read_table("labels")
         moves = _moves(model.score(features), earlier).where(F.col("second") < k)
@@ -157,17 +159,17 @@ def segment_refit(
     If ``output_dir`` holds a :func:`refit` for the start of the period, that one is kept.
     """
     output = OutputFolder.at(spark, output_dir)
-
-    def earlier_labels() -> DataFrame:
-        if (folder := _refit_folder(output, period.start)).has_table("labels"):
-            return folder.read_table("labels")
-        features = load_features(spark, data_dir, snapshot_date=period.start)
-        return refit(features, output, period.start, None, k, starts, seed)
-
-    before, features = run_together(
-        spark, earlier_labels, lambda: feature_refresh(spark, data_dir, output.root, period.end)
-    )
-    after = refit(features, output, period.end, period.start, k, starts, seed)
+    if (folder := _refit_folder(output, period.start)).has_table("labels"):
+        before, model = folder.read_table("labels"), None
+        features = feature_refresh(spark, data_dir, output.root, period.end)
+    else:
+        earlier, features = features_at_both_ends(output, data_dir, period)
+        before, model = run_together(
+            spark,
+            lambda: refit(earlier, output, period.start, None, k, starts, seed),
+            lambda: train_by_kmeans(features, k, seed, starts),
+        )
+    after = refit(features, output, period.end, period.start, k, starts, seed, model)
     agreement = settle(adjusted_rand(_moves(after, before))).select("ari").scalar()
     both = _dated(before, period.start).unionByName(_dated(after, period.end))
     return both.withColumn("agreement_ari", agreement)

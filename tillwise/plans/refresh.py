@@ -16,7 +16,7 @@ from tillwise.operators import merging
 from tillwise.operators.cleaning import Books, CustomerBook, OrderBook
 from tillwise.operators.drift import measure_drift
 from tillwise.operators.features import features_of
-from tillwise.plans.inputs import load_features
+from tillwise.plans.inputs import load_features, read_raw
 from tillwise.plans.scoring import saved_scoring_model
 from tillwise.runtime.concurrency import run_together
 from tillwise.runtime.small_tables import settle
@@ -178,6 +178,39 @@ def load_both_months(
     return run_together(spark, before, after)
 
 
+def features_at_both_ends(output: OutputFolder, data_dir: str, period: Period) -> list[DataFrame]:
+    """The export's and the log's features at the start, and :func:`feature_refresh` at the end.
+
+    Unless the refresh starts from stored tables, the inputs are rid of repeats once for both.
+    """
+    spark = output.spark
+    if Stores(output).has_inputs():
+        return run_together(
+            spark,
+            lambda: load_features(spark, data_dir, snapshot_date=period.start),
+            lambda: feature_refresh(spark, data_dir, output.root, period.end),
+        )
+    export, log = read_raw(spark, data_dir)
+
+    def customers() -> tuple[CustomerBook, CustomerBook]:
+        book, feed = CustomerBook.from_export(export), read_table(spark, data_dir, "customer_feed")
+        merged = merging.merge_customer_changes(merging.unchanged_records(book.records), feed)
+        return book, CustomerBook.from_records(merged)
+
+    def orders() -> tuple[OrderBook, OrderBook]:
+        return OrderBook.before_and_after(log, read_table(spark, data_dir, "transaction_feed"))
+
+    start, end = map(Books, *run_together(spark, customers, orders))
+    features = run_together(
+        spark,
+        lambda: stage(features_of(start, period.start), "features"),
+        lambda: output.write_snapshot(FEATURE_SNAPSHOTS, period.end, features_of(end, period.end)),
+    )
+    start.release()
+    end.release()
+    return features
+
+
 def _books_with_feeds(output: OutputFolder, data_dir: str) -> Books:
     spark, stores = output.spark, Stores(output)
 

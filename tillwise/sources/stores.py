@@ -118,6 +118,10 @@ class Stores:
         self.labels = VersionedTable(folder, "segment_labels")
         self._log_marker = f"{self.orders.name}/_LOG_LOADED"
 
+    def has_inputs(self) -> bool:
+        """Whether stored customers or orders stand in for the export or the log."""
+        return bool(self.customers.versions()) or self.folder.has(self._log_marker)
+
     def known_customers(self, data_dir: str) -> DataFrame:
         """The stored customers, or else those of the export."""
         if self.customers.versions():
