@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import percentage
+from tillwise.runtime.sieve import sift
+from tillwise.runtime.small_tables import SMALL_TABLE_ROWS
 from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 
@@ -16,6 +18,16 @@ def touched_by(delivery: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     return table.join(delivery.select(*key).distinct(), list(key), "left_semi")
 
 
+def narrowed_to(delivery: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """:func:`touched_by` for a later join or grouping that ignores a few further rows.
+
+    The table is then merely scanned even if the delivery is too large to broadcast.
+    """
+    if (size := delivery.count()) > SMALL_TABLE_ROWS:
+        return sift(table, delivery.select(*key), size)
+    return touched_by(delivery, table, *key)
+
+
 def with_order_month(orders: DataFrame) -> DataFrame:
     """The six order columns and ``order_month``, by which order histories are partitioned."""
     return orders.select(*ORDER_COLUMNS, F.trunc("order_date", "month").alias("order_month"))
@@ -71,10 +83,13 @@ def unseen_orders(incoming: DataFrame, history: DataFrame) -> DataFrame:
 
 def orders_not_in(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """:func:`unseen_orders` for a history that has been narrowed down already."""
-    stored = history.alias("stored")
     arrived = incoming.select(*ORDER_COLUMNS).distinct().alias("arrived")
     same_order = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in ORDER_COLUMNS))
-    return arrived.join(stored.join(arrived, same_order, "left_semi"), same_order, "left_anti")
+    if (size := incoming.count()) > SMALL_TABLE_ROWS:
+        stored = sift(history, incoming.select(*ORDER_COLUMNS), size).alias("stored")
+    else:
+        stored = history.alias("stored").join(arrived, same_order, "left_semi")
+    return arrived.join(stored, same_order, "left_anti")
 
 
 def merge_labels(stored: DataFrame, scores: DataFrame) -> DataFrame:

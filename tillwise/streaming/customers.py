@@ -9,7 +9,7 @@ from tillwise.clustering.model import Model
 from tillwise.defaults import NEXT_SNAPSHOT_DATE
 from tillwise.operators.cleaning import Books, repair_orders
 from tillwise.operators.features import attach_purchases
-from tillwise.operators.merging import touched_by
+from tillwise.operators.merging import narrowed_to
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.stores import BatchTable
 from tillwise.streaming.baseline import Baseline
@@ -41,8 +41,13 @@ class PurchaseTotals:
     def add(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> DataFrame:
         """Store a batch's subtotals; return the up-to-date figures of the customers in it."""
         added = self.table.write(batch_id, _subtotals(orders, from_feed=True))
-        earlier = touched_by(added, self.table.before(batch_id).where(near_buyers), "customer_id")
-        return _per_customer(earlier.unionByName(added))
+        earlier = narrowed_to(orders, self.table.before(batch_id).where(near_buyers), "customer_id")
+        both = earlier.withColumn("in_batch", F.lit(False)).unionByName(
+            added.withColumn("in_batch", F.lit(True))
+        )
+        # Subtotals hardly combine before a shuffle, and counting categories would add a second.
+        figures = _per_customer(both.repartition("customer_id"), F.expr("any(in_batch) AS ordered"))
+        return figures.where("ordered").drop("ordered")
 
     def of_history(self) -> DataFrame:
         """The figures of every buyer before the first batch."""
@@ -105,10 +110,10 @@ class SegmentScoring(OrderCleaning):
     def take_in(self, orders: DataFrame, batch_id: int, near_buyers: Column) -> None:
         figures = _with_recency(self.totals.add(orders, batch_id, near_buyers), self.snapshot_date)
         purchases = figures.drop("first_order_date", "last_order_date")
-        buyers = touched_by(orders, self.baseline.customers.where(near_buyers), "customer_id")
-        features = attach_purchases(buyers, purchases, self.snapshot_date)
+        buyers = narrowed_to(orders, self.baseline.customers.where(near_buyers), "customer_id")
+        features = attach_purchases(buyers, purchases, self.snapshot_date).where("new_orders > 0")
         scored = self.model.score(features, keep=["customer_id", "new_orders"])
-        previous = touched_by(orders, self.previous.where(near_buyers), "customer_id")
+        previous = narrowed_to(orders, self.previous.where(near_buyers), "customer_id")
         self.scores.write(batch_id, scored.join(previous, "customer_id", "left"))
 
     def result(self) -> DataFrame:
@@ -145,7 +150,7 @@ def _combined(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer(subtotals: DataFrame, categories_repeat: bool = True) -> DataFrame:
+def _per_customer(subtotals: DataFrame, *more: Column, categories_repeat: bool = True) -> DataFrame:
     count = F.count_distinct if categories_repeat else F.count
     return subtotals.groupBy("customer_id").agg(
         F.expr("sum(orders) AS frequency"),
@@ -156,6 +161,7 @@ def _per_customer(subtotals: DataFrame, categories_repeat: bool = True) -> DataF
         F.expr("max(last_order_date) AS last_order_date"),
         count("product_category").alias("distinct_categories_purchased"),
         F.expr("sum(returns) / sum(orders) AS return_rate"),
+        *more,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tillwise.functions.numeric import percentage
 from tillwise.operators.cleaning import repair_orders
 from tillwise.operators.hot_keys import HotKeys
-from tillwise.operators.merging import orders_not_in, touched_by
+from tillwise.operators.merging import narrowed_to, orders_not_in
 from tillwise.runtime.concurrency import run_together
 from tillwise.schemas import ORDER
 from tillwise.sources.outputs import OutputFolder
@@ -49,7 +49,7 @@ class OrderCleaning(FeedJob):
         unseen = orders_not_in(
             batch, self.baseline.logged_orders.unionByName(earlier).where(near_orders)
         )
-        known = touched_by(batch, self.baseline.customers.where(near_buyers), "customer_id")
+        known = narrowed_to(batch, self.baseline.customers.where(near_buyers), "customer_id")
         judged = self.received.write(
             batch_id, _with_reject_reason(with_order_key(unseen), known, hot_accounts)
         )

@@ -30,6 +30,7 @@ _RUN_ROWS = 500_000
 _MAX_RANGES = 128
 _MERGED_AT_ONCE = 4
 _ORDER_HASH_BITS = 40
+_SHIFTS = (0, 16, _ORDER_HASH_BITS, 56)
 
 
 def with_order_key(orders: DataFrame) -> DataFrame:
@@ -42,17 +43,15 @@ def with_order_key(orders: DataFrame) -> DataFrame:
 def write_sorted(folder: OutputFolder, name: str, rows: DataFrame | Split, key: str) -> DataFrame:
     """Store a table so that :func:`near` can skip most of it.
 
-    The ordinary part of a split table lies in buckets already. These are sorted where they lie,
+    Both parts of a split table are evenly spread already. They are sorted where they lie,
     which spares a shuffle of the history and costs a lookup one page in each sorted run.
     """
-    pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
+    # Version 2 pages store sorted keys as differences.
+    pages = {"parquet.page.row.count.limit": _PAGE_ROWS, "parquet.writer.version": "v2"}
     if isinstance(rows, DataFrame):
         return folder.write_table(name, rows.orderBy(key), pages)
     runs = 1 + rows.keys.table_rows // _RUN_ROWS
-    in_runs = rows.map(
-        lambda ordinary: ordinary.coalesce(runs).sortWithinPartitions(key),
-        lambda hot: hot.orderBy(key),
-    )
+    in_runs = rows.map(lambda part: part.coalesce(runs).sortWithinPartitions(key))
     with bucket_by_bucket(folder.spark):
         return folder.write_table(name, in_runs.whole, pages)
 
@@ -63,8 +62,13 @@ def near(delivery: DataFrame, key: str) -> Column:
     It leaves out the widest gaps between the keys. Where these are too many to look at, their
     neighbourhoods stand in for them; for order keys, at worst whole days.
     """
-    for shift in (0, 16, _ORDER_HASH_BITS, 56):
-        cells = delivery.where(F.col(key).isNotNull()).groupBy(F.shiftright(key, shift))
+    keyed = delivery.where(F.col(key).isNotNull())
+    estimates = keyed.agg(*(F.approx_count_distinct(F.shiftright(key, by)) for by in _SHIFTS))
+    for shift, cell_count in zip(_SHIFTS, estimates.first(), strict=True):
+        if cell_count > 2 * SMALL_TABLE_ROWS and shift != _SHIFTS[-1]:
+            # Far too many, so there is no need to shuffle them for an exact count.
+            continue
+        cells = keyed.groupBy(F.shiftright(key, shift))
         spans = cells.agg(F.min(key), F.max(key)).limit(SMALL_TABLE_ROWS + 1).toArrow()
         if len(spans) <= SMALL_TABLE_ROWS:
             break
