@@ -1,13 +1,16 @@
 """What one task holds must follow from the size of the data, not from the width of the session."""
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings
-from tillwise.operators import running_totals, significance
+from tillwise.operators import audit, cleaning, hot_keys, running_totals, significance
+from tillwise.operators.cleaning import Books
+from tillwise.plans.inputs import load_books
 
 
 @pytest.fixture
@@ -17,6 +20,28 @@ def narrow(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="module")
+def books(spark, awkward_shop) -> Books:
+    """Books with a hot account and several buckets."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hot_keys, "_ALWAYS_HOT", 100)
+        patch.setattr(cleaning, "_SMALLEST_BUCKET_ROWS", 100)
+        return load_books(spark, awkward_shop)
+
+
+def steps_in_buckets(rows: DataFrame) -> list[str]:
+    """The operators that work on a bucketed table before its rows are shuffled or broadcast."""
+
+    def paths(node) -> list[list[str]]:
+        if "tillwise_" in node.nodeName():
+            return [[]]
+        children = map(node.children().apply, range(node.children().size()))
+        return [[*path, node.nodeName()] for child in children for path in paths(child)]
+
+    [path] = paths(rows._jdf.queryExecution().executedPlan().initialPlan())
+    return list(takewhile(lambda step: not step.endswith("Exchange"), path))
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -38,3 +63,8 @@ def test_values_are_counted_and_ranked_in_tasks_of_bounded_size(spark, monkeypat
     found = significance.rank_sums(rows, ["segment"], ["spend", "flag"])
     assert_same_rows(found.toArrow(), wanted.toArrow())
     assert len(sizes) == 2 and max(sizes) < 600
+
+
+def test_orphans_are_removed_and_counted_bucket_by_bucket(books):
+    assert "SortMergeJoin" in steps_in_buckets(books.clean_orders())
+    assert "SortMergeJoin" in steps_in_buckets(audit.order_log(books.orders, books.customers.clean))
