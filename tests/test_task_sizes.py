@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, session_settings
 from tillwise.operators import audit, cleaning, hot_keys, running_totals, significance
 from tillwise.operators.cleaning import Books
+from tillwise.operators.purchases import channel_counts
 from tillwise.plans.inputs import load_books
 
 
@@ -68,3 +69,10 @@ def test_values_are_counted_and_ranked_in_tasks_of_bounded_size(spark, monkeypat
 def test_orphans_are_removed_and_counted_bucket_by_bucket(books):
     assert "SortMergeJoin" in steps_in_buckets(books.clean_orders())
     assert "SortMergeJoin" in steps_in_buckets(audit.order_log(books.orders, books.customers.clean))
+
+
+def test_channel_counts_are_widened_bucket_by_bucket(books):
+    orders = books.orders.uncapped_parts
+    wide = channel_counts(books.customers.clean, orders.whole)
+    assert "SortMergeJoin" in steps_in_buckets(wide)
+    assert_same_rows(channel_counts(books.customers.clean, orders).toArrow(), wide.toArrow())

@@ -55,7 +55,7 @@ def channel_order_counts(
 ) -> DataFrame:
     """Store orders per customer with a column for each channel found; return them in long form."""
     books = load_books(spark, data_dir)
-    wide = channel_counts(books.customers.clean, books.orders.uncapped_parts.whole)
+    wide = channel_counts(books.customers.clean, books.orders.uncapped_parts)
     stored = OutputFolder.at(spark, output_dir).write_table("channel_order_counts", wide)
     books.release()
     names = stored.columns[1:]
