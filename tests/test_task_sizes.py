@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings
+from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators import audit, cleaning, hot_keys, running_totals, significance
 from tillwise.operators.cleaning import Books
+from tillwise.operators.features import features_of
 from tillwise.operators.purchases import channel_counts
 from tillwise.plans.inputs import load_books
 
@@ -76,3 +78,7 @@ def test_channel_counts_are_widened_bucket_by_bucket(books):
     wide = channel_counts(books.customers.clean, orders.whole)
     assert "SortMergeJoin" in steps_in_buckets(wide)
     assert_same_rows(channel_counts(books.customers.clean, orders).toArrow(), wide.toArrow())
+
+
+def test_customers_meet_their_purchases_bucket_by_bucket(books, uncoalesced):
+    assert "SortMergeJoin" in steps_in_buckets(features_of(books, SNAPSHOT_DATE))
