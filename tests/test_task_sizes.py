@@ -11,9 +11,11 @@ from tests.support import assert_same_rows, session_settings
 from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators import audit, cleaning, hot_keys, running_totals, significance
 from tillwise.operators.cleaning import Books
-from tillwise.operators.features import features_of
+from tillwise.operators.features import RFM, features_of
 from tillwise.operators.purchases import channel_counts
+from tillwise.plans import inputs
 from tillwise.plans.inputs import load_books
+from tillwise.sources.tables import read_table
 
 
 @pytest.fixture
@@ -82,3 +84,13 @@ def test_channel_counts_are_widened_bucket_by_bucket(books):
 
 def test_customers_meet_their_purchases_bucket_by_bucket(books, uncoalesced):
     assert "SortMergeJoin" in steps_in_buckets(features_of(books, SNAPSHOT_DATE))
+
+
+def test_labels_are_not_handed_to_every_task(spark, awkward_shop, books, monkeypatch):
+    monkeypatch.setattr(inputs, "stage", lambda rows, purpose: rows)
+    labels = read_table(spark, awkward_shop, "segment_labels")
+    labelled = inputs.stage_labelled_features(books, labels, RFM)
+    assert "SortMergeJoin" in labelled._jdf.queryExecution().executedPlan().toString()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labelled = inputs.stage_labelled_features(books, labels, RFM)
+        assert steps_in_buckets(labelled).count("SortMergeJoin") == 2
