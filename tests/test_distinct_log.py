@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows
-from tillwise.operators import cleaning, hot_keys
+from tests.support import assert_same_rows, expected
+from tillwise.operators import audit, cleaning, hot_keys
 from tillwise.plans.catalogue import jobs
 from tillwise.sources.tables import read_table
 
@@ -27,3 +27,15 @@ def test_hot_accounts_keep_their_orders_and_copies(spark, awkward_shop, monkeypa
     monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 4)
     log = read_table(spark, awkward_shop, "transaction_log")
     assert_same_rows(cleaning.distinct_log(log).toArrow(), cleaning.distinct_orders(log).toArrow())
+
+
+def test_the_export_is_dealt_into_buckets_before_its_repeats_are_counted(spark, awkward_shop):
+    export = read_table(spark, awkward_shop, "customer_master")
+    log = audit.customer_log(export, cleaning.CustomerBook.from_export(export))
+    assert first_wide_step(log) == "Exchange"
+
+
+def test_the_log_is_the_same_when_repeated_customers_are_hot(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 1)
+    log = jobs()["cleaning_log"](spark, awkward_shop)
+    assert_same_rows(log.toArrow(), expected("cleaning_log", awkward_shop))
