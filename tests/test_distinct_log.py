@@ -39,3 +39,8 @@ def test_the_log_is_the_same_when_repeated_customers_are_hot(spark, awkward_shop
     monkeypatch.setattr(hot_keys, "_ALWAYS_HOT", 1)
     log = jobs()["cleaning_log"](spark, awkward_shop)
     assert_same_rows(log.toArrow(), expected("cleaning_log", awkward_shop))
+
+
+def test_the_export_is_dealt_into_buckets_before_first_records_are_picked(spark, awkward_shop):
+    export = read_table(spark, awkward_shop, "customer_master")
+    assert first_wide_step(cleaning.first_records(export)) == "Exchange"
