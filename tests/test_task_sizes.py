@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, session_settings
 from tillwise.defaults import SNAPSHOT_DATE
 from tillwise.operators import audit, cleaning, hot_keys, running_totals, significance
 from tillwise.operators.cleaning import Books
+from tillwise.operators.estimates import estimate_effect_sizes
 from tillwise.operators.features import RFM, features_of
 from tillwise.operators.purchases import channel_counts
 from tillwise.plans import inputs
@@ -59,7 +60,8 @@ def test_values_are_counted_and_ranked_in_tasks_of_bounded_size(spark, monkeypat
     sizes, stage = [], significance.stage
 
     def measured_stage(table: DataFrame, purpose: str) -> DataFrame:
-        sizes.append(largest_task(table))
+        if purpose in ("cells", "ranges"):
+            sizes.append(largest_task(table))
         return stage(table, purpose)
 
     monkeypatch.setattr(significance, "_TASK_VALUES", 500, raising=False)
@@ -94,3 +96,22 @@ def test_labels_are_not_handed_to_every_task(spark, awkward_shop, books, monkeyp
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         labelled = inputs.stage_labelled_features(books, labels, RFM)
         assert steps_in_buckets(labelled).count("SortMergeJoin") == 2
+
+
+def test_rank_bins_are_counted_in_place_and_ranked_in_bounded_tasks(spark, monkeypatch, narrow):
+    rows = spark.range(0, 2000, numPartitions=1).selectExpr(
+        "if(id = 0, 9, id % 3) AS segment", "double(id) AS spend"
+    )
+    plans, sizes, stage = {}, {}, significance.stage
+
+    def measured_stage(table: DataFrame, purpose: str) -> DataFrame:
+        plans[purpose] = table._jdf.queryExecution().executedPlan().toString()
+        sizes[purpose] = largest_task(table)
+        return stage(table, purpose)
+
+    monkeypatch.setattr(significance, "_TASK_VALUES", 500, raising=False)
+    monkeypatch.setattr(significance, "stage", measured_stage)
+    monkeypatch.setattr(running_totals, "stage", measured_stage)
+    [found] = estimate_effect_sizes(rows, metrics=["spend"]).collect()
+    assert (found.n, found.k_groups) == (1999, 3)
+    assert "REPARTITION" not in plans["cells"] and sizes["ranges"] < 700

@@ -89,7 +89,7 @@ def estimate_effect_sizes(
     sketched = f"percentile_approx({{x}}, array({levels}), {_TABLE_ACCURACY})"
     quantiles = per_feature(values, metrics, quantiles=sketched).collect()
     binned = values.select(label, *(_rank_bin(name, found or []) for name, found in quantiles))
-    return kruskal_wallis(binned, [label], metrics).select(
+    return kruskal_wallis(binned, [label], metrics, is_binned=True).select(
         "metric",
         "n",
         "k_groups",
